@@ -1,0 +1,44 @@
+"""Setting up a store for SQL access."""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from envtally.reports.views import VIEWS, create_views
+from envtally.sources.catalog import create_database
+from envtally.sources.store import TABLES, Store
+
+
+def set_up_store(spark: SparkSession, root: str, database: str | None = None) -> Store:
+    """Create the tables that are missing and create or replace the views. Stored rows stay.
+
+    Tables and views are entered in the catalog ``database``, which by default is named after the
+    store's folder.
+    """
+    store = Store(spark, root)
+    database = database or re.sub(r"\W", "_", store.root.name, flags=re.ASCII).lower()
+    create_database(spark, database, f"{store.root.uri}/catalog")
+    store.register(database)
+    create_views(spark, database)
+    return store
+
+
+def run_sql(store: Store, query: str) -> DataFrame:
+    """Run a query that names the tables and views of a set-up store without their database."""
+    catalog = store.spark.catalog
+    previous = catalog.currentDatabase()
+    catalog.setCurrentDatabase(store.database)
+    try:
+        return store.spark.sql(query)
+    finally:
+        catalog.setCurrentDatabase(previous)
+
+
+def relation_sizes(store: Store) -> DataFrame:
+    """The number of rows that SQL finds in each table and view of a set-up store."""
+    kinds = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
+    counts = (
+        f"SELECT '{name}' AS relation_name, '{kind}' AS kind, count(*) AS row_count FROM {name}"
+        for name, kind in kinds.items()
+    )
+    return run_sql(store, " UNION ALL ".join(counts))

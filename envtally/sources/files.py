@@ -1,0 +1,68 @@
+"""Paths on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def glob_escape(path: str) -> str:
+    """A pattern that matches exactly ``path``. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.uri.rsplit("/", 1)[-1]
+
+    @property
+    def display_path(self) -> str:
+        """The path as it appears in data: without the scheme if it is local."""
+        return re.sub(r"\Afile:/+", "/", self.uri)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def size(self) -> int:
+        """Bytes in the file, or in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names_matching(self, pattern: str) -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern."""
+        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{glob_escape(self.uri)}/{pattern}")
+        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(glob) or [])
+
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
+    def create(self, text: str = "") -> None:
+        """Write a small new file. An existing file is an error and stays as it is."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -1,0 +1,53 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from envtally.sources.files import Location, glob_escape
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only local Spark may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="envtally-"))
+    return context.getCheckpointDir()
+
+
+class Scratch(Location):
+    """A folder with a fresh name inside the shared folder.
+
+    Used in a ``with`` block, it removes itself at the end. Otherwise it stays, so that lazy
+    results can still be read from it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        super().__init__(spark, f"{shared_folder(spark)}/envtally/{label}_{uuid.uuid4().hex}")
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._fs.delete(self._path, True)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back, without lineage and with a known size."""
+        path = f"{self.uri}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(glob_escape(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """``Scratch.hold`` for rows that a returned, still lazy result depends on."""
+    return Scratch(rows.sparkSession, "rows").hold(rows)

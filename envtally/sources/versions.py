@@ -1,0 +1,105 @@
+"""Output that is replaced in one step, without deleting anything.
+
+Overwriting a folder removes the old data before the new data is complete. Here new contents go to
+the next numbered subfolder and count only once a marker file is written into it. A job that stops
+midway leaves the previous version in force, and queries that are still reading it can finish.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from envtally.schemas import column_names
+from envtally.sources.files import Location, glob_escape
+
+_DIGITS = 8
+_MARKER = "_PUBLISHED"
+
+
+class VersionedFolder:
+    """A folder of versions ``v00000001``, ``v00000002``, ... with one writer at a time."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.root = Location(spark, path)
+
+    def _names(self) -> list[str]:
+        return self.root.names_matching("v" + "[0-9]" * _DIGITS)
+
+    def current(self) -> Location | None:
+        """The newest complete version."""
+        for name in reversed(self._names()):
+            version = self.root / name
+            if (version / _MARKER).exists():
+                return version
+        return None
+
+    def require_current(self) -> Location:
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"nothing has been published in {self.root.display_path}")
+        return version
+
+    @contextmanager
+    def next_version(self) -> Iterator[Location]:
+        """A new folder to fill. It becomes current if the block ends without an error."""
+        latest = max((int(name[1:]) for name in self._names()), default=0)
+        version = self.root / f"v{latest + 1:0{_DIGITS}d}"
+        yield version
+        (version / _MARKER).create()
+
+    def superseded(self) -> list[str]:
+        """Paths of the versions before the current one, which a retention policy may expire."""
+        current = self.current()
+        older = [name for name in self._names() if current and name < current.name]
+        return [f"{self.root.display_path}/{name}" for name in older]
+
+
+class Table:
+    """Parquet files with a declared schema that can be appended to or replaced."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ) -> None:
+        self.spark = spark
+        self.folder = VersionedFolder(spark, path)
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    def create_if_absent(self) -> None:
+        if self.folder.current() is None:
+            with self.folder.next_version() as version:
+                version.make_folder()
+
+    def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned DataFrame."""
+        path = glob_escape(self.folder.require_current().uri)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, self.folder.require_current())
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, which may be computed from this table, its only contents."""
+        with self.folder.next_version() as version:
+            self._write(rows, version)
+
+    def _write(self, rows: DataFrame, version: Location) -> None:
+        writer = rows.select(*column_names(self.schema)).write.mode("append")
+        writer.parquet(version.uri, partitionBy=self.partition_by or None)
+
+
+class Bookmark:
+    """A small JSON object in which a job remembers how far it has come."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = VersionedFolder(spark, path)
+
+    def load(self) -> dict:
+        version = self._folder.current()
+        return json.loads((version / "state.json").read_text()) if version else {}
+
+    def save(self, state: dict) -> None:
+        with self._folder.next_version() as version:
+            (version / "state.json").create(json.dumps(state, sort_keys=True))
