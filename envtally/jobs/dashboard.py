@@ -6,7 +6,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from envtally.reports.panels import PANELS, Selection, list_environments
-from envtally.sources.files import glob_escape
+from envtally.sources.files import glob_escape, write_and_read
 from envtally.sources.usage_tables import UsageTables
 from envtally.sources.versions import VersionedFolder
 
@@ -23,16 +23,15 @@ def publish_dashboard(
     """
     parts = {panel.__name__: panel(tables, selection) for panel in PANELS}
     parts[ENVIRONMENTS] = list_environments(tables)
-    with VersionedFolder(spark, folder).next_version() as version:
-
-        @inheritable_thread_target(spark)
-        def publish(name: str) -> DataFrame:
-            path = f"{version.uri}/{name}"
-            parts[name].write.parquet(path)
-            return spark.read.schema(parts[name].schema).parquet(glob_escape(path))
-
-        with ThreadPoolExecutor(len(parts)) as pool:
-            return dict(zip(parts, pool.map(publish, parts)))
+    with (
+        VersionedFolder(spark, folder).next_version() as version,
+        ThreadPoolExecutor(len(parts)) as pool,
+    ):
+        writes = {
+            name: pool.submit(inheritable_thread_target(spark)(write_and_read), rows, version / name)
+            for name, rows in parts.items()
+        }
+        return {name: write.result() for name, write in writes.items()}
 
 
 def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:

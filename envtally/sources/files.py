@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def glob_escape(path: str) -> str:
@@ -12,12 +12,16 @@ def glob_escape(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = _hadoop_path(spark, path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self.uri: str = self._path.toString()
@@ -46,7 +50,7 @@ class Location:
 
     def names_matching(self, pattern: str) -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern."""
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{glob_escape(self.uri)}/{pattern}")
+        glob = _hadoop_path(self.spark, f"{glob_escape(self.uri)}/{pattern}")
         return sorted(entry.getPath().getName() for entry in self._fs.globStatus(glob) or [])
 
     def make_folder(self) -> None:
@@ -66,3 +70,9 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write rows to a new Parquet folder and return them as they are read from there."""
+    rows.write.parquet(folder.uri)
+    return folder.spark.read.schema(rows.schema).parquet(glob_escape(folder.uri))

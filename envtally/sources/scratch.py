@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envtally.sources.files import Location, glob_escape
+from envtally.sources.files import Location, write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,9 +43,7 @@ class Scratch(Location):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back, without lineage and with a known size."""
-        path = f"{self.uri}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(glob_escape(path))
+        return write_and_read(rows, self / uuid.uuid4().hex)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

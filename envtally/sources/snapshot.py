@@ -12,6 +12,10 @@ from envtally.sources.allowlist import rules_from_lines
 from envtally.sources.files import Location, glob_escape
 from envtally.sources.logs import LogTree, logs_from_tables, proper_logs
 
+_LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 64 << 10
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -25,7 +29,8 @@ class Snapshot:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SNAPSHOT_TABLES[name]).parquet(glob_escape(self.path(name)))
+        reader = self.spark.read.schema(SNAPSHOT_TABLES[name])
+        return self._spread(name, reader.parquet(glob_escape(self.path(name))))
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream of its files."""
@@ -34,7 +39,19 @@ class Snapshot:
             # A file stream takes a folder or a pattern, but not the plain name of one file.
             pattern = f"{pattern[:-1]}[t]"
         reader = self.spark.readStream.schema(SNAPSHOT_TABLES[name]).options(**options)
-        return reader.parquet(pattern)
+        return self._spread(name, reader.parquet(pattern))
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
+        """Deal out a table of JSON lines if it has too few splits to keep the cores busy.
+
+        Such lines compress tenfold and are costly to parse. Larger tables are not shuffled.
+        """
+        if name not in _LINE_KEYS:
+            return rows
+        size = Location(self.spark, self.path(name)).size()
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
+        splits = size // _SMALLEST_SPLIT + 1
+        return rows.repartition(tasks, *_LINE_KEYS[name]) if tasks > 2 * splits else rows
 
     def sessions(self, period: Period | None = None) -> DataFrame:
         sessions = self.table("env_sessions")
