@@ -4,6 +4,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.operators.columns import no_rows
 from envtally.operators.components import connected_components
 from envtally.operators.name_set import NameSet
 from envtally.operators.overlap import overlapping_pairs
@@ -60,8 +61,7 @@ def frequent_sets(
     needed = max(min_sessions, -(-all_sessions * min_percent // 100))
     common = NameSet.from_column(items.groupBy("item").count().where(f"count >= {needed}"), "item")
     if not common:
-        schema = "packages string, set_size bigint, sessions bigint, support double"
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, "packages string, set_size bigint, sessions bigint, support double")
 
     baskets = materialize(
         common.keep(items, "item")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envtally.functions.names import folded, module_name, top_level, underscored
+from envtally.functions.names import folded, top_level, underscored
+from envtally.functions.text import strip_token
 from envtally.operators.events import dated
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, explode_imports, import_names, mentions
@@ -39,19 +40,15 @@ def mentions_by_verdict(events: DataFrame, rules: PackageRules, verdict: str) ->
 
 def near_misses(events: DataFrame, allowlist_lines: DataFrame, stdlib: NameSet) -> DataFrame:
     """Imports that go untracked only because the allowlist has other case or hyphens."""
-    spellings = (
-        import_names(allowlist_lines, stdlib)
-        .groupBy(folded(F.col("package_name")).alias("folded"))
-        .agg(F.collect_set("package_name").alias("listed"))
-    )
+    listed, name = import_names(allowlist_lines, stdlib), F.col("package_name")
+    rules = PackageRules(stdlib, NameSet.from_column(listed, "package_name"))
+    spellings = listed.groupBy(folded(name).alias("folded")).agg(F.min(name).alias("listed_as"))
     return (
-        stdlib.discard(mentions(events), "package_name")
-        .groupBy("package_name", "user_id")
-        .agg(F.count("*").alias("mentions"))
-        .join(spellings, folded(F.col("package_name")) == F.col("folded"))
-        .where(~F.array_contains("listed", F.col("package_name")))
-        .groupBy("package_name", F.array_min("listed").alias("allowlist_name"))
-        .agg(F.sum("mentions").alias("mentions"), F.count("user_id").alias("users"))
+        rules.having_verdict(mentions(events), "untracked")
+        .groupBy(name)
+        .agg(F.count("*").alias("mentions"), F.count_distinct("user_id").alias("users"))
+        .join(spellings, folded(name) == F.col("folded"))
+        .select(name, F.col("listed_as").alias("allowlist_name"), "mentions", "users")
     )
 
 
@@ -82,8 +79,8 @@ def declared_versus_imported(
 def submodule_usage(events: DataFrame, packages: Sequence[str]) -> DataFrame:
     """Events and users per second-level module of the given packages; empty for the top level."""
 
-    def two_levels(mention):
-        return F.substring_index(F.concat(module_name(mention), F.lit(".")), ".", 2)
+    def two_levels(mention: Column) -> Column:
+        return F.substring_index(F.concat(strip_token(mention), F.lit(".")), ".", 2)
 
     module = F.col("module")
     modules = F.array_distinct(F.transform("packages", two_levels))

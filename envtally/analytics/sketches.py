@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.functions.names import module_name
+from envtally.functions.text import strip_token
 from envtally.operators.columns import computed_once
 from envtally.operators.events import dated
 from envtally.operators.name_set import NameSet
@@ -85,7 +85,7 @@ def frequent_modules(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     # With m counters, an estimate is too high by at most 3.5 / m of all mentions.
     counters = round(20 / min_share)
     exploded = events.select(F.explode("packages").alias("module"))
-    modules = computed_once(exploded, "module", module_name(F.col("module"))).where("module != ''")
+    modules = computed_once(exploded, "module", strip_token(F.col("module"))).where("module != ''")
     merged = f"approx_top_k_combine(sketch, {counters})"
     return (
         modules.select("module", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
@@ -94,6 +94,8 @@ def frequent_modules(events: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(module, {counters})").alias("sketch"),
             F.count("*").alias("mentions"),
         )
+        # Spark fails to merge no sketches at all; grouped, no input simply gives no row.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {counters})").alias("leaders"),
             F.sum("mentions").alias("total_mentions"),

@@ -5,17 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from envtally.functions.text import strip
-
-
-def module_name(mention: Column) -> Column:
-    """A logged module name without its padding.
-
-    Nearly all names start and end with a visible ASCII character, and testing for that is
-    several times cheaper than trimming.
-    """
-    is_clean = mention.between("!", "~") & F.substring(mention, -1, 1).between("!", "~")
-    return F.when(is_clean, mention).otherwise(strip(mention))
+from envtally.functions.text import strip, strip_token
 
 
 def top_level(module: Column) -> Column:
@@ -24,7 +14,7 @@ def top_level(module: Column) -> Column:
 
 def package_name(mention: Column) -> Column:
     """The top-level package of a logged module name."""
-    return top_level(module_name(mention))
+    return top_level(strip_token(mention))
 
 
 def is_public(name: Column) -> Column:

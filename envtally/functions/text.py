@@ -1,5 +1,7 @@
 """White space and escaping."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,11 +25,26 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_token(text: Column) -> Column:
+    """``strip`` for a column of short texts that are rarely padded.
+
+    Testing for a visible ASCII character at both ends is several times cheaper than trimming.
+    """
+    is_clean = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_clean, text).otherwise(strip(text))
+
+
 def is_blank(text: Column) -> Column:
     """Whether a text is null, empty or all white space."""
     return text.isNull() | (~text.between("!", "~") & (strip(text) == ""))
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL literal for any text."""
+    escaped = re.sub(r"[^0-9A-Za-z_./:-]", lambda found: f"\\U{ord(found[0]):08x}", text)
+    return f"'{escaped}'"
+
+
 def ascii_json_escape(text: Column) -> Column:
     """The inside of a JSON string literal for ``text``, in pure ASCII with lower-case hex.
 

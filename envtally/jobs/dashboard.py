@@ -1,12 +1,13 @@
 """Publishing the dashboard's panels as small Parquet tables for a front end to read."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from envtally.reports.panels import PANELS, Selection, list_environments
-from envtally.sources.files import glob_escape, write_and_read
+from envtally.sources.files import Location, glob_escape, write_and_read
 from envtally.sources.usage_tables import UsageTables
 from envtally.sources.versions import VersionedFolder
 
@@ -21,17 +22,18 @@ def publish_dashboard(
     The refresh takes the place of the previous one only once all parts are complete. The parts
     are submitted side by side, since each ends in stages too small to fill a cluster.
     """
-    parts = {panel.__name__: panel(tables, selection) for panel in PANELS}
-    parts[ENVIRONMENTS] = list_environments(tables)
+    parts = {panel.__name__: partial(panel, tables, selection) for panel in PANELS}
+    parts[ENVIRONMENTS] = partial(list_environments, tables)
+
+    def publish(name: str, version: Location) -> DataFrame:
+        return write_and_read(parts[name](), version / name)
+
     with (
         VersionedFolder(spark, folder).next_version() as version,
         ThreadPoolExecutor(len(parts)) as pool,
     ):
-        writes = {
-            name: pool.submit(inheritable_thread_target(spark)(write_and_read), rows, version / name)
-            for name, rows in parts.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+        writes = [pool.submit(inheritable_thread_target(spark)(publish), n, version) for n in parts]
+        return {name: write.result() for name, write in zip(parts, writes)}
 
 
 def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:

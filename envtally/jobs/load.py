@@ -80,11 +80,10 @@ def merge_events(events: DataFrame, store: Store, rules: PackageRules) -> LoadCo
             ).alias("counts"),
         ).first()
         counts = LoadCounts(**totals.counts.asDict())
-        stamp = {"inserted_at": F.lit(now())}
         if counts.rows_parsed:
-            store.add_sessions(tallied_sessions(tally).withColumns(stamp), totals.months)
-        if counts.packages_inserted:
-            store.add_packages(tallied_packages(tally).withColumns(stamp), totals.months)
+            stamp = {"inserted_at": F.lit(now())}
+            sessions, packages = tallied_sessions(tally), tallied_packages(tally)
+            store.add_days(sessions.withColumns(stamp), packages.withColumns(stamp), totals.months)
     return counts
 
 

@@ -33,12 +33,9 @@ def clean_packages(store: Store, rules: PackageRules) -> RunSummary:
 
 def delete_sessions(store: Store, condition: Column | str) -> int:
     """Delete the sessions that meet a condition, with their packages. Returns how many went."""
-    condition = F.expr(condition) if isinstance(condition, str) else condition
-    matching = store.sessions().where(condition).count()
-    if matching:
-        store.delete_sessions(condition)
-    report("delete_sessions", sessions_deleted=matching)
-    return matching
+    deleted = store.delete_sessions(F.expr(condition) if isinstance(condition, str) else condition)
+    report("delete_sessions", sessions_deleted=deleted)
+    return deleted
 
 
 def archive_sessions(live: Store, archive: Store, before: datetime) -> int:

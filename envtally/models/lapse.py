@@ -93,8 +93,8 @@ def _fit(training: DataFrame) -> Column:
 
 def roc_area(rows: DataFrame, score: str, outcome: str) -> float | None:
     """The chance that a positive row outscores a negative one, with ties counting half."""
-    labelled = rows.select(F.col(score).alias("score"), F.col(outcome).cast("double").alias("label"))
+    labelled = rows.select(score, F.col(outcome).cast("double").alias("label"))
     lowest, highest = labelled.agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
         return None
-    return BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(labelled)
+    return BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0).evaluate(labelled)

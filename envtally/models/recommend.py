@@ -61,13 +61,23 @@ def _similar_candidates(known: DataFrame) -> DataFrame:
     )
     pairs = overlapping_pairs(known.toDF("group", "item"), _MIN_SHARED_USERS)
     similar = materialize(pairs.select(F.inline(both_ways), cosine.alias("score")))
-    return known.toDF("user_id", "used").join(similar, "used").drop("used")
+    # With each user in one task, their scores are summed up before anything more is shuffled.
+    # The outer join keeps Spark from undoing that by broadcasting the users.
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        known.toDF("user_id", "used")
+        .repartition(tasks, "user_id")
+        .join(similar, "used", "left")
+        .groupBy(*_USE)
+        .agg(F.sum("score").alias("score"))
+        .where(F.col("score").isNotNull())
+    )
 
 
 def _popular_candidates(known: DataFrame, count: int) -> DataFrame:
     """For a user of n packages the n + ``count`` most used ones, of which enough must be new."""
-    by_users = known.groupBy("package_name").agg((-F.count("*")).alias("fewer_users"))
-    ranking = number_rows(by_users, ["fewer_users", "package_name"], "rank")
+    users = known.groupBy("package_name").agg(F.count("*").alias("users"))
+    ranking = number_rows(users, [F.desc("users"), "package_name"], "rank")
     return (
         known.groupBy("user_id")
         .agg((F.count("*") + count).alias("depth"))
@@ -84,6 +94,7 @@ def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFr
         .groupBy(*_USE)
         .agg(F.round(F.sum("score"), 12).alias("score"), F.max("is_known").alias("is_known"))
         .where(F.col("is_known").isNull())
-        .select("user_id", F.row_number().over(best_first).alias("position"), "package_name", "score")
+        .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
+        .select("user_id", "position", "package_name", "score")
     )

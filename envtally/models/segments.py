@@ -5,6 +5,7 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.operators.columns import no_rows
 from envtally.sources.scratch import materialize
 
 # Names are hashed into this many features, which bounds the model when there is no allowlist.
@@ -21,7 +22,7 @@ def segment_users(uses: DataFrame, segments: int = 8, seed: int = 7) -> DataFram
     marks = materialize(uses.select("user_id", "package_name").distinct())
     if marks.isEmpty():
         schema = "user_id string, packages bigint, segment int, distance double"
-        return uses.sparkSession.createDataFrame([], schema)
+        return no_rows(uses.sparkSession, schema)
 
     feature = F.pmod(F.xxhash64("package_name"), F.lit(_FEATURES)).cast("string")
     users = materialize(
@@ -30,7 +31,8 @@ def segment_users(uses: DataFrame, segments: int = 8, seed: int = 7) -> DataFram
         )
     )
     encoder = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=_FEATURES).fit(users)
-    profiles = Normalizer(inputCol="marks", outputCol="features").transform(encoder.transform(users))
+    scaler = Normalizer(inputCol="marks", outputCol="features")
+    profiles = scaler.transform(encoder.transform(users))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, predictionCol="segment")
     members = model.fit(profiles).transform(profiles).select("user_id", "packages", "segment")
     return _with_distances(materialize(members), marks)

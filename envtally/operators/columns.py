@@ -1,6 +1,6 @@
-"""Control over how often a column is evaluated."""
+"""Small helpers for shaping DataFrames."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,3 +11,8 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     line once per mention of its result. The output of a generator is never copied.
     """
     return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

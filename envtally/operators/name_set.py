@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 2_000
-
+from envtally.functions.text import sql_string
 
-def sql_string(text: str) -> str:
-    """A Spark SQL literal for any text."""
-    escaped = re.sub(r"[^0-9A-Za-z_./:-]", lambda found: f"\\U{ord(found[0]):08x}", text)
-    return f"'{escaped}'"
+INLINE_LIMIT = 2_000
 
 
 @dataclass(frozen=True)

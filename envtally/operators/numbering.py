@@ -1,27 +1,34 @@
-"""Gapless row numbers over a whole table."""
+"""Gapless row numbers without sorting a whole table or group in one task."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envtally.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Number all rows from 1 by the columns in ``order``.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 1 by ``order``, afresh for each value of the non-null columns ``within``.
 
-    A window without partitions would sort everything in one task. Here each task sorts one
-    range of keys, and only one count per task is summed up to find where its numbers start.
-    The sorted rows are written once, because range bounds are sampled anew on every evaluation.
+    Each task sorts one slice of the whole order, so a large group is spread over many. Only one
+    count per slice and group is summed up to find where its numbers start. The slices are written
+    once, because their bounds are sampled anew on every evaluation.
     """
     placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
         .withColumns({"slice": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
     )
-    slices = placed.groupBy("slice").agg(F.count("*").alias("size"), F.max("row_id").alias("last"))
-    shifts = slices.select(
-        "slice", (F.sum("size").over(Window.orderBy("slice")) - F.col("last")).alias("shift")
+    rows_so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("slice"))
+    shifts = (
+        placed.groupBy(*within, "slice")
+        .agg(F.count("*").alias("size"), F.max("row_id").alias("last"))
+        .select(*within, "slice", (rows_so_far - F.col("last")).alias("shift"))
     )
-    return placed.join(F.broadcast(shifts), "slice").select(
+    # Without groups there is just one shift per task.
+    return placed.join(shifts if within else F.broadcast(shifts), [*within, "slice"]).select(
         *rows.columns, (F.col("row_id") + F.col("shift")).alias(name)
     )

@@ -30,12 +30,16 @@ def overlapping_pairs(
     groups that each is in, and their ``jaccard`` similarity.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
+    counts = members.groupBy("item").agg(F.count("*").alias("groups"))
+    common_items = materialize(counts.where(F.col("groups") >= min_shared))
     large_groups = materialize(sizes.where(F.col("size") > block_size))
+
+    members = members.join(common_items, "item", "left_semi")
+    in_large = materialize(members.join(large_groups, "group"))
     in_small = members.join(large_groups, "group", "left_anti")
-    in_large = members.join(large_groups, "group")
-    items = materialize(_item_profiles(members, in_large, min_shared))
+    items = materialize(_with_groups_set_aside(common_items, in_large, min_shared - 1))
 
-    meetings = _pairs_in_small_groups(in_small.join(items, "item", "left_semi")).unionByName(
+    meetings = _pairs_in_small_groups(in_small).unionByName(
         _pairs_in_large_groups(in_large.join(items, "item"), block_size)
     )
     counted = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
@@ -52,25 +56,16 @@ def overlapping_pairs(
     )
 
 
-def _item_profiles(members: DataFrame, in_large: DataFrame, min_shared: int) -> DataFrame:
-    """The items common enough to matter, with their number of ``groups`` and those set ``aside``.
-
-    The filter on the rank lets Spark keep only the top rows of each item before the shuffle.
-    """
+def _with_groups_set_aside(items: DataFrame, in_large: DataFrame, count: int) -> DataFrame:
+    """The filter on the rank lets Spark keep only each item's top rows before the shuffle."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     aside = (
         in_large.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") < min_shared)
+        .where(F.col("rank") <= count)
         .groupBy("item")
         .agg(F.collect_list("group").alias("aside"))
     )
-    return (
-        members.groupBy("item")
-        .agg(F.count("*").alias("groups"))
-        .where(F.col("groups") >= min_shared)
-        .join(aside, "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
+    return items.join(aside, "item", "left").withColumn("aside", F.coalesce("aside", F.array()))
 
 
 def _pairs_in_small_groups(members: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def tallied_sessions(tally: DataFrame) -> DataFrame:
 
 
 def tallied_packages(tally: DataFrame) -> DataFrame:
-    """The distinct pairs of session key and tracked package in a tally."""
+    """The distinct pairs of session key and tracked package in a tally, with their ``day``."""
     return tally.where(F.col("kind") == "package").select(
-        session_key(F.col("day")).alias("event_hash"), "package_name"
+        session_key(F.col("day")).alias("event_hash"), "package_name", "day"
     )

@@ -30,10 +30,6 @@ def instant_literal(moment: datetime) -> Column:
     return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // TICK))
 
 
-def date_literal(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
 @dataclass(frozen=True)
 class Period:
     """A range of instants that includes both of its ends."""

@@ -18,11 +18,11 @@ from envtally.plans import (
     usage,
 )
 
-_MODULES = (parsing, loads, upkeep, usage, dashboard, health, packages, audience, streams, estimates)
+_TOPICS = parsing, loads, upkeep, usage, dashboard, health, packages, audience, streams, estimates
 
 PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: plan
-    for module in _MODULES
+    for module in _TOPICS
     for name, plan in getmembers(module, isfunction)
     if plan.__module__ == module.__name__ and not name.startswith("_")
 }

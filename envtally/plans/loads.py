@@ -1,8 +1,13 @@
-"""Loads into an empty store or into a copy of the snapshot's."""
+"""Loads into an empty store or into a copy of the snapshot's.
+
+The snapshot holds logs, dumps and the allowlist as tables of lines. The same jobs run on files
+through ``jobs.ingest.ingest_log_folder`` and ``jobs.upload.upload_dump_files``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envtally.jobs.dump import dump_logs
 from envtally.jobs.ingest import ingest_changed_logs, ingest_logs, save_progress_mark
 from envtally.jobs.load import load_events
 from envtally.jobs.setup import set_up_store
@@ -18,6 +23,7 @@ from envtally.reports.contents import (
     package_growth,
     sessions_with_packages,
 )
+from envtally.sources.dumps import read_dump_lines
 from envtally.sources.snapshot import Snapshot
 
 
@@ -64,6 +70,14 @@ def upload_event_dump(spark: SparkSession, folder: str) -> DataFrame:
     return changes.drop("rows_added").withColumnRenamed("names_added", "packages_added")
 
 
+def dump_and_upload(spark: SparkSession, folder: str) -> DataFrame:
+    """The load in two steps, by way of dump files. It ends with the store of a direct ingest."""
+    snapshot, store, dump = Snapshot(spark, folder), empty_store(spark), new_folder(spark, "dump")
+    dump_logs(snapshot.logs(), dump)
+    upload_dump_lines(read_dump_lines(spark, dump), store, snapshot.rules(), dump)
+    return sessions_with_packages(store)
+
+
 def upload_with_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the stored packages, then upload the dumps: one row with the run's counters."""
     snapshot = Snapshot(spark, folder)

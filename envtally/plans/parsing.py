@@ -1,4 +1,9 @@
-"""Reading logs, dumps and package lists."""
+"""Reading logs, dumps and package lists.
+
+The snapshot holds them as tables of lines. For the files themselves there are
+``jobs.dump.dump_log_folder``, ``sources.dumps.read_numbered_dump`` and
+``sources.allowlist.read_rules``, which feed the same code.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -12,7 +12,8 @@ FROM (
            rpad(replace(part['zone'], ':', ''), 4, '0') AS shift,
            local_day + to_minutes(
                clock[1:2]::INT * 60 + clock[3:4]::INT
-               - if(part['sign'] = '-', -1, 1) * (shift[1:2]::INT * 60 + shift[3:4]::INT)) AS instant
+               - if(part['sign'] = '-', -1, 1) * (shift[1:2]::INT * 60 + shift[3:4]::INT)
+           ) AS instant
 )
 WHERE clock[1:2] < '24' AND clock[3:4] < '60' AND clock[5:6] < '60'
   AND shift[1:2] < '24' AND shift[3:4] < '60'

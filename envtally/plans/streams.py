@@ -1,4 +1,7 @@
-"""The streaming jobs, fed with the snapshot's tables until these are used up."""
+"""The streaming jobs, fed with the snapshot's tables until these are used up.
+
+``streaming.ingest`` has the entry points that watch folders of dump files and of logs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

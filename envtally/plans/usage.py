@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from envtally.operators.sessions import package_uses
 from envtally.reports.contents import session_rows
-from envtally.reports.views import view
+from envtally.reports.views import package_ranking, view
 from envtally.sources.snapshot import Snapshot
 
 
@@ -58,7 +58,7 @@ def package_usage_by_env(spark: SparkSession, folder: str) -> DataFrame:
 def package_ranking_by_env(spark: SparkSession, folder: str) -> DataFrame:
     """The packages of each environment, ranked by all-time use and then by name."""
     snapshot = Snapshot(spark, folder)
-    return view("package_ranking_by_env", snapshot.sessions(), snapshot.packages())
+    return package_ranking(snapshot.sessions(), snapshot.packages())
 
 
 def session_packages(spark: SparkSession, folder: str) -> DataFrame:

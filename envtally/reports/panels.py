@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from envtally.functions.days import midnight, utc_day
 from envtally.operators.sessions import package_uses
 from envtally.period import Period
-from envtally.reports.views import view
+from envtally.reports.views import package_ranking, view
 from envtally.sources.usage_tables import UsageTables
 
 ALL_ENVIRONMENTS = "__all"
@@ -99,7 +99,7 @@ def all_packages_by_env(tables: UsageTables, selection: Selection) -> DataFrame:
     """The all-time package ranking. Private names are hidden after ranking and leave gaps."""
     sessions = selection.in_environment(tables.sessions())
     return (
-        view("package_ranking_by_env", sessions, tables.packages())
+        package_ranking(sessions, tables.packages())
         .where(~F.col("package_name").startswith("_"))
         .orderBy("env_name", "package_rank")
     )

@@ -8,6 +8,9 @@ details, so stores that still hold per-process rows count each process once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from envtally.operators.numbering import number_rows
 
 _DAY = "date_from_unix_date(CAST(floor(unix_seconds(event_time) / 86400) AS INT))"
 _MIDNIGHT = "timestamp_seconds(floor(unix_seconds(event_time) / 86400) * 86400)"
@@ -36,24 +39,10 @@ _PACKAGE_USAGE = """
     FROM {sessions} JOIN {packages} USING (event_hash)
     GROUP BY ALL"""
 
-# Without an allowlist one environment can hold a very long tail of names, so it is not sorted in
-# one task. Names are ranked within bands of equal use and equal first letters, and each band is
-# shifted by the sizes of the bands before it.
 _PACKAGE_RANKING = f"""
-    WITH used AS (
-        SELECT *, left(package_name, 2) AS initials FROM ({_PACKAGE_USAGE})
-    ), bands AS (
-        SELECT env_name, package_uses, initials,
-               sum(count(*)) OVER (PARTITION BY env_name ORDER BY package_uses DESC, initials)
-                   - count(*) AS names_before
-        FROM used
-        GROUP BY env_name, package_uses, initials
-    )
-    SELECT env_name, package_name, package_uses,
-           names_before + row_number() OVER (
-               PARTITION BY env_name, package_uses, initials ORDER BY package_name
-           ) AS package_rank
-    FROM used JOIN bands USING (env_name, package_uses, initials)"""
+    SELECT *, CAST(row_number() OVER most_used_first AS BIGINT) AS package_rank
+    FROM ({_PACKAGE_USAGE})
+    WINDOW most_used_first AS (PARTITION BY env_name ORDER BY package_uses DESC, package_name)"""
 
 VIEWS = {
     "daily_usage": _usage(f"{_MIDNIGHT} AS day, env_name", users="active_users"),
@@ -79,6 +68,15 @@ def view(name: str, sessions: DataFrame, packages: DataFrame | None = None) -> D
     return sessions.sparkSession.sql(VIEWS[name], **tables)
 
 
+def package_ranking(sessions: DataFrame, packages: DataFrame) -> DataFrame:
+    """The rows of ``package_ranking_by_env``, with each environment sorted by many tasks.
+
+    Without an allowlist, one environment's long tail of names has no bound.
+    """
+    uses = view("package_usage_by_env", sessions, packages)
+    return number_rows(uses, [F.desc("package_uses"), "package_name"], "package_rank", ["env_name"])
+
+
 def create_views(spark: SparkSession, database: str) -> None:
     """Create or replace all views over the tables of a catalog database."""
     tables = {"sessions": f"`{database}`.env_sessions", "packages": f"`{database}`.env_packages"}

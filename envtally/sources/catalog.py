@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from envtally.operators.name_set import sql_string
+from envtally.functions.text import sql_string
 from envtally.sources.versions import Table
 
 
@@ -21,17 +21,20 @@ def _registered_at(spark: SparkSession, name: str) -> str | None:
     return details.data_type if details else ""
 
 
+def _catalog_name(table: Table, database: str) -> str:
+    return f"`{database}`.{table.folder.root.name}"
+
+
 def register_table(table: Table, database: str) -> None:
     """Point an external catalog table at the current files of ``table``.
 
     An entry for an earlier version is dropped first, which touches no files. An entry of the
     same name that belongs to anything else is an error.
     """
-    spark, folder = table.spark, table.folder.root
-    name, current = f"`{database}`.{folder.name}", table.folder.require_current().uri
-    registered = _registered_at(spark, name)
+    spark, name = table.spark, _catalog_name(table, database)
+    registered, current = _registered_at(spark, name), table.folder.require_current().uri
     if registered is not None and registered != current:
-        if not registered.startswith(f"{folder.uri}/"):
+        if not registered.startswith(f"{table.folder.root.uri}/"):
             raise ValueError(f"{name} belongs to another store; choose another database name")
         spark.sql(f"DROP TABLE {name}")
     if registered != current:
@@ -41,6 +44,11 @@ def register_table(table: Table, database: str) -> None:
             f"CREATE TABLE {name} ({table.schema}) USING parquet {partitioning} "
             f"LOCATION {sql_string(current)}"
         )
-    if table.partition_by:
-        spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
+    refresh_table(table, database)
+
+
+def refresh_table(table: Table, database: str) -> None:
+    """Make the catalog notice files and partitions that were appended."""
+    catalog = table.spark.catalog
+    refresh = catalog.recoverPartitions if table.partition_by else catalog.refreshTable
+    refresh(_catalog_name(table, database))

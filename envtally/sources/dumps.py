@@ -29,8 +29,14 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a dump file, of a folder of them, or of what ``write_dump`` last wrote."""
-    return with_row_id(_scan(spark, path))
+    """The lines of a dump file, of a folder of them, or of what ``write_dump`` last wrote.
+
+    Lines come with their place, by which a load picks the first record of a session. Those from
+    ``write_dump`` do not: it writes in parallel, and its events rank by their log's path instead.
+    """
+    lines = _scan(spark, path)
+    is_own = VersionedFolder(spark, path).current() is not None
+    return lines.select("line_text") if is_own else with_row_id(lines)
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:

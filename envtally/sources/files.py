@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +49,10 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
-    def names_matching(self, pattern: str) -> list[str]:
-        """The sorted names of the folder's entries that match a glob pattern."""
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the folder's entries that match a glob pattern, the greatest first."""
         glob = _hadoop_path(self.spark, f"{glob_escape(self.uri)}/{pattern}")
-        return sorted(entry.getPath().getName() for entry in self._fs.globStatus(glob) or [])
+        return (entry.getPath().getName() for entry in reversed(self._fs.globStatus(glob) or []))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

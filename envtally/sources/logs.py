@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.functions.paths import path_of_uri, piece_from_end
+from envtally.operators.columns import no_rows
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
@@ -112,10 +113,8 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        listing = spark.createDataFrame([], SNAPSHOT_TABLES["log_files"])
-        return logs_from_tables(
-            listing, spark.createDataFrame([], SNAPSHOT_TABLES["log_lines"]), root
-        )
+        listing = no_rows(spark, SNAPSHOT_TABLES["log_files"])
+        return logs_from_tables(listing, no_rows(spark, SNAPSHOT_TABLES["log_lines"]), root)
 
     # Empty files count as logs but yield no row in any scan, so the scan's file list is used.
     uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))

@@ -7,6 +7,7 @@ Sessions and packages share two partition columns:
 
 ``event_month``
     The month of the session. Reports over a time range read only its months, in both tables.
+    It is null for package rows that were restored without their session.
 ``day_keyed``
     Whether the key is the hash of the row's own day, environment and user. Such a key can only
     collide within its month. Keys made any other way could collide anywhere, so a load checks
@@ -15,7 +16,7 @@ Sessions and packages share two partition columns:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from envtally import schemas
 from envtally.functions.days import utc_day, utc_month
 from envtally.functions.keys import session_key
-from envtally.period import Period, date_literal, now
-from envtally.sources.catalog import register_table
+from envtally.period import Period, now
+from envtally.sources.catalog import refresh_table, register_table
 from envtally.sources.files import Location
 from envtally.sources.versions import Bookmark, Table
 
@@ -35,11 +36,9 @@ _PARTITION_SCHEMA = "event_month date, day_keyed boolean"
 
 
 def _with_partitions(sessions: DataFrame) -> DataFrame:
+    day_key = session_key(utc_day("event_time"))
     return sessions.withColumns(
-        {
-            "event_month": utc_month("event_time"),
-            "day_keyed": F.col("event_hash").eqNullSafe(session_key(utc_day("event_time"))),
-        }
+        {"event_month": utc_month("event_time"), "day_keyed": F.col("event_hash") == day_key}
     )
 
 
@@ -48,16 +47,27 @@ def _clustered(rows: DataFrame, *order: str) -> DataFrame:
     return rows.hint("rebalance", *PARTITIONING).sortWithinPartitions(*PARTITIONING, *order)
 
 
+def _session_layout(rows: DataFrame) -> DataFrame:
+    return _clustered(rows, "env_name", "event_time")
+
+
+def _package_layout(rows: DataFrame) -> DataFrame:
+    return _clustered(rows, "event_hash")
+
+
+def _in_months(months: Collection[date]) -> Column:
+    listed = ", ".join(f"DATE '{month.isoformat()}'" for month in sorted(months))
+    return F.expr(f"event_month IN ({listed})") if months else F.lit(False)
+
+
 def _in_months_of(period: Period) -> Column:
-    first, last = (date_literal(end.date().replace(day=1)) for end in (period.start, period.end))
-    return F.col("event_month").between(first, last) | F.col("event_month").isNull()
+    first, last = (end.date().replace(day=1).isoformat() for end in (period.start, period.end))
+    return F.expr(f"event_month BETWEEN DATE '{first}' AND DATE '{last}' OR event_month IS NULL")
 
 
-def _able_to_collide(table: Table, months: Sequence[date] | None) -> DataFrame:
+def _able_to_collide(table: Table, months: Collection[date] | None) -> DataFrame:
     rows = table.read()
-    if months is None:
-        return rows
-    return rows.where(F.col("event_month").isin(*map(date_literal, months)) | ~F.col("day_keyed"))
+    return rows if months is None else rows.where(_in_months(months) | ~F.col("day_keyed"))
 
 
 class Store:
@@ -112,24 +122,35 @@ class Store:
 
     # Inserting
 
-    def add_sessions(self, sessions: DataFrame, months: Sequence[date] | None = None) -> None:
-        """Insert the sessions whose key is absent. Their keys must be distinct.
-
-        ``months`` promises that all of them are day-keyed and lie in those months.
-        """
-        stored = _able_to_collide(self._sessions, months)
-        absent = sessions.join(stored, "event_hash", "left_anti")
-        self._append(self._sessions, self._session_layout(_with_partitions(absent)))
+    def add_sessions(self, sessions: DataFrame) -> None:
+        """Insert the sessions whose key is absent. Their keys must be distinct."""
+        self._insert_sessions(_with_partitions(sessions), months=None)
 
-    def add_packages(self, packages: DataFrame, months: Sequence[date] | None = None) -> None:
+    def add_packages(self, packages: DataFrame, months: Collection[date] | None = None) -> None:
         """Insert the distinct package rows that are absent and whose session is stored.
 
         ``months`` promises that every key is the day key of a day in those months.
         """
-        stored = _able_to_collide(self._packages, months)
         owners = _able_to_collide(self._sessions, months).select("event_hash", *PARTITIONING)
-        absent = packages.join(stored, schemas.PACKAGE_KEY, "left_anti")
-        self._append(self._packages, self._package_layout(absent.join(owners, "event_hash")))
+        placed = self._absent_packages(packages, months).join(owners, "event_hash")
+        self._append(self._packages, _package_layout(placed))
+
+    def add_days(self, sessions: DataFrame, packages: DataFrame, months: Collection[date]) -> None:
+        """Insert day-keyed sessions of the given months, and then those sessions' packages.
+
+        Package rows bring the ``day`` of their key, which spares them the join to their session.
+        Only a key that is already stored under another time has to be looked up.
+        """
+        day_keyed = {"event_month": utc_month("event_time"), "day_keyed": F.lit(True)}
+        misplaced = self._sessions.read().where(~F.col("day_keyed"))
+        self._insert_sessions(sessions.withColumns(day_keyed), months)
+        placed = (
+            self._absent_packages(packages, months)
+            .join(misplaced.select("event_hash", *PARTITIONING), "event_hash", "left")
+            .withColumn("event_month", F.coalesce("event_month", F.trunc("day", "month")))
+            .fillna({"day_keyed": True})
+        )
+        self._append(self._packages, _package_layout(placed))
 
     def add_runs(self, runs: DataFrame) -> None:
         """Append audit rows. Their ``run_no``, counted from 1, continues the stored ids."""
@@ -147,49 +168,59 @@ class Store:
     ) -> Store:
         """Set tables to exactly the given rows, such as those of a backup or a migration."""
         if sessions is not None:
-            self._replace(self._sessions, self._session_layout(_with_partitions(sessions)))
+            self._replace(self._sessions, _session_layout(_with_partitions(sessions)))
         if packages is not None:
             owners = self._sessions.read().select("event_hash", *PARTITIONING)
             placed = packages.join(owners, "event_hash", "left").fillna({"day_keyed": False})
-            self._replace(self._packages, self._package_layout(placed))
+            self._replace(self._packages, _package_layout(placed))
         if runs is not None:
             self._replace(self._runs, runs)
         return self
 
     def filter_packages(self, keep: Callable[[DataFrame], DataFrame]) -> int:
         """Delete, in one step, the package rows that ``keep`` leaves out. Returns how many."""
-        before = self._packages.read()
-        self._replace(self._packages, keep(before))
-        return before.count() - self._packages.read().count()
-
-    def delete_sessions(self, condition: Column) -> None:
-        """Delete the sessions for which ``condition`` is true, not null, and their packages.
-
-        Packages go first, so that a stop in between leaves no package without its session.
+        stored = self._packages.read()
+        kept = keep(stored)
+        deleted = stored.count() - kept.count()
+        if deleted:
+            self._replace(self._packages, kept)
+        return deleted
+
+    def delete_sessions(self, condition: Column) -> int:
+        """Delete the sessions for which ``condition`` is true, not null. Returns how many.
+
+        Their packages go first, so that a stop in between leaves no package without its session.
+        Months that lose nothing are carried over without a shuffle.
         """
-        sessions, matches = self._sessions.read(), condition.eqNullSafe(True)
-        packages = self._packages.read().join(sessions.where(matches), "event_hash", "left_anti")
-        self._replace(self._packages, self._package_layout(packages))
-        self._replace(self._sessions, sessions.where(~matches))
+        sessions, packages = self._sessions.read(), self._packages.read()
+        matching = sessions.where(condition)
+        deleted, months = matching.agg(F.count("*"), F.collect_set("event_month")).first()
+        if deleted:
+            is_affected = _in_months(months) | F.col("event_month").isNull()
+            thinned = packages.where(is_affected).join(matching, "event_hash", "left_anti")
+            untouched = packages.where(~is_affected)
+            self._replace(self._packages, untouched.unionByName(_package_layout(thinned)))
+            self._replace(self._sessions, sessions.where(~condition.eqNullSafe(True)))
+        return deleted
 
     def compact(self) -> None:
         """Rewrite the many small files that frequent loads leave behind as few large ones."""
-        self._replace(self._sessions, self._session_layout(self._sessions.read()))
-        self._replace(self._packages, self._package_layout(self._packages.read()))
+        self._replace(self._sessions, _session_layout(self._sessions.read()))
+        self._replace(self._packages, _package_layout(self._packages.read()))
         self._replace(self._runs, self._runs.read().hint("rebalance"))
 
-    @staticmethod
-    def _session_layout(rows: DataFrame) -> DataFrame:
-        return _clustered(rows, "env_name", "event_time")
+    def _insert_sessions(self, sessions: DataFrame, months: Collection[date] | None) -> None:
+        absent = sessions.join(_able_to_collide(self._sessions, months), "event_hash", "left_anti")
+        self._append(self._sessions, _session_layout(absent))
 
-    @staticmethod
-    def _package_layout(rows: DataFrame) -> DataFrame:
-        return _clustered(rows, "event_hash")
+    def _absent_packages(self, packages: DataFrame, months: Collection[date] | None) -> DataFrame:
+        stored = _able_to_collide(self._packages, months)
+        return packages.join(stored, schemas.PACKAGE_KEY, "left_anti")
 
     def _append(self, table: Table, rows: DataFrame) -> None:
         table.append(rows)
         if self.database:
-            register_table(table, self.database)
+            refresh_table(table, self.database)
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
         table.replace(rows)

@@ -24,12 +24,12 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.root = Location(spark, path)
 
-    def _names(self) -> list[str]:
-        return self.root.names_matching("v" + "[0-9]" * _DIGITS)
+    def _newest_first(self) -> Iterator[str]:
+        return self.root.names_descending("v" + "[0-9]" * _DIGITS)
 
     def current(self) -> Location | None:
         """The newest complete version."""
-        for name in reversed(self._names()):
+        for name in self._newest_first():
             version = self.root / name
             if (version / _MARKER).exists():
                 return version
@@ -44,7 +44,7 @@ class VersionedFolder:
     @contextmanager
     def next_version(self) -> Iterator[Location]:
         """A new folder to fill. It becomes current if the block ends without an error."""
-        latest = max((int(name[1:]) for name in self._names()), default=0)
+        latest = int(next(self._newest_first(), "v0")[1:])
         version = self.root / f"v{latest + 1:0{_DIGITS}d}"
         yield version
         (version / _MARKER).create()
@@ -52,7 +52,7 @@ class VersionedFolder:
     def superseded(self) -> list[str]:
         """Paths of the versions before the current one, which a retention policy may expire."""
         current = self.current()
-        older = [name for name in self._names() if current and name < current.name]
+        older = sorted(name for name in self._newest_first() if current and name < current.name)
         return [f"{self.root.display_path}/{name}" for name in older]
 
 

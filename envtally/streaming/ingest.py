@@ -54,8 +54,8 @@ class StreamLoad:
         self.start(lines, every).awaitTermination()
         state = self._ledger.load()
         counts = LoadCounts(**state.get("counts", {}))
-        tracked = self._rules.allowlist.count()
-        summary = audit(self._store, RunSummary(input_file, Period(started, now()), counts, tracked))
+        run, tracked = Period(started, now()), self._rules.allowlist.count()
+        summary = audit(self._store, RunSummary(input_file, run, counts, tracked))
         self._ledger.save({**state, "counts": {}})
         return summary
 

@@ -11,13 +11,13 @@ from envtally.schemas import SESSION_GRAIN, column_names
 from envtally.streaming.live_table import Measure, first_sightings
 
 
-def _counter(key: str, contributions: Callable[[DataFrame], DataFrame], **counted: Column) -> Measure:
+def _counter(key: str, prepare: Callable[[DataFrame], DataFrame], **counted: Column) -> Measure:
     """A measure that counts, per ``key``, the rows for which each named condition holds."""
     keys = column_names(key)
     ones = [condition.cast("long").alias(name) for name, condition in counted.items()]
     return Measure(
         schema=", ".join([key, *(f"{name} bigint" for name in counted)]),
-        contributions=lambda stream: contributions(stream).select(*keys, *ones),
+        contributions=lambda stream: prepare(stream).select(*keys, *ones),
         combine=lambda rows: rows.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in counted)),
     )
 

@@ -14,26 +14,26 @@ from envtally.schemas import SNAPSHOT_TABLES
 from tests.support import arrow_table, key_of, package_rows, session, utc
 
 ENVIRONMENTS = ["meridian"] * 4 + ["meridian-dev", "Meridian", "meridian ", "a+b%20", "_é", 'q"\\']
-USERS = ["svc_nightly", "ada", "Ada", "ada ", "ada-b", "zoë", "𠮷", "￮", "a|b", "0", "x\ty"]
+USERS = ["svc_nightly", "ada", "Ada", "ada ", "ada-b", "zoë", "𠮷", "\uffee", "a|b", "0", "x\ty"]
 MODULES = [
     *("quencore", "quencore.io", "quencore._libs.x", "quencore.", "quencore..x", "quencore .io"),
-    *("\ttolvar ", "Tolvar", "brisk_regrid", "brisk-regrid", "BRISK_regrid", "other"),
+    *("\ttolvar\u00a0", "Tolvar", "brisk_regrid", "brisk-regrid", "BRISK_regrid", "other"),
     *("os", "os.path", "OS", "_private", ".relative", "", " ", "解析", "a,b", "it's", None),
 ]
 STORED_NAMES = [
     *("quencore", "quencore ", "tolvar", "brisk_regrid", "brisk-regrid", "other", "os", "os.path"),
-    *("_private", "", "解析", "𠮷", "￮", "it's"),
+    *("_private", "", "解析", "𠮷", "\uffee", "it's"),
 ]
 TIMES = [
     *("2025-05-31", "2025-05-31T23:30-01", "2025-06-01T00:15:00+23:59", "20250630T235959,9999999"),
-    *("  2025-06-30T00Z ", "2024-12-31 23:59:59", "1970-01-01T00:00:00Z", "1582-10-10"),
+    *("\u2003 2025-06-30T00Z ", "2024-12-31 23:59:59", "1970-01-01T00:00:00Z", "1582-10-10"),
     *("0001-01-01T00:00:00Z", "0001-01-01T00:00+01", "9999-12-31T23:59", "9999-12-31T23:59-01"),
     *("2025-02-29", "2025-06-01T24:00", "2025-6-1", "1748736000", " ", "", None),
 ]
 SPECS = [
     *("dependencies:", "- quencore>=1", "\t-  c/l::brisk-regrid 2 # x", "tolvar.ext", "- it's"),
     *("- never-used", "- os", "- _hidden", "- --pre", "- extra[all]~=1", "# - other", "-", "- ==1"),
-    *("- pip:", "- a::", "- 解析　"),
+    *("- pip:", "- a::", "- 解析\u3000"),
 ]
 
 # How many leading columns identify a row, where it is not the first alone.
@@ -66,7 +66,7 @@ def _line(random, record):
     )
     damaged = [
         *("", " \t", line[:-3], line + line, f"{line},{line}", f"{line},0] x", f"{line} x"),
-        *(f"[{line}]", "null", "17", line[:-1] + ",}", '{"a": NaN}', f" {line}\t"),
+        *(f"[{line}]", "null", "17", line[:-1] + ",}", '{"a": NaN}', f"\u00a0{line}\t"),
         line[:-1] + ', "timestamp": "2025-06-02", "user": "last"}',
     ]
     return random.choice(damaged) if random.random() < 0.3 else line
@@ -100,7 +100,7 @@ def _dump_lines(random):
             **_payload(random),
         }
 
-    files = ["/spool/a/1", "/spool/a-b/1", "/spool/𠮷", "/spool/￮"]
+    files = ["/spool/a/1", "/spool/a-b/1", "/spool/𠮷", "/spool/\uffee"]
     lines = [(file, n, _line(random, record())) for file in files for n in range(1, 120)]
     return [*lines, ("/spool/blank", 1, " "), ("/spool/torn", 1, "{")]
 

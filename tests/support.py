@@ -6,12 +6,14 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import count
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from envtally import schemas
+from envtally.sources.versions import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -28,8 +30,16 @@ class Stop(Exception):
     """Stands for a crash."""
 
 
-def stop(*_args, **_kwargs):
-    raise Stop
+def stop_after_append(monkeypatch, number):
+    """Crash once, right after the given append to any table has succeeded."""
+    append, calls = Table.append, count(1)
+
+    def counted(table, new_rows):
+        append(table, new_rows)
+        if next(calls) == number:
+            raise Stop
+
+    monkeypatch.setattr(Table, "append", counted)
 
 
 def utc(text):

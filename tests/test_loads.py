@@ -18,7 +18,17 @@ from envtally.sources.dumps import read_dump_lines
 from envtally.sources.logs import logs_from_folder
 from envtally.sources.store import Store
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
-from tests.support import Stop, bag, fill, frame, package_rows, rows, session, stop, utc
+from tests.support import (
+    Stop,
+    bag,
+    fill,
+    frame,
+    package_rows,
+    rows,
+    session,
+    stop_after_append,
+    utc,
+)
 
 SAMPLE_COUNTS = LoadCounts(
     rows_parsed=8, bad_rows=2, bad_lines=1, packages_inserted=9, packages_skipped_untracked=3
@@ -90,8 +100,8 @@ def test_changed_files_are_reread_until_a_load_completes(
         modify(folder, "2024-03-01")
     modify("lab-dev/cy", "2024-03-02")
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(store, "add_packages", stop)
+    stop_after_append(monkeypatch, 1)
+    with pytest.raises(Stop):
         ingest()
     assert (store.sessions().count(), store.packages().count(), audit_log(store)) == (6, 0, [])
 
@@ -112,6 +122,9 @@ def test_changed_files_are_reread_until_a_load_completes(
 def test_dump_then_upload_with_cleanup(spark, log_root, store, allowlist_file, tmp_path):
     old = session("2023-12-01", source_file="/x/lab/ada/imports.jsonl")
     fill(store, [old], package_rows(old, "gridkit", "os", "_abc", "webget"))
+    # The largest file is scanned first, which must not make it the first in load order.
+    with open(f"{log_root}/lab/bo/imports.jsonl", "a") as log:
+        log.write("\n" * 1000)
     dump = str(tmp_path / "dump")
     dump_log_folder(spark, log_root, dump)
     summary = upload_dump_files(spark, dump, store.root.uri, allowlist_file, cleanup=True)

@@ -13,6 +13,7 @@ from envtally.models.segments import segment_users
 from envtally.operators.sessions import package_uses
 from envtally.period import Period, start_of
 from envtally.plans import site
+from envtally.schemas import column_names
 from envtally.sources.snapshot import Snapshot
 from tests.support import Tables, bag, frame, rows, session, utc
 
@@ -27,7 +28,7 @@ def snapshot(spark, data_dir):
 @pytest.fixture(scope="module")
 def uses(snapshot):
     tracked = snapshot.rules().admitted(snapshot.packages())
-    return package_uses(snapshot.sessions(), tracked).select("user_id", "package_name", "event_time")
+    return package_uses(snapshot.sessions(), tracked).select(*column_names(USES))
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +112,9 @@ def test_lapse_risk_ranks_users_and_ignores_the_future(snapshot, visits):
     risks, area = predict_lapse(snapshot, site.LAPSE_CUTOFF)
     found = rows(risks)
     assert sorted(row[:3] for row in found) == sorted(
-        (user, len(seen & recent), not seen & coming) for user, seen in days.items() if seen & recent
+        (user, len(seen & recent), not seen & coming)
+        for user, seen in days.items()
+        if seen & recent
     )
 
     gone, stayed = (np.array([p for *_, lapsed, p in found if lapsed == was]) for was in (1, 0))

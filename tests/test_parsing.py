@@ -43,7 +43,7 @@ def test_valid_timestamps_fall_on_their_utc_day(spark):
         *("2024-01-01", "20240101", "2024-01-01T10", "2024-01-01 10:00:00", "20240101T100000"),
         *("2024-01-01T10:00Z", "2024-01-01T10:00:00,5", "2024-01-01T23:59:59.99999999999Z"),
         *("2024-01-02T08:00:00+11:00", "2024-01-02T0800+1100", "2024-01-02T23:58+23:59"),
-        *("2023-12-31T23:30-00:30", "2023-12-31T22-02", "  2024-01-01T00:00\t"),
+        *("2023-12-31T23:30-00:30", "2023-12-31T22-02", "\u00a0 2024-01-01T00:00\t"),
     ]
     expected = {
         **dict.fromkeys(new_year, date(2024, 1, 1)),
@@ -100,10 +100,10 @@ def test_only_a_single_strict_object_is_a_log_event(spark):
     bad += ["{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', "[]", "null", "7"]
     expected = {
         **dict.fromkeys(bad, "bad_line"),
-        **dict.fromkeys(["", " \t "], "blank"),
+        **dict.fromkeys(["", " \t\u00a0"], "blank"),
         **dict.fromkeys(["{}", '{"timestamp": null}', '{"timestamp": "\\t"}'], "no_timestamp"),
         **dict.fromkeys(['{"timestamp": 0}', '{"timestamp": "soon"}'], "bad_timestamp"),
-        f" {good}\t": "accepted",
+        f"\u00a0{good}\t": "accepted",
         '{"timestamp": 20240101}': "accepted",
         '{"timestamp": "soon", "timestamp": "2024-01-01"}': "accepted",
         '{"timestamp": "2024-01-01", "timestamp": null}': "no_timestamp",
@@ -115,8 +115,9 @@ def test_only_a_single_strict_object_is_a_log_event(spark):
 
 def test_the_folder_stands_in_for_an_empty_user(spark):
     empty = ["null", '""', "0", "-0.0", "0e3", "false", "[]", "{ }"]
-    named = {'" a "': " a ", '"0"': "0", '"[]"': "[]", "42": "42", "true": "true", "[1, 2]": "[1,2]"}
-    expected = {**dict.fromkeys(empty, "folder"), **named}
+    named = {'" a "': " a ", '"0"': "0", '"[]"': "[]"}
+    spelled_out = {"42": "42", "true": "true", "[1, 2]": "[1,2]"}
+    expected = {**dict.fromkeys(empty, "folder"), **named, **spelled_out}
     decoded = decode_log_lines(log_lines(spark, [f'{{"user": {user}}}' for user in expected]))
     assert dict(rows(decoded, "source_line", "user_id")) == dict(enumerate(expected.values()))
 
@@ -148,7 +149,7 @@ def test_a_line_is_parsed_once_however_often_it_is_used(spark):
 
 
 def test_mentions_are_cut_to_public_top_level_names(spark):
-    imported = ["b.x.y", "\tb ", "a._c", "B", "c .d", "b", "_p", ".rel", "", " ", None]
+    imported = ["b.x.y", "\tb\u00a0", "a._c", "B", "c .d", "b", "_p", ".rel", "", " ", None]
     events = frame(spark, "id bigint, packages array<string>", [(1, imported), (2, [])])
     assert bag(mentions(events), "package_name") == {("b",): 3, ("a",): 1, ("B",): 1, ("c ",): 1}
     assert bag(explode_imports(events), "id", "package_name", "is_event", "is_first") == {

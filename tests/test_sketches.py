@@ -79,6 +79,7 @@ def test_frequent_modules_are_found_in_a_tail_longer_than_the_sketch(spark):
     )
     counts = Counter(names[0] for (names,) in rows(events))
     assert_heavy_hitters(rows(frequent_modules(events)), counts)
+    assert frequent_modules(events.where("packages[0] = 'absent'")).isEmpty()
 
 
 def test_session_size_quantiles_have_the_right_rank(spark, mixed_snapshot):

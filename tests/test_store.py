@@ -44,10 +44,10 @@ def test_loads_and_reports_leave_other_months_unread(spark, store):
     ruin(store, "event_month=2024-02-01/*")
     incoming = [JANUARY, session("2024-01-16"), session("2024-01-20")]
     new = Tables.of(spark, incoming, [row for s in incoming for row in package_rows(s, "tidal")])
-    store.add_sessions(new.sessions(), [date(2024, 1, 1)])
-    store.add_packages(new.packages(), [date(2024, 1, 1)])
+    month = date(2024, 1, 1)
+    store.add_days(new.sessions(), new.packages().withColumn("day", F.lit(month)), [month])
 
-    january, june = Period.of_days(date(2024, 1, 1), 31), Period.of_days(date(2023, 6, 1), 30)
+    january, june = Period.of_days(month, 31), Period.of_days(date(2023, 6, 1), 30)
     assert (len(rows(store.sessions(january))), len(rows(store.packages(january)))) == (3, 5)
     assert rows(store.packages(june), "event_hash") == [(misplaced["event_hash"],)]
 
@@ -59,7 +59,8 @@ def test_a_package_without_a_session_is_never_added(spark, store):
 
 def test_views_follow_appends_and_rewrites(spark, tmp_path):
     def uses():
-        return dict(rows(run_sql(store, "SELECT package_name, package_uses FROM package_usage_by_env")))
+        usage = run_sql(store, "SELECT package_name, package_uses FROM package_usage_by_env")
+        return dict(rows(usage))
 
     store = set_up_store(spark, str(tmp_path / "it's 100%"))
     assert uses() == {}

@@ -9,12 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from envtally.sources.snapshot import Snapshot
 from envtally.sources.store import Store
-from envtally.sources.versions import Table
 from envtally.streaming import measures
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
-from tests.support import Stop, arrow_table, rows
+from tests.support import arrow_table, rows, stop_after_append
 
 EVENTS = "raw_timestamp string, env_name string, user_id string, packages array<string>"
 EVENT_FILES = [
@@ -25,19 +24,6 @@ EVENT_FILES = [
 LATE, DAY = date(2020, 1, 1), date(2024, 1, 2)
 
 
-def stop_after_call(monkeypatch, owner, method, number):
-    """Let a method do its work, but crash right after the given call to it."""
-    original, calls = getattr(owner, method), []
-
-    def counted(*args):
-        original(*args)
-        calls.append(args)
-        if len(calls) == number:
-            raise Stop
-
-    monkeypatch.setattr(owner, method, counted)
-
-
 def test_a_stopped_dump_stream_resumes_and_is_audited_once(
     spark, tmp_path, store_root, monkeypatch
 ):
@@ -53,7 +39,7 @@ def test_a_stopped_dump_stream_resumes_and_is_audited_once(
         "2.ndjson": [record("2024-05-01", "a", "b"), record("2020-01-01", "c")],
     }
     write_tree(tmp_path / "spool", dumps)
-    stop_after_call(monkeypatch, Store, "add_packages", 2)
+    stop_after_append(monkeypatch, 4)
     with pytest.raises(StreamingQueryException):
         run()
     store = Store(spark, store_root)
@@ -96,7 +82,7 @@ def test_a_live_table_survives_replay_and_compaction(
     events = tmp_path / "flat_events.parquet"
     events.mkdir()
     table = LiveTable(spark, str(tmp_path / "live"), measure())
-    stop_after_call(monkeypatch, Table, "append", 2)
+    stop_after_append(monkeypatch, 2)
     with pytest.raises(StreamingQueryException):
         deliver_and_follow(0, 1)
     table.compact()
