@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envtally.functions.days import utc_day
+from envtally.operators.columns import join_aggregate
 from envtally.operators.overlap import overlapping_pairs
 from envtally.operators.sessions import session_days
 from envtally.period import Period, start_of
@@ -60,11 +61,10 @@ def idle(sessions: DataFrame, today: date, idle_days: int = 90) -> DataFrame:
         .select("user_id", F.lit(True).alias("is_active"))
         .distinct()
     )
+    members = sessions.groupBy("env_name", "user_id").agg(F.max("event_time").alias("last_use"))
     last_day = utc_day("last_use")
     return (
-        sessions.groupBy("env_name", "user_id")
-        .agg(F.max("event_time").alias("last_use"))
-        .join(still_active, "user_id", "left")
+        join_aggregate(members, still_active, "user_id", "left")
         .groupBy("env_name")
         .agg(
             F.max("last_use").alias("last_use"),

@@ -13,6 +13,15 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str, how: str) -> DataFrame:
+    """Join rows to a table that was aggregated by ``key``, such that a busy key can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Renewing the key column gives the aggregate, the smaller side, a shuffle of its own.
+    """
+    return rows.join(computed_once(aggregate, key, F.col(key)), key, how)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")

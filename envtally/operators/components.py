@@ -10,6 +10,7 @@ An edge always points from a ``node`` to a smaller ``parent``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.operators.columns import join_aggregate
 from envtally.sources.scratch import Scratch, materialize
 
 
@@ -31,12 +32,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         stars = materialize(edges)
 
     sizes = stars.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
-    return (
-        nodes.toDF("node")
-        .join(stars, "node", "left")
-        .withColumn("component", F.coalesce("parent", "node"))
-        .join(sizes, "component", "left")
-        .select("node", "component", F.coalesce("size", F.lit(1)).alias("size"))
+    placed = nodes.toDF("node").join(stars, "node", "left")
+    members = placed.select("node", F.coalesce("parent", "node").alias("component"))
+    return join_aggregate(members, sizes, "component", "left").select(
+        "node", "component", F.coalesce("size", F.lit(1)).alias("size")
     )
 
 
@@ -47,7 +46,7 @@ def _lowest_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge on from its parent to that parent's lowest parent."""
     onward = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    return edges.join(onward, "parent", "left").select(
+    return join_aggregate(edges, onward, "parent", "left").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -56,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node its lowest parent only, and hang its other parents from that one."""
     hanging = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        edges.join(_lowest_parents(edges), "node")
+        join_aggregate(edges, _lowest_parents(edges), "node", "inner")
         .select(hanging.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envtally.functions.text import sql_string
+from envtally.operators.columns import join_aggregate
 
 INLINE_LIMIT = 2_000
 
@@ -43,7 +44,7 @@ class NameSet:
         """Add the column ``flag``: whether ``column`` is in the set. A null is not."""
         if isinstance(self.members, DataFrame):
             marked = self.members.select(F.col("member").alias(column), F.lit(True).alias(flag))
-            joined = rows.join(marked, column, "left")
+            joined = join_aggregate(rows, marked, column, "left")
             return joined.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
         if not self.members:
             return rows.withColumn(flag, F.lit(False))

@@ -1,7 +1,7 @@
 """Reading logs, dumps and package lists.
 
 The snapshot holds them as tables of lines. For the files themselves there are
-``jobs.dump.dump_log_folder``, ``sources.dumps.read_numbered_dump`` and
+``jobs.dump.dump_log_folder``, ``sources.dumps.read_dump_records`` and
 ``sources.allowlist.read_rules``, which feed the same code.
 """
 
@@ -14,7 +14,7 @@ from envtally.operators.packages import import_names, with_spec_names
 from envtally.operators.sessions import sessionize
 from envtally.plans.rehearsal import new_folder
 from envtally.reports import monitoring
-from envtally.sources.dumps import read_dump
+from envtally.sources.dumps import read_written_dump
 from envtally.sources.snapshot import Snapshot
 
 
@@ -32,7 +32,7 @@ def dump_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten all logs into a dump of JSON lines, and read its events back."""
     output = new_folder(spark, "dump")
     dump_logs(Snapshot(spark, folder).logs(), output)
-    return read_dump(spark, output)
+    return read_written_dump(spark, output)
 
 
 def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

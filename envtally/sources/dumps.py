@@ -9,17 +9,25 @@ from envtally.sources.scratch import Scratch
 from envtally.sources.text_files import line_columns, number_lines, with_row_id
 from envtally.sources.versions import VersionedFolder
 
-EVENT_FIELDS = column_names(SNAPSHOT_TABLES["flat_events"])
+_EVENTS = SNAPSHOT_TABLES["flat_events"]
 
 
 def write_dump(events: DataFrame, path: str) -> Location:
     """Write events with sorted keys and explicit nulls, in place of any earlier dump."""
-    fields = events.select(*EVENT_FIELDS).withColumnRenamed("raw_timestamp", "timestamp")
+    fields = events.select(*column_names(_EVENTS)).withColumnRenamed("raw_timestamp", "timestamp")
     with VersionedFolder(events.sparkSession, path).next_version() as version:
         fields.select(*sorted(fields.columns)).write.json(version.uri, ignoreNullFields=False)
     return version
 
 
+def read_written_dump(spark: SparkSession, path: str) -> DataFrame:
+    """The events that ``write_dump`` last wrote. They need no checks, so this is the quick way."""
+    version = VersionedFolder(spark, path).require_current()
+    reader = spark.read.schema(_EVENTS.replace("raw_timestamp", "timestamp"))
+    events = reader.json(glob_escape(version.uri), mode="FAILFAST")
+    return events.withColumnRenamed("timestamp", "raw_timestamp")
+
+
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     dump = VersionedFolder(spark, path).current() or Location(spark, path)
     if not dump.exists():
@@ -39,13 +47,11 @@ def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("line_text") if is_own else with_row_id(lines)
 
 
-def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """The flat events of a dump. Blank and malformed lines are passed over."""
-    return records(decode_dump_lines(_scan(spark, path))).select(*EVENT_FIELDS)
+def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
+    """The typed records of any dump, with ``dump_file`` and ``line_no``.
 
-
-def read_numbered_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_dump``, with the ``dump_file`` and ``line_no`` of each record."""
+    Blank and malformed lines are passed over.
+    """
     lines = number_lines(_scan(spark, path), "dump_file", "line_no", Scratch(spark, "dump_lines"))
     return records(decode_dump_lines(lines))
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.functions.paths import path_of_uri, piece_from_end
+from envtally.functions.paths import piece_from_end
 from envtally.operators.columns import no_rows
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
@@ -18,7 +17,7 @@ from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
 from envtally.sources.files import Location, glob_escape
 from envtally.sources.scratch import Scratch
-from envtally.sources.text_files import line_columns, number_lines, scanned_path
+from envtally.sources.text_files import line_columns, number_lines, scanned_files, scanned_path
 
 LOG_NAME = "imports.jsonl"
 LOAD_ORDER = ["env_name", "path_user"]
@@ -116,9 +115,7 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
         listing = no_rows(spark, SNAPSHOT_TABLES["log_files"])
         return logs_from_tables(listing, no_rows(spark, SNAPSHOT_TABLES["log_lines"]), root)
 
-    # Empty files count as logs but yield no row in any scan, so the scan's file list is used.
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    files = uris.select(path_of_uri(F.col("uri")).alias("source_file"))
+    files = scanned_files(scan).toDF("source_file")
     lines = scan.select(
         *line_columns("source_file"), F.col("_metadata.file_modification_time").alias("modified_at")
     )

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
@@ -15,6 +16,8 @@ from envtally.sources.logs import LogTree, logs_from_tables, proper_logs
 _LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
 _SMALLEST_SPLIT = 4 << 20
 _WORTH_A_TASK = 64 << 10
+# Neighbouring lines mostly share a session, and combine well if they stay in one task.
+_LINES_KEPT_TOGETHER = 128
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,10 @@ class Snapshot:
             return rows
         size = Location(self.spark, self.path(name)).size()
         tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-        splits = size // _SMALLEST_SPLIT + 1
-        return rows.repartition(tasks, *_LINE_KEYS[name]) if tasks > 2 * splits else rows
+        if tasks <= 2 * (size // _SMALLEST_SPLIT + 1):
+            return rows
+        file, line = _LINE_KEYS[name]
+        return rows.repartition(tasks, file, F.floor(F.col(line) / _LINES_KEPT_TOGETHER))
 
     def sessions(self, period: Period | None = None) -> DataFrame:
         sessions = self.table("env_sessions")

@@ -16,6 +16,15 @@ def scanned_path() -> Column:
     return path_of_uri(F.col("_metadata.file_path"))
 
 
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The paths that Spark has listed for a scan, even of empty files, which yield no row."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    return listing.select(path_of_uri(F.col("value")))
+
+
 def line_columns(file: str) -> list[Column]:
     """From a text scan: the path under the name ``file``, ``split_start`` and ``line_text``."""
     return [

@@ -6,6 +6,7 @@ midway leaves the previous version in force, and queries that are still reading
 """
 
 import json
+import secrets
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -86,8 +87,11 @@ class Table:
             self._write(rows, version)
 
     def _write(self, rows: DataFrame, version: Location) -> None:
-        writer = rows.select(*column_names(self.schema)).write.mode("append")
-        writer.parquet(version.uri, partitionBy=self.partition_by or None)
+        # A killed job leaves its finished tasks in the staging folder, and Hadoop would commit
+        # them along with the next job that has the same attempt number.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = rows.select(*column_names(self.schema)).write.options(**attempt)
+        writer.parquet(version.uri, "append", self.partition_by or None)
 
 
 class Bookmark:

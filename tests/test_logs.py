@@ -7,7 +7,7 @@ import pytest
 
 from envtally.jobs.dump import dump_log_folder, quarantine_lines
 from envtally.reports.monitoring import scan_stats
-from envtally.sources.dumps import read_dump, read_numbered_dump
+from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import logs_from_folder
 from envtally.sources.scratch import Scratch
 from tests.sample_tree import write_tree
@@ -71,7 +71,7 @@ def test_a_dump_has_sorted_keys_and_takes_the_place_of_the_last(spark, log_root,
     } in events
 
     dump_log_folder(spark, log_root, output, max_files=1)
-    assert sorted(rows(read_dump(spark, output), "source_line")) == [(1,), (2,), (5,), (6,)]
+    assert sorted(rows(read_written_dump(spark, output), "source_line")) == [(1,), (2,), (5,), (6,)]
 
 
 def test_a_missing_log_folder_fails_a_dump_unless_allowed(spark, tmp_path):
@@ -80,12 +80,12 @@ def test_a_missing_log_folder_fails_a_dump_unless_allowed(spark, tmp_path):
         dump_log_folder(spark, missing, output)
     summary = dump_log_folder(spark, missing, output, allow_missing=True)
     assert (summary.files, summary.events, summary.bad_lines) == (0, 0, 0)
-    assert read_dump(spark, output).isEmpty()
+    assert read_written_dump(spark, output).isEmpty()
 
 
 def test_reading_a_dump_passes_over_malformed_lines(spark, tmp_path):
     root = write_tree(tmp_path, {"a.ndjson": ['{"user_id": 7}', "", '{"user_id"', "[1]"]})
-    records = read_numbered_dump(spark, f"{root}/a.ndjson")
+    records = read_dump_records(spark, f"{root}/a.ndjson")
     assert sorted(rows(records, "dump_file", "line_no", "user_id", "packages")) == [
         (f"{root}/a.ndjson", 1, "7", ()),
         (f"{root}/a.ndjson", 4, None, ()),

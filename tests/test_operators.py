@@ -6,12 +6,14 @@ from random import Random
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from envtally.operators.columns import join_aggregate
 from envtally.operators.components import connected_components
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.operators.overlap import overlapping_pairs
-from tests.support import bag, frame, rows
+from tests.support import bag, frame, physical_plan, rows
 
 
 @pytest.mark.parametrize("inline_limit", [100, 2])
@@ -29,11 +31,25 @@ def test_a_name_set_gives_the_same_inline_and_joined(spark, inline_limit):
     ]
 
 
+def test_a_join_to_an_aggregate_splits_a_busy_key(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    edges = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, 0) AS key", "id")
+    joined = join_aggregate(edges, edges.groupBy("key").count(), "key", "left")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_rows_are_numbered_without_gaps_across_tasks(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = [("hot" if n % 3 else f"k{n % 17}", n) for n in Random(0).sample(range(500), 500)]
-    numbered = number_rows(frame(spark, "key string, n bigint", keys), ["key", "n"], "place")
-    assert sorted(rows(numbered)) == [(*key, place) for place, key in enumerate(sorted(keys), 1)]
+    table = frame(spark, "key string, n bigint", keys)
+    overall = number_rows(table, ["key", "n"], "place")
+    assert sorted(rows(overall)) == [(*key, place) for place, key in enumerate(sorted(keys), 1)]
+    assert bag(number_rows(table, [F.desc("n")], "place", within=["key"])) == {
+        (key, n, sum(other == key and m >= n for other, m in keys)): 1 for key, n in keys
+    }
 
 
 @pytest.mark.parametrize(("min_shared", "block_size"), [(1, 4), (2, 64), (4, 3)])

@@ -89,6 +89,15 @@ def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     assert [Path(path).name for path in table.folder.superseded()] == ["v00000001", "v00000002"]
 
 
+def test_what_a_killed_job_had_staged_is_not_committed_by_the_next(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint")
+    table.create_if_absent()
+    staged = table.folder.require_current() / "_temporary/0/task_20240101_0001_m_000000"
+    spark.range(3).write.parquet(staged.uri)
+    table.append(spark.range(3))
+    assert table.read().count() == 3
+
+
 def test_a_delete_spares_sessions_whose_condition_is_null(store):
     fill(store, SESSIONS, PACKAGES)
     assert maintenance.delete_sessions(store, "source_file LIKE '/west/%'") == 1
