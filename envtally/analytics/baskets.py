@@ -4,12 +4,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import materialize
 from envtally.operators.columns import no_rows
 from envtally.operators.components import connected_components
 from envtally.operators.name_set import NameSet
 from envtally.operators.overlap import overlapping_pairs
 from envtally.operators.packages import without_internal
-from envtally.sources.scratch import materialize
 
 MIN_SESSIONS = 5
 

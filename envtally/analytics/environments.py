@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import materialize
 from envtally.functions.days import utc_day
 from envtally.operators.columns import join_aggregate
 from envtally.operators.overlap import overlapping_pairs
 from envtally.operators.sessions import session_days
 from envtally.period import Period, start_of
-from envtally.sources.scratch import materialize
 
 
 def daily_users(sessions: DataFrame) -> DataFrame:

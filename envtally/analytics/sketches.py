@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envtally.files.versions import Table
 from envtally.functions.text import strip_token
 from envtally.operators.columns import computed_once
 from envtally.operators.events import dated
@@ -11,7 +12,6 @@ from envtally.operators.packages import explode_imports
 from envtally.operators.sessions import session_days
 from envtally.reports.panels import ALL_ENVIRONMENTS
 from envtally.schemas import SESSION_GRAIN
-from envtally.sources.versions import Table
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 _LOG_REGISTERS = 14

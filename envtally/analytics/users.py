@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import materialize
 from envtally.functions.days import utc_day, utc_month
 from envtally.functions.paths import piece_from_end
 from envtally.operators.components import connected_components
-from envtally.sources.scratch import materialize
 
 
 def rolling_active_users(sessions: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:

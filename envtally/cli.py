@@ -10,16 +10,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from envtally.counters import LOGGER
+from envtally.files.location import Location
 from envtally.jobs import maintenance
 from envtally.jobs.dashboard import publish_dashboard
 from envtally.jobs.dump import dump_log_folder, quarantine_lines
 from envtally.jobs.export import export_tables
 from envtally.jobs.ingest import ingest_log_folder
-from envtally.jobs.setup import run_sql, set_up_store
+from envtally.jobs.store_setup import run_sql, set_up_store
 from envtally.jobs.summary import DailySummary
 from envtally.jobs.upload import upload_dump_files
 from envtally.period import Period
 from envtally.plans.index import PLANS
+from envtally.reports.monitoring import integrity_violations
 from envtally.reports.panels import ALL_ENVIRONMENTS, Selection
 from envtally.sources.allowlist import read_rules
 from envtally.sources.database import Database
@@ -31,6 +33,7 @@ _ARGUMENTS = {
     "logs": {"help": "folder that holds ENV/USER/imports.jsonl"},
     "dump": {"help": "a dump file or a folder of them"},
     "store": {"help": "folder of the store"},
+    "source": {"help": "folder of a store, or the JDBC URL of a database"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "condition": {"help": "SQL condition on the columns of a session"},
@@ -129,61 +132,76 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
 @_command("cleanup", "store", "--allowlist", "--database")
 def _cleanup(spark: SparkSession, args: Namespace) -> None:
     """Delete private, standard-library and untracked package rows."""
-    maintenance.clean_packages(_store(spark, args), read_rules(spark, args.allowlist))
+    maintenance.clean_packages(_cataloged(spark, args), read_rules(spark, args.allowlist))
 
 
 @_command("delete", "store", "condition", "--database")
 def _delete(spark: SparkSession, args: Namespace) -> None:
     """Delete sessions together with their packages."""
-    maintenance.delete_sessions(_store(spark, args), args.condition)
+    maintenance.delete_sessions(_cataloged(spark, args), args.condition)
 
 
 @_command("archive", "store", "output", "--before", "--database")
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Move old sessions and their packages to an archive store."""
-    maintenance.archive_sessions(_store(spark, args), Store(spark, args.output), args.before)
+    maintenance.archive_sessions(_cataloged(spark, args), Store(spark, args.output), args.before)
+
+
+@_command("collapse", "store", "output")
+def _collapse(spark: SparkSession, args: Namespace) -> None:
+    """Write a new store in which per-process rows are merged into daily sessions."""
+    maintenance.collapse_sessions(_existing(spark, args.store), Store(spark, args.output))
+
+
+@_command("check", "store", "--save")
+def _check(spark: SparkSession, args: Namespace) -> None:
+    """Count repeated keys, missing values and orphan packages."""
+    store = _existing(spark, args.store)
+    _deliver(integrity_violations(store.sessions(), store.packages()), args)
 
 
 @_command("compact", "store", "--database")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a store's small files."""
-    _store(spark, args).compact()
+    _cataloged(spark, args).compact()
 
 
 @_command("superseded", "store")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the table versions that are no longer in use."""
-    for path in Store(spark, args.store).superseded():
+    for path in _existing(spark, args.store).superseded():
         print(path)
 
 
 @_command("summary", "store", "output")
 def _summary(spark: SparkSession, args: Namespace) -> None:
     """Bring a stored daily usage summary up to date."""
-    DailySummary(spark, args.output).refresh(Store(spark, args.store))
+    DailySummary(spark, args.output).refresh(_existing(spark, args.store))
 
 
-@_command("dashboard", "store", "output", "--start", "--end", "--environment", "--watch")
+@_command(
+    "dashboard", "source", "output", "--start", "--end", "--environment", "--watch", "--properties"
+)
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish all dashboard panels."""
     default = Period.last_days(30, args.end)
     period = Period(args.start or default.start, default.end)
     selection = Selection(period, args.environment, args.watch)
-    publish_dashboard(spark, Store(spark, args.store), selection, args.output)
+    is_url = args.source.startswith("jdbc:")
+    tables = _database(spark, args.source, args) if is_url else _existing(spark, args.source)
+    publish_dashboard(spark, tables, selection, args.output)
 
 
 @_command("export", "store", "url", "--properties")
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Add the rows that a SQL database lacks."""
-    lines = args.properties.read_text().splitlines() if args.properties else []
-    properties = dict(line.split("=", 1) for line in lines if "=" in line)
-    export_tables(Store(spark, args.store), Database(spark, args.url, properties))
+    export_tables(_existing(spark, args.store), _database(spark, args.url, args))
 
 
 @_command("sql", "store", "query", "--database", "--save")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Query a store's tables and views."""
-    _deliver(run_sql(_store(spark, args), args.query), args)
+    _deliver(run_sql(_cataloged(spark, args), args.query), args)
 
 
 @_command("plan", "name", "snapshot", "--save")
@@ -192,8 +210,20 @@ def _plan(spark: SparkSession, args: Namespace) -> None:
     _deliver(PLANS[args.name](spark, args.snapshot), args)
 
 
-def _store(spark: SparkSession, args: Namespace) -> Store:
-    return set_up_store(spark, args.store, args.database)
+def _existing(spark: SparkSession, root: str) -> Store:
+    """Only loads create a store. Elsewhere a mistyped path must not pass for an empty one."""
+    if not (Location(spark, root) / "env_sessions").exists():
+        raise FileNotFoundError(f"no store at {root}")
+    return Store(spark, root)
+
+
+def _cataloged(spark: SparkSession, args: Namespace) -> Store:
+    return set_up_store(spark, _existing(spark, args.store).root.uri, args.database)
+
+
+def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
+    lines = args.properties.read_text().splitlines() if args.properties else []
+    return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -227,5 +257,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     LOGGER.setLevel(logging.INFO)
     try:
         args.handler(spark, args)
+    except FileNotFoundError as error:
+        sys.exit(f"envtally: {error}")
     finally:
         LOGGER.removeHandler(printer)

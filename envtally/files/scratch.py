@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envtally.sources.files import Location, write_and_read
+from envtally.files.location import Location, write_and_read
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

@@ -12,8 +12,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.files.location import Location, glob_escape
 from envtally.schemas import column_names
-from envtally.sources.files import Location, glob_escape
 
 _DIGITS = 8
 _MARKER = "_PUBLISHED"

@@ -51,7 +51,9 @@ def ascii_json_escape(text: Column) -> Column:
     Plain text passes through. Any other text is spelled as one ``\\uxxxx`` per UTF-16 unit,
     and the printable units are then turned back into characters by way of percent-decoding.
     """
-    units = F.regexp_replace(F.lower(F.hex(F.encode(text, "UTF-16BE"))), "....", r"\\u$0")
+    # ``lower`` would cost every executor seconds to build Unicode's case tables.
+    digits = F.translate(F.hex(F.encode(text, "UTF-16BE")), "ABCDEF", "abcdef")
+    units = F.regexp_replace(digits, "....", r"\\u$0")
     for char, escape in _SHORT_ESCAPES.items():
         units = F.replace(units, F.lit(f"\\u{ord(char):04x}"), F.lit(escape))
     escaped = F.url_decode(F.regexp_replace(units, r"\\u00(?!7f)([2-7].)", "%$1"))

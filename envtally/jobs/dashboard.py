@@ -6,10 +6,10 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.files.location import Location, glob_escape, write_and_read
+from envtally.files.versions import VersionedFolder
 from envtally.reports.panels import PANELS, Selection, list_environments
-from envtally.sources.files import Location, glob_escape, write_and_read
 from envtally.sources.usage_tables import UsageTables
-from envtally.sources.versions import VersionedFolder
 
 ENVIRONMENTS = "environments"
 

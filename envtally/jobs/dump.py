@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import Scratch
+from envtally.files.versions import Table
 from envtally.functions.text import is_blank
 from envtally.operators.events import decode_log_lines, records, with_line_status
 from envtally.sources.dumps import read_dump_lines, write_dump
 from envtally.sources.logs import LogTree, logs_from_folder
-from envtally.sources.scratch import Scratch
-from envtally.sources.versions import Table
 
 QUARANTINE = "source_file string, source_line bigint, reason string, line_text string"
 
@@ -77,4 +77,6 @@ def quarantine_lines(logs: LogTree, folder: str) -> DataFrame:
         )
         identity = ["source_file", "source_line", "line_text"]
         quarantine.append(rejected.join(quarantine.read(), identity, "left_anti").hint("rebalance"))
-    return quarantine.read()
+    held = quarantine.read()
+    report("quarantine", lines_held=held.count())
+    return held

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from envtally.counters import report
 from envtally.jobs.load import RunSummary, load_events
-from envtally.jobs.setup import set_up_store
+from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_log_lines
 from envtally.operators.packages import PackageRules
 from envtally.period import EPOCH, TICK, as_utc

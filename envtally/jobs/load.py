@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import Scratch
 from envtally.operators.packages import PackageRules
 from envtally.operators.tally import tallied_packages, tallied_sessions, tally_events
 from envtally.period import Period, now
-from envtally.sources.scratch import Scratch
 from envtally.sources.store import Store
 
 # Loads keep who used what on which day, and no process details.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import materialize
 from envtally.functions.days import utc_day
 from envtally.functions.keys import session_key
 from envtally.jobs.load import LoadCounts, RunSummary, audit, delete_unwanted_packages
@@ -15,7 +16,6 @@ from envtally.operators.packages import PackageRules, mentions
 from envtally.operators.sessions import session_columns
 from envtally.period import Period, now
 from envtally.schemas import PACKAGE_KEY, SESSION_GRAIN
-from envtally.sources.scratch import materialize
 from envtally.sources.store import Store
 from envtally.sources.usage_tables import UsageTables
 

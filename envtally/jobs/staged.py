@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import Scratch
 from envtally.functions.nulls import any_null
 from envtally.period import Period, now
 from envtally.schemas import PACKAGE_KEY, REQUIRED_SESSION_FIELDS
-from envtally.sources.scratch import Scratch
 from envtally.sources.store import Store
 
 

@@ -38,7 +38,8 @@ def relation_sizes(store: Store) -> DataFrame:
     """The number of rows that SQL finds in each table and view of a set-up store."""
     kinds = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(VIEWS, "view")}
     counts = (
-        f"SELECT '{name}' AS relation_name, '{kind}' AS kind, count(*) AS row_count FROM {name}"
+        f"SELECT '{name}' AS relation_name, '{kind}' AS kind, count(*) AS row_count "
+        f"FROM `{store.database}`.{name}"
         for name, kind in kinds.items()
     )
-    return run_sql(store, " UNION ALL ".join(counts))
+    return store.spark.sql(" UNION ALL ".join(counts))

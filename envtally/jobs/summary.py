@@ -1,16 +1,17 @@
 """A stored daily usage summary that is kept current without recomputing all of history."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envtally.counters import report
+from envtally.files.versions import Bookmark, Table
 from envtally.functions.days import utc_day
 from envtally.operators.name_set import NameSet
 from envtally.period import Period, as_utc
 from envtally.reports.views import view
 from envtally.sources.usage_tables import UsageTables
-from envtally.sources.versions import Bookmark, Table
 
 _SCHEMA = "day date, env_name string, sessions bigint, active_users bigint, revision bigint"
 _KEY = ["day", "env_name"]
@@ -38,17 +39,21 @@ class DailySummary:
 
         ``loaded_before`` holds back later rows, such as those of a load that is still running.
         """
-        load_time = F.unix_micros("inserted_at")
         visible = F.col("inserted_at") < as_utc(loaded_before) if loaded_before else F.lit(True)
         arrivals = tables.sessions().where(visible)
         if (covered := self.revision) is not None:
             arrivals = arrivals.where(F.col("inserted_at") > F.timestamp_micros(F.lit(covered)))
-        days, revision = arrivals.agg(
-            F.collect_set(utc_day("event_time")), F.max(load_time)
-        ).first()
-        if not days:
-            return 0
+        latest_load = F.unix_micros(F.max("inserted_at"))
+        days, revision = arrivals.agg(F.collect_set(utc_day("event_time")), latest_load).first()
+        if days:
+            self._recount(tables, visible, days, revision)
+            self._progress.save({"revision": revision})
+        report("daily_summary", days_recounted=len(days))
+        return len(days)
 
+    def _recount(
+        self, tables: UsageTables, visible: Column, days: list[date], revision: int
+    ) -> None:
         span = Period.of_days(min(days), (max(days) - min(days)).days + 1)
         spanned = tables.sessions(span).withColumn("date", utc_day("event_time").cast("string"))
         touched = NameSet.of(day.isoformat() for day in days).keep(spanned.where(visible), "date")
@@ -57,8 +62,6 @@ class DailySummary:
             .withColumnsRenamed({"period_start": "day", "unique_users": "active_users"})
             .withColumn("revision", F.lit(revision).cast("long"))
         )
-        self._progress.save({"revision": revision})
-        return len(days)
 
     def read(self) -> DataFrame:
         return self.compared_with(None).drop("status")

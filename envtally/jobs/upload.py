@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.jobs.load import RunSummary, load_events
-from envtally.jobs.setup import set_up_store
+from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_dump_lines, is_loadable, records, with_utc_day
 from envtally.operators.numbering import number_rows
 from envtally.operators.packages import PackageRules

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from envtally.analytics.environments import daily_users
 from envtally.counters import report
+from envtally.files.scratch import materialize
 from envtally.period import Period
-from envtally.sources.scratch import materialize
 from envtally.sources.usage_tables import UsageTables
 
 HISTORY_DAYS = 56

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import materialize
 from envtally.functions.days import utc_day
 from envtally.period import Period
-from envtally.sources.scratch import materialize
 from envtally.sources.usage_tables import UsageTables
 
 LOOKBACK_DAYS = 90

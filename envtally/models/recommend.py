@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envtally.counters import report
+from envtally.files.scratch import materialize
 from envtally.operators.numbering import number_rows
 from envtally.operators.overlap import overlapping_pairs
 from envtally.period import Period
-from envtally.sources.scratch import materialize
 
 _USE = ["user_id", "package_name"]
 # One shared user says nothing about two packages.

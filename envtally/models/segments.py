@@ -5,8 +5,8 @@ from pyspark.ml.feature import CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import materialize
 from envtally.operators.columns import no_rows
-from envtally.sources.scratch import materialize
 
 # Names are hashed into this many features, which bounds the model when there is no allowlist.
 _FEATURES = 1 << 16

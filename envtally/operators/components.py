@@ -10,8 +10,8 @@ An edge always points from a ``node`` to a smaller ``parent``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import Scratch, materialize
 from envtally.operators.columns import join_aggregate
-from envtally.sources.scratch import Scratch, materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

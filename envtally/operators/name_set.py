@@ -30,9 +30,11 @@ class NameSet:
 
     @classmethod
     def from_column(cls, rows: DataFrame, column: str, inline_limit: int = INLINE_LIMIT) -> NameSet:
-        names = rows.select(F.col(column).alias("member")).dropna().distinct()
+        names = rows.select(F.col(column).alias("member")).dropna()
         head = names.take(inline_limit + 1)
-        return cls.of(row.member for row in head) if len(head) <= inline_limit else cls(names)
+        if len(head) > inline_limit:
+            return cls(names.distinct())
+        return cls.of(row.member for row in head)
 
     def __bool__(self) -> bool:
         return isinstance(self.members, DataFrame) or bool(self.members)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envtally.sources.scratch import materialize
+from envtally.files.scratch import materialize
 
 
 def number_rows(

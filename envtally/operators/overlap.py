@@ -15,7 +15,7 @@ Pairs are summed inside the task that finds them. Only their totals are shuffled
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from envtally.sources.scratch import materialize
+from envtally.files.scratch import materialize
 
 BLOCK_SIZE = 64
 

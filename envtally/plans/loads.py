@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from envtally.jobs.dump import dump_logs
 from envtally.jobs.ingest import ingest_changed_logs, ingest_logs, save_progress_mark
 from envtally.jobs.load import load_events
-from envtally.jobs.setup import set_up_store
 from envtally.jobs.staged import accept_packages, accept_sessions
+from envtally.jobs.store_setup import set_up_store
 from envtally.jobs.upload import audit_dump_files, upload_dump_lines
 from envtally.operators.packages import PackageRules
 from envtally.operators.sessions import package_uses

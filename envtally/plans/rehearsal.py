@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from envtally.sources.scratch import Scratch
+from envtally.files.scratch import Scratch
 from envtally.sources.snapshot import Snapshot
 from envtally.sources.store import Store
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from envtally.functions.days import utc_month
 from envtally.jobs import maintenance
-from envtally.jobs.setup import relation_sizes, set_up_store
+from envtally.jobs.store_setup import relation_sizes, set_up_store
 from envtally.jobs.summary import DailySummary
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, import_names

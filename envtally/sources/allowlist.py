@@ -4,9 +4,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.files.location import Location, glob_escape
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, import_names
-from envtally.sources.files import Location, glob_escape
 
 # Public modules that the standard library has lost and gained since Python 3.11.
 _REMOVED_SINCE_3_11 = """

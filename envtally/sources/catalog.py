@@ -4,8 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from envtally.files.versions import Table
 from envtally.functions.text import sql_string
-from envtally.sources.versions import Table
 
 
 def create_database(spark: SparkSession, database: str, path: str) -> None:

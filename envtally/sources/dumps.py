@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.files.location import Location, glob_escape
+from envtally.files.scratch import Scratch
+from envtally.files.versions import VersionedFolder
 from envtally.operators.events import decode_dump_lines, records
 from envtally.schemas import SNAPSHOT_TABLES, column_names
-from envtally.sources.files import Location, glob_escape
-from envtally.sources.scratch import Scratch
 from envtally.sources.text_files import line_columns, number_lines, with_row_id
-from envtally.sources.versions import VersionedFolder
 
 _EVENTS = SNAPSHOT_TABLES["flat_events"]
 

@@ -9,14 +9,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envtally.files.location import Location, glob_escape
+from envtally.files.scratch import Scratch
 from envtally.functions.paths import piece_from_end
 from envtally.operators.columns import no_rows
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
-from envtally.sources.files import Location, glob_escape
-from envtally.sources.scratch import Scratch
 from envtally.sources.text_files import line_columns, number_lines, scanned_files, scanned_path
 
 LOG_NAME = "imports.jsonl"

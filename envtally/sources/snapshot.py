@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envtally.files.location import Location, glob_escape
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.period import Period
 from envtally.schemas import SNAPSHOT_TABLES
 from envtally.sources.allowlist import rules_from_lines
-from envtally.sources.files import Location, glob_escape
 from envtally.sources.logs import LogTree, logs_from_tables, proper_logs
 
 _LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
@@ -35,14 +35,14 @@ class Snapshot:
         reader = self.spark.read.schema(SNAPSHOT_TABLES[name])
         return self._spread(name, reader.parquet(glob_escape(self.path(name))))
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of its files."""
+    def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
+        """The table as a stream of its files, in batches of at least one file."""
         pattern = glob_escape(self.path(name))
         if not Location(self.spark, self.path(name)).is_folder():
             # A file stream takes a folder or a pattern, but not the plain name of one file.
             pattern = f"{pattern[:-1]}[t]"
-        reader = self.spark.readStream.schema(SNAPSHOT_TABLES[name]).options(**options)
-        return self._spread(name, reader.parquet(pattern))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return self._spread(name, reader.schema(SNAPSHOT_TABLES[name]).parquet(pattern))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Deal out a table of JSON lines if it has too few splits to keep the cores busy.

@@ -23,12 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally import schemas
+from envtally.files.location import Location
+from envtally.files.versions import Bookmark, Table
 from envtally.functions.days import utc_day, utc_month
 from envtally.functions.keys import session_key
 from envtally.period import Period, now
 from envtally.sources.catalog import refresh_table, register_table
-from envtally.sources.files import Location
-from envtally.sources.versions import Bookmark, Table
 
 TABLES = ("env_sessions", "env_packages", "ingest_runs")
 PARTITIONING = ["event_month", "day_keyed"]

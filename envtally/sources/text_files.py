@@ -7,8 +7,8 @@ the order in which the task read it (``row_id``) put the lines of a file in orde
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import Scratch
 from envtally.functions.paths import path_of_uri
-from envtally.sources.scratch import Scratch
 
 
 def scanned_path() -> Column:

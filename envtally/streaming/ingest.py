@@ -10,8 +10,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from envtally.files.versions import Bookmark
 from envtally.jobs.load import LoadCounts, RunSummary, audit, merge_events
-from envtally.jobs.setup import set_up_store
+from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_dump_lines, decode_log_lines
 from envtally.operators.packages import PackageRules
 from envtally.period import Period, now
@@ -20,7 +21,6 @@ from envtally.sources.dumps import stream_dump_lines
 from envtally.sources.logs import stream_log_lines
 from envtally.sources.store import Store
 from envtally.sources.text_files import with_row_id
-from envtally.sources.versions import Bookmark
 from envtally.streaming.runner import start_batches
 
 

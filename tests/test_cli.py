@@ -32,3 +32,9 @@ def test_a_plan_can_be_saved(spark, data_dir, tmp_path):
     main(["plan", "session_count", str(snapshot), "--save", saved])
     sessions = spark.read.parquet(str(snapshot / "env_sessions.parquet"))
     assert rows(spark.read.parquet(saved)) == [(sessions.count(),)]
+
+
+def test_a_mistyped_store_is_an_error_and_is_not_created(tmp_path):
+    with pytest.raises(SystemExit, match="no store at"):
+        main(["dashboard", str(tmp_path / "mistyped"), str(tmp_path / "dashboard")])
+    assert not list(tmp_path.iterdir())

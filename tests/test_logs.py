@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
+from envtally.files.scratch import Scratch
 from envtally.jobs.dump import dump_log_folder, quarantine_lines
 from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import logs_from_folder
-from envtally.sources.scratch import Scratch
 from tests.sample_tree import write_tree
 from tests.support import rows
 

@@ -8,15 +8,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import Scratch, shared_folder
+from envtally.files.versions import Table
 from envtally.jobs import maintenance
-from envtally.jobs.setup import run_sql, set_up_store
+from envtally.jobs.store_setup import run_sql, set_up_store
 from envtally.jobs.summary import DailySummary
 from envtally.period import Period
 from envtally.reports.monitoring import integrity_violations
 from envtally.sources.allowlist import read_rules
-from envtally.sources.scratch import Scratch, shared_folder
 from envtally.sources.store import Store
-from envtally.sources.versions import Table
 from tests.support import Stop, Tables, bag, fill, frame, package_rows, rows, session, utc
 
 JANUARY = session("2024-01-15", source_file="/west/x")

@@ -40,7 +40,7 @@ def test_a_stopped_dump_stream_resumes_and_is_audited_once(
     }
     write_tree(tmp_path / "spool", dumps)
     stop_after_append(monkeypatch, 4)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="raise Stop"):
         run()
     store = Store(spark, store_root)
     assert store.runs().isEmpty()
@@ -75,7 +75,7 @@ def test_a_live_table_survives_replay_and_compaction(
     def deliver_and_follow(*numbers):
         for number in numbers:
             pq.write_table(arrow_table(EVENTS, EVENT_FILES[number]), events / f"{number}.parquet")
-        stream = Snapshot(spark, str(tmp_path)).stream("flat_events", maxFilesPerTrigger="1")
+        stream = Snapshot(spark, str(tmp_path)).stream("flat_events", batch_bytes=1)
         table.follow(stream).awaitTermination()
 
     settings("spark.sql.shuffle.partitions", "2")
@@ -83,7 +83,7 @@ def test_a_live_table_survives_replay_and_compaction(
     events.mkdir()
     table = LiveTable(spark, str(tmp_path / "live"), measure())
     stop_after_append(monkeypatch, 2)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises(StreamingQueryException, match="raise Stop"):
         deliver_and_follow(0, 1)
     table.compact()
     deliver_and_follow(2)
