@@ -50,7 +50,7 @@ class Period:
     @classmethod
     def of_days(cls, first: date, days: int) -> Period:
         """Every instant of ``days`` consecutive UTC days."""
-        return cls(start_of(first), start_of(first + timedelta(days=days)) - TICK)
+        return cls(start_of(first), start_of(first) + (timedelta(days=days) - TICK))
 
     @classmethod
     def before(cls, moment: datetime) -> Period:

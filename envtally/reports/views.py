@@ -65,7 +65,9 @@ def view(name: str, sessions: DataFrame, packages: DataFrame | None = None) -> D
         if packages is None:
             raise ValueError(f"the view {name} needs the packages table")
         tables["packages"] = packages
-    return sessions.sparkSession.sql(VIEWS[name], **tables)
+    # Spark would drop a DataFrame from its cache if it were passed to ``sql`` itself.
+    copies = {table: rows.where("true") for table, rows in tables.items()}
+    return sessions.sparkSession.sql(VIEWS[name], **copies)
 
 
 def package_ranking(sessions: DataFrame, packages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from envtally.files.scratch import Scratch
 from envtally.files.versions import VersionedFolder
 from envtally.operators.events import decode_dump_lines, records
 from envtally.schemas import SNAPSHOT_TABLES, column_names
-from envtally.sources.text_files import line_columns, number_lines, with_row_id
+from envtally.sources.text_files import file_stream, line_columns, number_lines, with_row_id
 
 _EVENTS = SNAPSHOT_TABLES["flat_events"]
 
@@ -37,7 +37,7 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a dump file, of a folder of them, or of what ``write_dump`` last wrote.
+    """The lines of a dump file, of the files in a folder, or of what ``write_dump`` last wrote.
 
     Lines come with their place, by which a load picks the first record of a session. Those from
     ``write_dump`` do not: it writes in parallel, and its events rank by their log's path instead.
@@ -58,5 +58,5 @@ def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_dump_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The lines of dump files as they arrive. A file must be complete when it appears."""
-    reader = spark.readStream.schema("value string").options(recursiveFileLookup="true", **options)
+    reader = file_stream(spark, "value string", recursiveFileLookup="true", **options)
     return reader.text(glob_escape(folder)).select(*line_columns("dump_file"))

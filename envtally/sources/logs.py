@@ -17,7 +17,13 @@ from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
-from envtally.sources.text_files import line_columns, number_lines, scanned_files, scanned_path
+from envtally.sources.text_files import (
+    file_stream,
+    line_columns,
+    number_lines,
+    scanned_files,
+    scanned_path,
+)
 
 LOG_NAME = "imports.jsonl"
 LOAD_ORDER = ["env_name", "path_user"]
@@ -106,9 +112,9 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
     if not allow_missing and not folder.exists():
         raise FileNotFoundError(f"no log folder at {folder.display_path}")
     root = folder.display_path
+    reader = spark.read.schema("value string").options(**_SCAN_OPTIONS)
     try:
-        scan = spark.read.schema("value string").options(**_SCAN_OPTIONS)
-        scan = scan.text(_user_folders(folder.uri))
+        scan = reader.text(_user_folders(folder.uri))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -127,6 +133,6 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
 def stream_log_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The lines of log files as they appear under ``root``. Each file is read once."""
     folder = Location(spark, root)
-    reader = spark.readStream.schema("value string").options(**_SCAN_OPTIONS, **options)
+    reader = file_stream(spark, "value string", **_SCAN_OPTIONS, **options)
     scan = reader.text(_user_folders(folder.uri))
     return proper_logs(scan.select(*line_columns("source_file")), folder.display_path)

@@ -12,6 +12,7 @@ from envtally.period import Period
 from envtally.schemas import SNAPSHOT_TABLES
 from envtally.sources.allowlist import rules_from_lines
 from envtally.sources.logs import LogTree, logs_from_tables, proper_logs
+from envtally.sources.text_files import file_stream
 
 _LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
 _SMALLEST_SPLIT = 4 << 20
@@ -41,8 +42,8 @@ class Snapshot:
         if not Location(self.spark, self.path(name)).is_folder():
             # A file stream takes a folder or a pattern, but not the plain name of one file.
             pattern = f"{pattern[:-1]}[t]"
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-        return self._spread(name, reader.schema(SNAPSHOT_TABLES[name]).parquet(pattern))
+        reader = file_stream(self.spark, SNAPSHOT_TABLES[name], maxBytesPerTrigger=batch_bytes)
+        return self._spread(name, reader.parquet(pattern))
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Deal out a table of JSON lines if it has too few splits to keep the cores busy.

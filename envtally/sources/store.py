@@ -42,17 +42,17 @@ def _with_partitions(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _clustered(rows: DataFrame, *order: str) -> DataFrame:
-    """Rows laid out for writing: few files per partition, a large one split among tasks."""
-    return rows.hint("rebalance", *PARTITIONING).sortWithinPartitions(*PARTITIONING, *order)
-
-
 def _session_layout(rows: DataFrame) -> DataFrame:
-    return _clustered(rows, "env_name", "event_time")
+    """Rows laid out for writing: few files per partition, a large one split among tasks."""
+    gathered = rows.hint("rebalance", *PARTITIONING)
+    return gathered.sortWithinPartitions(*PARTITIONING, "env_name", "event_time")
 
 
 def _package_layout(rows: DataFrame) -> DataFrame:
-    return _clustered(rows, "event_hash")
+    """As for sessions. Rows without a month, which may be all of them, are spread by key."""
+    stray_key = F.when(F.col("event_month").isNull(), F.col("event_hash"))
+    gathered = rows.withColumn("stray_key", stray_key).hint("rebalance", *PARTITIONING, "stray_key")
+    return gathered.sortWithinPartitions(*PARTITIONING, "event_hash").drop("stray_key")
 
 
 def _in_months(months: Collection[date]) -> Column:

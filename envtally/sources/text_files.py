@@ -4,13 +4,19 @@ Spark's text source has no line numbers. The byte offset of a line's split (``sp
 the order in which the task read it (``row_id``) put the lines of a file in order instead.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from envtally.files.scratch import Scratch
 from envtally.functions.paths import path_of_uri
 
 
+def file_stream(spark: SparkSession, schema: str, **options: object) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those that look a week late."""
+    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+
+
 def scanned_path() -> Column:
     """The path of the file that a row of a file scan comes from."""
     return path_of_uri(F.col("_metadata.file_path"))

@@ -5,10 +5,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from envtally.jobs.dump import dump_log_folder
 from envtally.jobs.ingest import ingest_changed_logs, ingest_log_folder, ingest_logs, progress_mark
-from envtally.jobs.load import LoadCounts
+from envtally.jobs.load import LoadCounts, load_events
 from envtally.jobs.staged import accept_packages, accept_sessions
 from envtally.jobs.upload import upload_dump_files, upload_dump_lines
 from envtally.operators.name_set import NameSet
@@ -86,6 +87,26 @@ def test_an_allowlist_too_large_to_inline_loads_the_same(spark, log_root, store,
     assert stored_sessions(store) == SESSIONS
 
 
+def test_counters_stay_exact_when_tasks_are_retried(spark, store):
+    def fail_late_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made up for the test: the executor is lost")
+
+    events = spark.range(3000, numPartitions=2).selectExpr(
+        "'lab' AS env_name",
+        "string(id % 10) AS user_id",
+        "'2024-01-01' AS raw_timestamp",
+        "array('tidal', 'tidal.io') AS packages",
+        "'/logs' AS source_file",
+    )
+    flaky = events.mapInArrow(fail_late_at_first, events.schema)
+    summary = load_events(flaky, store, read_rules(spark), "flaky")
+
+    assert summary.counts == LoadCounts(rows_parsed=3000, packages_inserted=3000)
+    assert (store.sessions().count(), store.packages().count()) == (10, 10)
+
+
 def test_changed_files_are_reread_until_a_load_completes(
     spark, log_root, store, allowlist_file, monkeypatch
 ):

@@ -1,6 +1,7 @@
 """Log trees and dumps as real files. The damaged lines are made up for the tests."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import logs_from_folder
 from tests.sample_tree import write_tree
-from tests.support import rows
+from tests.support import rows, utc
 
 
 def test_proper_logs_are_listed_by_environment_then_user(spark, log_root):
@@ -34,6 +35,15 @@ def test_folder_names_are_taken_as_written(spark, tmp_path):
     assert sorted(rows(logs.first(4).lines, "source_file", "env_name", "path_user")) == expected
 
 
+def test_logs_that_are_left_out_are_not_opened(spark, log_root):
+    unwanted = Path(log_root, "lab-dev/cy/imports.jsonl")
+    os.utime(unwanted, (0, 0))
+    logs = logs_from_folder(spark, log_root)
+    first, changed = logs.first(2), logs.changed_since(utc("2000-01-01"))
+    unwanted.unlink()
+    assert (len(rows(first.lines)), len(rows(changed.lines))) == (10, 11)
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "700")
     large = ["x" * 2500 if n == 40 else "" if n % 7 == 0 else f"line {n}" for n in range(600)]

@@ -42,6 +42,17 @@ def test_a_period_is_in_utc_and_knows_its_whole_days():
     assert period.whole_days() == Period.of_days(date(2024, 1, 2), 2)
 
 
+def test_a_period_can_reach_the_last_day_of_the_calendar():
+    assert Period.of_days(date.max, 1) == Period.since(utc("9999-12-31"))
+
+
+def test_a_view_leaves_its_input_cached(tables):
+    sessions = tables.sessions().where("pid IS NULL").cache()
+    view("daily_usage", sessions)
+    assert sessions.storageLevel.useMemory
+    sessions.unpersist()
+
+
 def test_weeks_start_on_monday_and_processes_count_once(tables):
     assert sorted(rows(view("usage_weekly_total", tables.sessions()))) == [
         (date(2024, 12, 23), 1, 1),

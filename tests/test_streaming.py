@@ -1,6 +1,7 @@
 """Streams that are cut into batches, stopped and resumed end where one batch would."""
 
 import json
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from envtally.streaming import measures
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
-from tests.support import arrow_table, rows, stop_after_append
+from tests.support import arrow_table, rows, stop_after_append, utc
 
 EVENTS = "raw_timestamp string, env_name string, user_id string, packages array<string>"
 EVENT_FILES = [
@@ -74,7 +75,10 @@ def test_a_live_table_survives_replay_and_compaction(
 ):
     def deliver_and_follow(*numbers):
         for number in numbers:
-            pq.write_table(arrow_table(EVENTS, EVENT_FILES[number]), events / f"{number}.parquet")
+            file = events / f"{number}.parquet"
+            pq.write_table(arrow_table(EVENTS, EVENT_FILES[number]), file)
+            # Each file looks a year older than the one before, as copied files can.
+            os.utime(file, (0, utc(f"{2020 - number}-01-01").timestamp()))
         stream = Snapshot(spark, str(tmp_path)).stream("flat_events", batch_bytes=1)
         table.follow(stream).awaitTermination()
 
