@@ -1,12 +1,15 @@
 """What raw events import, before the allowlist has had its say."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.functions.names import folded, top_level, underscored
 from envtally.functions.text import strip_token
+from envtally.operators.columns import join_aggregate
 from envtally.operators.events import dated
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, explode_imports, import_names, mentions
@@ -68,12 +71,12 @@ def declared_versus_imported(
     )
     users = F.count_if(~F.col("is_declared"))
     status = F.when(users == 0, "unused").when(F.max("is_declared"), "used").otherwise("undeclared")
-    return (
+    compared = (
         declared.unionByName(importers)
         .groupBy("env_name", "package_name")
         .agg(status.alias("status"), users.alias("users"))
-        .join(spec_lines.select("env_name").distinct(), "env_name")
     )
+    return join_aggregate(compared, spec_lines.select("env_name").distinct(), "env_name", "inner")
 
 
 def submodule_usage(events: DataFrame, packages: Sequence[str]) -> DataFrame:
@@ -82,8 +85,11 @@ def submodule_usage(events: DataFrame, packages: Sequence[str]) -> DataFrame:
     def two_levels(mention: Column) -> Column:
         return F.substring_index(F.concat(strip_token(mention), F.lit(".")), ".", 2)
 
+    def may_match(mention: Column) -> Column:
+        return reduce(or_, (mention.contains(name) for name in packages), F.lit(False))
+
     module = F.col("module")
-    modules = F.array_distinct(F.transform("packages", two_levels))
+    modules = F.array_distinct(F.transform(F.filter("packages", may_match), two_levels))
     return (
         events.select("user_id", F.explode(modules).alias("module"))
         .where(top_level(module).isin(list(packages)))

@@ -36,6 +36,7 @@ def monthly_trend(sessions: DataFrame, packages: DataFrame) -> DataFrame:
     """Each package's users per month, their share of all users and the change on the month."""
     month, users = F.col("month_start"), F.col("users")
     month_start = utc_month("event_time").alias("month_start")
+    # One row per calendar month, so it is safe to broadcast.
     everyone = sessions.groupBy(month_start).agg(F.count_distinct("user_id").alias("all_users"))
     history = Window.partitionBy("package_name").orderBy(month)
     follows_directly = F.lag(month).over(history) == F.add_months(month, -1)
@@ -44,7 +45,7 @@ def monthly_trend(sessions: DataFrame, packages: DataFrame) -> DataFrame:
         package_uses(sessions, packages)
         .groupBy(month_start, "package_name")
         .agg(F.count_distinct("user_id").alias("users"))
-        .join(everyone, "month_start")
+        .join(F.broadcast(everyone), "month_start")
         .select(
             month,
             "package_name",

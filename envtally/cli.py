@@ -2,7 +2,7 @@
 
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -25,9 +25,18 @@ from envtally.reports.monitoring import integrity_violations
 from envtally.reports.panels import ALL_ENVIRONMENTS, Selection
 from envtally.sources.allowlist import read_rules
 from envtally.sources.database import Database
-from envtally.sources.logs import logs_from_folder
+from envtally.sources.dumps import stream_dump_events
+from envtally.sources.logs import logs_from_folder, stream_log_lines
 from envtally.sources.store import Store
+from envtally.streaming import measures
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
+from envtally.streaming.live_table import LiveTable, Measure
+
+_USAGE_MEASURES = {
+    "active-users": lambda _: measures.daily_active_users(),
+    "key-packages": measures.key_package_usage,
+    "user-activity": lambda _: measures.user_activity(),
+}
 
 _ARGUMENTS = {
     "logs": {"help": "folder that holds ENV/USER/imports.jsonl"},
@@ -39,7 +48,8 @@ _ARGUMENTS = {
     "condition": {"help": "SQL condition on the columns of a session"},
     "query": {"help": "SQL over the tables and views"},
     "url": {"help": "JDBC URL"},
-    "name": {"choices": PLANS, "metavar": "name", "help": "one of: %(choices)s"},
+    "measure": {"choices": _USAGE_MEASURES},
+    "name": {"choices": PLANS, "metavar": "name", "help": "one of the plans below"},
     "snapshot": {"help": "folder of NAME.parquet tables"},
     "--allowlist": {"help": "package list that names what to track (default: everything)"},
     "--database": {"help": "catalog database for tables and views (default: the store's name)"},
@@ -123,6 +133,19 @@ def _stream_logs(spark: SparkSession, args: Namespace) -> None:
     stream_log_folder(spark, *paths, every=args.every, database=args.database)
 
 
+@_command("live-usage", "measure", "dump", "output", "--watch", "--every", "--save")
+def _live_usage(spark: SparkSession, args: Namespace) -> None:
+    """Keep a usage table current from arriving dump files, and show it when they end."""
+    measure = _USAGE_MEASURES[args.measure](args.watch)
+    _follow(measure, stream_dump_events(spark, args.dump), args)
+
+
+@_command("live-quality", "logs", "output", "--every", "--save")
+def _live_quality(spark: SparkSession, args: Namespace) -> None:
+    """Keep count of each log's blank, bad and accepted lines, and show them when the logs end."""
+    _follow(measures.line_quality(), stream_log_lines(spark, args.logs), args)
+
+
 @_command("quarantine", "logs", "output")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the log lines that a load would lose."""
@@ -226,6 +249,12 @@ def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
     return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
+def _follow(measure: Measure, stream: DataFrame, args: Namespace) -> None:
+    table = LiveTable(stream.sparkSession, args.output, measure)
+    table.follow(stream, args.every).awaitTermination()
+    _deliver(table.read(), args)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
@@ -237,10 +266,15 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("envtally", description="Usage telemetry for shared environments.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (handler, arguments) in _COMMANDS.items():
-        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        purpose = handler.__doc__
+        command = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
+        )
         command.set_defaults(handler=handler)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
+    listing = (f"  {name}\n      {plan.__doc__}" for name, plan in PLANS.items())
+    commands.choices["plan"].epilog = "\n".join(["plans:", *listing])
     return parser
 
 

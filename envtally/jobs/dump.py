@@ -2,15 +2,14 @@
 
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.counters import report
 from envtally.files.scratch import Scratch
 from envtally.files.versions import Table
-from envtally.functions.text import is_blank
 from envtally.operators.events import decode_log_lines, records, with_line_status
-from envtally.sources.dumps import read_dump_lines, write_dump
+from envtally.sources.dumps import write_dump
 from envtally.sources.logs import LogTree, logs_from_folder
 
 QUARANTINE = "source_file string, source_line bigint, reason string, line_text string"
@@ -20,9 +19,9 @@ QUARANTINE = "source_file string, source_line bigint, reason string, line_text s
 class DumpSummary:
     output: str
     files: int
-    events: int
-    bad_lines: int
     generated_at: str
+    events: int = 0
+    bad_lines: int = 0
 
 
 def dump_log_folder(
@@ -42,19 +41,20 @@ def dump_log_folder(
 
 def dump_logs(logs: LogTree, output: str) -> DumpSummary:
     """Write one event per JSON object in ``logs``, with its file and line."""
-    spark = logs.lines.sparkSession
-    with Scratch(spark, "dump") as scratch:
-        lines = logs.numbered_lines(scratch)
-        written = write_dump(records(decode_log_lines(lines)), output)
-        # Counting lines on both sides is far cheaper than parsing a second time.
-        filled_lines = lines.where(~is_blank(F.col("line_text"))).count()
-    events = read_dump_lines(spark, output).count()
+    # The counts are taken in the tasks that write, where Spark applies them exactly once.
+    counted = Observation()
+    with Scratch(logs.lines.sparkSession, "dump") as scratch:
+        decoded = decode_log_lines(logs.numbered_lines(scratch)).observe(
+            counted,
+            F.count_if("is_record").alias("events"),
+            F.count_if(~F.col("is_record")).alias("bad_lines"),
+        )
+        written = write_dump(records(decoded), output)
     summary = DumpSummary(
         output=written.display_path,
         files=logs.files.count(),
-        events=events,
-        bad_lines=filled_lines - events,
         generated_at=logs.listed_at.isoformat(),
+        **counted.get,
     )
     report("dump", **asdict(summary))
     return summary

@@ -81,11 +81,13 @@ def backfill_packages(events: DataFrame, store: Store, newly_tracked: NameSet) -
 
 
 def collapse_sessions(old: UsageTables, new: Store) -> DataFrame:
-    """Fill ``new`` with one session per day, environment and user of ``old``.
+    """Fill the empty store ``new`` with one session per day, environment and user of ``old``.
 
     The earliest stored row lends its file and load time. Returns each new key with the number of
     ``rows_merged`` into it.
     """
+    if not new.sessions().isEmpty():
+        raise ValueError(f"the store at {new.root.display_path} is not empty")
     dated_rows = old.sessions().withColumn("day", utc_day("event_time"))
     earliest = F.min(F.struct("inserted_at", "event_hash", "source_file"))
     merged = materialize(

@@ -42,23 +42,23 @@ def _with_distances(members: DataFrame, marks: DataFrame) -> DataFrame:
     """Distances to the exact means of the final segments, from the non-zero entries alone.
 
     For a profile p of length 1 and a mean m, the squared distance is 1 - 2 p.m + m.m.
+    The two tables that are broadcast have one row per segment.
     """
     weight, mean = F.col("weight"), F.col("mean")
     entries = marks.join(members, "user_id").withColumn("weight", 1 / F.sqrt("packages"))
     sizes = members.groupBy("segment").agg(F.count("*").alias("members"))
-    means = (
+    means = materialize(
         entries.groupBy("segment", "package_name")
         .agg(F.sum(weight).alias("weight"))
-        .join(sizes, "segment")
+        .join(F.broadcast(sizes), "segment")
         .select("segment", "package_name", (weight / F.col("members")).alias("mean"))
     )
-    means = materialize(means)
     lengths = means.groupBy("segment").agg(F.sum(mean * mean).alias("mean_squared"))
     squared = 1 - 2 * F.col("product") + F.col("mean_squared")
     return (
         entries.join(means, ["segment", "package_name"])
         .groupBy(*members.columns)
         .agg(F.sum(weight * mean).alias("product"))
-        .join(lengths, "segment")
+        .join(F.broadcast(lengths), "segment")
         .select(*members.columns, F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
     )

@@ -60,3 +60,9 @@ def stream_dump_lines(spark: SparkSession, folder: str, **options: str) -> DataF
     """The lines of dump files as they arrive. A file must be complete when it appears."""
     reader = file_stream(spark, "value string", recursiveFileLookup="true", **options)
     return reader.text(glob_escape(folder)).select(*line_columns("dump_file"))
+
+
+def stream_dump_events(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The flat events of arriving dump files, as far as they name an environment and a user."""
+    events = records(decode_dump_lines(stream_dump_lines(spark, folder, **options)))
+    return events.dropna(subset=["env_name", "user_id"])

@@ -1,12 +1,14 @@
 """The command line, from logs to a published dashboard."""
 
 import json
+from datetime import date
 
 import pytest
 
 from envtally.cli import main
 from envtally.jobs.dashboard import read_panel
-from tests.support import rows
+from envtally.sources.database import embedded_database
+from tests.support import fill, package_rows, rows, session, utc
 
 
 @pytest.fixture(autouse=True)
@@ -27,6 +29,33 @@ def test_ingest_query_and_publish(spark, log_root, store_root, allowlist_file, t
     assert rows(read_panel(spark, folder, "key_package_totals")) == [("lab", "fluxcore", 2, 2)]
 
 
+def test_live_tables_follow_dumps_and_logs(spark, log_root, tmp_path):
+    dump, usage, quality = (str(tmp_path / name) for name in ("dump", "usage", "quality"))
+    main(["dump", log_root, dump])
+    main(["live-usage", "key-packages", dump, usage, "--watch", "fluxcore", "--save", f"{usage}.1"])
+    main(["live-quality", log_root, quality, "--save", f"{quality}.1"])
+
+    assert rows(spark.read.parquet(f"{usage}.1")) == [(date(2024, 1, 29), "fluxcore", 2, 2)]
+    counters = rows(spark.read.parquet(f"{quality}.1"))
+    assert (f"{log_root}/lab/ada/imports.jsonl", 1, 1, 0, 4) in counters
+
+
+def test_maintenance_and_export(spark, store, tmp_path):
+    old, kept, robot = (session(day) for day in ("2023-01-01", "2024-01-01", "2024-01-02"))
+    process = session("2024-01-01T10:00", event_hash="process", pid=1)
+    fill(store, [old, kept, robot, process], package_rows(process, "tidal", "os"))
+    root, migrated, dashboard = store.root.uri, str(tmp_path / "new"), str(tmp_path / "dashboard")
+
+    main(["cleanup", root])
+    main(["delete", root, f"event_hash = '{robot['event_hash']}'"])
+    main(["archive", root, str(tmp_path / "archive"), "--before", "2023-06-01"])
+    main(["collapse", root, migrated])
+    with embedded_database(spark) as database:
+        main(["export", migrated, database.url])
+        main(["dashboard", database.url, dashboard, "--start", "2020-01-01"])
+    assert rows(read_panel(spark, dashboard, "top_users")) == [("ada", 1, 1, utc("2024-01-01"))]
+
+
 def test_a_plan_can_be_saved(spark, data_dir, tmp_path):
     snapshot, saved = data_dir / "sf0.001", str(tmp_path / "count")
     main(["plan", "session_count", str(snapshot), "--save", saved])

@@ -93,6 +93,12 @@ def test_a_missing_log_folder_fails_a_dump_unless_allowed(spark, tmp_path):
     assert read_written_dump(spark, output).isEmpty()
 
 
+@pytest.mark.parametrize("files", [{"e/u/imports.jsonl": []}, {"e/u/notes.txt": ["x"]}])
+def test_a_tree_without_lines_gives_an_empty_dump(spark, tmp_path, files):
+    summary = dump_log_folder(spark, write_tree(tmp_path / "logs", files), str(tmp_path / "dump"))
+    assert (summary.events, summary.bad_lines) == (0, 0)
+
+
 def test_reading_a_dump_passes_over_malformed_lines(spark, tmp_path):
     root = write_tree(tmp_path, {"a.ndjson": ['{"user_id": 7}', "", '{"user_id"', "[1]"]})
     records = read_dump_records(spark, f"{root}/a.ndjson")

@@ -62,6 +62,7 @@ def test_equal_profiles_share_a_segment_even_if_there_are_few(spark):
     found = {user: rest for user, *rest in rows(segment_users(frame(spark, USES, marks)))}
     assert found["a"][:2] == found["b"][:2] and found["a"][1] != found[""][1]
     assert all(distance < 1e-6 for *_, distance in found.values())
+    assert rows(segment_users(frame(spark, USES, marks[:1]))) == [("a", 1, 0, 0.0)]
     assert segment_users(frame(spark, USES, [])).isEmpty()
 
 

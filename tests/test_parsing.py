@@ -24,7 +24,9 @@ from tests.support import bag, frame, key_of, physical_plan, rows
 
 def batches_of(values):
     """A few examples of many values each, since every example costs a Spark job."""
-    few = settings(max_examples=4, deadline=None, database=None, suppress_health_check=HealthCheck)
+    few = settings(
+        max_examples=4, deadline=None, derandomize=True, suppress_health_check=HealthCheck
+    )
     return lambda test: few(given(batch=st.lists(values, min_size=60, max_size=120))(test))
 
 
