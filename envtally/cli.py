@@ -26,7 +26,7 @@ from envtally.reports.panels import ALL_ENVIRONMENTS, Selection
 from envtally.sources.allowlist import read_rules
 from envtally.sources.database import Database
 from envtally.sources.dumps import stream_dump_events
-from envtally.sources.logs import logs_from_folder, stream_log_lines
+from envtally.sources.logs import open_logs, stream_log_lines
 from envtally.sources.store import Store
 from envtally.streaming import measures
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
@@ -149,7 +149,7 @@ def _live_quality(spark: SparkSession, args: Namespace) -> None:
 @_command("quarantine", "logs", "output")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Set aside the log lines that a load would lose."""
-    quarantine_lines(logs_from_folder(spark, args.logs), args.output)
+    quarantine_lines(open_logs(spark, args.logs), args.output)
 
 
 @_command("cleanup", "store", "--allowlist", "--database")

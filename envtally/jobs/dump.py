@@ -10,7 +10,7 @@ from envtally.files.scratch import Scratch
 from envtally.files.versions import Table
 from envtally.operators.events import decode_log_lines, records, with_line_status
 from envtally.sources.dumps import write_dump
-from envtally.sources.logs import LogTree, logs_from_folder
+from envtally.sources.logs import LogTree, open_logs
 
 QUARANTINE = "source_file string, source_line bigint, reason string, line_text string"
 
@@ -36,7 +36,7 @@ def dump_log_folder(
 
     A missing log folder is an error, or gives an empty dump with ``allow_missing``.
     """
-    return dump_logs(logs_from_folder(spark, log_root, allow_missing).first(max_files), output)
+    return dump_logs(open_logs(spark, log_root, allow_missing).first(max_files), output)
 
 
 def dump_logs(logs: LogTree, output: str) -> DumpSummary:

@@ -9,10 +9,11 @@ from envtally.counters import report
 from envtally.jobs.load import RunSummary, load_events
 from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_log_lines
+from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.period import EPOCH, TICK, as_utc
 from envtally.sources.allowlist import read_rules
-from envtally.sources.logs import LogTree, logs_from_folder
+from envtally.sources.logs import LogTree, open_logs
 from envtally.sources.store import Store
 
 _MARKS = "log_marks"
@@ -28,6 +29,7 @@ def ingest_log_folder(
     changed_only: bool = False,
     cleanup: bool = False,
     database: str | None = None,
+    stdlib: NameSet | None = None,
 ) -> RunSummary:
     """The whole load: set up the store, then merge the logs under ``log_root`` into it.
 
@@ -36,9 +38,9 @@ def ingest_log_folder(
     """
     if changed_only and max_files > 0:
         raise ValueError("a trial run would move the progress mark past files it did not read")
-    rules = read_rules(spark, allowlist_file)
+    rules = read_rules(spark, allowlist_file, stdlib)
     store = set_up_store(spark, store_root, database)
-    logs = logs_from_folder(spark, log_root, allow_missing=True)
+    logs = open_logs(spark, log_root, allow_missing=True)
     if changed_only:
         return ingest_changed_logs(logs, store, rules, cleanup)
     return ingest_logs(logs.first(max_files), store, rules, cleanup)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from envtally.jobs.load import RunSummary, load_events
 from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_dump_lines, is_loadable, records, with_utc_day
+from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.operators.packages import PackageRules
 from envtally.sources.allowlist import read_rules
@@ -21,9 +22,10 @@ def upload_dump_files(
     *,
     cleanup: bool = False,
     database: str | None = None,
+    stdlib: NameSet | None = None,
 ) -> RunSummary:
     """Set up the store, then load a dump file or a folder of them as one run."""
-    rules = read_rules(spark, allowlist_file)
+    rules = read_rules(spark, allowlist_file, stdlib)
     lines = read_dump_lines(spark, dump_path)
     store = set_up_store(spark, store_root, database)
     return upload_dump_lines(lines, store, rules, dump_path, cleanup)

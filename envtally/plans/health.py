@@ -23,7 +23,7 @@ def check_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_logs_with_store(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions that are logged but not stored, or stored but no longer logged, by month."""
     snapshot = Snapshot(spark, folder)
-    return monitoring.reconcile(snapshot.log_lines(), snapshot.sessions())
+    return monitoring.reconcile(snapshot.logs().lines, snapshot.sessions())
 
 
 def ingest_run_health(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,18 @@
-"""Loads into an empty store or into a copy of the snapshot's.
-
-The snapshot holds logs, dumps and the allowlist as tables of lines. The same jobs run on files
-through ``jobs.ingest.ingest_log_folder`` and ``jobs.upload.upload_dump_files``.
-"""
+"""Loads into an empty store or into a copy of the snapshot's."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.jobs.dump import dump_logs
-from envtally.jobs.ingest import ingest_changed_logs, ingest_logs, save_progress_mark
+from envtally.jobs.ingest import (
+    ingest_changed_logs,
+    ingest_log_folder,
+    ingest_logs,
+    save_progress_mark,
+)
 from envtally.jobs.load import load_events
 from envtally.jobs.staged import accept_packages, accept_sessions
-from envtally.jobs.store_setup import set_up_store
-from envtally.jobs.upload import audit_dump_files, upload_dump_lines
+from envtally.jobs.upload import audit_dump_files, upload_dump_files, upload_dump_lines
 from envtally.operators.packages import PackageRules
 from envtally.operators.sessions import package_uses
 from envtally.plans import site
@@ -25,14 +25,15 @@ from envtally.reports.contents import (
 )
 from envtally.sources.dumps import read_dump_lines
 from envtally.sources.snapshot import Snapshot
+from envtally.sources.store import Store
 
 
 def ingest_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Load all logs into a new store: its sessions with their tracked packages."""
-    snapshot = Snapshot(spark, folder)
-    store = set_up_store(spark, new_folder(spark, "store"))
-    ingest_logs(snapshot.logs(), store, snapshot.rules())
-    return sessions_with_packages(store)
+    snapshot, root = Snapshot(spark, folder), new_folder(spark, "store")
+    allowlist = snapshot.path("allowlist_lines")
+    ingest_log_folder(spark, folder, root, allowlist, stdlib=snapshot.stdlib())
+    return sessions_with_packages(Store(spark, root))
 
 
 def ingest_first_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +54,9 @@ def reingest_log_tree(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_changed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Reread the logs changed since the last scan: the sessions that were added or grew."""
     snapshot = Snapshot(spark, folder)
-    store = copied_store(snapshot)
-    save_progress_mark(store, snapshot.log_root, site.LAST_LOG_SCAN)
-    run = ingest_changed_logs(snapshot.logs(), store, snapshot.rules())
+    store, logs = copied_store(snapshot), snapshot.logs()
+    save_progress_mark(store, logs.root, site.LAST_LOG_SCAN)
+    run = ingest_changed_logs(logs, store, snapshot.rules())
     changes = changed_sessions(store, run.period)
     return changes.drop("names_added").withColumnRenamed("rows_added", "packages_added")
 
@@ -64,8 +65,8 @@ def upload_event_dump(spark: SparkSession, folder: str) -> DataFrame:
     """Upload the waiting dumps: the sessions that were added or grew, with the gained names."""
     snapshot = Snapshot(spark, folder)
     store = copied_store(snapshot)
-    lines, name = snapshot.table("dump_lines"), snapshot.path("dump_lines")
-    run = upload_dump_lines(lines, store, snapshot.rules(), name)
+    dumps, allowlist = snapshot.path("dump_lines"), snapshot.path("allowlist_lines")
+    run = upload_dump_files(spark, dumps, store.root.uri, allowlist, stdlib=snapshot.stdlib())
     changes = changed_sessions(store, run.period)
     return changes.drop("rows_added").withColumnRenamed("names_added", "packages_added")
 

@@ -1,20 +1,16 @@
-"""Reading logs, dumps and package lists.
-
-The snapshot holds them as tables of lines. For the files themselves there are
-``jobs.dump.dump_log_folder``, ``sources.dumps.read_dump_records`` and
-``sources.allowlist.read_rules``, which feed the same code.
-"""
+"""Reading logs, dumps and package lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.jobs.dump import dump_logs, quarantine_lines
-from envtally.operators.events import decode_dump_lines, records, with_utc_day
-from envtally.operators.packages import import_names, with_spec_names
+from envtally.jobs.dump import dump_log_folder, quarantine_lines
+from envtally.operators.events import with_utc_day
+from envtally.operators.packages import with_spec_names
 from envtally.operators.sessions import sessionize
 from envtally.plans.rehearsal import new_folder
 from envtally.reports import monitoring
-from envtally.sources.dumps import read_written_dump
+from envtally.sources.allowlist import read_allowlist
+from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.snapshot import Snapshot
 
 
@@ -31,7 +27,7 @@ def scan_stats(spark: SparkSession, folder: str) -> DataFrame:
 def dump_log_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten all logs into a dump of JSON lines, and read its events back."""
     output = new_folder(spark, "dump")
-    dump_logs(Snapshot(spark, folder).logs(), output)
+    dump_log_folder(spark, folder, output)
     return read_written_dump(spark, output)
 
 
@@ -42,7 +38,7 @@ def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_event_dump(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of the waiting dumps, without blank and malformed lines."""
-    return records(decode_dump_lines(Snapshot(spark, folder).table("dump_lines")))
+    return read_dump_records(spark, Snapshot(spark, folder).path("dump_lines"))
 
 
 def bucket_utc_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +56,7 @@ def sessionize_events(spark: SparkSession, folder: str) -> DataFrame:
 def load_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     """The import names that the allowlist admits."""
     snapshot = Snapshot(spark, folder)
-    return import_names(snapshot.table("allowlist_lines"), snapshot.stdlib())
+    return read_allowlist(spark, snapshot.path("allowlist_lines"), snapshot.stdlib())
 
 
 def extract_spec_names(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,4 @@
-"""The streaming jobs, fed with the snapshot's tables until these are used up.
-
-``streaming.ingest`` has the entry points that watch folders of dump files and of logs.
-"""
+"""The streaming jobs, fed with the snapshot's tables until these are used up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +6,8 @@ from envtally.operators.events import decode_dump_lines, decode_log_lines
 from envtally.plans import site
 from envtally.plans.rehearsal import copied_store, empty_store, new_folder
 from envtally.reports.contents import flag_new, sessions_with_packages, with_package_rows
-from envtally.sources.logs import proper_logs
+from envtally.sources.dumps import stream_dump_lines
+from envtally.sources.logs import stream_log_lines
 from envtally.sources.snapshot import Snapshot
 from envtally.streaming import measures
 from envtally.streaming.ingest import StreamLoad
@@ -20,20 +18,17 @@ def stream_ingest_dumps(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the dumps into a new store: its sessions with their tracked packages."""
     snapshot, store = Snapshot(spark, folder), empty_store(spark)
     load = StreamLoad(store, snapshot.rules(), new_folder(spark, "checkpoint"), decode_dump_lines)
-    load.run(snapshot.stream("dump_lines"), snapshot.path("dump_lines"))
+    dumps = snapshot.path("dump_lines")
+    load.run(stream_dump_lines(spark, dumps), dumps)
     return sessions_with_packages(store).drop("source_file")
 
 
-def _log_stream(snapshot: Snapshot) -> DataFrame:
-    return proper_logs(snapshot.stream("log_lines"), snapshot.log_root)
-
-
 def stream_ingest_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the raw logs into the filled store: every session with its package rows."""
     snapshot = Snapshot(spark, folder)
     store = copied_store(snapshot)
     load = StreamLoad(store, snapshot.rules(), new_folder(spark, "checkpoint"), decode_log_lines)
-    run = load.run(_log_stream(snapshot), snapshot.log_root)
+    run = load.run(stream_log_lines(spark, folder), snapshot.path("log_lines"))
     sessions = flag_new(store.sessions(), run.period).select(
         "event_hash", "event_time", "env_name", "user_id", "is_new"
     )
@@ -66,4 +61,4 @@ def stream_user_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of blank, bad and accepted lines per log file."""
-    return _final_result(measures.line_quality(), _log_stream(Snapshot(spark, folder)))
+    return _final_result(measures.line_quality(), stream_log_lines(spark, folder))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envtally.files.location import Location, glob_escape
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, import_names
+from envtally.sources.tables import is_table, read_table
 
 # Public modules that the standard library has lost and gained since Python 3.11.
 _REMOVED_SINCE_3_11 = """
@@ -23,10 +24,16 @@ def default_stdlib() -> NameSet:
     return NameSet.of(name for name in names if not name.startswith("_"))
 
 
-def rules_from_lines(spec_lines: DataFrame, stdlib: NameSet) -> PackageRules:
-    """Rules whose allowlist is named by the ``line_text`` of a package list."""
-    names = import_names(spec_lines, stdlib)
-    return PackageRules(stdlib, NameSet.from_column(names, "package_name"))
+def read_allowlist(spark: SparkSession, path: str, stdlib: NameSet) -> DataFrame:
+    """The names that a package list admits. It is a text file, or a table of its lines."""
+    file = Location(spark, path)
+    if not file.exists():
+        raise FileNotFoundError(f"no allowlist at {file.display_path}")
+    if is_table(path):
+        return import_names(read_table(spark, path, "allowlist_lines"), stdlib)
+    if file.name.startswith(("_", ".")):
+        raise ValueError(f"Spark would take {file.name} for a hidden file and admit every name")
+    return import_names(spark.read.text(glob_escape(file.uri)).toDF("line_text"), stdlib)
 
 
 def read_rules(
@@ -36,7 +43,5 @@ def read_rules(
     stdlib = default_stdlib() if stdlib is None else stdlib
     if not allowlist_file:
         return PackageRules(stdlib)
-    file = Location(spark, allowlist_file)
-    if not file.exists():
-        raise FileNotFoundError(f"no allowlist at {file.display_path}")
-    return rules_from_lines(spark.read.text(glob_escape(file.uri)).toDF("line_text"), stdlib)
+    names = read_allowlist(spark, allowlist_file, stdlib)
+    return PackageRules(stdlib, NameSet.from_column(names, "package_name"))

@@ -1,4 +1,8 @@
-"""Event dumps: flat events as JSON lines, the form in which they travel between sites."""
+"""Event dumps: flat events as JSON lines, the form in which they travel between sites.
+
+The path of a dump names a file, a folder of files, the output of ``write_dump``, or a ``.parquet``
+table into which the lines of many dumps were collected.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +11,14 @@ from envtally.files.scratch import Scratch
 from envtally.files.versions import VersionedFolder
 from envtally.operators.events import decode_dump_lines, records
 from envtally.schemas import SNAPSHOT_TABLES, column_names
-from envtally.sources.text_files import file_stream, line_columns, number_lines, with_row_id
+from envtally.sources.tables import is_table, read_table, stream_table
+from envtally.sources.text_files import (
+    BATCH_BYTES,
+    file_stream,
+    line_columns,
+    number_lines,
+    with_row_id,
+)
 
 _EVENTS = SNAPSHOT_TABLES["flat_events"]
 
@@ -28,41 +39,47 @@ def read_written_dump(spark: SparkSession, path: str) -> DataFrame:
     return events.withColumnRenamed("timestamp", "raw_timestamp")
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _lines(spark: SparkSession, path: str) -> DataFrame:
     dump = VersionedFolder(spark, path).current() or Location(spark, path)
     if not dump.exists():
         raise FileNotFoundError(f"no event dump at {dump.display_path}")
+    if is_table(dump.uri):
+        return read_table(spark, dump.uri, "dump_lines")
     text = spark.read.schema("value string").text(glob_escape(dump.uri))
     return text.select(*line_columns("dump_file"))
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a dump file, of the files in a folder, or of what ``write_dump`` last wrote.
+    """The lines of a dump, with their place, by which a load picks a session's first record.
 
-    Lines come with their place, by which a load picks the first record of a session. Those from
-    ``write_dump`` do not: it writes in parallel, and its events rank by their log's path instead.
+    Those from ``write_dump`` have none: it writes in parallel, and its events rank by the path of
+    their log instead.
     """
-    lines = _scan(spark, path)
+    lines = _lines(spark, path)
     is_own = VersionedFolder(spark, path).current() is not None
     return lines.select("line_text") if is_own else with_row_id(lines)
 
 
 def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of any dump, with ``dump_file`` and ``line_no``.
+    """The typed records of a dump, with ``dump_file`` and ``line_no``.
 
     Blank and malformed lines are passed over.
     """
-    lines = number_lines(_scan(spark, path), "dump_file", "line_no", Scratch(spark, "dump_lines"))
+    lines = _lines(spark, path)
+    if "line_no" not in lines.columns:
+        lines = number_lines(lines, "dump_file", "line_no", Scratch(spark, "dump_lines"))
     return records(decode_dump_lines(lines))
 
 
-def stream_dump_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_dump_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The lines of dump files as they arrive. A file must be complete when it appears."""
-    reader = file_stream(spark, "value string", recursiveFileLookup="true", **options)
-    return reader.text(glob_escape(folder)).select(*line_columns("dump_file"))
+    if is_table(path):
+        return stream_table(spark, path, "dump_lines", batch_bytes)
+    reader = file_stream(spark, "value string", batch_bytes).option("recursiveFileLookup", "true")
+    return reader.text(glob_escape(path)).select(*line_columns("dump_file"))
 
 
-def stream_dump_events(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_dump_events(spark: SparkSession, path: str) -> DataFrame:
     """The flat events of arriving dump files, as far as they name an environment and a user."""
-    events = records(decode_dump_lines(stream_dump_lines(spark, folder, **options)))
+    events = records(decode_dump_lines(stream_dump_lines(spark, path)))
     return events.dropna(subset=["env_name", "user_id"])

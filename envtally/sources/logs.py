@@ -1,4 +1,8 @@
-"""The tree of import logs: one file ``ROOT/ENV/USER/imports.jsonl`` per environment and user."""
+"""The tree of import logs: one file ``ROOT/ENV/USER/imports.jsonl`` per environment and user.
+
+A log folder holds either that tree, or the tables ``log_files.parquet`` and ``log_lines.parquet``
+into which the tree under ``/logs`` was collected. Many millions of small files call for the latter.
+"""
 
 from __future__ import annotations
 
@@ -17,7 +21,9 @@ from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
+from envtally.sources.tables import read_table, stream_table, table_path
 from envtally.sources.text_files import (
+    BATCH_BYTES,
     file_stream,
     line_columns,
     number_lines,
@@ -26,6 +32,7 @@ from envtally.sources.text_files import (
 )
 
 LOG_NAME = "imports.jsonl"
+COLLECTED_ROOT = "/logs"
 LOAD_ORDER = ["env_name", "path_user"]
 
 # Only user folders are matched by pattern, so that Spark lists their contents in parallel.
@@ -100,18 +107,40 @@ class _LogFolder(LogTree):
         return number_lines(self.lines.drop("modified_at"), "source_file", "source_line", scratch)
 
 
-def logs_from_tables(listing: DataFrame, lines: DataFrame, root: str) -> LogTree:
-    """A tree that has been collected into a table of paths and a table of numbered lines."""
+def open_logs(spark: SparkSession, folder: str, allow_missing: bool = False) -> LogTree:
+    """The logs in a folder. A missing folder is an error, or empty if that is allowed."""
+    location = Location(spark, folder)
+    if not allow_missing and not location.exists():
+        raise FileNotFoundError(f"no log folder at {location.display_path}")
+    if not _is_collected(spark, folder):
+        return _from_files(location)
+    listing = read_table(spark, table_path(folder, "log_files"), "log_files")
+    lines = read_table(spark, table_path(folder, "log_lines"), "log_lines")
+    return _from_tables(listing, lines, COLLECTED_ROOT)
+
+
+def stream_log_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of logs as their files appear in a folder. Each file is read once."""
+    if _is_collected(spark, folder):
+        lines = stream_table(spark, table_path(folder, "log_lines"), "log_lines", batch_bytes)
+        return proper_logs(lines, COLLECTED_ROOT)
+    location = Location(spark, folder)
+    reader = file_stream(spark, "value string", batch_bytes).options(**_SCAN_OPTIONS)
+    scan = reader.text(_user_folders(location.uri))
+    return proper_logs(scan.select(*line_columns("source_file")), location.display_path)
+
+
+def _is_collected(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, table_path(folder, "log_lines")).exists()
+
+
+def _from_tables(listing: DataFrame, lines: DataFrame, root: str) -> LogTree:
     files = proper_logs(listing.where("is_file").drop("is_file"), root)
     return LogTree(root, files, proper_logs(lines, root), now())
 
 
-def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False) -> LogTree:
-    """The tree in a folder. A missing folder is an error, or empty if that is allowed."""
-    folder, listed_at = Location(spark, root), now()
-    if not allow_missing and not folder.exists():
-        raise FileNotFoundError(f"no log folder at {folder.display_path}")
-    root = folder.display_path
+def _from_files(folder: Location) -> LogTree:
+    spark, root, listed_at = folder.spark, folder.display_path, now()
     reader = spark.read.schema("value string").options(**_SCAN_OPTIONS)
     try:
         scan = reader.text(_user_folders(folder.uri))
@@ -119,7 +148,7 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         listing = no_rows(spark, SNAPSHOT_TABLES["log_files"])
-        return logs_from_tables(listing, no_rows(spark, SNAPSHOT_TABLES["log_lines"]), root)
+        return _from_tables(listing, no_rows(spark, SNAPSHOT_TABLES["log_lines"]), root)
 
     files = scanned_files(scan).toDF("source_file")
     lines = scan.select(
@@ -128,11 +157,3 @@ def logs_from_folder(spark: SparkSession, root: str, allow_missing: bool = False
     return _LogFolder(
         root, proper_logs(files, root), proper_logs(lines, root), listed_at, folder.uri
     )
-
-
-def stream_log_lines(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """The lines of log files as they appear under ``root``. Each file is read once."""
-    folder = Location(spark, root)
-    reader = file_stream(spark, "value string", **_SCAN_OPTIONS, **options)
-    scan = reader.text(_user_folders(folder.uri))
-    return proper_logs(scan.select(*line_columns("source_file")), folder.display_path)

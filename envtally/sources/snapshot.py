@@ -3,61 +3,28 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from envtally.files.location import Location, glob_escape
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.period import Period
-from envtally.schemas import SNAPSHOT_TABLES
-from envtally.sources.allowlist import rules_from_lines
-from envtally.sources.logs import LogTree, logs_from_tables, proper_logs
-from envtally.sources.text_files import file_stream
-
-_LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_A_TASK = 64 << 10
-# Neighbouring lines mostly share a session, and combine well if they stay in one task.
-_LINES_KEPT_TOGETHER = 128
+from envtally.sources.allowlist import read_rules
+from envtally.sources.logs import LogTree, open_logs
+from envtally.sources.tables import read_table, stream_table, table_path
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables in ``folder``. ``log_root`` is the folder that the logs were collected from."""
-
     spark: SparkSession
     folder: str
-    log_root: str = "/logs"
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return table_path(self.folder, name)
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(SNAPSHOT_TABLES[name])
-        return self._spread(name, reader.parquet(glob_escape(self.path(name))))
-
-    def stream(self, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
-        """The table as a stream of its files, in batches of at least one file."""
-        pattern = glob_escape(self.path(name))
-        if not Location(self.spark, self.path(name)).is_folder():
-            # A file stream takes a folder or a pattern, but not the plain name of one file.
-            pattern = f"{pattern[:-1]}[t]"
-        reader = file_stream(self.spark, SNAPSHOT_TABLES[name], maxBytesPerTrigger=batch_bytes)
-        return self._spread(name, reader.parquet(pattern))
+        return read_table(self.spark, self.path(name), name)
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table of JSON lines if it has too few splits to keep the cores busy.
-
-        Such lines compress tenfold and are costly to parse. Larger tables are not shuffled.
-        """
-        if name not in _LINE_KEYS:
-            return rows
-        size = Location(self.spark, self.path(name)).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-        if tasks <= 2 * (size // _SMALLEST_SPLIT + 1):
-            return rows
-        file, line = _LINE_KEYS[name]
-        return rows.repartition(tasks, file, F.floor(F.col(line) / _LINES_KEPT_TOGETHER))
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.spark, self.path(name), name)
 
     def sessions(self, period: Period | None = None) -> DataFrame:
         sessions = self.table("env_sessions")
@@ -69,15 +36,11 @@ class Snapshot:
     def events(self) -> DataFrame:
         return self.table("flat_events")
 
-    def log_lines(self) -> DataFrame:
-        """The lines of the proper log files."""
-        return proper_logs(self.table("log_lines"), self.log_root)
-
     def logs(self) -> LogTree:
-        return logs_from_tables(self.table("log_files"), self.table("log_lines"), self.log_root)
+        return open_logs(self.spark, self.folder)
 
     def stdlib(self) -> NameSet:
         return NameSet.from_column(self.table("stdlib_modules"), "module_name")
 
     def rules(self) -> PackageRules:
-        return rules_from_lines(self.table("allowlist_lines"), self.stdlib())
+        return read_rules(self.spark, self.path("allowlist_lines"), self.stdlib())

@@ -11,10 +11,16 @@ from pyspark.sql.streaming import DataStreamReader
 from envtally.files.scratch import Scratch
 from envtally.functions.paths import path_of_uri
 
+BATCH_BYTES = 64 << 30
 
-def file_stream(spark: SparkSession, schema: str, **options: object) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would skip those that look a week late."""
-    return spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
+
+def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
+    """A reader of arriving files, in batches of at least one whole file.
+
+    No file is too old. By default Spark would skip those that look a week late.
+    """
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def scanned_path() -> Column:
@@ -41,7 +47,9 @@ def line_columns(file: str) -> list[Column]:
 
 
 def with_row_id(lines: DataFrame) -> DataFrame:
-    """Add ``row_id`` to lines that have not been shuffled since they were scanned."""
+    """Add ``row_id`` to lines that come straight from a text scan. Others need none."""
+    if "split_start" not in lines.columns:
+        return lines
     return lines.withColumn("row_id", F.monotonically_increasing_id())
 
 

@@ -20,7 +20,7 @@ from envtally.sources.allowlist import read_rules
 from envtally.sources.dumps import stream_dump_lines
 from envtally.sources.logs import stream_log_lines
 from envtally.sources.store import Store
-from envtally.sources.text_files import with_row_id
+from envtally.sources.text_files import BATCH_BYTES, with_row_id
 from envtally.streaming.runner import start_batches
 
 
@@ -76,13 +76,13 @@ def stream_dump_folder(
     allowlist_file: str | None = None,
     *,
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    batch_bytes: int = BATCH_BYTES,
     database: str | None = None,
 ) -> RunSummary:
     """Load dump files as they arrive in a folder."""
     rules = read_rules(spark, allowlist_file)
     store = set_up_store(spark, store_root, database)
-    lines = stream_dump_lines(spark, dump_folder, maxFilesPerTrigger=str(files_per_batch))
+    lines = stream_dump_lines(spark, dump_folder, batch_bytes)
     load = StreamLoad(store, rules, checkpoint, lambda batch: decode_dump_lines(with_row_id(batch)))
     return load.run(lines, dump_folder, every)
 
@@ -95,7 +95,7 @@ def stream_log_folder(
     allowlist_file: str | None = None,
     *,
     every: str | None = None,
-    files_per_batch: int = 10_000,
+    batch_bytes: int = BATCH_BYTES,
     database: str | None = None,
 ) -> RunSummary:
     """Load log files as they appear in a tree.
@@ -105,5 +105,5 @@ def stream_log_folder(
     """
     rules = read_rules(spark, allowlist_file)
     store = set_up_store(spark, store_root, database)
-    lines = stream_log_lines(spark, log_root, maxFilesPerTrigger=str(files_per_batch))
+    lines = stream_log_lines(spark, log_root, batch_bytes)
     return StreamLoad(store, rules, checkpoint, decode_log_lines).run(lines, log_root, every)

@@ -16,7 +16,7 @@ from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.sources.allowlist import read_rules
 from envtally.sources.dumps import read_dump_lines
-from envtally.sources.logs import logs_from_folder
+from envtally.sources.logs import open_logs
 from envtally.sources.store import Store
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
 from tests.support import (
@@ -66,10 +66,16 @@ def test_a_missing_allowlist_fails_before_anything_is_written(spark, log_root, s
     assert not Path(store_root).exists()
 
 
+def test_an_allowlist_that_spark_would_skip_is_refused(spark, tmp_path):
+    write_tree(tmp_path, {".tracked": ["- tidal"]})
+    with pytest.raises(ValueError, match="hidden"):
+        read_rules(spark, str(tmp_path / ".tracked"))
+
+
 def test_an_empty_allowlist_tracks_every_third_party_name(spark, log_root, store, tmp_path):
     write_tree(tmp_path, {"empty.txt": ["dependencies:", "# nothing yet"]})
     rules = read_rules(spark, str(tmp_path / "empty.txt"))
-    summary = ingest_logs(logs_from_folder(spark, log_root), store, rules)
+    summary = ingest_logs(open_logs(spark, log_root), store, rules)
 
     assert rules == read_rules(spark)
     assert summary.counts.packages_skipped_untracked == 0
@@ -83,7 +89,7 @@ def test_an_allowlist_too_large_to_inline_loads_the_same(spark, log_root, store,
     listed = frame(spark, "name string", [(name,) for name in rules.allowlist.members])
     joined = PackageRules(rules.stdlib, NameSet.from_column(listed, "name", inline_limit=1))
 
-    assert ingest_logs(logs_from_folder(spark, log_root), store, joined).counts == SAMPLE_COUNTS
+    assert ingest_logs(open_logs(spark, log_root), store, joined).counts == SAMPLE_COUNTS
     assert stored_sessions(store) == SESSIONS
 
 
@@ -114,7 +120,7 @@ def test_changed_files_are_reread_until_a_load_completes(
         os.utime(f"{log_root}/{folder}/imports.jsonl", (0, utc(day).timestamp()))
 
     def ingest():
-        return ingest_changed_logs(logs_from_folder(spark, log_root), store, rules).counts
+        return ingest_changed_logs(open_logs(spark, log_root), store, rules).counts
 
     rules = read_rules(spark, allowlist_file)
     for folder in ("lab/ada", "lab/bo", "lab-dev/ada", "lab-dev/idle"):

@@ -10,13 +10,13 @@ from envtally.files.scratch import Scratch
 from envtally.jobs.dump import dump_log_folder, quarantine_lines
 from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
-from envtally.sources.logs import logs_from_folder
+from envtally.sources.logs import open_logs
 from tests.sample_tree import write_tree
 from tests.support import rows, utc
 
 
 def test_proper_logs_are_listed_by_environment_then_user(spark, log_root):
-    logs = logs_from_folder(spark, log_root)
+    logs = open_logs(spark, log_root)
     folders = ["lab/ada", "lab/bo", "lab-dev/ada", "lab-dev/cy", "lab-dev/idle"]
     assert set(rows(logs.in_load_order())) == {
         (f"{log_root}/{folder}/imports.jsonl", *folder.split("/"), place)
@@ -29,7 +29,7 @@ def test_proper_logs_are_listed_by_environment_then_user(spark, log_root):
 def test_folder_names_are_taken_as_written(spark, tmp_path):
     folders = ["_e/.u", "a b+c/d%20e", "k=v/zoë", "x[1]/{y}*"]
     root = write_tree(tmp_path / "my [logs]", {f"{name}/imports.jsonl": ["{}"] for name in folders})
-    logs = logs_from_folder(spark, root + "/")
+    logs = open_logs(spark, root + "/")
     expected = sorted((f"{root}/{name}/imports.jsonl", *name.split("/")) for name in folders)
     assert sorted(rows(logs.files, "source_file", "env_name", "path_user")) == expected
     assert sorted(rows(logs.first(4).lines, "source_file", "env_name", "path_user")) == expected
@@ -38,7 +38,7 @@ def test_folder_names_are_taken_as_written(spark, tmp_path):
 def test_logs_that_are_left_out_are_not_opened(spark, log_root):
     unwanted = Path(log_root, "lab-dev/cy/imports.jsonl")
     os.utime(unwanted, (0, 0))
-    logs = logs_from_folder(spark, log_root)
+    logs = open_logs(spark, log_root)
     first, changed = logs.first(2), logs.changed_since(utc("2000-01-01"))
     unwanted.unlink()
     assert (len(rows(first.lines)), len(rows(changed.lines))) == (10, 11)
@@ -48,7 +48,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, s
     settings("spark.sql.files.maxPartitionBytes", "700")
     large = ["x" * 2500 if n == 40 else "" if n % 7 == 0 else f"line {n}" for n in range(600)]
     files = {"e/large/imports.jsonl": large, "e/small/imports.jsonl": ["a\r", "b"]}
-    logs = logs_from_folder(spark, write_tree(tmp_path, files))
+    logs = open_logs(spark, write_tree(tmp_path, files))
     with Scratch(spark, "test") as scratch:
         numbered = rows(logs.numbered_lines(scratch), "path_user", "source_line", "line_text")
 
@@ -110,7 +110,7 @@ def test_reading_a_dump_passes_over_malformed_lines(spark, tmp_path):
 
 def test_quarantine_grows_without_repeats(spark, log_root, tmp_path):
     def quarantine():
-        held = quarantine_lines(logs_from_folder(spark, log_root), str(tmp_path / "quarantine"))
+        held = quarantine_lines(open_logs(spark, log_root), str(tmp_path / "quarantine"))
         return sorted(rows(held, "source_line", "reason"))
 
     first = [(3, "no_timestamp"), (4, "bad_line"), (4, "bad_timestamp")]

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from envtally.sources.snapshot import Snapshot
 from envtally.sources.store import Store
+from envtally.sources.tables import stream_table
 from envtally.streaming import measures
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable
@@ -33,7 +33,7 @@ def test_a_stopped_dump_stream_resumes_and_is_audited_once(
 
     def run():
         paths = str(tmp_path / "spool"), store_root, str(tmp_path / "checkpoint")
-        return stream_dump_folder(spark, *paths, files_per_batch=1)
+        return stream_dump_folder(spark, *paths, batch_bytes=1)
 
     dumps = {
         "1.ndjson": [record("2024-05-01", "a"), record("never", "a")],
@@ -79,7 +79,7 @@ def test_a_live_table_survives_replay_and_compaction(
             pq.write_table(arrow_table(EVENTS, EVENT_FILES[number]), file)
             # Each file looks a year older than the one before, as copied files can.
             os.utime(file, (0, utc(f"{2020 - number}-01-01").timestamp()))
-        stream = Snapshot(spark, str(tmp_path)).stream("flat_events", batch_bytes=1)
+        stream = stream_table(spark, str(events), "flat_events", batch_bytes=1)
         table.follow(stream).awaitTermination()
 
     settings("spark.sql.shuffle.partitions", "2")
