@@ -21,7 +21,8 @@ class DailySummary:
     """Sessions and active users per day and environment, stored under ``folder``.
 
     Distinct counts cannot be added up, so a day that receives rows is recounted. Its new rows are
-    appended under a higher revision, and readers take the highest revision of each row.
+    appended under a higher revision, and readers take the highest revision of each row. Deleting
+    or archiving sessions does not by itself cause a recount.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

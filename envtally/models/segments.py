@@ -33,8 +33,10 @@ def segment_users(uses: DataFrame, segments: int = 8, seed: int = 7) -> DataFram
     encoder = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=_FEATURES).fit(users)
     scaler = Normalizer(inputCol="marks", outputCol="features")
     profiles = scaler.transform(encoder.transform(users))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, predictionCol="segment")
-    members = model.fit(profiles).transform(profiles).select("user_id", "packages", "segment")
+    # The block solver fails when there are fewer distinct profiles than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.005, solver="row").fit(profiles)
+    segment = F.col("prediction").alias("segment")
+    members = model.transform(profiles).select("user_id", "packages", segment)
     return _with_distances(materialize(members), marks)
 
 

@@ -1,8 +1,9 @@
 """Exact counts of the groups that two items share, such as the sessions of two packages.
 
-The work is kept away from the square of a group's size in three ways, none of which loses a pair:
+The work is kept away from the square of a group's size in four ways, none of which loses a pair:
 
 * An item that is in fewer than ``min_shared`` groups is dropped first.
+* Small groups with the same items are merged into one, which counts for all its copies.
 * Each item *sets aside* the ``min_shared - 1`` largest of its large groups. Two items that both
   set a group aside are not paired in it. A pair that reaches ``min_shared`` still meets in some
   other group, and the set-aside groups it has in common are added to its count afterwards. So a
@@ -42,7 +43,7 @@ def overlapping_pairs(
     meetings = _pairs_in_small_groups(in_small).unionByName(
         _pairs_in_large_groups(in_large.join(items, "item"), block_size)
     )
-    counted = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+    counted = meetings.groupBy("item_a", "item_b").agg(F.sum("copies").alias("met"))
     for side in "ab":
         profile = items.select([F.col(name).alias(f"{name}_{side}") for name in items.columns])
         counted = counted.join(profile, f"item_{side}")
@@ -73,8 +74,11 @@ def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
     return (
         members.groupBy("group")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("place", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.count("*").alias("copies"))
+        .select("*", F.posexplode("items").alias("place", "item_a"))
+        .select("item_a", F.explode(later_items).alias("item_b"), "copies")
     )
 
 
@@ -95,4 +99,5 @@ def _pairs_in_large_groups(members: DataFrame, block_size: int) -> DataFrame:
         .withColumn("item", F.explode("seekers"))
         .select(item, F.explode(partners).alias("other"))
         .select(F.least(item, "other").alias("item_a"), F.greatest(item, "other").alias("item_b"))
+        .withColumn("copies", F.lit(1))
     )

@@ -66,6 +66,12 @@ def test_equal_profiles_share_a_segment_even_if_there_are_few(spark):
     assert segment_users(frame(spark, USES, [])).isEmpty()
 
 
+def test_users_who_nearly_all_use_everything_can_be_segmented(spark):
+    marks = [(f"u{user}", f"p{name}") for user in range(12) for name in range(14)]
+    segments = segment_users(frame(spark, USES, marks[1:-1]))
+    assert sorted(bag(segments, "segment").values()) == [1, 1, 10]
+
+
 def test_suggestions_are_new_and_beat_popularity(uses):
     past, future = defaultdict(set), defaultdict(set)
     for user, name, time in rows(uses):
