@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from envtally import schemas
 from envtally.files.location import Location
+from envtally.files.scratch import Scratch
 from envtally.files.versions import Bookmark, Table
 from envtally.functions.days import utc_day, utc_month
 from envtally.functions.keys import session_key
@@ -189,18 +190,22 @@ class Store:
     def delete_sessions(self, condition: Column) -> int:
         """Delete the sessions for which ``condition`` is true, not null. Returns how many.
 
-        Their packages go first, so that a stop in between leaves no package without its session.
-        Months that lose nothing are carried over without a shuffle.
+        The condition is evaluated once, as it may read the clock. The packages go first, so that
+        a stop in between leaves none without its session. Months that lose nothing are carried
+        over without a shuffle.
         """
-        sessions, packages = self._sessions.read(), self._packages.read()
-        matching = sessions.where(condition)
-        deleted, months = matching.agg(F.count("*"), F.collect_set("event_month")).first()
-        if deleted:
+        in_order = [(self._packages, _package_layout), (self._sessions, _session_layout)]
+        with Scratch(self.spark, "delete") as scratch:
+            matching = self._sessions.read().where(condition)
+            keys = scratch.hold(matching.select("event_hash", "event_month"))
+            deleted, months = keys.agg(F.count("*"), F.collect_set("event_month")).first()
+            if not deleted:
+                return 0
             is_affected = _in_months(months) | F.col("event_month").isNull()
-            thinned = packages.where(is_affected).join(matching, "event_hash", "left_anti")
-            untouched = packages.where(~is_affected)
-            self._replace(self._packages, untouched.unionByName(_package_layout(thinned)))
-            self._replace(self._sessions, sessions.where(~condition.eqNullSafe(True)))
+            for table, layout in in_order:
+                rows = table.read()
+                thinned = rows.where(is_affected).join(keys, "event_hash", "left_anti")
+                self._replace(table, rows.where(~is_affected).unionByName(layout(thinned)))
         return deleted
 
     def compact(self) -> None:

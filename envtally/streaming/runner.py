@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from envtally.files.scratch import is_local
+
 # No event is too late, so state is never evicted and has to live on disk rather than the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,5 +42,9 @@ def start_batches(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(handle_batch)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    spark, settings = stream.sparkSession, dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start(checkpointLocation=checkpoint)

@@ -105,6 +105,14 @@ def test_a_delete_spares_sessions_whose_condition_is_null(store):
     assert store.sessions().count() == 2
 
 
+def test_a_condition_on_the_clock_picks_the_same_sessions_for_both_tables(store):
+    stored = [session("2024-01-01", user_id=str(user)) for user in range(40)]
+    fill(store, stored, [row for each in stored for row in package_rows(each, "tidal")])
+    deleted = maintenance.delete_sessions(store, "hash(user_id, now()) > 0")
+    assert bag(store.packages(), "event_hash") == bag(store.sessions(), "event_hash")
+    assert store.sessions().count() == 40 - deleted
+
+
 def test_archiving_survives_a_stop_between_the_two_tables(spark, store, tmp_path, monkeypatch):
     def stop_at_sessions(table, new_rows):
         if table.folder.root.name == "env_sessions":
