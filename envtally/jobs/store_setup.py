@@ -27,7 +27,7 @@ def run_sql(store: Store, query: str) -> DataFrame:
     """Run a query that names the tables and views of a set-up store without their database."""
     catalog = store.spark.catalog
     previous = catalog.currentDatabase()
-    catalog.setCurrentDatabase(store.database)
+    catalog.setCurrentDatabase(f"`{store.database}`")
     try:
         return store.spark.sql(query)
     finally:

@@ -1,6 +1,7 @@
 """A stored daily usage summary that is kept current without recomputing all of history."""
 
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from envtally.counters import report
 from envtally.files.versions import Bookmark, Table
 from envtally.functions.days import utc_day
 from envtally.operators.name_set import NameSet
-from envtally.period import Period, as_utc
+from envtally.period import as_utc, spans_of
 from envtally.reports.views import view
 from envtally.sources.usage_tables import UsageTables
 
 _SCHEMA = "day date, env_name string, sessions bigint, active_users bigint, revision bigint"
 _KEY = ["day", "env_name"]
+# Days far apart are read separately, so that one stray old row does not pull in all of history.
+_MAX_SCANS = 3
 
 
 class DailySummary:
@@ -55,9 +58,9 @@ class DailySummary:
     def _recount(
         self, tables: UsageTables, visible: Column, days: list[date], revision: int
     ) -> None:
-        span = Period.of_days(min(days), (max(days) - min(days)).days + 1)
-        spanned = tables.sessions(span).withColumn("date", utc_day("event_time").cast("string"))
-        touched = NameSet.of(day.isoformat() for day in days).keep(spanned.where(visible), "date")
+        spanned = reduce(DataFrame.unionByName, map(tables.sessions, spans_of(days, _MAX_SCANS)))
+        dated = spanned.where(visible).withColumn("date", utc_day("event_time").cast("string"))
+        touched = NameSet.of(day.isoformat() for day in days).keep(dated, "date")
         self._rows.append(
             view("usage_daily", touched)
             .withColumnsRenamed({"period_start": "day", "unique_users": "active_users"})

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -67,3 +69,13 @@ class Period:
 
     def contains(self, column: str) -> Column:
         return F.col(column).between(instant_literal(self.start), instant_literal(self.end))
+
+
+def spans_of(days: Iterable[date], most: int) -> list[Period]:
+    """At ``most`` so many periods that cover all the days, leaving out the widest gaps."""
+    ordered = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(ordered) if (after - before).days > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
+    firsts = [ordered[0], *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), ordered[-1]]
+    return [Period.of_days(first, (last - first).days + 1) for first, last in zip(firsts, lasts)]

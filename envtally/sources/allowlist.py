@@ -4,10 +4,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from envtally.files.location import Location, glob_escape
+from envtally.files.location import Location
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules, import_names
 from envtally.sources.tables import is_table, read_table
+from envtally.sources.text_files import text_scan
 
 # Public modules that the standard library has lost and gained since Python 3.11.
 _REMOVED_SINCE_3_11 = """
@@ -31,9 +32,7 @@ def read_allowlist(spark: SparkSession, path: str, stdlib: NameSet) -> DataFrame
         raise FileNotFoundError(f"no allowlist at {file.display_path}")
     if is_table(path):
         return import_names(read_table(spark, path, "allowlist_lines"), stdlib)
-    if file.name.startswith(("_", ".")):
-        raise ValueError(f"Spark would take {file.name} for a hidden file and admit every name")
-    return import_names(spark.read.text(glob_escape(file.uri)).toDF("line_text"), stdlib)
+    return import_names(text_scan(file).toDF("line_text"), stdlib)
 
 
 def read_rules(

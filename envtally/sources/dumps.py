@@ -17,6 +17,7 @@ from envtally.sources.text_files import (
     file_stream,
     line_columns,
     number_lines,
+    text_scan,
     with_row_id,
 )
 
@@ -45,8 +46,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         raise FileNotFoundError(f"no event dump at {dump.display_path}")
     if is_table(dump.uri):
         return read_table(spark, dump.uri, "dump_lines")
-    text = spark.read.schema("value string").text(glob_escape(dump.uri))
-    return text.select(*line_columns("dump_file"))
+    return text_scan(dump).select(*line_columns("dump_file"))
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from envtally.files.location import Location, glob_escape
 from envtally.files.scratch import Scratch
 from envtally.functions.paths import path_of_uri
 
 BATCH_BYTES = 64 << 30
 
 
+def text_scan(location: Location) -> DataFrame:
+    """The lines of a file, or of the files in a folder, in the column ``value``."""
+    if location.name.startswith(("_", ".")) and not location.is_folder():
+        raise ValueError(f"Spark would take {location.name} for a hidden file and read nothing")
+    return location.spark.read.schema("value string").text(glob_escape(location.uri))
+
+
 def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
     """A reader of arriving files, in batches of at least one whole file.
 

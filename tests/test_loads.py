@@ -66,10 +66,11 @@ def test_a_missing_allowlist_fails_before_anything_is_written(spark, log_root, s
     assert not Path(store_root).exists()
 
 
-def test_an_allowlist_that_spark_would_skip_is_refused(spark, tmp_path):
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
     write_tree(tmp_path, {".tracked": ["- tidal"]})
-    with pytest.raises(ValueError, match="hidden"):
-        read_rules(spark, str(tmp_path / ".tracked"))
+    for read in (read_rules, read_dump_lines):
+        with pytest.raises(ValueError, match="hidden"):
+            read(spark, str(tmp_path / ".tracked"))
 
 
 def test_an_empty_allowlist_tracks_every_third_party_name(spark, log_root, store, tmp_path):

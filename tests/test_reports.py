@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 
 from envtally.jobs.dashboard import publish_dashboard, read_panel
-from envtally.period import Period
+from envtally.period import Period, spans_of
 from envtally.reports import panels
 from envtally.reports.panels import Selection
 from envtally.reports.views import view
@@ -46,6 +46,16 @@ def test_a_period_can_reach_the_last_day_of_the_calendar():
     assert Period.of_days(date.max, 1) == Period.since(utc("9999-12-31"))
 
 
+def test_spans_leave_out_the_widest_gaps():
+    days = [date(2024, 6, 3), date(1970, 1, 1), date(2024, 6, 1), date(2024, 2, 1)]
+    assert spans_of(days[:1], 3) == [Period.of_days(days[0], 1)]
+    assert spans_of(days, 3) == [
+        Period.of_days(date(1970, 1, 1), 1),
+        Period.of_days(date(2024, 2, 1), 1),
+        Period.of_days(date(2024, 6, 1), 3),
+    ]
+
+
 def test_a_view_leaves_its_input_cached(tables):
     sessions = tables.sessions().where("pid IS NULL").cache()
     view("daily_usage", sessions)

@@ -62,7 +62,7 @@ def test_views_follow_appends_and_rewrites(spark, tmp_path):
         usage = run_sql(store, "SELECT package_name, package_uses FROM package_usage_by_env")
         return dict(rows(usage))
 
-    store = set_up_store(spark, str(tmp_path / "it's 100%"))
+    store = set_up_store(spark, str(tmp_path / "it's 100%"), database="2024")
     assert uses() == {}
     store.add_sessions(frame(spark, "env_sessions", SESSIONS))
     store.add_packages(frame(spark, "env_packages", PACKAGES))
