@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from envtally.files.location import Location, write_and_read
+from envtally.settings import freeing_shuffles
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,7 +49,8 @@ class Scratch(Location):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and read them back, without lineage and with a known size."""
-        return write_and_read(rows, self / uuid.uuid4().hex)
+        with freeing_shuffles(rows.sparkSession):
+            return write_and_read(rows, self / uuid.uuid4().hex)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

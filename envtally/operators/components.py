@@ -14,10 +14,10 @@ from envtally.files.scratch import Scratch, materialize
 from envtally.operators.columns import join_aggregate
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``node`` with the smallest node of its ``component`` and that component's ``size``.
+def component_stars(links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the smallest node of its component as ``parent``.
 
-    ``nodes`` has one column of distinct values. ``links`` has two columns of such values.
+    ``links`` has two columns of nodes. The smallest node of a component has no row.
     """
     edges = (
         links.toDF("one", "other")
@@ -25,12 +25,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         .select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("parent"))
         .distinct()
     )
-    with Scratch(nodes.sparkSession, "components") as scratch:
+    with Scratch(links.sparkSession, "components") as scratch:
         edges = scratch.hold(edges)
         while not _is_star_forest(edges):
             edges = scratch.hold(_small_star(_large_star(edges)))
-        stars = materialize(edges)
+        return materialize(edges)
 
+
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` with the smallest node of its ``component`` and that component's ``size``.
+
+    ``nodes`` has one column of distinct values. ``links`` has two columns of such values.
+    """
+    stars = component_stars(links)
     sizes = stars.groupBy(F.col("parent").alias("component")).agg((F.count("*") + 1).alias("size"))
     placed = nodes.toDF("node").join(stars, "node", "left")
     members = placed.select("node", F.coalesce("parent", "node").alias("component"))
