@@ -1,8 +1,7 @@
 """A quality classifier: logistic regression on hashed word n-grams, trained by FTRL-Proximal.
 
-See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013). The n-grams are taken
-over the words and over their shapes, which lets a few examples of shouting, markup or stuttering
-stand for all vocabularies.
+The n-grams are taken over the words and over their shapes, which lets a few examples of shouting,
+markup or stuttering stand for all vocabularies.
 """
 
 from collections.abc import Iterator
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from envtally.llm.arrays import changes, hash_columns, mix, owners, row_sums
 from envtally.llm.batches import annotate, code_points, text_portions
+from envtally.llm.ftrl import Ftrl
 from envtally.llm.sampling import Sample, draw_sample
 from envtally.llm.sparse import SparseRows, sigmoid
 from envtally.llm.words import Words
@@ -57,39 +57,6 @@ def _kind(character: str) -> str:
     return "0" if character.isdigit() else character
 
 
-@dataclass(frozen=True)
-class Ftrl:
-    """Per-column learning rates ``alpha / (beta + root of squared gradients)``, and penalties."""
-
-    alpha: float = 2.0
-    beta: float = 0.5
-    l1: float = 0.1
-    l2: float = 0.01
-    epochs: int = 5
-
-    def weights(self, pull: np.ndarray, squares: np.ndarray) -> np.ndarray:
-        """The regularised leader. It is exactly 0 wherever the pull is within ``l1``."""
-        shrunk = np.clip(pull, -self.l1, self.l1) - pull
-        return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
-
-    def fit(
-        self, rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, width: int, seed: int
-    ) -> np.ndarray:
-        """Weights of ``width`` columns and then the intercept, after one update per row and epoch."""
-        pull, squares = np.zeros(width + 1), np.zeros(width + 1)
-        rng = np.random.default_rng(seed)
-        for _ in range(self.epochs):
-            for row in rng.permutation(len(rows)):
-                columns, values = np.append(rows[row][0], width), np.append(rows[row][1], 1.0)
-                before = squares[columns]
-                weights = self.weights(pull[columns], before)
-                gradient = (sigmoid((weights * values).sum()) - labels[row]) * values
-                squares[columns] = after = before + gradient**2
-                stiffening = (np.sqrt(after) - np.sqrt(before)) / self.alpha
-                pull[columns] += gradient - stiffening * weights
-        return self.weights(pull, squares)
-
-
 @dataclass(frozen=True)
 class QualityModel:
     grams: WordGrams
@@ -136,5 +103,5 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
 
 def _fit(sample: Sample, grams: WordGrams, learner: Ftrl, seed: int) -> QualityModel:
     rows = [row for texts in text_portions(sample.texts) for row in grams.of(texts)]
-    weights = learner.fit(rows, sample.labels == 1, 1 << grams.bits, seed)
+    weights = learner.fit(rows.__getitem__, sample.labels == 1, 1 << grams.bits, seed)
     return QualityModel(grams, weights[:-1].astype(np.float32), float(weights[-1]))
