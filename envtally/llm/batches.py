@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,11 @@ ROW_BYTES = 128
 Measure = Callable[[pa.Array], Mapping[str, np.ndarray | pa.Array]]
 
 
+def valid_text(text: Column) -> Column:
+    """A text as tasks get it: empty if it is null, and with broken UTF-8 replaced."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
@@ -72,6 +77,6 @@ def annotate(
                 columns = [pa.array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
 
-    text = F.make_valid_utf8(F.coalesce(docs[text_column], F.lit("")))
+    text = valid_text(docs[text_column])
     # A generator's output is never copied into later filters, so each text is measured once.
     return docs.drop(*fields.names).select("*", F.inline(F.array(measured(text))))

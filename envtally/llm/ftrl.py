@@ -3,15 +3,14 @@
 See McMahan et al., "Ad Click Prediction: a View from the Trenches" (2013).
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 from envtally.llm.sparse import sigmoid
 
-# Gives the distinct columns of a numbered row, and its values there.
-RowSource = Callable[[int], tuple[np.ndarray, np.ndarray]]
+# Distinct columns, and the values there.
+Row = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -29,13 +28,13 @@ class Ftrl:
         shrunk = np.clip(pull, -self.l1, self.l1) - pull
         return shrunk / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
-    def fit(self, row_at: RowSource, labels: np.ndarray, width: int, seed: int) -> np.ndarray:
+    def fit(self, rows: list[Row], labels: np.ndarray, width: int, seed: int) -> np.ndarray:
         """Weights of ``width`` columns, then the intercept, after one update per row and epoch."""
         pull, squares = np.zeros(width + 1), np.zeros(width + 1)
         rng = np.random.default_rng(seed)
         for _ in range(self.epochs):
             for row in rng.permutation(len(labels)):
-                columns, values = row_at(row)
+                columns, values = rows[row]
                 columns, values = np.append(columns, width), np.append(values, 1.0)
                 before = squares[columns]
                 weights = self.weights(pull[columns], before)

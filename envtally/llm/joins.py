@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 DOC_KEY = ["text_hash", "doc"]
 NO_ID = 2**63 - 1
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
+_LEAST_ROW_BYTES = 32
 _BITMAP_WORDS = 1 << 18
 
 
@@ -45,13 +46,17 @@ def attach(
     finding, own = fresh_name(), {name: fresh_name() for name in key}
     keyed = docs.withColumns({own[name]: column for name, column in key.items()})
     packed = findings.select(F.struct("*").alias(finding))
-    joined = keyed.join(packed, [F.col(own[name]) == F.col(finding)[name] for name in key], "left")
+    same_key = [F.col(own[name]).eqNullSafe(F.col(finding)[name]) for name in key]
+    joined = keyed.join(packed, same_key, "left")
     return joined.withColumns(results(F.col(finding))).drop(finding, *own.values())
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a written table of fixed-width rows for broadcast, unless it has too many."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+    """Mark a written table for broadcast if it takes at most ``BROADCAST_BYTES`` as JSON."""
+    if rows.count() * _LEAST_ROW_BYTES > BROADCAST_BYTES:
+        return rows
+    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:

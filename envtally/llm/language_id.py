@@ -87,7 +87,7 @@ def fit_language_model(
     rows are drawn. ``hidden`` is the number of units per direction: the cost of labelling grows
     with it, and more than a handful of languages need more units and ``steps``.
     """
-    sample = draw_sample(labelled, max_sample_bytes, label_column, id_column, text_column)
+    sample = draw_sample(labelled, None, max_sample_bytes, label_column, id_column, text_column)
     return _fit(sample, hidden, steps, np.random.default_rng(seed))
 
 

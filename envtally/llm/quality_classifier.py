@@ -5,13 +5,13 @@ markup or stuttering stand for all vocabularies.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from envtally.llm.arrays import changes, hash_columns, mix, owners, row_sums
+from envtally.llm.arrays import changes, hash_columns, mix, owners
 from envtally.llm.batches import annotate, code_points, text_portions
 from envtally.llm.ftrl import Ftrl
 from envtally.llm.sampling import Sample, draw_sample
@@ -27,10 +27,8 @@ class WordGrams:
     bits: int = 20
 
     def of(self, texts: pa.Array) -> SparseRows:
-        """The roots of the relative frequencies, so that every row has unit length."""
         counts = SparseRows.count(self._occurrences(Words.of(texts)), len(texts), self.bits)
-        totals = np.repeat(row_sums(counts.values, counts.bounds), np.diff(counts.bounds))
-        return replace(counts, values=np.sqrt(counts.values / totals).astype(np.float32))
+        return counts.root_shares()
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         sequences = words.vocabulary_hashes()[words.codes], _shapes(words)
@@ -68,9 +66,10 @@ class QualityModel:
 
 
 def fit_quality_model(
-    labelled: DataFrame,
-    label_column: str = "quality",
+    docs: DataFrame,
+    labels: DataFrame | None = None,
     *,
+    label_column: str = "quality",
     max_sample_bytes: int = 16 << 20,
     grams: WordGrams = WordGrams(),
     learner: Ftrl = Ftrl(),
@@ -80,10 +79,10 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn labels 0 and 1 from a sample of at most ``max_sample_bytes``, half for each label.
 
-    Rows with a null label are passed over. Without any labelled row, every text scores 0.5. The
-    id only decides which rows are drawn.
+    The label is a column of ``labels``, by id, or else of ``docs``. Rows with a null label are
+    passed over. Without any labelled row, every text scores 0.5. The id is never a feature.
     """
-    sample = draw_sample(labelled, max_sample_bytes, label_column, id_column, text_column)
+    sample = draw_sample(docs, labels, max_sample_bytes, label_column, id_column, text_column)
     return _fit(sample, grams, learner, seed)
 
 
@@ -91,17 +90,16 @@ def score_quality(docs: DataFrame, model: QualityModel, text_column: str = "text
     """Add ``quality_score``, the probability of label 1, from the whole text.
 
     A null or empty text has no features and gets the intercept's score. Each row is judged by
-    itself. The broadcast model has ``2 ** grams.bits`` weights whatever the data.
+    itself. The model sent to tasks has ``2 ** grams.bits`` weights whatever the data.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def measure(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"quality_score": shared.value.scores(texts)}
+        return {"quality_score": model.scores(texts)}
 
     return annotate(docs, text_column, "quality_score double", lambda: measure)
 
 
 def _fit(sample: Sample, grams: WordGrams, learner: Ftrl, seed: int) -> QualityModel:
     rows = [row for texts in text_portions(sample.texts) for row in grams.of(texts)]
-    weights = learner.fit(rows.__getitem__, sample.labels == 1, 1 << grams.bits, seed)
+    weights = learner.fit(rows, sample.labels == 1, 1 << grams.bits, seed)
     return QualityModel(grams, weights[:-1].astype(np.float32), float(weights[-1]))

@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envtally.llm.batches import ROW_BYTES
+from envtally.files.scratch import Scratch
+from envtally.llm.batches import ROW_BYTES, valid_text
 
 _LEVELS_PER_HALVING = 16
 _LOT_BITS = 62
@@ -23,27 +25,48 @@ class Sample:
 
 
 def draw_sample(
-    labelled: DataFrame, max_bytes: int, label_column: str, id_column: str, text_column: str
+    docs: DataFrame,
+    labels: DataFrame | None,
+    max_bytes: int,
+    label_column: str,
+    id_column: str,
+    text_column: str,
 ) -> Sample:
     """Whole texts of at most ``max_bytes`` in all, with an equal allowance for every label.
 
-    Each row draws a lot from its hash. A histogram of the lots, at most a thousand counts per
-    label, tells how far down they can be taken, so only the sample itself is collected. Rows
-    without a label, and texts larger than a label's whole allowance, are never drawn. A null
-    text is an empty one. The sample does not depend on how the rows are partitioned.
+    The label is a column of ``labels``, by id, or else of ``docs``. Each row draws a lot from its
+    hash. A histogram of the lots, at most a thousand counts per label, tells how far down they
+    can be taken, so no text is shuffled and only the sample is collected. Rows without a label,
+    and texts larger than a label's whole allowance, are never drawn. A null text is an empty one.
+    The sample does not depend on how the rows are partitioned.
     """
-    text = F.make_valid_utf8(F.coalesce(labelled[text_column], F.lit("")))
-    lot = F.shiftrightunsigned(F.xxhash64(labelled[id_column], text), 64 - _LOT_BITS)
-    rows = (
-        labelled.select(labelled[label_column].alias("label"), text.alias("text"), lot.alias("lot"))
-        .where(F.col("label").isNotNull())
-        .withColumn("level", F.floor(F.log2(F.col("lot") + 1) * _LEVELS_PER_HALVING))
-        .withColumn("size", F.octet_length("text") + ROW_BYTES)
+    text = valid_text(docs[text_column])
+    own_label = docs[label_column] if labels is None else F.lit(None)
+    lot = F.shiftrightunsigned(F.xxhash64(docs[id_column], text, own_label), 64 - _LOT_BITS)
+    texts = docs.select(
+        docs[id_column].alias("id"), own_label.alias("label"), text.alias("text"), lot.alias("lot")
     )
-    allowance = max_bytes // max(1, rows.select("label").distinct().count())
-    rows = rows.where(F.col("size") <= allowance)
+    lots = texts.select("id", "label", "lot", (F.octet_length("text") + ROW_BYTES).alias("size"))
+    if labels is not None:
+        given = labels.select(id_column, label_column).toDF("id", "label").distinct()
+        lots = lots.drop("label").join(given, "id")
+    lots = lots.where(F.col("label").isNotNull()).drop("id")
+
+    with Scratch(docs.sparkSession, "sample") as scratch:
+        winners, weights = _lowest_lots(scratch.hold(lots), max_bytes)
+        drawn = texts.select("lot", "text").join(F.broadcast(winners), "lot").toArrow()
+    drawn = drawn.sort_by([("lot", "ascending"), ("label", "ascending")])
+    found = drawn["label"].to_numpy()
+    return Sample(drawn["text"].combine_chunks(), found, weights.loc[found].to_numpy(float))
+
+
+def _lowest_lots(lots: DataFrame, max_bytes: int) -> tuple[DataFrame, pd.Series]:
+    """At most ``max_bytes / ROW_BYTES`` winning lots, and the rows per winner of each label."""
+    allowance = max_bytes // max(1, lots.select("label").distinct().count())
+    level = F.floor(F.log2(F.col("lot") + 1) * _LEVELS_PER_HALVING)
+    lots = lots.where(F.col("size") <= allowance).withColumn("level", level)
     levels = (
-        rows.groupBy("label", "level")
+        lots.groupBy("label", "level")
         .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
         .toArrow()
         .to_pandas()
@@ -51,11 +74,7 @@ def draw_sample(
     )
     fitting = levels[levels.groupby("label")["bytes"].cumsum() <= allowance].groupby("label")
     last_level = F.lit(-1)
-    for label, level in fitting["level"].max().items():
-        last_level = F.when(F.col("label") == label, level).otherwise(last_level)
-
-    drawn = rows.where(F.col("level") <= last_level).select("lot", "label", "text").toArrow()
-    drawn = drawn.sort_by([("lot", "ascending"), ("label", "ascending")])
-    labels = drawn["label"].to_numpy()
-    weights = levels.groupby("label")["rows"].sum() / fitting["rows"].sum()
-    return Sample(drawn["text"].combine_chunks(), labels, weights.loc[labels].to_numpy(float))
+    for label, last in fitting["level"].max().items():
+        last_level = F.when(F.col("label") == label, last).otherwise(last_level)
+    winners = lots.where(F.col("level") <= last_level).select("lot", "label").distinct()
+    return winners, levels.groupby("label")["rows"].sum() / fitting["rows"].sum()

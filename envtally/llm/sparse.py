@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +26,7 @@ class SparseRows:
         """Count occurrences, given as arrays of (row, 64-bit hash), in ``2 ** bits`` columns."""
         kind = np.min_scalar_type(rows << bits)
         cells = np.concatenate(
-            [row.astype(kind) << bits | (hashed >> 64 - bits).astype(kind) for row, hashed in features]
+            [row.astype(kind) << bits | (key >> 64 - bits).astype(kind) for row, key in features]
         )
         cells.sort()
         firsts, counts = runs(changes(cells))
@@ -38,6 +38,11 @@ class SparseRows:
         for start, stop in pairwise(self.bounds):
             yield self.columns[start:stop], self.values[start:stop]
 
+    def root_shares(self) -> SparseRows:
+        """The roots of the relative frequencies, which give every row unit length."""
+        totals = np.repeat(row_sums(self.values, self.bounds), np.diff(self.bounds))
+        return replace(self, values=np.sqrt(self.values / totals).astype(np.float32))
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return row_sums(weights[self.columns] * self.values, self.bounds)
 
