@@ -1,6 +1,6 @@
 """Running numpy code on the texts of a DataFrame, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +53,15 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Ar
     return (texts[part] for part in portions(byte_lengths(texts) + ROW_BYTES, limit))
 
 
+def row_portions(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = PORTION_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """``text_portions`` for whole rows, whose texts are in ``column``."""
+    for batch in batches:
+        for part in portions(byte_lengths(batch[column]) + ROW_BYTES, limit):
+            yield batch[part]
+
+
 def annotate(
     docs: DataFrame,
     text_column: str,

@@ -51,6 +51,13 @@ def attach(
     return joined.withColumns(results(F.col(finding))).drop(finding, *own.values())
 
 
+def matching(docs: DataFrame, key: Mapping[str, Column], keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose key is among ``keys`` (``left_semi``), or is not (``left_anti``)."""
+    listed = {name: fresh_name() for name in key}
+    same_key = [column == F.col(listed[name]) for name, column in key.items()]
+    return docs.join(keys.withColumnsRenamed(listed), same_key, how)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a written table for broadcast if it takes at most ``BROADCAST_BYTES`` as JSON."""
     if rows.count() * _LEAST_ROW_BYTES > BROADCAST_BYTES:

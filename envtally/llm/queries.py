@@ -14,12 +14,16 @@ from envtally.llm.decontamination import flag_contamination
 from envtally.llm.fertility import judge_quality
 from envtally.llm.language_id import fit_language_model, identify_languages
 from envtally.llm.mixing import plan_mix
+from envtally.llm.near_duplicates import Similarity, group_near_duplicates
+from envtally.llm.ngram_model import fit_ngram_model, score_perplexity
 from envtally.llm.quality_classifier import fit_quality_model, score_quality
+from envtally.llm.repeated_spans import remove_repeats
 from envtally.llm.toxicity import fit_toxicity_model, score_toxicity
 
 # A source pools many templates, so its boilerplate is on far fewer pages than that of one host.
 BOILERPLATE = {"site_column": "source", "max_ratio": 0.02, "min_pages": 5}
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
+CLOSE_COPIES = Similarity(words=3, threshold=0.85)
 TOXIC_FROM = 0.3
 GOOD_FROM = 0.5
 
@@ -86,6 +90,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(score_toxicity(docs, model), "toxicity_score", TOXIC_FROM, held_out)
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document repeat an earlier 100-byte string, and a hash of the rest."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(read(spark, folder, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality."""
     docs, held_out = read(spark, folder, "documents"), _in_fold(1, 3)
@@ -93,6 +109,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(score_quality(docs, model), "quality_score", GOOD_FROM, held_out)
 
 
+def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a trigram model, beside that of its words."""
+    docs, held_out = read(spark, folder, "documents"), _in_fold(0, 10)
+    model = fit_ngram_model(docs.where(~held_out))
+    return score_perplexity(docs, model).select(
+        *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of close copies that each document belongs to, and whether it is the one to keep."""
+    grouped = group_near_duplicates(read(spark, folder, "documents"), CLOSE_COPIES)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     return plan_mix(read(spark, folder, "documents"), **MIX).select(
