@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.files.versions import Table
+from envtally.files.table import Table
 from envtally.functions.text import strip_token
 from envtally.operators.columns import computed_once
 from envtally.operators.events import dated

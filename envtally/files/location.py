@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.settings import microsecond_timestamps
+
 
 def glob_escape(path: str) -> str:
     """A pattern that matches exactly ``path``. Spark's readers take every path for a pattern."""
@@ -50,20 +53,42 @@ class Location:
         return self._fs.getContentSummary(self._path).getLength()
 
     def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names of the folder's entries that match a glob pattern, the greatest first."""
+        """The paths below the folder that match a glob pattern, the greatest first."""
+        return (self._name_of(entry) for entry in reversed(self._glob(pattern)))
+
+    def file_sizes(self, pattern: str) -> list[int]:
+        return [entry.getLen() for entry in self._glob(pattern)]
+
+    def modification_times(self, pattern: str) -> dict[str, float]:
+        """For each match, in seconds by the file system's clock."""
+        return {self._name_of(e): e.getModificationTime() / 1000 for e in self._glob(pattern)}
+
+    def _glob(self, pattern: str) -> Sequence:
         glob = _hadoop_path(self.spark, f"{glob_escape(self.uri)}/{pattern}")
-        return (entry.getPath().getName() for entry in reversed(self._fs.globStatus(glob) or []))
+        return self._fs.globStatus(glob) or []
+
+    def _name_of(self, entry) -> str:
+        return entry.getPath().toString().removeprefix(self.uri).lstrip("/")
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def create(self, text: str = "") -> None:
-        """Write a small new file. An existing file is an error and stays as it is."""
-        stream = self._fs.create(self._path, False)
+        """Write a small new file, which appears whole or not at all."""
+        draft = Location(self.spark, f"{self._path.getParent().toString()}/_{uuid.uuid4().hex}")
+        stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """An existing target is an error and stays as it is."""
+        if target.exists():
+            raise FileExistsError(target.display_path)
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"cannot rename {self.display_path} to {target.display_path}")
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -75,5 +100,6 @@ class Location:
 
 def write_and_read(rows: DataFrame, folder: Location) -> DataFrame:
     """Write rows to a new Parquet folder and return them as they are read from there."""
-    rows.write.parquet(folder.uri)
+    with microsecond_timestamps(rows.sparkSession):
+        rows.write.parquet(folder.uri)
     return folder.spark.read.schema(rows.schema).parquet(glob_escape(folder.uri))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +16,8 @@ from envtally.settings import freeing_shuffles
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[Scratch | None] = ContextVar("short_lived", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all of Spark runs in one process."""
@@ -55,4 +60,15 @@ class Scratch(Location):
 
 def materialize(rows: DataFrame) -> DataFrame:
     """``Scratch.hold`` for rows that a returned, still lazy result depends on."""
-    return Scratch(rows.sparkSession, "rows").hold(rows)
+    return (_SHORT_LIVED.get() or Scratch(rows.sparkSession, "rows")).hold(rows)
+
+
+@contextmanager
+def short_lived_results(spark: SparkSession) -> Iterator[None]:
+    """For a block that writes out the lazy results it makes: remove what they depend on after it."""
+    with Scratch(spark, "results") as scratch:
+        outer = _SHORT_LIVED.set(scratch)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(outer)

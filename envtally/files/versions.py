@@ -6,31 +6,34 @@ midway leaves the previous version in force, and queries that are still reading
 """
 
 import json
-import secrets
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from envtally.files.location import Location, glob_escape
-from envtally.schemas import column_names
+from envtally.files.location import Location
 
 _DIGITS = 8
 _MARKER = "_PUBLISHED"
+# Both a glob pattern and a regular expression.
+VERSION_NUMBER = "[0-9]" * _DIGITS
 
 
 class VersionedFolder:
     """A folder of versions ``v00000001``, ``v00000002``, ... with one writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, prefix: str = "v") -> None:
         self.root = Location(spark, path)
+        self._prefix = prefix
 
-    def _newest_first(self) -> Iterator[str]:
-        return self.root.names_descending("v" + "[0-9]" * _DIGITS)
+    def newest_first(self) -> Iterator[str]:
+        """The names of all versions, complete or not."""
+        return self.root.names_descending(self._prefix + VERSION_NUMBER)
 
     def current(self) -> Location | None:
         """The newest complete version."""
-        for name in self._newest_first():
+        for name in self.newest_first():
             version = self.root / name
             if (version / _MARKER).exists():
                 return version
@@ -42,56 +45,36 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been published in {self.root.display_path}")
         return version
 
+    @staticmethod
+    def note(version: Location) -> dict:
+        """What a version was published with."""
+        return json.loads((version / _MARKER).read_text() or "{}")
+
+    def unused_version(self) -> Location:
+        latest = int(next(self.newest_first(), "0").removeprefix(self._prefix))
+        return self.root / f"{self._prefix}{latest + 1:0{_DIGITS}d}"
+
+    @staticmethod
+    def publish(version: Location, note: dict | None = None) -> None:
+        (version / _MARKER).create(json.dumps(note or {}, sort_keys=True))
+
     @contextmanager
     def next_version(self) -> Iterator[Location]:
         """A new folder to fill. It becomes current if the block ends without an error."""
-        latest = int(next(self._newest_first(), "v0")[1:])
-        version = self.root / f"v{latest + 1:0{_DIGITS}d}"
+        version = self.unused_version()
         yield version
-        (version / _MARKER).create()
-
-    def superseded(self) -> list[str]:
-        """Paths of the versions before the current one, which a retention policy may expire."""
-        current = self.current()
-        older = sorted(name for name in self._newest_first() if current and name < current.name)
-        return [f"{self.root.display_path}/{name}" for name in older]
-
-
-class Table:
-    """Parquet files with a declared schema that can be appended to or replaced."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.folder = VersionedFolder(spark, path)
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def create_if_absent(self) -> None:
-        if self.folder.current() is None:
-            with self.folder.next_version() as version:
-                version.make_folder()
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        path = glob_escape(self.folder.require_current().uri)
-        return self.spark.read.schema(self.schema).parquet(path)
-
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, self.folder.require_current())
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from this table, its only contents."""
-        with self.folder.next_version() as version:
-            self._write(rows, version)
-
-    def _write(self, rows: DataFrame, version: Location) -> None:
-        # A killed job leaves its finished tasks in the staging folder, and Hadoop would commit
-        # them along with the next job that has the same attempt number.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        writer = rows.select(*column_names(self.schema)).write.options(**attempt)
-        writer.parquet(version.uri, "append", self.partition_by or None)
+        self.publish(version)
+
+    @contextmanager
+    def next_version_hidden(self) -> Iterator[Location]:
+        """``next_version`` for a folder that streams watch, which know nothing of markers.
+
+        The folder has a name that Spark passes over until it is complete, and is renamed then.
+        """
+        draft = self.root / f"_draft_{uuid.uuid4().hex}"
+        yield draft
+        self.publish(draft)
+        draft.rename(self.unused_version())
 
 
 class Bookmark:

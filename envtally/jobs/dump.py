@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from envtally.counters import report
 from envtally.files.scratch import Scratch
-from envtally.files.versions import Table
+from envtally.files.table import Table
 from envtally.operators.events import decode_log_lines, records, with_line_status
 from envtally.sources.dumps import write_dump
 from envtally.sources.logs import LogTree, open_logs

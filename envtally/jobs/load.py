@@ -109,15 +109,19 @@ def audit(store: Store, summary: RunSummary) -> RunSummary:
 
 def delete_unwanted_packages(store: Store, rules: PackageRules) -> int:
     """Delete the package rows whose name, as stored, the rules refuse. Returns how many."""
-    return store.filter_packages(lambda rows: rules.having_verdict(rows, "kept"))
+    return store.delete_packages(rules.with_verdict, F.col("verdict") != "kept")
 
 
 def load_events(
     events: DataFrame, store: Store, rules: PackageRules, input_file: str, cleanup: bool = False
 ) -> RunSummary:
-    """One audited load. With ``cleanup``, the rules are first applied to the stored packages."""
-    started = now()
-    deleted = delete_unwanted_packages(store, rules) if cleanup else 0
-    counts = merge_events(events, store, rules)
-    tracked = rules.allowlist.count()
-    return audit(store, RunSummary(input_file, Period(started, now()), counts, tracked, deleted))
+    """One audited load. With ``cleanup``, the rules are first applied to the stored packages.
+
+    While another job writes to the store, the load is refused and changes nothing.
+    """
+    with store.writing():
+        started = now()
+        deleted = delete_unwanted_packages(store, rules) if cleanup else 0
+        counts = merge_events(events, store, rules)
+        run, tracked = Period(started, now()), rules.allowlist.count()
+        return audit(store, RunSummary(input_file, run, counts, tracked, deleted))

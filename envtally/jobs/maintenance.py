@@ -1,6 +1,8 @@
-"""Keeping the store in shape: cleaning, deleting, archiving, backfilling and migrating."""
+"""Keeping the store in shape: cleaning, deleting, archiving, compacting and migrating."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from envtally.operators.packages import PackageRules, mentions
 from envtally.operators.sessions import session_columns
 from envtally.period import Period, now
 from envtally.schemas import PACKAGE_KEY, SESSION_GRAIN
-from envtally.sources.store import Store
+from envtally.sources.store import FILE_BYTES, Store
 from envtally.sources.usage_tables import UsageTables
 
 
@@ -25,10 +27,11 @@ def clean_packages(store: Store, rules: PackageRules) -> RunSummary:
 
     Sessions stay. The run is audited like a load without input.
     """
-    started = now()
-    deleted = delete_unwanted_packages(store, rules)
-    run = Period(started, now())
-    return audit(store, RunSummary("cleanup", run, LoadCounts(), rules.allowlist.count(), deleted))
+    with store.writing():
+        started = now()
+        deleted = delete_unwanted_packages(store, rules)
+        run, tracked = Period(started, now()), rules.allowlist.count()
+        return audit(store, RunSummary("cleanup", run, LoadCounts(), tracked, deleted))
 
 
 def delete_sessions(store: Store, condition: Column | str) -> int:
@@ -45,13 +48,47 @@ def archive_sessions(live: Store, archive: Store, before: datetime) -> int:
     it. Copying skips what is there already and ends before anything is removed, which makes a
     rerun after a stop safe.
     """
-    if live.root.uri == archive.root.uri:
-        raise ValueError("a store cannot be its own archive")
     old = Period.before(before)
-    sessions = live.sessions(old)
-    archive.add_sessions(sessions)
-    archive.add_packages(live.packages(old).join(sessions, "event_hash", "left_semi"))
-    return delete_sessions(live, old.contains("event_time"))
+    with live.writing():
+        _copy(live, archive, [old])
+        moved = live.delete_sessions(old.contains("event_time"), old)
+    report("archive_sessions", sessions_moved=moved)
+    return moved
+
+
+def restore_months(archive: Store, live: Store, months: Collection[date]) -> None:
+    """Bring archived months, each named by any of its days, back into the live store.
+
+    Rows that are live already stay as they are, and so does the archive. A rerun completes a
+    stopped restore and otherwise adds nothing.
+    """
+    if months:
+        _copy(archive, live, {Period.month_of(day) for day in months})
+    report("restore_months", months=sorted({f"{day:%Y-%m}" for day in months}))
+
+
+def _copy(source: Store, target: Store, periods: Collection[Period]) -> None:
+    """Add the absent sessions of periods that share no month, and then their absent packages."""
+    if source.root.uri == target.root.uri:
+        raise ValueError("a store cannot be its own archive")
+    sessions = reduce(DataFrame.unionByName, map(source.sessions, periods))
+    packages = (
+        source.packages(period).join(source.sessions(period), "event_hash", "left_semi")
+        for period in periods
+    )
+    with target.writing():
+        target.add_sessions(sessions)
+        target.add_packages(reduce(DataFrame.unionByName, packages))
+
+
+def compact_store(store: Store, file_bytes: int = FILE_BYTES) -> dict[str, dict[str, int]]:
+    """Merge small files without changing a row. Returns each table's files before and after."""
+    with store.writing():
+        before = store.file_counts()
+        store.compact(file_bytes)
+        counts = {"files_before": before, "files_after": store.file_counts()}
+    report("compact_store", **counts)
+    return counts
 
 
 def backfill_packages(events: DataFrame, store: Store, newly_tracked: NameSet) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.counters import report
-from envtally.files.versions import Bookmark, Table
+from envtally.files.table import Table
+from envtally.files.versions import Bookmark
 from envtally.functions.days import utc_day
 from envtally.operators.name_set import NameSet
 from envtally.period import as_utc, spans_of

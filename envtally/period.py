@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
@@ -54,6 +55,10 @@ class Period:
         """Every instant of ``days`` consecutive UTC days."""
         return cls(start_of(first), start_of(first) + (timedelta(days=days) - TICK))
 
+    @classmethod
+    def month_of(cls, day: date) -> Period:
+        return cls.of_days(day.replace(day=1), monthrange(day.year, day.month)[1])
+
     @classmethod
     def before(cls, moment: datetime) -> Period:
         return cls(datetime.min, as_utc(moment) - TICK)

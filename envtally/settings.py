@@ -1,22 +1,49 @@
-"""Session settings that a step needs for as long as it runs."""
+"""Session settings that the jobs depend on."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+_LOCK = threading.Lock()
+# Per session and key, the value from before each open block. The first is the caller's own.
+_EARLIER: dict[tuple[SparkSession, str], list[str]] = {}
+
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Run the actions in the block with ``key`` set to ``value``, then restore the setting."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Run the actions in the block with ``key`` set to ``value``.
+
+    Threads share the session, so the setting is restored when the last such block has ended.
+    """
+    with _LOCK:
+        _EARLIER.setdefault((spark, key), []).append(spark.conf.get(key))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _LOCK:
+            spark.conf.set(key, _EARLIER[spark, key].pop())
+            if not _EARLIER[spark, key]:
+                del _EARLIER[spark, key]
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files when it ends, not at some later collection."""
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
+    """Unlike Spark's default Parquet encoding, this one has statistics that time filters can use."""
+    return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of a JSON object's repeated keys win. Opening logs or dumps calls this.
+
+    Spark offers the choice only per session and reads it when a result is computed, so it stays.
+    """
+    spark.conf.set(REPEATED_KEYS, "true")

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import SparkSession
 
-from envtally.files.versions import Table
+from envtally.files.table import NULL_FOLDER, Table
 from envtally.functions.text import sql_string
 
 
@@ -14,41 +14,61 @@ def create_database(spark: SparkSession, database: str, path: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_string(path)}")
 
 
-def _registered_at(spark: SparkSession, name: str) -> str | None:
-    if not spark.catalog.tableExists(name):
-        return None
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-    return details.data_type if details else ""
-
-
-def _catalog_name(table: Table, database: str) -> str:
-    return f"`{database}`.{table.folder.root.name}"
-
-
-def register_table(table: Table, database: str) -> None:
-    """Point an external catalog table at the current files of ``table``.
-
-    An entry for an earlier version is dropped first, which touches no files. An entry of the
-    same name that belongs to anything else is an error.
-    """
-    spark, name = table.spark, _catalog_name(table, database)
-    registered, current = _registered_at(spark, name), table.folder.require_current().uri
-    if registered is not None and registered != current:
-        if not registered.startswith(f"{table.folder.root.uri}/"):
-            raise ValueError(f"{name} belongs to another store; choose another database name")
-        spark.sql(f"DROP TABLE {name}")
-    if registered != current:
-        columns = ", ".join(table.partition_by)
-        partitioning = f"PARTITIONED BY ({columns})" if columns else ""
-        spark.sql(
-            f"CREATE TABLE {name} ({table.schema}) USING parquet {partitioning} "
-            f"LOCATION {sql_string(current)}"
-        )
-    refresh_table(table, database)
-
-
-def refresh_table(table: Table, database: str) -> None:
-    """Make the catalog notice files and partitions that were appended."""
-    catalog = table.spark.catalog
-    refresh = catalog.recoverPartitions if table.partition_by else catalog.refreshTable
-    refresh(_catalog_name(table, database))
+class CatalogEntry:
+    """The external table that stands for ``table`` in a database."""
+
+    def __init__(self, table: Table, database: str) -> None:
+        self._table, self._spark = table, table.spark
+        self._name = f"`{database}`.{table.folder.root.name}"
+
+    def register(self) -> None:
+        """Create or update the entry. One of that name that belongs elsewhere is an error."""
+        location = self._location()
+        if location is not None and not self._is_own(location):
+            raise ValueError(f"{self._name} belongs to another store; choose another database name")
+        self._point_at_current_files(location)
+
+    def refresh(self) -> None:
+        """Make SQL show the table's current rows, if this session's catalog has the entry."""
+        location = self._location()
+        if location is not None and self._is_own(location):
+            self._point_at_current_files(location)
+
+    def _location(self) -> str | None:
+        if not self._spark.catalog.tableExists(self._name):
+            return None
+        details = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name}").collect()
+        return next((row.data_type for row in details if row.col_name == "Location"), "")
+
+    def _is_own(self, location: str) -> bool:
+        return location.startswith(f"{self._table.folder.root.uri}/")
+
+    def _point_at_current_files(self, location: str | None) -> None:
+        """The entry of an earlier version is dropped, which touches no files."""
+        table, current = self._table, self._table.folder.require_current().uri
+        if location != current:
+            columns = ", ".join(table.partition_by)
+            partitioning = f"PARTITIONED BY ({columns})" if columns else ""
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._name}")
+            self._spark.sql(
+                f"CREATE TABLE {self._name} ({table.schema}) USING parquet {partitioning} "
+                f"LOCATION {sql_string(current)}"
+            )
+        if table.partition_by:
+            self._add_missing_partitions()
+        self._spark.catalog.refreshTable(self._name)
+
+    def _add_missing_partitions(self) -> None:
+        listed = {row[0] for row in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
+        missing = [
+            f"PARTITION ({_partition_values(name)}) LOCATION {sql_string(folder)}"
+            for name, folder in self._table.partitions().items()
+            if name not in listed
+        ]
+        if missing:
+            self._spark.sql(f"ALTER TABLE {self._name} ADD IF NOT EXISTS {' '.join(missing)}")
+
+
+def _partition_values(name: str) -> str:
+    pairs = (folder.split("=") for folder in name.split("/"))
+    return ", ".join(f"{k} = {'null' if v == NULL_FOLDER else sql_string(v)}" for k, v in pairs)

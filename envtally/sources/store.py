@@ -1,7 +1,7 @@
 """The store: sessions, their packages and the audit log as Parquet tables under one folder.
 
 Parquet enforces no keys, so every insert is an anti-join followed by an append. That is safe to
-repeat after any failure, provided that one job writes to a store at a time.
+repeat after any failure, and a guard keeps a second writer from getting in between.
 
 Sessions and packages share two partition columns:
 
@@ -10,50 +10,49 @@ Sessions and packages share two partition columns:
     It is null for package rows that were restored without their session.
 ``day_keyed``
     Whether the key is the hash of the row's own day, environment and user. Such a key can only
-    collide within its month. Keys made any other way could collide anywhere, so a load checks
-    the months of its input plus the partitions where this is false, and nothing else.
+    collide within its month. Keys made any other way could collide anywhere, so a load looks its
+    keys up among those once, and otherwise reads only the months of its input.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally import schemas
+from envtally.files.guard import WriterGuard
 from envtally.files.location import Location
 from envtally.files.scratch import Scratch
-from envtally.files.versions import Bookmark, Table
+from envtally.files.table import NULL_FOLDER, Table
+from envtally.files.versions import Bookmark
 from envtally.functions.days import utc_day, utc_month
 from envtally.functions.keys import session_key
 from envtally.period import Period, now
-from envtally.sources.catalog import refresh_table, register_table
+from envtally.sources.catalog import CatalogEntry
 
 TABLES = ("env_sessions", "env_packages", "ingest_runs")
 PARTITIONING = ["event_month", "day_keyed"]
+FILE_BYTES = 128 << 20
 _PARTITION_SCHEMA = "event_month date, day_keyed boolean"
+_WITHOUT_SESSION = f"event_month={NULL_FOLDER}/day_keyed=false"
 
 
 def _with_partitions(sessions: DataFrame) -> DataFrame:
-    day_key = session_key(utc_day("event_time"))
-    return sessions.withColumns(
-        {"event_month": utc_month("event_time"), "day_keyed": F.col("event_hash") == day_key}
-    )
+    is_day_key = F.col("event_hash").eqNullSafe(session_key(utc_day("event_time")))
+    return sessions.withColumns({"event_month": utc_month("event_time"), "day_keyed": is_day_key})
 
 
-def _session_layout(rows: DataFrame) -> DataFrame:
-    """Rows laid out for writing: few files per partition, a large one split among tasks."""
-    gathered = rows.hint("rebalance", *PARTITIONING)
-    return gathered.sortWithinPartitions(*PARTITIONING, "env_name", "event_time")
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rows laid out for writing: few files per partition, a large one split among tasks.
 
-
-def _package_layout(rows: DataFrame) -> DataFrame:
-    """As for sessions. Rows without a month, which may be all of them, are spread by key."""
+    Rows without a month, which may be all of them, are spread by key.
+    """
     stray_key = F.when(F.col("event_month").isNull(), F.col("event_hash"))
-    gathered = rows.withColumn("stray_key", stray_key).hint("rebalance", *PARTITIONING, "stray_key")
-    return gathered.sortWithinPartitions(*PARTITIONING, "event_hash").drop("stray_key")
+    return rows.withColumn("stray_key", stray_key).hint("rebalance", *PARTITIONING, "stray_key")
 
 
 def _in_months(months: Collection[date]) -> Column:
@@ -66,27 +65,22 @@ def _in_months_of(period: Period) -> Column:
     return F.expr(f"event_month BETWEEN DATE '{first}' AND DATE '{last}' OR event_month IS NULL")
 
 
-def _able_to_collide(table: Table, months: Collection[date] | None) -> DataFrame:
-    rows = table.read()
-    return rows if months is None else rows.where(_in_months(months) | ~F.col("day_keyed"))
-
-
 class Store:
     """The store under ``root``. Opening it creates the tables that are missing."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
-        self.database: str | None = None
-        self._sessions = self._partitioned_table("env_sessions", schemas.SESSIONS)
-        self._packages = self._partitioned_table("env_packages", schemas.PACKAGES)
+        self._guard = WriterGuard(self.root / "writers")
+        self._sessions = self._by_month("env_sessions", schemas.SESSIONS, "env_name", "event_time")
+        self._packages = self._by_month("env_packages", schemas.PACKAGES, "event_hash")
         self._runs = Table(spark, f"{self.root.uri}/ingest_runs", schemas.RUNS)
         for table in self._tables():
             table.create_if_absent()
 
-    def _partitioned_table(self, name: str, schema: str) -> Table:
+    def _by_month(self, name: str, schema: str, *sort_by: str) -> Table:
         path = f"{self.root.uri}/{name}"
-        return Table(self.spark, path, f"{schema}, {_PARTITION_SCHEMA}", PARTITIONING)
+        return Table(self.spark, path, f"{schema}, {_PARTITION_SCHEMA}", PARTITIONING, sort_by)
 
     def _tables(self) -> list[Table]:
         return [self._sessions, self._packages, self._runs]
@@ -111,30 +105,56 @@ class Store:
     def bookmark(self, name: str) -> Bookmark:
         return Bookmark(self.spark, f"{self.root.uri}/bookmarks/{name}")
 
+    def file_counts(self) -> dict[str, int]:
+        """The number of data files of each table."""
+        counts = (sum(map(len, table.file_sizes().values())) for table in self._tables())
+        return dict(zip(TABLES, counts))
+
     def superseded(self) -> list[str]:
         """Folders that deletes and compactions have replaced. The store never removes them."""
-        return [path for table in self._tables() for path in table.folder.superseded()]
+        return [path for table in self._tables() for path in table.superseded()]
+
+    # The catalog
+
+    @property
+    def database(self) -> str | None:
+        """The catalog database that the store was last entered in."""
+        return next(iter(self._databases()), None)
 
     def register(self, database: str) -> None:
-        """Enter the tables in a catalog database, and keep the entries current from now on."""
+        """Enter the tables in a catalog database. Every handle keeps them current from now on."""
         for table in self._tables():
-            register_table(table, database)
-        self.database = database
+            CatalogEntry(table, database).register()
+        if database != self.database:
+            databases = dict.fromkeys([database, *self._databases()])
+            self.bookmark("catalog").save({"databases": list(databases)})
+
+    def _databases(self) -> list[str]:
+        return self.bookmark("catalog").load().get("databases", [])
 
     # Inserting
 
+    def writing(self, wait_seconds: float = 0) -> AbstractContextManager[None]:
+        """Keep other writers out during several steps. Each single change does so by itself.
+
+        Raises ``BusyError`` if another job is still writing after ``wait_seconds``.
+        """
+        return self._guard.hold(wait_seconds)
+
     def add_sessions(self, sessions: DataFrame) -> None:
         """Insert the sessions whose key is absent. Their keys must be distinct."""
-        self._insert_sessions(_with_partitions(sessions), months=None)
+        self._insert(self._sessions, _with_partitions(sessions), ["event_hash"], F.lit(True))
 
     def add_packages(self, packages: DataFrame, months: Collection[date] | None = None) -> None:
         """Insert the distinct package rows that are absent and whose session is stored.
 
         ``months`` promises that every key is the day key of a day in those months.
         """
-        owners = _able_to_collide(self._sessions, months).select("event_hash", *PARTITIONING)
-        placed = self._absent_packages(packages, months).join(owners, "event_hash")
-        self._append(self._packages, _package_layout(placed))
+        with self.writing():
+            scope = F.lit(True) if months is None else self._able_to_hold(packages, months)
+            owners = self._sessions.read().where(scope).select("event_hash", *PARTITIONING)
+            placed = packages.join(owners, "event_hash")
+            self._insert(self._packages, placed, schemas.PACKAGE_KEY, scope)
 
     def add_days(self, sessions: DataFrame, packages: DataFrame, months: Collection[date]) -> None:
         """Insert day-keyed sessions of the given months, and then those sessions' packages.
@@ -143,21 +163,23 @@ class Store:
         Only a key that is already stored under another time has to be looked up.
         """
         day_keyed = {"event_month": utc_month("event_time"), "day_keyed": F.lit(True)}
-        misplaced = self._sessions.read().where(~F.col("day_keyed"))
-        self._insert_sessions(sessions.withColumns(day_keyed), months)
-        placed = (
-            self._absent_packages(packages, months)
-            .join(misplaced.select("event_hash", *PARTITIONING), "event_hash", "left")
-            .withColumn("event_month", F.coalesce("event_month", F.trunc("day", "month")))
-            .fillna({"day_keyed": True})
-        )
-        self._append(self._packages, _package_layout(placed))
+        with self.writing():
+            scope = self._able_to_hold(sessions, months)
+            misplaced = self._sessions.read().where(scope & ~F.col("day_keyed"))
+            self._insert(self._sessions, sessions.withColumns(day_keyed), ["event_hash"], scope)
+            placed = (
+                packages.join(misplaced.select("event_hash", *PARTITIONING), "event_hash", "left")
+                .withColumn("event_month", F.coalesce("event_month", F.trunc("day", "month")))
+                .fillna({"day_keyed": True})
+            )
+            self._insert(self._packages, placed, schemas.PACKAGE_KEY, scope)
 
     def add_runs(self, runs: DataFrame) -> None:
         """Append audit rows. Their ``run_no``, counted from 1, continues the stored ids."""
-        last_id = self.runs().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-        stamped = runs.withColumns({"id": last_id + F.col("run_no"), "run_at": F.lit(now())})
-        self._append(self._runs, stamped)
+        with self.writing():
+            last_id = self.runs().agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+            stamped = runs.withColumns({"id": last_id + F.col("run_no"), "run_at": F.lit(now())})
+            self._append(self._runs, stamped)
 
     # Replacing
 
@@ -168,66 +190,85 @@ class Store:
         runs: DataFrame | None = None,
     ) -> Store:
         """Set tables to exactly the given rows, such as those of a backup or a migration."""
-        if sessions is not None:
-            self._replace(self._sessions, _session_layout(_with_partitions(sessions)))
-        if packages is not None:
-            owners = self._sessions.read().select("event_hash", *PARTITIONING)
-            placed = packages.join(owners, "event_hash", "left").fillna({"day_keyed": False})
-            self._replace(self._packages, _package_layout(placed))
-        if runs is not None:
-            self._replace(self._runs, runs)
+        with self.writing():
+            if sessions is not None:
+                self._replace(self._sessions, _gathered(_with_partitions(sessions)))
+            if packages is not None:
+                owners = self._sessions.read().select("event_hash", *PARTITIONING)
+                placed = packages.join(owners, "event_hash", "left").fillna({"day_keyed": False})
+                self._replace(self._packages, _gathered(placed))
+            if runs is not None:
+                self._replace(self._runs, runs)
         return self
 
-    def filter_packages(self, keep: Callable[[DataFrame], DataFrame]) -> int:
-        """Delete, in one step, the package rows that ``keep`` leaves out. Returns how many."""
-        stored = self._packages.read()
-        kept = keep(stored)
-        deleted = stored.count() - kept.count()
-        if deleted:
-            self._replace(self._packages, kept)
+    def delete_packages(self, judge: Callable[[DataFrame], DataFrame], condition: Column) -> int:
+        """Delete, in one step, the package rows that meet a condition. Returns how many.
+
+        ``judge`` adds the columns that the condition needs. Only partitions that lose a row are
+        written anew.
+        """
+        goes = condition.eqNullSafe(True)
+        with self._changing(self._packages) as table:
+            going = judge(table.read()).where(goes)
+            deleted, affected = going.agg(F.count("*"), F.collect_set(table.partition_name())).first()
+            if deleted:
+                table.rewrite(affected, lambda rows: judge(rows).where(~goes))
         return deleted
 
-    def delete_sessions(self, condition: Column) -> int:
+    def delete_sessions(self, condition: Column, period: Period | None = None) -> int:
         """Delete the sessions for which ``condition`` is true, not null. Returns how many.
 
-        The condition is evaluated once, as it may read the clock. The packages go first, so that
-        a stop in between leaves none without its session. Months that lose nothing are carried
-        over without a shuffle.
+        ``period`` promises that they all lie in it. The condition is evaluated once, as it may
+        read the clock. The packages go first, so that a stop in between leaves none without its
+        session. Only partitions that lose a session are written anew.
         """
-        in_order = [(self._packages, _package_layout), (self._sessions, _session_layout)]
-        with Scratch(self.spark, "delete") as scratch:
-            matching = self._sessions.read().where(condition)
-            keys = scratch.hold(matching.select("event_hash", "event_month"))
-            deleted, months = keys.agg(F.count("*"), F.collect_set("event_month")).first()
-            if not deleted:
-                return 0
-            is_affected = _in_months(months) | F.col("event_month").isNull()
-            for table, layout in in_order:
-                rows = table.read()
-                thinned = rows.where(is_affected).join(keys, "event_hash", "left_anti")
-                self._replace(table, rows.where(~is_affected).unionByName(layout(thinned)))
-        return deleted
-
-    def compact(self) -> None:
-        """Rewrite the many small files that frequent loads leave behind as few large ones."""
-        self._replace(self._sessions, _session_layout(self._sessions.read()))
-        self._replace(self._packages, _package_layout(self._packages.read()))
-        self._replace(self._runs, self._runs.read().hint("rebalance"))
 
-    def _insert_sessions(self, sessions: DataFrame, months: Collection[date] | None) -> None:
-        absent = sessions.join(_able_to_collide(self._sessions, months), "event_hash", "left_anti")
-        self._append(self._sessions, _session_layout(absent))
+        def thinned(rows: DataFrame) -> DataFrame:
+            return _gathered(rows.join(keys, "event_hash", "left_anti"))
+
+        with self.writing(), Scratch(self.spark, "delete") as scratch:
+            searched = self._sessions.read().where(_in_months_of(period) if period else "true")
+            partition = self._sessions.partition_name().alias("partition")
+            keys = scratch.hold(searched.where(condition).select("event_hash", partition))
+            deleted, affected = keys.agg(F.count("*"), F.collect_set("partition")).first()
+            if deleted:
+                for table in (self._packages, self._sessions):
+                    with self._changing(table):
+                        table.rewrite({*affected, _WITHOUT_SESSION}, thinned)
+        return deleted
 
-    def _absent_packages(self, packages: DataFrame, months: Collection[date] | None) -> DataFrame:
-        stored = _able_to_collide(self._packages, months)
-        return packages.join(stored, schemas.PACKAGE_KEY, "left_anti")
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge the small files that frequent loads leave behind into files of about that size."""
+        for table in self._tables():
+            with self._changing(table):
+                table.compact(file_bytes)
+
+    def _able_to_hold(self, keys: DataFrame, months: Collection[date]) -> Column:
+        """The partitions in which day keys of the given months may be stored already."""
+        elsewhere = []
+        if any(name.endswith("day_keyed=false") for name in self._sessions.partitions()):
+            off_key = self._sessions.read().where(~F.col("day_keyed"))
+            matches = off_key.join(keys, "event_hash", "left_semi")
+            elsewhere = matches.agg(F.collect_set("event_month")).first()[0]
+        listed = F.when(F.col("day_keyed"), _in_months(months)).otherwise(_in_months(elsewhere))
+        return listed | F.col("event_month").isNull()
+
+    def _insert(self, table: Table, rows: DataFrame, key: list[str], scope: Column) -> None:
+        with self.writing():
+            stored = table.read().where(scope).select(*key)
+            self._append(table, _gathered(rows.join(stored, key, "left_anti")))
 
     def _append(self, table: Table, rows: DataFrame) -> None:
-        table.append(rows)
-        if self.database:
-            refresh_table(table, self.database)
+        with self._changing(table):
+            table.append(rows)
 
     def _replace(self, table: Table, rows: DataFrame) -> None:
-        table.replace(rows)
-        if self.database:
-            register_table(table, self.database)
+        with self._changing(table):
+            table.replace(rows)
+
+    @contextmanager
+    def _changing(self, table: Table) -> Iterator[Table]:
+        with self.writing():
+            yield table
+            for database in self._databases():
+                CatalogEntry(table, database).refresh()

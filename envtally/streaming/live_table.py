@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from envtally.files.versions import Table
+from envtally.files.table import Table
 from envtally.streaming.runner import start_batches
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from envtally import schemas
-from envtally.files.versions import Table
+from envtally.files.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),

@@ -4,13 +4,17 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from envtally.files.guard import BusyError, WriterGuard
+from envtally.files.location import Location
 from envtally.files.scratch import Scratch, shared_folder
-from envtally.files.versions import Table
+from envtally.files.table import Table
 from envtally.jobs import maintenance
+from envtally.jobs.ingest import ingest_log_folder
 from envtally.jobs.store_setup import run_sql, set_up_store
 from envtally.jobs.summary import DailySummary
 from envtally.period import Period
@@ -26,9 +30,14 @@ SESSIONS = [JANUARY, FEBRUARY, PROCESS]
 PACKAGES = [row for stored in SESSIONS for row in package_rows(stored, "tidal", "os")]
 
 
-def ruin(store, partition):
+def files_of(store, partition=""):
+    tables = store.sessions(), store.packages()
+    return {file for table in tables for file in table.inputFiles() if partition in file}
+
+
+def ruin(store, partition, table="*"):
     """Spoil a partition's files, so that any job that reads them fails."""
-    files = list(Path(store.root.display_path).glob(f"*/*/{partition}/*.parquet"))
+    files = list(Path(store.root.display_path).glob(f"{table}/*/{partition}/*.parquet"))
     assert files
     for file in files:
         file.write_bytes(b"made up for the test")
@@ -40,8 +49,10 @@ def is_sound(store):
 
 def test_loads_and_reports_leave_other_months_unread(spark, store):
     misplaced = session("2023-06-01", event_hash=session("2024-01-20")["event_hash"])
-    fill(store, [*SESSIONS, misplaced], PACKAGES)
+    unrelated = session("2023-03-01", event_hash="unrelated")
+    fill(store, [*SESSIONS, misplaced, unrelated], PACKAGES + package_rows(unrelated, "tidal"))
     ruin(store, "event_month=2024-02-01/*")
+    ruin(store, "event_month=2023-03-01/day_keyed=false", "env_packages")
     incoming = [JANUARY, session("2024-01-16"), session("2024-01-20")]
     new = Tables.of(spark, incoming, [row for s in incoming for row in package_rows(s, "tidal")])
     month = date(2024, 1, 1)
@@ -77,22 +88,70 @@ def test_views_follow_appends_and_rewrites(spark, tmp_path):
         set_up_store(spark, str(tmp_path / "other"), store.database)
 
 
+def test_sql_shows_the_changes_made_through_any_handle(spark, store):
+    def shown():
+        usage = run_sql(entered, "SELECT month(day), package_name FROM package_daily_usage")
+        return sorted(rows(usage))
+
+    fill(store, [JANUARY], package_rows(JANUARY, "tidal", "os") + package_rows(PROCESS, "orphan"))
+    entered = set_up_store(spark, store.root.uri)
+    assert shown() == [(1, "os"), (1, "tidal")]
+    assert run_sql(entered, "SELECT * FROM env_packages").count() == 3
+
+    maintenance.clean_packages(store, read_rules(spark))
+    assert shown() == [(1, "tidal")]
+    store.add_sessions(frame(spark, "env_sessions", [FEBRUARY]))
+    store.add_packages(frame(spark, "env_packages", PACKAGES))
+    assert shown() == [(1, "os"), (1, "tidal"), (2, "os"), (2, "tidal")]
+    maintenance.delete_sessions(Store(spark, store.root.uri), "user_id = 'ada'")
+    assert shown() == [(2, "os"), (2, "tidal")]
+
+
+def test_deletes_rewrite_only_the_partitions_that_lose_rows(spark, store):
+    fill(store, SESSIONS, [*PACKAGES[:2], *package_rows(FEBRUARY, "tidal"), PACKAGES[4]])
+    untouched = files_of(store) - files_of(store, "2024-01-01/day_keyed=true")
+    assert maintenance.clean_packages(store, read_rules(spark)).packages_deleted_existing == 1
+    assert len(untouched) == 4 and untouched < files_of(store)
+    assert maintenance.delete_sessions(store, "source_file = '/west/x'") == 1
+    assert files_of(store) == untouched
+
+    superseded = store.superseded()
+    assert len(superseded) == 5
+    assert not any(folder in file for folder in superseded for file in untouched)
+    store.add_sessions(frame(spark, "env_sessions", SESSIONS))
+    assert store.sessions().count() == 3
+
+
+def test_files_are_sorted_and_have_time_statistics(spark, store):
+    for day in ("2024-01-01", "2024-01-02"):
+        store.add_sessions(frame(spark, "env_sessions", [session(day, env) for env in "cadb"]))
+        for file in files_of(store):
+            contents = pq.ParquetFile(file)
+            names = contents.read()["env_name"].to_pylist()
+            assert names == sorted(names) and len(names) > 2
+            assert contents.metadata.row_group(0).column(1).statistics.has_min_max
+        maintenance.delete_sessions(store, "env_name = 'd'")
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_a_failed_rewrite_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(3))
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
+    with pytest.raises(PySparkException):
+        table.rewrite([""], lambda found: found.where(F.assert_true(F.col("id") < 2).isNull()))
     assert table.read().count() == 3
 
     table.replace(table.read().where("id > 0"))
     assert table.read().count() == 2
-    assert [Path(path).name for path in table.folder.superseded()] == ["v00000001", "v00000002"]
+    assert [Path(p).name for p in table.superseded()] == [f"version=0000000{n}" for n in (1, 2, 3)]
 
 
 def test_what_a_killed_job_had_staged_is_not_committed_by_the_next(spark, tmp_path):
     table = Table(spark, str(tmp_path), "id bigint")
     table.create_if_absent()
-    staged = table.folder.require_current() / "_temporary/0/task_20240101_0001_m_000000"
+    staged = table.folder.root / "_temporary/0/task_20240101_0001_m_000000"
     spark.range(3).write.parquet(staged.uri)
     table.append(spark.range(3))
     assert table.read().count() == 3
@@ -114,16 +173,16 @@ def test_a_condition_on_the_clock_picks_the_same_sessions_for_both_tables(store)
 
 
 def test_archiving_survives_a_stop_between_the_two_tables(spark, store, tmp_path, monkeypatch):
-    def stop_at_sessions(table, new_rows):
+    def stop_at_sessions(table, partitions, change):
         if table.folder.root.name == "env_sessions":
             raise Stop
-        replace(table, new_rows)
+        rewrite(table, partitions, change)
 
     fill(store, SESSIONS, PACKAGES)
-    archive, replace = Store(spark, str(tmp_path / "archive")), Table.replace
+    archive, rewrite = Store(spark, str(tmp_path / "archive")), Table.rewrite
     sessions, packages = bag(store.sessions()), bag(store.packages())
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "replace", stop_at_sessions)
+        patch.setattr(Table, "rewrite", stop_at_sessions)
         maintenance.archive_sessions(store, archive, utc("2024-02-01"))
     assert is_sound(store)
 
@@ -134,12 +193,49 @@ def test_archiving_survives_a_stop_between_the_two_tables(spark, store, tmp_path
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark, store):
-    for day in ("2024-01-01", "2024-01-02"):
+    for day in ("2024-01-01", "2024-01-02", "2024-02-01"):
         store.add_sessions(frame(spark, "env_sessions", [session(day)]))
-    before = store.sessions()
+        maintenance.clean_packages(store, read_rules(spark))
+    before, february = (bag(store.sessions()), bag(store.runs())), files_of(store, "2024-02-01")
+
+    assert maintenance.compact_store(store) == {
+        "files_before": {"env_sessions": 3, "env_packages": 0, "ingest_runs": 3},
+        "files_after": {"env_sessions": 2, "env_packages": 0, "ingest_runs": 1},
+    }
+    assert (bag(store.sessions()), bag(store.runs())) == before
+    merged = files_of(store)
     store.compact()
-    assert bag(store.sessions()) == bag(before)
-    assert (len(before.inputFiles()), len(store.sessions().inputFiles())) == (2, 1)
+    assert february < merged == files_of(store)
+
+
+def test_restoring_a_month_merges_it_with_what_is_live(spark, store, tmp_path):
+    archive = fill(Store(spark, str(tmp_path / "archive")), SESSIONS, PACKAGES)
+    reloaded = {**JANUARY, "source_file": "/later"}
+    fill(store, [reloaded], package_rows(reloaded, "tidal", "new"))
+    for _ in range(2):
+        maintenance.restore_months(archive, store, [date(2024, 1, 1), date(2024, 1, 20)])
+        assert bag(store.sessions(), "source_file") == {("/later",): 1, ("/east/x",): 1}
+        assert bag(store.packages(), "package_name") == {("tidal",): 2, ("os",): 2, ("new",): 1}
+    assert (archive.sessions().count(), archive.packages().count()) == (3, 6)
+
+
+def test_a_second_writer_is_refused_and_changes_nothing(spark, store, log_root):
+    with pytest.raises(Stop), store.writing():
+        with pytest.raises(BusyError, match="another job is writing"):
+            ingest_log_folder(spark, log_root, store.root.uri)
+        assert store.sessions().isEmpty() and store.runs().isEmpty()
+        raise Stop
+    assert ingest_log_folder(spark, log_root, store.root.uri).counts.rows_parsed == 8
+
+
+def test_a_claim_lasts_while_it_is_renewed_and_no_longer(spark, tmp_path):
+    first, second = (WriterGuard(Location(spark, str(tmp_path)), lease_seconds=2) for _ in range(2))
+    (tmp_path / "killed.claim").touch()
+    with pytest.raises(BusyError, match="killed.claim"), first.hold():
+        pass
+    with first.hold(wait_seconds=30), pytest.raises(BusyError), second.hold(wait_seconds=2.5):
+        pass
+    assert [claim.name for claim in tmp_path.iterdir()] == ["killed.claim"]
 
 
 def test_the_summary_recounts_only_days_that_received_rows(spark, tmp_path):
