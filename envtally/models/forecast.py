@@ -1,8 +1,9 @@
 """Daily active users per environment, forecast as a recent level times a weekly pattern.
 
 Most environments are too small to show a weekly pattern of their own, so each one's pattern is
-pulled towards that of the whole site. The level is an exponentially weighted mean with the pattern
-taken out. All of it is sums over daily counts, so any number of environments is fitted at once.
+pulled towards that of the whole site. The level is a mean with the pattern taken out. Both learn
+from all earlier days, with weights that halve as the days recede. All of it is sums over daily
+counts, so any number of environments is fitted at once.
 """
 
 from dataclasses import asdict, dataclass
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 from envtally.analytics.environments import daily_users
 from envtally.counters import report
 from envtally.files.scratch import materialize
-from envtally.period import Period
+from envtally.period import Period, start_of
 from envtally.sources.usage_tables import UsageTables
 
-HISTORY_DAYS = 56
 RECENT_DAYS = 28
-HALF_LIFE_DAYS = 7
+LEVEL_HALF_LIFE_DAYS = 7
+PATTERN_HALF_LIFE_WEEKS = 6
 # An environment's own pattern counts as much as the site's at this many visits per weekday.
 SITE_PATTERN_WEIGHT = 30
 
@@ -41,7 +42,7 @@ def forecast_users(
 
     Sessions from ``start`` on are read only to set the actual counts beside the forecasts.
     """
-    period = Period.of_days(start - timedelta(days=HISTORY_DAYS), HISTORY_DAYS + days)
+    period = Period.before(start_of(start + timedelta(days=days)))
     offset = F.col("offset")
     counts = materialize(
         daily_users(tables.sessions(period)).select(
@@ -69,15 +70,19 @@ def forecast_users(
 def _fit(history: DataFrame) -> DataFrame:
     """Each environment's ``level``, ``pattern`` and ``baseline``. Weekday 0 is the start day's."""
     offset, users = F.col("offset"), F.col("users")
-    by_weekday = [F.sum(F.when(F.pmod(offset, 7) == day, users).otherwise(0)) for day in _WEEK]
-    site = [(visits or 0) + 1 for visits in history.agg(*by_weekday).first()]
+    faded = users * F.pow(F.lit(2), (F.floor(offset / 7) + 1) / PATTERN_HALF_LIFE_WEEKS)
+    # Rounding hides the order in which tasks happened to add up the weights.
+    by_weekday = [
+        F.round(F.sum(F.when(F.pmod(offset, 7) == day, faded).otherwise(0)), 6) for day in _WEEK
+    ]
+    first, *site = (value or 0 for value in history.agg(F.min(offset), *by_weekday).first())
     pattern = [
-        (by_weekday[day] + SITE_PATTERN_WEIGHT * 7 * site[day] / sum(site))
-        / (F.sum(users) / 7 + SITE_PATTERN_WEIGHT)
+        (by_weekday[day] + SITE_PATTERN_WEIGHT * 7 * (site[day] + 1) / (sum(site) + 7))
+        / (sum(by_weekday) / 7 + SITE_PATTERN_WEIGHT)
         for day in _WEEK
     ]
-    decay = 0.5 ** (1 / HALF_LIFE_DAYS)
-    weights = [sum(decay**-o for o in range(-HISTORY_DAYS, 0) if o % 7 == day) for day in _WEEK]
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
+    weights = [sum(decay**-o for o in range(day - 7, first - 1, -7)) for day in _WEEK]
     exposure = sum(F.col("pattern")[day] * weights[day] for day in _WEEK)
     return (
         history.groupBy("env_name")

@@ -1,6 +1,6 @@
 """The risk that a recent user stops coming, by logistic regression on their rhythm of visits.
 
-The model learns from earlier cutoffs, spaced one horizon apart, whose outcomes were all known by
+The model learns from all earlier cutoffs, spaced one horizon apart, whose outcomes were known by
 the real cutoff. Nothing from the cutoff on reaches a feature or a training label.
 """
 
@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from envtally.counters import report
 from envtally.files.scratch import materialize
 from envtally.functions.days import utc_day
-from envtally.period import Period
+from envtally.period import Period, start_of
 from envtally.sources.usage_tables import UsageTables
 
 LOOKBACK_DAYS = 90
 HORIZON_DAYS = 30
-TRAINING_CUTOFFS = 4
 
 
 def predict_lapse(tables: UsageTables, cutoff: date) -> tuple[DataFrame, float | None]:
@@ -45,16 +44,17 @@ def predict_lapse(tables: UsageTables, cutoff: date) -> tuple[DataFrame, float |
 
 def _cases(tables: UsageTables, cutoff: date) -> DataFrame:
     """One row per user and cutoff at which they were recent, with their visits and outcome."""
-    history = LOOKBACK_DAYS + TRAINING_CUTOFFS * HORIZON_DAYS
-    period = Period.of_days(cutoff - timedelta(days=history), history + HORIZON_DAYS)
+    period = Period.before(start_of(cutoff + timedelta(days=HORIZON_DAYS)))
+    # A visit is the outcome of one cutoff, and part of the history of the few that follow it.
+    outcome_of = F.ceil(F.col("before_cutoff") / HORIZON_DAYS)
+    latest = F.greatest(F.ceil((F.col("before_cutoff") - LOOKBACK_DAYS) / HORIZON_DAYS), F.lit(0))
     days_ago = F.col("before_cutoff") - F.col("cutoffs_back") * HORIZON_DAYS
     past_visit = F.when(days_ago > 0, days_ago)
     return (
         tables.sessions(period)
         .select("user_id", F.datediff(F.lit(cutoff), utc_day("event_time")).alias("before_cutoff"))
         .distinct()
-        .withColumn("cutoffs_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_CUTOFFS))))
-        .where(days_ago.between(1 - HORIZON_DAYS, LOOKBACK_DAYS))
+        .withColumn("cutoffs_back", F.explode(F.sequence(latest, outcome_of)))
         .groupBy("user_id", "cutoffs_back")
         .agg(
             F.count(past_visit).alias("active_days"),

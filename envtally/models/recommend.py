@@ -1,26 +1,28 @@
-"""Package suggestions by item-based collaborative filtering.
+"""Package suggestions by matrix factorisation of who has used what.
 
-Two packages are similar to the degree that the same people use them (the cosine of their user
-sets). A candidate's score for a user is the sum of its similarities to that user's packages.
+See Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets" (2008).
+Training is linear in the uses. Every package is then scored for every user, one matrix product
+per tile of users and packages, and only a tile's best few leave its task.
 """
 
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envtally.counters import report
 from envtally.files.scratch import materialize
+from envtally.operators.columns import no_rows
 from envtally.operators.numbering import number_rows
-from envtally.operators.overlap import overlapping_pairs
 from envtally.period import Period
 
 _USE = ["user_id", "package_name"]
-# One shared user says nothing about two packages.
-_MIN_SHARED_USERS = 2
-# Popularity only settles ties and fills up the lists of users whose packages resemble no others.
-_POPULARITY_WEIGHT = 1e-6
+_FACTORISATION = {"implicitPrefs": True, "rank": 10, "regParam": 0.3, "alpha": 3.0, "maxIter": 6}
+_USES_PER_BLOCK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -31,70 +33,78 @@ class Hits:
     baseline_hits: int
 
 
-def recommend(uses: DataFrame, cutoff: datetime, count: int = 5) -> tuple[DataFrame, Hits]:
+def recommend(
+    uses: DataFrame, cutoff: datetime, count: int = 5, *, tile_size: int = 2048, seed: int = 7
+) -> tuple[DataFrame, Hits]:
     """Suggest ``count`` new packages per user from the uses before ``cutoff``.
 
-    The uses from the cutoff on serve only to count the hits.
+    The uses from the cutoff on serve only to count the hits. Of equally scored packages the more
+    popular comes first. ``tile_size`` affects the speed only.
     """
     is_past = Period.before(cutoff).contains("event_time")
-    known = materialize(uses.where(is_past).select(*_USE).distinct())
-    popular = _popular_candidates(known, count)
-    scored = _similar_candidates(known).unionByName(
-        popular.withColumn("score", F.col("score") * _POPULARITY_WEIGHT)
-    )
-    suggestions = materialize(_best_unknown(scored, known, count))
-
-    offers = suggestions.withColumn("by_model", F.lit(True)).unionByName(
-        _best_unknown(popular, known, count).withColumn("by_model", F.lit(False))
-    )
-    adopted = offers.join(uses.where(~is_past).select(*_USE).distinct(), _USE)
-    hits = Hits(*adopted.agg(F.count_if("by_model"), F.count_if(~F.col("by_model"))).first())
+    firsts = materialize(uses.groupBy(*_USE).agg(F.max(is_past).alias("is_known")))
+    known = firsts.where("is_known")
+    if known.isEmpty():
+        schema = "user_id string, position int, package_name string, score double"
+        return no_rows(uses.sparkSession, schema), Hits(0, 0)
+
+    users = number_rows(known.select("user_id").distinct(), ["user_id"], "user")
+    audiences = known.groupBy("package_name").count()
+    items = number_rows(audiences, [F.desc("count"), "package_name"], "item").drop("count")
+    numbered = materialize(firsts.join(users, "user_id").join(items, "package_name").drop(*_USE))
+    best = materialize(_best_unknown(numbered.where("is_known"), count, tile_size, seed))
+
+    adopted = best.join(numbered, ["user", "item"], "left_semi")
+    hits = Hits(adopted.count(), _popularity_hits(numbered, count))
     report("recommend", **asdict(hits))
-    return suggestions, hits
-
-
-def _similar_candidates(known: DataFrame) -> DataFrame:
-    cosine = F.col("shared") / F.sqrt(F.col("groups_a").cast("double") * F.col("groups_b"))
-    both_ways = F.array(
-        F.struct(F.col("item_a").alias("used"), F.col("item_b").alias("package_name")),
-        F.struct(F.col("item_b").alias("used"), F.col("item_a").alias("package_name")),
+    named = best.join(users, "user").join(items, "item")
+    return named.select("user_id", "position", "package_name", "score"), hits
+
+
+def _best_unknown(known: DataFrame, count: int, tile_size: int, seed: int) -> DataFrame:
+    """For uses whose ``user`` and ``item`` are numbered from 1: each user's best other items."""
+
+    # Being a local function, this travels with the tasks, which need not have this package.
+    def best_of_tile(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("id")
+        ids, used = items["id"].to_numpy(), users["used"].combine_chunks()
+        left, right = (np.stack(side["features"].to_numpy()) for side in (users, items))
+        scores = (left.astype(float) @ right.T).round(5)
+        scores[used.value_parent_indices(), np.searchsorted(ids, used.flatten())] = -np.inf
+        columns = np.argsort(-scores, kind="stable")[:, :count]
+        rows = np.arange(len(columns)).repeat(columns.shape[1])
+        found = scores[rows, columns.ravel()]
+        best = {"user": users["id"].take(rows), "item": ids[columns.ravel()], "score": found}
+        return pa.table(best).filter(found > -np.inf)
+
+    def tile_of(number: str) -> Column:
+        return F.floor((F.col(number) - 1) / tile_size)
+
+    def all_tiles(size: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit((size - 1) // tile_size)))
+
+    uses, users, items = known.agg(F.count("*"), F.max("user"), F.max("item")).first()
+    learner = ALS(seed=seed, **_FACTORISATION).setNumBlocks(-(-uses // _USES_PER_BLOCK))
+    model = learner.fit(known.withColumn("rating", F.lit(1.0)))
+    used = known.groupBy(F.col("user").alias("id"), tile_of("item").alias("item_tile")).agg(
+        F.collect_list("item").alias("used")
     )
-    pairs = overlapping_pairs(known.toDF("group", "item"), _MIN_SHARED_USERS)
-    similar = materialize(pairs.select(F.inline(both_ways), cosine.alias("score")))
-    # With each user in one task, their scores are summed up before anything more is shuffled.
-    # The outer join keeps Spark from undoing that by broadcasting the users.
-    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile, own = ("user_tile", "item_tile"), tile_of("id")
+    user_tiles = model.userFactors.withColumns({"user_tile": own, "item_tile": all_tiles(items)})
+    item_tiles = model.itemFactors.withColumns({"user_tile": all_tiles(users), "item_tile": own})
+    best_first = Window.partitionBy("user").orderBy(F.desc("score"), "item")
     return (
-        known.toDF("user_id", "used")
-        .repartition(tasks, "user_id")
-        .join(similar, "used", "left")
-        .groupBy(*_USE)
-        .agg(F.sum("score").alias("score"))
-        .where(F.col("score").isNotNull())
-    )
-
-
-def _popular_candidates(known: DataFrame, count: int) -> DataFrame:
-    """For a user of n packages the n + ``count`` most used ones, of which enough must be new."""
-    users = known.groupBy("package_name").agg(F.count("*").alias("users"))
-    ranking = number_rows(users, [F.desc("users"), "package_name"], "rank")
-    return (
-        known.groupBy("user_id")
-        .agg((F.count("*") + count).alias("depth"))
-        .select("user_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-        .join(ranking, "rank")
-        .select(*_USE, (1 / F.col("rank")).alias("score"))
-    )
-
-
-def _best_unknown(candidates: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "package_name")
-    return (
-        candidates.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_USE)
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.max("is_known").alias("is_known"))
-        .where(F.col("is_known").isNull())
+        user_tiles.join(used, ["id", "item_tile"], "left")
+        .groupBy(*tile)
+        .cogroup(item_tiles.groupBy(*tile))
+        .applyInArrow(best_of_tile, "user int, item int, score double")
         .withColumn("position", F.row_number().over(best_first))
         .where(F.col("position") <= count)
-        .select("user_id", "position", "package_name", "score")
     )
+
+
+def _popularity_hits(uses: DataFrame, count: int) -> int:
+    """The adoptions that were among the ``count`` most popular items that their user lacked."""
+    known_ahead = F.count_if("is_known").over(Window.partitionBy("user").orderBy("item"))
+    placed = uses.withColumn("place", F.col("item") - known_ahead)
+    return placed.where(~F.col("is_known") & (F.col("place") <= count)).count()

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from envtally.files.scratch import materialize
 from envtally.operators.columns import no_rows
 
-# Names are hashed into this many features, which bounds the model when there is no allowlist.
-_FEATURES = 1 << 16
-
 
 def segment_users(uses: DataFrame, segments: int = 8, seed: int = 7) -> DataFrame:
     """Cluster the users in rows of ``user_id`` and ``package_name``.
@@ -20,17 +17,17 @@ def segment_users(uses: DataFrame, segments: int = 8, seed: int = 7) -> DataFram
     their ``segment`` and the ``distance`` from their profile to the mean of that segment.
     """
     marks = materialize(uses.select("user_id", "package_name").distinct())
-    if marks.isEmpty():
+    names = marks.select("package_name").distinct().count()
+    if not names:
         schema = "user_id string, packages bigint, segment int, distance double"
         return no_rows(uses.sparkSession, schema)
 
-    feature = F.pmod(F.xxhash64("package_name"), F.lit(_FEATURES)).cast("string")
     users = materialize(
         marks.groupBy("user_id").agg(
-            F.count("*").alias("packages"), F.collect_set(feature).alias("terms")
+            F.count("*").alias("packages"), F.collect_set("package_name").alias("terms")
         )
     )
-    encoder = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=_FEATURES).fit(users)
+    encoder = CountVectorizer(inputCol="terms", outputCol="marks", vocabSize=names).fit(users)
     scaler = Normalizer(inputCol="marks", outputCol="features")
     profiles = scaler.transform(encoder.transform(users))
     # The block solver fails when there are fewer distinct profiles than segments.

@@ -66,6 +66,11 @@ def test_equal_profiles_share_a_segment_even_if_there_are_few(spark):
     assert segment_users(frame(spark, USES, [])).isEmpty()
 
 
+def test_names_whose_hashes_collide_stay_apart(spark):
+    segments = segment_users(frame(spark, USES, [("a", "terver_mesh"), ("b", "tulynkit")]))
+    assert sorted(rows(segments, "segment", "distance")) == [(0, 0.0), (1, 0.0)]
+
+
 def test_users_who_nearly_all_use_everything_can_be_segmented(spark):
     marks = [(f"u{user}", f"p{name}") for user in range(12) for name in range(14)]
     segments = segment_users(frame(spark, USES, marks[1:-1]))
@@ -101,16 +106,25 @@ def test_users_without_look_alikes_get_every_past_candidate(spark):
     history = [("a", "x", past), ("b", "y", past), ("c", "y", past), ("c", "z", past)]
     history += [("a", "z", cutoff), ("a", "later", cutoff), ("newcomer", "x", cutoff)]
     suggestions, hits = recommend(frame(spark, USES, history), cutoff)
-    assert sorted(rows(suggestions, "user_id", "position", "package_name")) == [
-        ("a", 1, "y"),
-        ("a", 2, "z"),
-        ("b", 1, "x"),
-        ("b", 2, "z"),
-        ("c", 1, "x"),
-    ]
+    found = sorted(rows(suggestions, "user_id", "position", "package_name"))
+    # Nothing relates the first user to either candidate, so those two may come in any order.
+    assert found[:2] in ([("a", 1, "y"), ("a", 2, "z")], [("a", 1, "z"), ("a", 2, "y")])
+    assert found[2:] == [("b", 1, "z"), ("b", 2, "x"), ("c", 1, "x")]
     assert hits.model_hits == 1
 
 
+def test_a_user_of_very_many_names_gets_exactly_the_rest(spark):
+    past = utc("2024-01-01")
+    history = [("robot", f"p{number}", past) for number in range(20_000)]
+    history += [("ada", name, past) for name in ("p1", "p19999", "x", "y")]
+    suggestions, _ = recommend(frame(spark, USES, history), utc("2024-02-01"))
+    offered = defaultdict(set)
+    for user, name in rows(suggestions, "user_id", "package_name"):
+        offered[user].add(name)
+    assert offered["robot"] == {"x", "y"}
+    assert len(offered["ada"] - {"p1", "p19999", "x", "y"}) == 5
+
+
 def test_lapse_risk_ranks_users_and_ignores_the_future(snapshot, visits):
     days = defaultdict(set)
     for day, _, user in visits:
@@ -137,6 +151,12 @@ def test_lapse_risk_without_history_is_even(spark):
     assert (rows(risks), area) == ([("ada", 1, True, 0.5)], None)
 
 
+def test_lapse_risk_learns_from_years_ago(spark):
+    tables = Tables.of(spark, [session("2024-01-31"), session("2020-01-01", user_id="bo")])
+    risks, _ = predict_lapse(tables, date(2024, 2, 1))
+    assert rows(risks) == [("ada", 1, True, (3 + 1) / (3 + 2))]
+
+
 def test_forecasts_beat_the_recent_mean_and_ignore_the_future(snapshot, visits):
     start, users = site.FORECAST_START, Counter((env, day) for day, env, _ in visits)
     recent = Counter(env for day, env, _ in visits if 0 < (start - day).days <= 28)
@@ -168,3 +188,13 @@ def test_a_steady_weekly_pattern_is_carried_forward(spark):
     found = rows(forecasts, "day", "forecast_users")
     assert len(found) == 14
     assert all(abs(users - (20 if day.weekday() < 5 else 2)) < 0.2 for day, users in found)
+
+
+def test_days_long_past_still_shape_the_weekly_pattern(spark):
+    start = date(2024, 6, 3)
+    mondays = [start - timedelta(weeks=back) for back in range(10, 14)]
+    sessions = [session(str(day), user_id=str(user)) for day in mondays for user in range(30)]
+    sessions += [session(str(start - timedelta(days=back))) for back in range(1, 8)]
+    forecasts, _ = forecast_users(Tables.of(spark, sessions), start)
+    (_, monday), (_, tuesday), *_ = sorted(rows(forecasts, "day", "forecast_users"))
+    assert monday > 5 * tuesday
