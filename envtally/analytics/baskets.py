@@ -53,6 +53,7 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of two or more packages that enough sessions have in common.
 
+    The sorted names are joined by commas; a comma or backslash in a name gets a backslash.
     Names that are too rare by themselves go before the baskets are formed. At most ``100 /
     min_percent`` times the mean basket's names remain, which bounds even the largest basket.
     """
@@ -74,11 +75,12 @@ def frequent_sets(
         minSupport=(needed - 0.5) / baskets.count(),
         numPartitions=min(common.count(), spark.sparkContext.defaultParallelism),
     )
+    names = F.transform(F.sort_array("items"), lambda n: F.regexp_replace(n, r"[,\\]", r"\\$0"))
     return (
         miner.fit(baskets)
         .freqItemsets.where(F.size("items") >= 2)
         .select(
-            F.array_join(F.sort_array("items"), ",").alias("packages"),
+            F.array_join(names, ",").alias("packages"),
             F.size("items").cast("long").alias("set_size"),
             F.col("freq").alias("sessions"),
             (F.col("freq") / all_sessions).alias("support"),

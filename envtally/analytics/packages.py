@@ -1,12 +1,20 @@
 """How stored packages are used over time."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from envtally.files.scratch import materialize
 from envtally.functions.days import utc_month, utc_week
 from envtally.functions.names import underscored
+from envtally.operators.columns import join_aggregate
+from envtally.operators.name_set import NameSet
+from envtally.operators.numbering import number_rows, running_sums
+from envtally.operators.packages import PackageRules, without_internal
 from envtally.operators.sessions import package_uses
-from envtally.period import Period
+from envtally.period import TICK, Period
+from envtally.sources.usage_tables import UsageTables
 
 
 def unused_packages(
@@ -67,3 +75,75 @@ def adoption_curve(sessions: DataFrame, packages: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("new_users"))
         .withColumn("total_users", F.sum("new_users").over(weeks_so_far))
     )
+
+
+def watch_report(
+    tables: UsageTables, watched: Collection[str], rules: PackageRules, period: Period
+) -> DataFrame:
+    """Whether loads store each watched package, and how its users have changed.
+
+    ``period`` is compared with the equally long stretch that ends just before it.
+    """
+    if not watched:
+        raise ValueError("no watch list is named or saved")
+    previous = Period(period.start - (period.end - period.start), period.start - TICK)
+    packages = NameSet.of(watched).keep(tables.packages(), "package_name")
+    now, then = F.col("is_user"), F.col("was_user")
+    changes = (
+        package_uses(tables.sessions(), packages)
+        .groupBy("package_name", "user_id")
+        .agg(
+            F.max(period.contains("event_time")).alias("is_user"),
+            F.max(previous.contains("event_time")).alias("was_user"),
+            F.max("event_time").alias("last_used"),
+        )
+        .groupBy("package_name")
+        .agg(
+            F.count_if(now).alias("users"),
+            F.count_if(then).alias("previous_users"),
+            F.count_if(now & ~then).alias("gained_users"),
+            F.count_if(then & ~now).alias("lost_users"),
+            F.max("last_used").alias("last_used"),
+        )
+    )
+    names = packages.sparkSession.tvf.explode(F.lit(sorted(set(watched)))).toDF("package_name")
+    return (
+        rules.allowlist.flag(names, "package_name", "is_tracked")
+        .withColumn("is_tracked", F.col("is_tracked") | F.lit(not rules.allowlist))
+        .join(changes, "package_name", "left")
+        .fillna(0)
+    )
+
+
+def slim_coverage(tables: UsageTables, stdlib: NameSet) -> DataFrame:
+    """The sessions and users that each environment would fully serve with its top packages only.
+
+    One row for every number of ``packages_kept``, with the last name that this cut keeps. Private
+    and standard-library names are always there. A session or a user is served from the rank of the
+    rarest name they need on, so all cuts are running sums over one histogram of those ranks.
+    """
+    sessions = tables.sessions()
+    needs = package_uses(sessions, without_internal(tables.packages(), stdlib))
+    demand = needs.groupBy("env_name", "package_name").count()
+    ranking = number_rows(demand, [F.desc("count"), "package_name"], "rank", ["env_name"])
+    rarest = needs.join(ranking, ["env_name", "package_name"]).groupBy("event_hash").max("rank")
+    depths = materialize(
+        sessions.join(rarest.toDF("event_hash", "rank"), "event_hash", "left")
+        .groupBy("env_name", "user_id", F.coalesce("rank", F.lit(1)).alias("rank"))
+        .agg(F.count("*").alias("sessions"))
+    )
+    by_session = depths.groupBy("env_name", "rank").agg(F.sum("sessions").alias("sessions"))
+    deepest = depths.groupBy("env_name", "user_id").agg(F.max("rank").alias("rank"))
+    by_user = deepest.groupBy("env_name", "rank").agg(F.count("*").alias("users"))
+    cut = ["env_name", "rank"]
+    steps = ranking.join(by_session, cut, "left").join(by_user, cut, "left").fillna(0)
+    totals = depths.groupBy("env_name").agg(F.sum("sessions").alias("all_sessions"))
+    served = running_sums(steps, "rank", ["sessions", "users"], "env_name")
+    return join_aggregate(served, totals, "env_name", "inner").select(
+        "env_name",
+        "package_name",
+        F.col("rank").alias("packages_kept"),
+        F.col("sessions").alias("sessions_served"),
+        (F.col("sessions") / F.col("all_sessions")).alias("session_share"),
+        F.col("users").alias("users_served"),
+    )

@@ -4,15 +4,17 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envtally.analytics.packages import watch_report
 from envtally.counters import LOGGER
+from envtally.files.guard import BusyError
 from envtally.files.location import Location
 from envtally.jobs import maintenance
-from envtally.jobs.dashboard import publish_dashboard
+from envtally.jobs.dashboard import load_and_publish, publish_dashboard, save_watch_list, watch_list
 from envtally.jobs.dump import dump_log_folder, quarantine_lines
 from envtally.jobs.export import export_tables
 from envtally.jobs.ingest import ingest_log_folder
@@ -26,9 +28,10 @@ from envtally.reports.panels import ALL_ENVIRONMENTS, Selection
 from envtally.sources.allowlist import read_rules
 from envtally.sources.database import Database
 from envtally.sources.dumps import stream_dump_events
-from envtally.sources.logs import open_logs, stream_log_lines
-from envtally.sources.store import Store
+from envtally.sources.logs import open_logs
+from envtally.sources.store import FILE_BYTES, Store
 from envtally.streaming import measures
+from envtally.streaming.growing_logs import follow_logs
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable, Measure
 
@@ -42,6 +45,7 @@ _ARGUMENTS = {
     "logs": {"help": "folder that holds ENV/USER/imports.jsonl"},
     "dump": {"help": "a dump file or a folder of them"},
     "store": {"help": "folder of the store"},
+    "archive": {"help": "folder of an archive store"},
     "source": {"help": "folder of a store, or the JDBC URL of a database"},
     "output": {"help": "folder to write to"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
@@ -59,13 +63,24 @@ _ARGUMENTS = {
     "--cleanup": {"action": "store_true", "help": "first delete stored packages not tracked"},
     "--every": {"help": "keep running and look for input at this interval, e.g. '5 minutes'"},
     "--before": {"type": datetime.fromisoformat, "required": True, "help": "ISO 8601 time"},
+    "--months": {
+        "type": lambda month: date.fromisoformat(f"{month}-01"),
+        "nargs": "+",
+        "required": True,
+        "metavar": "YYYY-MM",
+    },
+    "--file-mb": {"type": int, "default": FILE_BYTES >> 20, "help": "size of the merged files"},
+    "--quality": {"help": "folder of a live table of each log's blank, bad and accepted lines"},
+    "--compact": {"action": "store_true", "help": "first fold the table's past batches into one"},
     "--start": {"type": datetime.fromisoformat, "help": "default: 30 days before the end"},
     "--end": {"type": datetime.fromisoformat, "help": "default: now"},
     "--environment": {"default": ALL_ENVIRONMENTS, "help": "default: all"},
-    "--watch": {"nargs": "*", "default": (), "metavar": "PACKAGE", "help": "the key packages"},
+    "--watch": {"nargs": "*", "default": (), "metavar": "PACKAGE", "help": "default: as saved"},
     "--properties": {"type": Path, "help": "local file of key=value lines, such as the password"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
+_SELECTION = "--start", "--end", "--environment", "--watch"
+_STREAMING = "checkpoint", "--allowlist", "--database", "--every"
 
 Handler = Callable[[SparkSession, Namespace], object]
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
@@ -103,6 +118,13 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+@_command("run", "logs", "store", "output", "--allowlist", "--database", *_SELECTION)
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Load a tree of import logs, then publish the dashboard."""
+    paths = args.logs, args.store, args.output, args.allowlist
+    load_and_publish(spark, *paths, selection=_selection(args), database=args.database)
+
+
 @_command("dump", "logs", "output", "--max-files", "--allow-missing")
 def _dump(spark: SparkSession, args: Namespace) -> None:
     """Flatten a tree of import logs into a dump of JSON lines."""
@@ -119,31 +141,39 @@ def _upload(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("stream-dumps", "dump", "store", "checkpoint", "--allowlist", "--database", "--every")
+@_command("stream-dumps", "dump", "store", *_STREAMING)
 def _stream_dumps(spark: SparkSession, args: Namespace) -> None:
     """Load dump files as they arrive."""
     paths = args.dump, args.store, args.checkpoint, args.allowlist
     stream_dump_folder(spark, *paths, every=args.every, database=args.database)
 
 
-@_command("stream-logs", "logs", "store", "checkpoint", "--allowlist", "--database", "--every")
+@_command("stream-logs", "logs", "store", *_STREAMING, "--quality")
 def _stream_logs(spark: SparkSession, args: Namespace) -> None:
-    """Load log files as they appear."""
+    """Load the lines of new and growing logs, each once."""
     paths = args.logs, args.store, args.checkpoint, args.allowlist
-    stream_log_folder(spark, *paths, every=args.every, database=args.database)
+    stream_log_folder(
+        spark, *paths, quality_folder=args.quality, every=args.every, database=args.database
+    )
 
 
-@_command("live-usage", "measure", "dump", "output", "--watch", "--every", "--save")
+@_command("live-usage", "measure", "dump", "output", "--watch", "--every", "--compact", "--save")
 def _live_usage(spark: SparkSession, args: Namespace) -> None:
     """Keep a usage table current from arriving dump files, and show it when they end."""
-    measure = _USAGE_MEASURES[args.measure](args.watch)
-    _follow(measure, stream_dump_events(spark, args.dump), args)
+    if args.measure == "key-packages" and not args.watch:
+        sys.exit("envtally: key-packages needs --watch")
+    table = _live_table(spark, _USAGE_MEASURES[args.measure](args.watch), args)
+    table.follow(stream_dump_events(spark, args.dump), args.every).awaitTermination()
+    _deliver(table.read(), args)
 
 
-@_command("live-quality", "logs", "output", "--every", "--save")
+@_command("live-quality", "logs", "output", "--every", "--compact", "--save")
 def _live_quality(spark: SparkSession, args: Namespace) -> None:
     """Keep count of each log's blank, bad and accepted lines, and show them when the logs end."""
-    _follow(measures.line_quality(), stream_log_lines(spark, args.logs), args)
+    table = _live_table(spark, measures.line_quality(), args)
+    for lines in follow_logs(spark, args.logs, f"{args.output}/spool", args.every):
+        table.follow(lines).awaitTermination()
+    _deliver(table.read(), args)
 
 
 @_command("quarantine", "logs", "output")
@@ -170,6 +200,12 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     maintenance.archive_sessions(_cataloged(spark, args), Store(spark, args.output), args.before)
 
 
+@_command("restore", "archive", "store", "--months", "--database")
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Bring archived months back into a store."""
+    maintenance.restore_months(_existing(spark, args.archive), _cataloged(spark, args), args.months)
+
+
 @_command("collapse", "store", "output")
 def _collapse(spark: SparkSession, args: Namespace) -> None:
     """Write a new store in which per-process rows are merged into daily sessions."""
@@ -183,10 +219,10 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     _deliver(integrity_violations(store.sessions(), store.packages()), args)
 
 
-@_command("compact", "store", "--database")
+@_command("compact", "store", "--file-mb", "--database")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a store's small files."""
-    _cataloged(spark, args).compact()
+    maintenance.compact_store(_cataloged(spark, args), args.file_mb << 20)
 
 
 @_command("superseded", "store")
@@ -202,17 +238,22 @@ def _summary(spark: SparkSession, args: Namespace) -> None:
     DailySummary(spark, args.output).refresh(_existing(spark, args.store))
 
 
-@_command(
-    "dashboard", "source", "output", "--start", "--end", "--environment", "--watch", "--properties"
-)
+@_command("dashboard", "source", "output", *_SELECTION, "--properties")
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Publish all dashboard panels."""
-    default = Period.last_days(30, args.end)
-    period = Period(args.start or default.start, default.end)
-    selection = Selection(period, args.environment, args.watch)
     is_url = args.source.startswith("jdbc:")
     tables = _database(spark, args.source, args) if is_url else _existing(spark, args.source)
-    publish_dashboard(spark, tables, selection, args.output)
+    publish_dashboard(spark, tables, _selection(args), args.output)
+
+
+@_command("watch", "store", "--watch", "--allowlist", "--start", "--end", "--save")
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Report on the watched packages. Naming some saves them as the standing watch list."""
+    store = _existing(spark, args.store)
+    if args.watch:
+        save_watch_list(store, args.watch)
+    rules = read_rules(spark, args.allowlist)
+    _deliver(watch_report(store, watch_list(store), rules, _period(args)), args)
 
 
 @_command("export", "store", "url", "--properties")
@@ -249,10 +290,20 @@ def _database(spark: SparkSession, url: str, args: Namespace) -> Database:
     return Database(spark, url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
-def _follow(measure: Measure, stream: DataFrame, args: Namespace) -> None:
-    table = LiveTable(stream.sparkSession, args.output, measure)
-    table.follow(stream, args.every).awaitTermination()
-    _deliver(table.read(), args)
+def _selection(args: Namespace) -> Selection:
+    return Selection(_period(args), args.environment, args.watch)
+
+
+def _period(args: Namespace) -> Period:
+    default = Period.last_days(30, args.end)
+    return Period(args.start or default.start, default.end)
+
+
+def _live_table(spark: SparkSession, measure: Measure, args: Namespace) -> LiveTable:
+    table = LiveTable(spark, args.output, measure)
+    if args.compact:
+        table.compact()
+    return table
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -280,18 +331,13 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = (
-        SparkSession.builder.appName("envtally")
-        # Unlike Spark's default encoding, this one has statistics that time filters can use.
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .getOrCreate()
-    )
+    spark = SparkSession.builder.appName("envtally").getOrCreate()
     printer = logging.StreamHandler(sys.stdout)
     LOGGER.addHandler(printer)
     LOGGER.setLevel(logging.INFO)
     try:
         args.handler(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, BusyError) as error:
         sys.exit(f"envtally: {error}")
     finally:
         LOGGER.removeHandler(printer)

@@ -42,6 +42,11 @@ class Location:
         """The path as it appears in data: without the scheme if it is local."""
         return re.sub(r"\Afile:/+", "/", self.uri)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether ``display_path`` is a path of the operating system."""
+        return self.uri.startswith("file:")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

@@ -46,7 +46,11 @@ class Table:
         self.folder.publish(self.folder.unused_version())
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
+        """The rows as of now. Later writes do not change the returned DataFrame.
+
+        Within one query Spark takes reads of the same folders for equal, so write out a read from
+        before an append if it is to be compared with one from after it.
+        """
         current = self.folder.require_current()
         homes = self._homes(current)
         older = self._partitions(homes, set(homes.values()) - {current.name})

@@ -1,17 +1,34 @@
 """Publishing the dashboard's panels as small Parquet tables for a front end to read."""
 
+import warnings
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from envtally.files.location import Location, glob_escape, write_and_read
+from envtally.files.scratch import short_lived_results
 from envtally.files.versions import VersionedFolder
+from envtally.jobs.ingest import ingest_log_folder
+from envtally.operators.name_set import NameSet
 from envtally.reports.panels import PANELS, Selection, list_environments
+from envtally.sources.store import Store
 from envtally.sources.usage_tables import UsageTables
 
 ENVIRONMENTS = "environments"
+_WATCH_LIST = "watch_list"
+
+
+def save_watch_list(store: Store, packages: Iterable[str]) -> None:
+    """Make these the key packages of every later run that names none."""
+    store.bookmark(_WATCH_LIST).save({"packages": sorted(set(packages))})
+
+
+def watch_list(store: Store) -> list[str]:
+    return store.bookmark(_WATCH_LIST).load().get("packages", [])
 
 
 def publish_dashboard(
@@ -19,14 +36,20 @@ def publish_dashboard(
 ) -> dict[str, DataFrame]:
     """Write every panel and the list of environments, and return them as written.
 
-    The refresh takes the place of the previous one only once all parts are complete. The parts
-    are submitted side by side, since each ends in stages too small to fill a cluster.
+    A selection without key packages takes those of the store's watch list. The refresh takes the
+    place of the previous one only once all parts are complete. The parts are submitted side by
+    side, since each ends in stages too small to fill a cluster.
     """
+    if not selection.key_packages and isinstance(tables, Store):
+        selection = replace(selection, key_packages=watch_list(tables))
+    if not selection.key_packages:
+        warnings.warn("no watch list is named or saved: two panels will be empty", stacklevel=2)
     parts = {panel.__name__: partial(panel, tables, selection) for panel in PANELS}
     parts[ENVIRONMENTS] = partial(list_environments, tables)
 
     def publish(name: str, version: Location) -> DataFrame:
-        return write_and_read(parts[name](), version / name)
+        with short_lived_results(spark):
+            return write_and_read(parts[name](), version / name)
 
     with (
         VersionedFolder(spark, folder).next_version() as version,
@@ -36,6 +59,23 @@ def publish_dashboard(
         return {name: write.result() for name, write in zip(parts, writes)}
 
 
+def load_and_publish(
+    spark: SparkSession,
+    log_root: str,
+    store_root: str,
+    dashboard_folder: str,
+    allowlist_file: str | None = None,
+    *,
+    selection: Selection | None = None,
+    database: str | None = None,
+    stdlib: NameSet | None = None,
+) -> dict[str, DataFrame]:
+    """The whole scheduled run. If the load fails, the previous dashboard stays in place."""
+    ingest_log_folder(spark, log_root, store_root, allowlist_file, database=database, stdlib=stdlib)
+    store = Store(spark, store_root)
+    return publish_dashboard(spark, store, selection or Selection(), dashboard_folder)
+
+
 def read_panel(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A panel, or ``environments``, of the latest complete refresh."""
     version = VersionedFolder(spark, folder).require_current()

@@ -10,7 +10,7 @@ from envtally.files.scratch import Scratch
 from envtally.files.table import Table
 from envtally.operators.events import decode_log_lines, records, with_line_status
 from envtally.sources.dumps import write_dump
-from envtally.sources.logs import LogTree, open_logs
+from envtally.sources.logs import LOAD_ORDER, LogTree, open_logs
 
 QUARANTINE = "source_file string, source_line bigint, reason string, line_text string"
 
@@ -40,11 +40,16 @@ def dump_log_folder(
 
 
 def dump_logs(logs: LogTree, output: str) -> DumpSummary:
-    """Write one event per JSON object in ``logs``, with its file and line."""
+    """Write one event per JSON object in ``logs``, with its file and line.
+
+    The parts follow each other in load order, so an upload picks the same first event of each
+    session as a direct load would, wherever the files are copied.
+    """
     # The counts are taken in the tasks that write, where Spark applies them exactly once.
     counted = Observation()
     with Scratch(logs.lines.sparkSession, "dump") as scratch:
-        decoded = decode_log_lines(logs.numbered_lines(scratch)).observe(
+        in_order = logs.numbered_lines(scratch).orderBy(*LOAD_ORDER, "source_line")
+        decoded = decode_log_lines(in_order).observe(
             counted,
             F.count_if("is_record").alias("events"),
             F.count_if(~F.col("is_record")).alias("bad_lines"),

@@ -7,15 +7,16 @@ from envtally.functions import json_lines
 from envtally.functions.days import calendar_day, epoch_day, iso_fields
 from envtally.functions.text import is_blank, strip
 from envtally.operators.columns import computed_once
+from envtally.settings import REPEATED_KEYS
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``line_text``, adding ``document``, ``is_blank``, ``is_json`` and ``is_object``.
 
-    Of repeated keys the last wins. Spark offers this only as a session setting, which is
-    switched on here and has to stay on until the result has been computed.
+    Of repeated keys the last wins, which takes ``settings.accept_repeated_keys``.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if lines.sparkSession.conf.get(REPEATED_KEYS).lower() != "true":
+        raise RuntimeError(f"set {REPEATED_KEYS}, or lines with a repeated key would count as bad")
     line = F.col("stripped")
     stripped = computed_once(lines, "stripped", json_lines.stripped_line(F.col("line_text")))
     parsed = computed_once(stripped, "document", json_lines.parse_document(line))

@@ -1,4 +1,4 @@
-"""Gapless row numbers without sorting a whole table or group in one task."""
+"""Gapless row numbers and running sums without sorting a whole table or group in one task."""
 
 from collections.abc import Sequence
 
@@ -32,3 +32,23 @@ def number_rows(
     return placed.join(shifts if within else F.broadcast(shifts), [*within, "slice"]).select(
         *rows.columns, (F.col("row_id") + F.col("shift")).alias(name)
     )
+
+
+def running_sums(
+    rows: DataFrame, number: str, columns: Sequence[str], within: str, slice_rows: int = 100_000
+) -> DataFrame:
+    """Replace ``columns`` by their sums up to each row's ``number``, afresh for each ``within``.
+
+    A task sums one slice of a group's numbers, and gets the totals of the slices before it.
+    """
+    sliced = rows.withColumn("slice", F.floor(F.col(number) / slice_rows))
+    in_slice = Window.partitionBy(within, "slice").orderBy(number)
+    before = Window.partitionBy(within).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(within, "slice").agg(
+        *(F.zeroifnull(F.sum(F.sum(name)).over(before)).alias(f"{name}_before") for name in columns)
+    )
+    return (
+        sliced.join(offsets, [within, "slice"])
+        .withColumns({n: F.sum(n).over(in_slice) + F.col(f"{n}_before") for n in columns})
+        .select(*rows.columns)
+    )

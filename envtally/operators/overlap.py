@@ -84,18 +84,20 @@ def _pairs_in_small_groups(members: DataFrame) -> DataFrame:
 
 def _pairs_in_large_groups(members: DataFrame, block_size: int) -> DataFrame:
     item, is_aside = F.col("item"), F.array_contains("aside", F.col("group"))
-    block = F.pmod(F.xxhash64(item), F.ceil(F.col("size") / block_size))
-    blocks = members.groupBy("group", block.alias("block")).agg(
+    block_count = F.ceil(F.col("size") / block_size)
+    block = F.pmod(F.xxhash64(item), block_count).alias("block")
+    blocks = members.groupBy("group", "size", block).agg(
         F.collect_list(F.when(~is_aside, item)).alias("active"),
         F.collect_list(F.when(is_aside, item)).alias("passive"),
     )
     seeking = blocks.where(F.size("active") > 0).select(
-        "group", F.col("block").alias("own_block"), F.col("active").alias("seekers")
+        "group",
+        F.explode(F.sequence(F.lit(0), block_count - 1)).alias("block"),
+        F.col("active").alias("seekers"),
     )
     partners = F.concat(F.filter("active", lambda other: other > item), "passive")
     return (
-        seeking.join(blocks, "group")
-        .repartition("group", "own_block", "block")
+        seeking.join(blocks, ["group", "block"])
         .withColumn("item", F.explode("seekers"))
         .select(item, F.explode(partners).alias("other"))
         .select(F.least(item, "other").alias("item_a"), F.greatest(item, "other").alias("item_b"))

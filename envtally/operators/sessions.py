@@ -37,7 +37,9 @@ def first_per_session(sightings: DataFrame, order: Column) -> DataFrame:
 def sessionize(events: DataFrame) -> DataFrame:
     """The sessions of flat events, each credited to the first of its files in load order."""
     loadable = with_utc_day(events).where(is_loadable())
-    return first_per_session(loadable, folder_order(F.col("source_file")))
+    # Picking the first file takes a sort, which is spared all the repeats.
+    sightings = loadable.select(*SESSION_GRAIN, "source_file").distinct()
+    return first_per_session(sightings, folder_order(F.col("source_file")))
 
 
 def session_days(sessions: DataFrame) -> DataFrame:

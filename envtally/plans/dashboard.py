@@ -1,13 +1,15 @@
 """The dashboard's panels for the last 30 days."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.jobs.dashboard import publish_dashboard
-from envtally.plans.rehearsal import new_folder
-from envtally.plans.site import MAIN_ENVIRONMENT, WHOLE_SITE
+from envtally.analytics.packages import watch_report
+from envtally.jobs.dashboard import load_and_publish, publish_dashboard, save_watch_list, watch_list
+from envtally.plans.rehearsal import copied_store, new_folder
+from envtally.plans.site import KEY_PACKAGES, LAST_30_DAYS, MAIN_ENVIRONMENT, WHOLE_SITE
 from envtally.reports import panels
 from envtally.sources.snapshot import Snapshot
 
@@ -26,9 +28,29 @@ _HEADLINES = {
 
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all panels for the main environment: the headline figure of each published row."""
-    published = publish_dashboard(
-        spark, Snapshot(spark, folder), MAIN_ENVIRONMENT, new_folder(spark, "dashboard")
+    output = new_folder(spark, "dashboard")
+    return _headlines(publish_dashboard(spark, Snapshot(spark, folder), MAIN_ENVIRONMENT, output))
+
+
+def logs_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all logs into the store, then publish all panels for the whole site: their headlines."""
+    snapshot, output = Snapshot(spark, folder), new_folder(spark, "dashboard")
+    root, allowlist = copied_store(snapshot).root.uri, snapshot.path("allowlist_lines")
+    published = load_and_publish(
+        spark, folder, root, output, allowlist, selection=WHOLE_SITE, stdlib=snapshot.stdlib()
     )
+    return _headlines(published)
+
+
+def standing_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the watch list, then report on it: is each package tracked, and does it gain users?"""
+    snapshot = Snapshot(spark, folder)
+    store = copied_store(snapshot)
+    save_watch_list(store, KEY_PACKAGES)
+    return watch_report(store, watch_list(store), snapshot.rules(), LAST_30_DAYS)
+
+
+def _headlines(published: Mapping[str, DataFrame]) -> DataFrame:
     labelled = (
         published[panel].withColumns({"panel": F.lit(panel), "measure": F.col(headline)})
         for panel, headline in _HEADLINES.items()

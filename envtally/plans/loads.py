@@ -1,5 +1,9 @@
 """Loads into an empty store or into a copy of the snapshot's."""
 
+from concurrent.futures import ThreadPoolExecutor
+from math import inf
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,10 +19,12 @@ from envtally.jobs.staged import accept_packages, accept_sessions
 from envtally.jobs.upload import audit_dump_files, upload_dump_files, upload_dump_lines
 from envtally.operators.packages import PackageRules
 from envtally.operators.sessions import package_uses
+from envtally.period import Period, now
 from envtally.plans import site
 from envtally.plans.rehearsal import copied_store, empty_store, new_folder
 from envtally.reports.contents import (
     changed_sessions,
+    daily_growth,
     flag_new,
     package_growth,
     sessions_with_packages,
@@ -82,7 +88,7 @@ def dump_and_upload(spark: SparkSession, folder: str) -> DataFrame:
 def upload_with_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the stored packages, then upload the dumps: one row with the run's counters."""
     snapshot = Snapshot(spark, folder)
-    lines, name = snapshot.table("dump_lines"), snapshot.path("dump_lines")
+    lines, name = snapshot.dump_lines(), snapshot.path("dump_lines")
     run = upload_dump_lines(lines, copied_store(snapshot), snapshot.rules(), name, cleanup=True)
     counters = run.counters()
     shown = (
@@ -107,11 +113,31 @@ def upload_without_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     return package_uses(store.sessions(), store.packages())
 
 
+def guard_overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Start an upload during a log load: the rows of each day and environment, and their growth."""
+    snapshot = Snapshot(spark, folder)
+    store = copied_store(snapshot).restore(runs=snapshot.table("ingest_runs"))
+    rules, started = snapshot.rules(), now()
+
+    def upload_in_turn() -> None:
+        own_handle = Store(spark, store.root.uri)
+        with own_handle.writing(wait_seconds=inf):
+            upload_dump_lines(snapshot.dump_lines(), own_handle, rules, snapshot.path("dump_lines"))
+
+    with ThreadPoolExecutor(1) as pool, store.writing():
+        upload = pool.submit(inheritable_thread_target(spark)(upload_in_turn))
+        ingest_logs(snapshot.logs(), store, rules)
+    upload.result()
+    both = Period(started, now())
+    runs_added = store.runs().agg(F.count_if(both.contains("run_at"))).scalar()
+    return daily_growth(store, both).withColumn("runs_added", runs_added)
+
+
 def record_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The audit log after one row has been appended for each dump file."""
     snapshot = Snapshot(spark, folder)
     store = empty_store(spark).restore(runs=snapshot.table("ingest_runs"))
-    audit_dump_files(snapshot.table("dump_lines"), store)
+    audit_dump_files(snapshot.dump_lines(), store)
     return store.runs().drop("run_at")
 
 

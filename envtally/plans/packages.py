@@ -82,3 +82,9 @@ def package_stacks(spark: SparkSession, folder: str) -> DataFrame:
     """Packages grouped into stacks by chains of close co-usage."""
     snapshot = Snapshot(spark, folder)
     return baskets.stacks(snapshot.packages(), snapshot.stdlib())
+
+
+def slim_environment_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """The sessions and users that each environment would still serve if cut to its top packages."""
+    snapshot = Snapshot(spark, folder)
+    return packages.slim_coverage(snapshot, snapshot.stdlib())

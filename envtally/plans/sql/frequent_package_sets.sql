@@ -12,7 +12,8 @@ singles AS (
     FROM grown g JOIN singles s ON package_name > names[-1]
     WHERE len(common) >= 5 AND len(common) * 100 >= (FROM total)
 )
-SELECT array_to_string(names, ',') AS packages, len(names) AS set_size, len(holders) AS sessions,
+SELECT array_to_string([replace(replace(n, '\', '\\'), ',', '\,') FOR n IN names], ',') AS packages,
+       len(names) AS set_size, len(holders) AS sessions,
        len(holders) / (FROM total) AS support
 FROM grown
 WHERE len(names) >= 2

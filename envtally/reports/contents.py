@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envtally.functions.days import utc_day
 from envtally.operators.sessions import package_uses
 from envtally.period import Period
 from envtally.sources.usage_tables import UsageTables
@@ -64,6 +65,20 @@ def package_growth(tables: UsageTables, run: Period) -> DataFrame:
     )
 
 
+def daily_growth(tables: UsageTables, run: Period) -> DataFrame:
+    """The stored rows of each day and environment, and how many of them ``run`` added."""
+    return (
+        package_growth(tables, run)
+        .groupBy(utc_day("event_time").alias("day"), "env_name")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.sum(F.col("packages_before") + F.col("packages_added")).alias("package_rows"),
+            F.count_if("is_new").alias("sessions_added"),
+            F.sum("packages_added").alias("packages_added"),
+        )
+    )
+
+
 def changed_sessions(tables: UsageTables, run: Period) -> DataFrame:
     """The sessions that ``run`` added or gave packages, with the gained rows and their names."""
     gains = (

@@ -1,16 +1,22 @@
 """Event dumps: flat events as JSON lines, the form in which they travel between sites.
 
-The path of a dump names a file, a folder of files, the output of ``write_dump``, or a ``.parquet``
-table into which the lines of many dumps were collected.
+The path of a dump names a file, a folder, or a ``.parquet`` table into which the lines of many
+dumps were collected. For batch and stream alike, a folder stands for the files at any depth below
+it, except hidden ones and the versions that ``write_dump`` has replaced or not finished.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envtally.files.location import Location, glob_escape
 from envtally.files.scratch import Scratch
-from envtally.files.versions import VersionedFolder
+from envtally.files.versions import VERSION_NUMBER, VersionedFolder
 from envtally.operators.events import decode_dump_lines, records
+from envtally.operators.name_set import NameSet
 from envtally.schemas import SNAPSHOT_TABLES, column_names
+from envtally.settings import accept_repeated_keys
 from envtally.sources.tables import is_table, read_table, stream_table
 from envtally.sources.text_files import (
     BATCH_BYTES,
@@ -27,9 +33,10 @@ _EVENTS = SNAPSHOT_TABLES["flat_events"]
 def write_dump(events: DataFrame, path: str) -> Location:
     """Write events with sorted keys and explicit nulls, in place of any earlier dump."""
     fields = events.select(*column_names(_EVENTS)).withColumnRenamed("raw_timestamp", "timestamp")
-    with VersionedFolder(events.sparkSession, path).next_version() as version:
-        fields.select(*sorted(fields.columns)).write.json(version.uri, ignoreNullFields=False)
-    return version
+    versions = VersionedFolder(events.sparkSession, path)
+    with versions.next_version_hidden() as draft:
+        fields.select(*sorted(fields.columns)).write.json(draft.uri, ignoreNullFields=False)
+    return versions.require_current()
 
 
 def read_written_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -40,24 +47,9 @@ def read_written_dump(spark: SparkSession, path: str) -> DataFrame:
     return events.withColumnRenamed("timestamp", "raw_timestamp")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    dump = VersionedFolder(spark, path).current() or Location(spark, path)
-    if not dump.exists():
-        raise FileNotFoundError(f"no event dump at {dump.display_path}")
-    if is_table(dump.uri):
-        return read_table(spark, dump.uri, "dump_lines")
-    return text_scan(dump).select(*line_columns("dump_file"))
-
-
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a dump, with their place, by which a load picks a session's first record.
-
-    Those from ``write_dump`` have none: it writes in parallel, and its events rank by the path of
-    their log instead.
-    """
-    lines = _lines(spark, path)
-    is_own = VersionedFolder(spark, path).current() is not None
-    return lines.select("line_text") if is_own else with_row_id(lines)
+    """The lines of a dump, with their place, by which a load picks a session's first record."""
+    return with_row_id(_lines(spark, path))
 
 
 def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
@@ -72,14 +64,49 @@ def read_dump_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_dump_lines(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of dump files as they arrive. A file must be complete when it appears."""
-    if is_table(path):
-        return stream_table(spark, path, "dump_lines", batch_bytes)
-    reader = file_stream(spark, "value string", batch_bytes).option("recursiveFileLookup", "true")
-    return reader.text(glob_escape(path)).select(*line_columns("dump_file"))
+    """The lines of the dump as it is now, and of files that arrive, which must appear complete."""
+    dump = _open(spark, path)
+    if is_table(dump.uri):
+        return stream_table(spark, dump.uri, "dump_lines", batch_bytes)
+    return _in_force(text_scan(dump, file_stream(spark, "value string", batch_bytes)), dump)
 
 
 def stream_dump_events(spark: SparkSession, path: str) -> DataFrame:
     """The flat events of arriving dump files, as far as they name an environment and a user."""
     events = records(decode_dump_lines(stream_dump_lines(spark, path)))
     return events.dropna(subset=["env_name", "user_id"])
+
+
+def _open(spark: SparkSession, path: str) -> Location:
+    dump = Location(spark, path)
+    if not dump.exists():
+        raise FileNotFoundError(f"no event dump at {dump.display_path}")
+    accept_repeated_keys(spark)
+    return dump
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    dump = _open(spark, path)
+    if is_table(dump.uri):
+        return read_table(spark, dump.uri, "dump_lines")
+    return _in_force(text_scan(dump), dump)
+
+
+def _in_force(scan: DataFrame, dump: Location) -> DataFrame:
+    version = F.regexp_extract("dump_file", rf"(?s)(.*/v{VERSION_NUMBER})/", 1)
+    lines = scan.select(*line_columns("dump_file")).withColumn("version", version)
+    return _stale_versions(dump).discard(lines, "version").drop("version")
+
+
+def _stale_versions(dump: Location) -> NameSet:
+    """The folders beside a current version. Without one, such names are just someone's names."""
+    stale = []
+    for depth in count():
+        if not any(dump.names_descending("*/" * depth + "*")):
+            return NameSet.of(stale)
+        found = dump.names_descending("*/" * depth + f"v{VERSION_NUMBER}")
+        for parent in {name.rpartition("/")[0] for name in found}:
+            versions = VersionedFolder(dump.spark, f"{dump.uri}/{parent}")
+            if current := versions.current():
+                others = (name for name in versions.newest_first() if name != current.name)
+                stale += [f"{versions.root.display_path}/{name}" for name in others]

@@ -10,26 +10,21 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envtally.files.location import Location, glob_escape
 from envtally.files.scratch import Scratch
 from envtally.functions.paths import piece_from_end
-from envtally.operators.columns import no_rows
+from envtally.operators.columns import computed_once, no_rows
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
+from envtally.settings import accept_repeated_keys
+from envtally.sources.listing import list_files
 from envtally.sources.tables import read_table, stream_table, table_path
-from envtally.sources.text_files import (
-    BATCH_BYTES,
-    file_stream,
-    line_columns,
-    number_lines,
-    scanned_files,
-    scanned_path,
-)
+from envtally.sources.text_files import BATCH_BYTES, line_columns, number_lines
 
 LOG_NAME = "imports.jsonl"
 COLLECTED_ROOT = "/logs"
@@ -40,16 +35,15 @@ LOAD_ORDER = ["env_name", "path_user"]
 _SCAN_OPTIONS = {"pathGlobFilter": LOG_NAME, "recursiveFileLookup": "true"}
 
 
-def _user_folders(root: str) -> str:
-    return f"{glob_escape(root)}/*/*"
+def _folders() -> tuple[Column, Column]:
+    return piece_from_end(F.col("source_file"), 3), piece_from_end(F.col("source_file"), 2)
 
 
 def proper_logs(rows: DataFrame, root: str) -> DataFrame:
     """The rows whose ``source_file`` is a log, with the ``env_name`` and ``path_user`` it names."""
-    path = F.col("source_file")
-    env, user = piece_from_end(path, 3), piece_from_end(path, 2)
+    env, user = _folders()
     expected = F.concat_ws("/", F.lit(root.rstrip("/")), env, user, F.lit(LOG_NAME))
-    proper = rows.where((path == expected) & (env != "") & (user != ""))
+    proper = rows.where((F.col("source_file") == expected) & (env != "") & (user != ""))
     return proper.withColumns({"env_name": env, "path_user": user})
 
 
@@ -58,10 +52,18 @@ class LogTree:
     """The proper log files under ``root`` and their lines, as they were at ``listed_at``."""
 
     root: str
-    files: DataFrame
-    lines: DataFrame
+    listing: DataFrame
+    scan: DataFrame
     listed_at: datetime
 
+    @property
+    def files(self) -> DataFrame:
+        return proper_logs(self.listing, self.root)
+
+    @property
+    def lines(self) -> DataFrame:
+        return proper_logs(self.scan, self.root)
+
     def in_load_order(self) -> DataFrame:
         """The files, numbered by environment and then user."""
         return number_rows(self.files.select("source_file", *LOAD_ORDER), LOAD_ORDER, "load_order")
@@ -70,90 +72,85 @@ class LogTree:
         """Only the first files in load order; all of them if ``max_files`` is zero or less."""
         if max_files <= 0:
             return self
-        return self._only(self.files.orderBy(*LOAD_ORDER).limit(max_files))
+        leading = self.files.orderBy(*LOAD_ORDER).limit(max_files)
+        last = leading.agg(F.max(F.array(*LOAD_ORDER))).first()[0]
+        return self._only(F.array(*_folders()) <= F.lit(last))
 
     def changed_since(self, mark: datetime) -> LogTree:
-        """Only the files modified at or after ``mark``; ``files`` has their ``modified_at``."""
-        return self._only(self.files.where(F.col("modified_at") >= mark))
+        """Only the files modified at or after ``mark``."""
+        return self._only(F.col("modified_at") >= mark)
 
     def numbered_lines(self, scratch: Scratch) -> DataFrame:
         """The lines with their physical ``source_line``, readable while ``scratch`` lasts."""
         return self.lines
 
-    def _only(self, files: DataFrame) -> LogTree:
-        paths = NameSet.from_column(files, "source_file")
-        return replace(self, files=files, lines=paths.keep(self.lines, "source_file"))
+    def _only(self, chosen: Column) -> LogTree:
+        paths = NameSet.from_column(self.files.where(chosen), "source_file")
+        scan = paths.keep(self.scan, "source_file")
+        return replace(self, listing=self.listing.where(chosen), scan=scan)
 
 
-@dataclass(frozen=True)
 class _LogFolder(LogTree):
-    """A tree that is read from the files themselves, where lines carry no numbers."""
+    """A tree that is read from the files themselves, where lines carry no numbers.
 
-    uri: str
+    Files and lines alike have the file's ``size`` and ``modified_at``.
+    """
 
-    def changed_since(self, mark: datetime) -> LogTree:
-        listing = (
-            self.lines.sparkSession.read.format("binaryFile")
-            .load(_user_folders(self.uri), **_SCAN_OPTIONS)
-            .select(
-                scanned_path().alias("source_file"), F.col("modificationTime").alias("modified_at")
-            )
-        )
-        changed = F.col("modified_at") >= mark
-        files = proper_logs(listing, self.root).where(changed)
-        return replace(self, files=files, lines=self.lines.where(changed))
+    @property
+    def lines(self) -> DataFrame:
+        return proper_logs(computed_once(self.scan, "source_file", F.col("source_file")), self.root)
 
     def numbered_lines(self, scratch: Scratch) -> DataFrame:
-        return number_lines(self.lines.drop("modified_at"), "source_file", "source_line", scratch)
+        return number_lines(self.lines, "source_file", "source_line", scratch)
 
+    def _only(self, chosen: Column) -> LogTree:
+        """The condition is on nothing but the file, so Spark leaves the others unopened."""
+        return replace(self, listing=self.listing.where(chosen), scan=self.scan.where(chosen))
 
-def open_logs(spark: SparkSession, folder: str, allow_missing: bool = False) -> LogTree:
-    """The logs in a folder. A missing folder is an error, or empty if that is allowed."""
-    location = Location(spark, folder)
-    if not allow_missing and not location.exists():
-        raise FileNotFoundError(f"no log folder at {location.display_path}")
-    if not _is_collected(spark, folder):
-        return _from_files(location)
-    listing = read_table(spark, table_path(folder, "log_files"), "log_files")
-    lines = read_table(spark, table_path(folder, "log_lines"), "log_lines")
-    return _from_tables(listing, lines, COLLECTED_ROOT)
 
+def is_collected(spark: SparkSession, folder: str) -> bool:
+    return Location(spark, table_path(folder, "log_lines")).exists()
 
-def stream_log_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The lines of logs as their files appear in a folder. Each file is read once."""
-    if _is_collected(spark, folder):
-        lines = stream_table(spark, table_path(folder, "log_lines"), "log_lines", batch_bytes)
-        return proper_logs(lines, COLLECTED_ROOT)
-    location = Location(spark, folder)
-    reader = file_stream(spark, "value string", batch_bytes).options(**_SCAN_OPTIONS)
-    scan = reader.text(_user_folders(location.uri))
-    return proper_logs(scan.select(*line_columns("source_file")), location.display_path)
 
+def open_logs(
+    spark: SparkSession, folder: str, allow_missing: bool = False, line_end: str | None = None
+) -> LogTree:
+    """The logs in a folder. A missing folder is an error, or empty if that is allowed.
 
-def _is_collected(spark: SparkSession, folder: str) -> bool:
-    return Location(spark, table_path(folder, "log_lines")).exists()
+    Lines of files end at ``line_end``; by default at a line feed, a carriage return or both.
+    """
+    location, listed_at = Location(spark, folder), now()
+    if not allow_missing and not location.exists():
+        raise FileNotFoundError(f"no log folder at {location.display_path}")
+    accept_repeated_keys(spark)
+    if is_collected(spark, folder):
+        listing = read_table(spark, table_path(folder, "log_files"), "log_files")
+        lines = read_table(spark, table_path(folder, "log_lines"), "log_lines")
+        return LogTree(COLLECTED_ROOT, listing.where("is_file").drop("is_file"), lines, listed_at)
+    return _LogFolder(location.display_path, *_read_folder(location, line_end), listed_at)
 
 
-def _from_tables(listing: DataFrame, lines: DataFrame, root: str) -> LogTree:
-    files = proper_logs(listing.where("is_file").drop("is_file"), root)
-    return LogTree(root, files, proper_logs(lines, root), now())
+def stream_log_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The lines of a collected tree, as the files of its table appear."""
+    if not is_collected(spark, folder):
+        raise ValueError("a file stream would miss lines appended to logs; use follow_logs")
+    accept_repeated_keys(spark)
+    lines = stream_table(spark, table_path(folder, "log_lines"), "log_lines", batch_bytes)
+    return proper_logs(lines, COLLECTED_ROOT)
 
 
-def _from_files(folder: Location) -> LogTree:
-    spark, root, listed_at = folder.spark, folder.display_path, now()
-    reader = spark.read.schema("value string").options(**_SCAN_OPTIONS)
+def _read_folder(folder: Location, line_end: str | None) -> tuple[DataFrame, DataFrame]:
+    reader = folder.spark.read.schema("value string").options(**_SCAN_OPTIONS)
     try:
-        scan = reader.text(_user_folders(folder.uri))
+        scan = reader.text(f"{glob_escape(folder.uri)}/*/*", lineSep=line_end)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        listing = no_rows(spark, SNAPSHOT_TABLES["log_files"])
-        return _from_tables(listing, no_rows(spark, SNAPSHOT_TABLES["log_lines"]), root)
-
-    files = scanned_files(scan).toDF("source_file")
-    lines = scan.select(
-        *line_columns("source_file"), F.col("_metadata.file_modification_time").alias("modified_at")
-    )
-    return _LogFolder(
-        root, proper_logs(files, root), proper_logs(lines, root), listed_at, folder.uri
+        files = "source_file string, size bigint, modified_at timestamp"
+        lines = f"{files}, split_start bigint, line_text string"
+        return no_rows(folder.spark, files), no_rows(folder.spark, lines)
+    return list_files(folder, len(LOAD_ORDER), LOG_NAME), scan.select(
+        *line_columns("source_file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
     )

@@ -8,6 +8,7 @@ from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.period import Period
 from envtally.sources.allowlist import read_rules
+from envtally.sources.dumps import read_dump_lines
 from envtally.sources.logs import LogTree, open_logs
 from envtally.sources.tables import read_table, stream_table, table_path
 
@@ -39,6 +40,9 @@ class Snapshot:
     def logs(self) -> LogTree:
         return open_logs(self.spark, self.folder)
 
+    def dump_lines(self) -> DataFrame:
+        return read_dump_lines(self.spark, self.path("dump_lines"))
+
     def stdlib(self) -> NameSet:
         return NameSet.from_column(self.table("stdlib_modules"), "module_name")
 

@@ -1,17 +1,10 @@
 """Inputs that have been collected into Parquet tables, as declared in ``schemas``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from envtally.files.location import Location, glob_escape
 from envtally.schemas import SNAPSHOT_TABLES
-from envtally.sources.text_files import BATCH_BYTES, file_stream
-
-_LINE_KEYS = {"log_lines": ("source_file", "source_line"), "dump_lines": ("dump_file", "line_no")}
-_SMALLEST_SPLIT = 4 << 20
-_WORTH_A_TASK = 64 << 10
-# Neighbouring lines mostly share a session, and combine well if they stay in one task.
-_LINES_KEPT_TOGETHER = 128
+from envtally.sources.text_files import BATCH_BYTES, file_stream, pattern_of
 
 
 def table_path(folder: str, name: str) -> str:
@@ -24,32 +17,12 @@ def is_table(path: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet file or folder at ``path``, with the schema of the table ``name``."""
-    return _spread(spark.read.schema(SNAPSHOT_TABLES[name]).parquet(glob_escape(path)), path, name)
+    return spark.read.schema(SNAPSHOT_TABLES[name]).parquet(glob_escape(path))
 
 
 def stream_table(
     spark: SparkSession, path: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """``read_table`` as a stream of the table's files."""
-    pattern = glob_escape(path)
-    if not Location(spark, path).is_folder():
-        # A file stream takes a folder or a pattern, but not the plain name of one file.
-        pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     reader = file_stream(spark, SNAPSHOT_TABLES[name], batch_bytes)
-    return _spread(reader.parquet(pattern), path, name)
-
-
-def _spread(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Deal out a table of JSON lines if it has too few splits to keep the cores busy.
-
-    Such lines compress tenfold and are costly to parse. Larger tables are not shuffled.
-    """
-    if name not in _LINE_KEYS:
-        return rows
-    spark = rows.sparkSession
-    size = Location(spark, path).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    if tasks <= 2 * (size // _SMALLEST_SPLIT + 1):
-        return rows
-    file, line = _LINE_KEYS[name]
-    return rows.repartition(tasks, file, F.floor(F.col(line) / _LINES_KEPT_TOGETHER))
+    return reader.parquet(pattern_of(Location(spark, path)))

@@ -15,11 +15,18 @@ from envtally.functions.paths import path_of_uri
 BATCH_BYTES = 64 << 30
 
 
-def text_scan(location: Location) -> DataFrame:
-    """The lines of a file, or of the files in a folder, in the column ``value``."""
+def pattern_of(location: Location) -> str:
+    """A file stream takes a folder or a pattern, but not the plain name of one file."""
+    pattern = glob_escape(location.uri)
+    return pattern if location.is_folder() else f"{pattern}{{}}"
+
+
+def text_scan(location: Location, stream: DataStreamReader | None = None) -> DataFrame:
+    """The lines of a file, or of all files below a folder, in the column ``value``."""
     if location.name.startswith(("_", ".")) and not location.is_folder():
         raise ValueError(f"Spark would take {location.name} for a hidden file and read nothing")
-    return location.spark.read.schema("value string").text(glob_escape(location.uri))
+    reader = stream or location.spark.read.schema("value string")
+    return reader.text(pattern_of(location), recursiveFileLookup=True)
 
 
 def file_stream(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
@@ -36,15 +43,6 @@ def scanned_path() -> Column:
     return path_of_uri(F.col("_metadata.file_path"))
 
 
-def scanned_files(scan: DataFrame) -> DataFrame:
-    """The paths that Spark has listed for a scan, even of empty files, which yield no row."""
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
-    return listing.select(path_of_uri(F.col("value")))
-
-
 def line_columns(file: str) -> list[Column]:
     """From a text scan: the path under the name ``file``, ``split_start`` and ``line_text``."""
     return [

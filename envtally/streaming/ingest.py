@@ -4,31 +4,41 @@ The stream itself keeps no state and has no watermark. The stored keys are the s
 is ever too late, and a batch that is replayed after a failure adds nothing.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import asdict
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from envtally.files.location import Location
 from envtally.files.versions import Bookmark
 from envtally.jobs.load import LoadCounts, RunSummary, audit, merge_events
 from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_dump_lines, decode_log_lines
+from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.period import Period, now
 from envtally.sources.allowlist import read_rules
 from envtally.sources.dumps import stream_dump_lines
-from envtally.sources.logs import stream_log_lines
 from envtally.sources.store import Store
 from envtally.sources.text_files import BATCH_BYTES, with_row_id
+from envtally.streaming.growing_logs import follow_logs
+from envtally.streaming.live_table import LiveTable
+from envtally.streaming.measures import line_quality
 from envtally.streaming.runner import start_batches
 
+# A stream waits for another writer to finish, rather than ending.
+_WAIT_SECONDS = 6 * 3600
+
 
 class StreamLoad:
     """A load from a stream of lines, which ``decode`` turns into events batch by batch.
 
-    Everything needed to resume is kept under ``checkpoint``, including the counters of the
-    batches that no audit row covers yet.
+    Everything needed to resume is kept under ``checkpoint``. That includes each batch's counters,
+    in a file named after the batch, and the first batch that no audit row covers yet. Other jobs
+    may write to the store between batches.
     """
 
     def __init__(
@@ -42,7 +52,7 @@ class StreamLoad:
         self._rules = rules
         self._checkpoint = checkpoint
         self._decode = decode
-        self._ledger = Bookmark(store.spark, f"{checkpoint}/unaudited")
+        self._audited = Bookmark(store.spark, f"{checkpoint}/audited")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Load what is there and stop, or look for more at an interval such as ``5 minutes``."""
@@ -52,20 +62,24 @@ class StreamLoad:
         """Load until the stream ends or is stopped, then append one audit row."""
         started = now()
         self.start(lines, every).awaitTermination()
-        state = self._ledger.load()
-        counts = LoadCounts(**state.get("counts", {}))
+        batch_id, counts = self._audited.load().get("next_batch", 0), LoadCounts()
+        while (file := self._counts_file(batch_id)).exists():
+            batch_id, counts = batch_id + 1, counts + LoadCounts(**json.loads(file.read_text()))
         run, tracked = Period(started, now()), self._rules.allowlist.count()
-        summary = audit(self._store, RunSummary(input_file, run, counts, tracked))
-        self._ledger.save({**state, "counts": {}})
+        with self._store.writing(_WAIT_SECONDS):
+            summary = audit(self._store, RunSummary(input_file, run, counts, tracked))
+        self._audited.save({"next_batch": batch_id})
         return summary
 
+    def _counts_file(self, batch_id: int) -> Location:
+        return Location(self._store.spark, f"{self._checkpoint}/counts/{batch_id}.json")
+
     def _load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        state = self._ledger.load()
-        if batch_id == state.get("batch_id"):
+        if (file := self._counts_file(batch_id)).exists():
             return
-        counts = merge_events(self._decode(lines), self._store, self._rules)
-        unaudited = LoadCounts(**state.get("counts", {})) + counts
-        self._ledger.save({"batch_id": batch_id, "counts": asdict(unaudited)})
+        with self._store.writing(_WAIT_SECONDS):
+            counts = merge_events(self._decode(lines), self._store, self._rules)
+        file.create(json.dumps(asdict(counts)))
 
 
 def stream_dump_folder(
@@ -91,19 +105,27 @@ def stream_log_folder(
     spark: SparkSession,
     log_root: str,
     store_root: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     allowlist_file: str | None = None,
     *,
+    quality_folder: str | None = None,
     every: str | None = None,
     batch_bytes: int = BATCH_BYTES,
     database: str | None = None,
+    stdlib: NameSet | None = None,
 ) -> RunSummary:
-    """Load log files as they appear in a tree.
+    """Load each line of new and growing logs once, with one audit row for each catching up.
 
-    Spark reads each file of a stream once. Lines appended to a log later are picked up by a batch
-    load of the changed files.
+    ``quality_folder`` names a live table of each log's blank, bad and accepted lines to keep
+    current as well. By default the ``checkpoint`` lies in the store, apart for each log folder.
     """
-    rules = read_rules(spark, allowlist_file)
+    rules = read_rules(spark, allowlist_file, stdlib)
     store = set_up_store(spark, store_root, database)
-    lines = stream_log_lines(spark, log_root, batch_bytes)
-    return StreamLoad(store, rules, checkpoint, decode_log_lines).run(lines, log_root, every)
+    origin = sha256(Location(spark, log_root).uri.encode()).hexdigest()
+    checkpoint = checkpoint or f"{store.root.uri}/streams/{origin}"
+    load = StreamLoad(store, rules, checkpoint, decode_log_lines)
+    for lines in follow_logs(spark, log_root, f"{checkpoint}/spool", every, batch_bytes):
+        if quality_folder:
+            LiveTable(spark, quality_folder, line_quality()).follow(lines).awaitTermination()
+        summary = load.run(lines, log_root)
+    return summary

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from envtally.settings import REPEATED_KEYS
 from envtally.sources.store import Store
 from tests.awkward import awkward_tables, write_snapshot
 from tests.sample_tree import ALLOWLIST, LOGS, write_tree
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(REPEATED_KEYS, "true")
         # A zone far from UTC shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         # The rest shortens the start of the many tiny jobs that the tests run.

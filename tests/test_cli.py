@@ -11,11 +11,6 @@ from envtally.sources.database import embedded_database
 from tests.support import fill, package_rows, rows, session, utc
 
 
-@pytest.fixture(autouse=True)
-def restore_session(settings):
-    settings("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-
-
 def test_ingest_query_and_publish(spark, log_root, store_root, allowlist_file, tmp_path, capsys):
     main(["ingest", log_root, store_root, "--allowlist", allowlist_file, "--max-files", "2"])
     load, scan = map(json.loads, capsys.readouterr().out.splitlines())
@@ -25,7 +20,9 @@ def test_ingest_query_and_publish(spark, log_root, store_root, allowlist_file, t
     assert "|lab     |4       |" in capsys.readouterr().out
 
     folder = str(tmp_path / "dashboard")
-    main(["dashboard", store_root, folder, "--end", "2024-02-01", "--watch", "fluxcore"])
+    main(["watch", store_root, "--end", "2024-02-01", "--watch", "fluxcore"])
+    assert "|fluxcore    |true      |2 " in capsys.readouterr().out
+    main(["run", log_root, store_root, folder, "--end", "2024-02-01"])
     assert rows(read_panel(spark, folder, "key_package_totals")) == [("lab", "fluxcore", 2, 2)]
 
 
@@ -52,9 +49,13 @@ def test_maintenance_and_export(spark, store, tmp_path):
     main(["collapse", root, migrated])
     with embedded_database(spark) as database:
         main(["export", migrated, database.url])
-        main(["dashboard", database.url, dashboard, "--start", "2020-01-01"])
+        main(["dashboard", database.url, dashboard, "--start", "2020-01-01", "--watch", "tidal"])
     assert rows(read_panel(spark, dashboard, "top_users")) == [("ada", 1, 1, utc("2024-01-01"))]
 
+    main(["restore", str(tmp_path / "archive"), root, "--months", "2023-01"])
+    main(["compact", root, "--file-mb", "64"])
+    assert store.sessions().count() == 3
+
 
 def test_a_plan_can_be_saved(spark, data_dir, tmp_path):
     snapshot, saved = data_dir / "sf0.001", str(tmp_path / "count")

@@ -2,6 +2,7 @@
 
 import json
 import os
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark import TaskContext
 from envtally.jobs.dump import dump_log_folder
 from envtally.jobs.ingest import ingest_changed_logs, ingest_log_folder, ingest_logs, progress_mark
 from envtally.jobs.load import LoadCounts, load_events
+from envtally.jobs.maintenance import backfill_packages
 from envtally.jobs.staged import accept_packages, accept_sessions
-from envtally.jobs.upload import upload_dump_files, upload_dump_lines
+from envtally.jobs.upload import audit_dump_files, upload_dump_files, upload_dump_lines
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import PackageRules
 from envtally.sources.allowlist import read_rules
@@ -202,3 +204,29 @@ def test_staged_rows_are_checked_and_counted(spark, store):
     assert (sessions.null_rows, packages.null_rows, packages.orphan_rows) == (1, 1, 2)
     assert bag(store.sessions(), "user_id", "source_file") == {("ada", None): 2}
     assert bag(store.packages(), "package_name") == {("old",): 2, ("os",): 2}
+
+
+def test_each_dump_file_gets_an_audit_row_after_the_greatest_id(spark, store):
+    good = '{"env_name": "e", "user_id": "u", "timestamp": "2024-01-01"}'
+    texts = {"b": [good, good, "[]", '{"env_name": "e"}', "{torn", ""], "a": [" "], "B": [good]}
+    lines = [(file, *line) for file, content in texts.items() for line in enumerate(content)]
+    store.restore(runs=frame(spark, "ingest_runs", [(7, utc("2024-01-01"), "old", 1, 1, 0)]))
+    audit_dump_files(frame(spark, "dump_lines", lines), store)
+    assert sorted(rows(store.runs().drop("run_at"))) == [
+        (7, "old", 1, 1, 0),
+        (8, "B", 1, 1, 0),
+        (9, "a", 0, 0, 0),
+        (10, "b", 4, 2, 2),
+    ]
+
+
+def test_a_backfill_adds_only_new_names_to_stored_sessions(spark, store):
+    stored = [session(day) for day in ("2024-01-01", "2024-01-02", "2024-03-01")]
+    fill(store, stored, package_rows(stored[0], "new"))
+    events = [
+        {"env_name": "lab", "user_id": "ada", "raw_timestamp": day, "packages": ["new.io", "other"]}
+        for day in ("2024-01-01", "2024-01-02", "2024-01-02T10", "2024-03-01", "2024-04-01", "?")
+    ]
+    gained = backfill_packages(frame(spark, "flat_events", events), store, NameSet.of(["new"]))
+    assert rows(gained) == [("new", 2, date(2024, 1, 2), date(2024, 3, 1))]
+    assert (store.sessions().count(), store.packages().count()) == (3, 3)

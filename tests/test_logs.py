@@ -12,7 +12,7 @@ from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import open_logs
 from tests.sample_tree import write_tree
-from tests.support import rows, utc
+from tests.support import physical_plan, rows, utc
 
 
 def test_proper_logs_are_listed_by_environment_then_user(spark, log_root):
@@ -44,6 +44,12 @@ def test_logs_that_are_left_out_are_not_opened(spark, log_root):
     assert (len(rows(first.lines)), len(rows(changed.lines))) == (10, 11)
 
 
+def test_the_listing_is_made_in_tasks_and_a_path_is_decoded_once(spark, log_root):
+    logs = open_logs(spark, log_root)
+    assert "LocalTableScan" not in physical_plan(logs.files)
+    assert physical_plan(logs.lines).count("UrlCodec") == 1
+
+
 def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, settings):
     settings("spark.sql.files.maxPartitionBytes", "700")
     large = ["x" * 2500 if n == 40 else "" if n % 7 == 0 else f"line {n}" for n in range(600)]
@@ -97,6 +103,7 @@ def test_a_missing_log_folder_fails_a_dump_unless_allowed(spark, tmp_path):
 def test_a_tree_without_lines_gives_an_empty_dump(spark, tmp_path, files):
     summary = dump_log_folder(spark, write_tree(tmp_path / "logs", files), str(tmp_path / "dump"))
     assert (summary.events, summary.bad_lines) == (0, 0)
+    assert open_logs(spark, str(tmp_path / "logs")).first(3).lines.isEmpty()
 
 
 def test_reading_a_dump_passes_over_malformed_lines(spark, tmp_path):

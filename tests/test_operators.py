@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from envtally.operators.columns import join_aggregate
 from envtally.operators.components import connected_components
 from envtally.operators.name_set import NameSet
-from envtally.operators.numbering import number_rows
+from envtally.operators.numbering import number_rows, running_sums
 from envtally.operators.overlap import overlapping_pairs
 from tests.support import bag, frame, physical_plan, rows
 
@@ -52,6 +52,13 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, settings):
     }
 
 
+def test_running_sums_carry_over_from_slice_to_slice(spark):
+    steps = [(key, n, n) for key in "ab" for n in range(1, 9)]
+    table = frame(spark, "key string, n bigint, total bigint", steps)
+    summed = running_sums(table, "n", ["total"], "key", slice_rows=3)
+    assert sorted(rows(summed)) == [(key, n, n * (n + 1) // 2) for key, n, _ in steps]
+
+
 @pytest.mark.parametrize(("min_shared", "block_size"), [(1, 4), (2, 64), (4, 3)])
 def test_overlaps_are_exact_whatever_is_set_aside(spark, min_shared, block_size):
     random = Random(min_shared)

@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, date, datetime, timedelta, timezone
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from envtally.operators.events import (
 from envtally.operators.name_set import NameSet
 from envtally.operators.packages import explode_imports, import_names, mentions
 from envtally.operators.sessions import sessionize
+from envtally.settings import REPEATED_KEYS
 from envtally.sources.allowlist import default_stdlib
+from envtally.sources.logs import open_logs
 from tests.support import bag, frame, key_of, physical_plan, rows
 
 
@@ -124,6 +127,19 @@ def test_the_folder_stands_in_for_an_empty_user(spark):
     assert dict(rows(decoded, "source_line", "user_id")) == dict(enumerate(expected.values()))
 
 
+def test_numbers_in_text_fields_take_their_shortest_form(spark):
+    lines = ['{"user": 1.0, "timestamp": 20240101.0}', '{"user": 1.50, "timestamp": 20240101.5}']
+    events = with_utc_day(decode_log_lines(log_lines(spark, lines)))
+    assert rows(events, "user_id", "day") == [("1", date(2024, 1, 1)), ("1.5", None)]
+
+
+def test_parsing_checks_the_setting_that_opening_logs_makes(spark, settings, log_root):
+    settings(REPEATED_KEYS, "false")
+    with pytest.raises(RuntimeError, match=REPEATED_KEYS):
+        decode_log_lines(log_lines(spark, []))
+    assert decode_log_lines(open_logs(spark, log_root).lines).count() == 11
+
+
 _SCALARS = st.none() | st.booleans() | st.integers(-(2**64), 2**64) | st.text() | st.just(1.5)
 _VALUES = _SCALARS | st.lists(_SCALARS | st.lists(_SCALARS, max_size=1), max_size=4)
 

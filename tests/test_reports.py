@@ -1,15 +1,17 @@
 """Views and panels on rows small enough to count by hand."""
 
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
-from envtally.jobs.dashboard import publish_dashboard, read_panel
+from envtally.files.scratch import Scratch
+from envtally.jobs.dashboard import load_and_publish, publish_dashboard, read_panel, save_watch_list
 from envtally.period import Period, spans_of
 from envtally.reports import panels
 from envtally.reports.panels import Selection
 from envtally.reports.views import view
-from tests.support import Tables, fill, package_rows, rows, session, utc
+from tests.support import Stop, Tables, fill, package_rows, rows, session, stop_after_append, utc
 
 SUNDAY = session("2024-12-29")
 MONDAY = session("2024-12-30")
@@ -83,6 +85,40 @@ def test_series_cover_whole_days_while_totals_stop_at_the_instant(tables):
     assert rows(panels.unique_users_by_env(tables, selection)) == [("dev", 1)]
 
 
+def test_package_days_count_sessions_and_distinct_users(spark):
+    stored = [row for process in PROCESSES[:2] for row in package_rows(process, "tidal")]
+    tables = Tables.of(spark, SESSIONS, PACKAGES + stored)
+    daily = view("package_daily_usage", tables.sessions(), tables.packages())
+    assert sorted(rows(daily.where("package_name IN ('tidal', 'os')"))) == [
+        (utc("2024-12-29"), "lab", "tidal", 1, 1),
+        (utc("2024-12-30"), "lab", "os", 2, 2),
+        (utc("2025-01-01"), "dev", "tidal", 3, 2),
+    ]
+
+
+def test_a_watched_package_counts_a_user_of_two_environments_once(spark):
+    both = session("2025-01-01")
+    tables = Tables.of(spark, [*SESSIONS, both], PACKAGES + package_rows(both, "tidal", "Tidal"))
+    selection = Selection(Period(utc("2024-12-30"), utc("2025-01-01")), key_packages=["tidal", "os"])
+    assert rows(panels.key_package_series(tables, selection)) == [
+        (utc("2024-12-30"), "os", 2),
+        (utc("2025-01-01"), "tidal", 1),
+    ]
+
+
+def test_the_session_series_skips_empty_days_and_merges_equal_processes(tables):
+    assert rows(panels.sessions_series(tables, Selection(ALL_TIME))) == [
+        (utc("2024-12-29"), "lab", 1),
+        (utc("2024-12-30"), "lab", 2),
+        (utc("2025-01-01"), "dev", 3),
+    ]
+
+
+def test_package_variety_stays_within_the_selection_and_may_be_zero(tables):
+    counts = panels.user_package_counts(tables, Selection(ALL_TIME, "dev"))
+    assert sorted(rows(counts)) == [("ada", 1), ("cy", 0)]
+
+
 def test_the_ranking_ignores_the_range_and_keeps_gaps_for_hidden_names(tables):
     selection = Selection(Period.of_days(date(2000, 1, 1), 1), "lab")
     ranking = panels.all_packages_by_env(tables, selection)
@@ -104,3 +140,23 @@ def test_a_refresh_takes_the_place_of_the_previous_one(spark, store, tmp_path):
     assert rows(read_panel(spark, folder, "key_package_totals")) == [("dev", "tidal", 1, 1)]
     assert rows(read_panel(spark, folder, "total_users")) == [(3,)]
     assert rows(read_panel(spark, folder, "environments")) == [("dev",), ("lab",)]
+
+
+def test_the_scheduled_run_uses_the_saved_watch_list(spark, log_root, store, tmp_path, monkeypatch):
+    def run():
+        selection = Selection(Period.of_days(date(2024, 1, 1), 60))
+        load_and_publish(spark, log_root, store.root.uri, folder, selection=selection)
+
+    folder, scratch = str(tmp_path / "dashboard"), Path(Scratch(spark, "any").display_path).parent
+    left_by_others = set(scratch.glob("*"))
+    with pytest.warns(UserWarning, match="no watch list"):
+        run()
+    save_watch_list(store, ["fluxcore"])
+    run()
+    assert set(scratch.glob("*")) == left_by_others
+
+    save_watch_list(store, ["tidal"])
+    stop_after_append(monkeypatch, 1)
+    with pytest.raises(Stop):
+        run()
+    assert rows(read_panel(spark, folder, "key_package_totals")) == [("lab", "fluxcore", 2, 2)]

@@ -1,4 +1,7 @@
-"""Streams that are cut into batches, stopped and resumed end where one batch would."""
+"""Streams that are cut into batches, stopped and resumed end where one batch would.
+
+The damaged lines are made up for the tests.
+"""
 
 import json
 import os
@@ -8,6 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from envtally.jobs.dump import dump_log_folder
+from envtally.jobs.upload import upload_dump_files
+from envtally.sources.logs import stream_log_lines
 from envtally.sources.store import Store
 from envtally.sources.tables import stream_table
 from envtally.streaming import measures
@@ -62,6 +68,61 @@ def test_streamed_logs_give_the_store_of_a_batch_load(
     assert stored_sessions(Store(spark, store_root)) == SESSIONS
 
 
+def test_batch_and_stream_read_the_same_dump_files(spark, log_root, tmp_path):
+    def record(user):
+        return [json.dumps({"env_name": "e", "user_id": user, "timestamp": "2024-05-01"})]
+
+    spool, roots = tmp_path / "spool", [str(tmp_path / name) for name in ("at_once", "streamed")]
+    dump_log_folder(spark, log_root, str(spool / "own"))
+    dump_log_folder(spark, log_root, str(spool / "own"), max_files=2)
+    folders = ["east", "west/v20240501", "own/v00000003", "own/_draft"]
+    write_tree(spool, {f"{folder}/1.ndjson": record(folder) for folder in folders})
+
+    batch = upload_dump_files(spark, str(spool), roots[0])
+    stream = stream_dump_folder(spark, str(spool), roots[1], str(tmp_path / "checkpoint"))
+    at_once, streamed = (stored_sessions(Store(spark, root)) for root in roots)
+    assert (batch.counts, at_once) == (stream.counts, streamed)
+    assert batch.counts.rows_parsed == 6 + 2
+    assert {user for _, env, user, *_ in at_once if env != "lab"} == set(folders[:2])
+
+
+def test_each_line_of_growing_logs_is_taken_once(spark, tmp_path, store_root, monkeypatch):
+    def line(day):
+        return json.dumps({"timestamp": f"2024-05-{day:02}", "packages": ["tidal"]}) + "\n"
+
+    def catch_up(**contents):
+        for user, text in contents.items():
+            (logs / "lab" / user).mkdir(parents=True, exist_ok=True)
+            (logs / "lab" / user / "imports.jsonl").write_bytes(text.encode())
+        stream_log_folder(spark, str(logs), store_root, quality_folder=quality)
+        counters = rows(LiveTable(spark, quality, measures.line_quality()).read())
+        return {file.split("/")[-2]: counts for file, *counts in counters}
+
+    logs, quality = tmp_path / "logs", str(tmp_path / "quality")
+    assert catch_up() == {}
+    first = catch_up(ada=line(1) + line(2)[:9], bo=line(1), cy="\ufeff\r\n", di=line(1)[:-1])
+    assert first == {"ada": [0, 0, 0, 1], "bo": [0, 0, 0, 1], "cy": [1, 0, 0, 0]}
+
+    stop_after_append(monkeypatch, 2)
+    with pytest.raises(StreamingQueryException, match="raise Stop"):
+        # One log is completed and repeats a line; another is rotated and has grown again.
+        catch_up(ada=line(1) + line(2) * 2, bo=line(3) + "{torn\n")
+    assert catch_up(di=line(1)) == {
+        "ada": [0, 0, 0, 3],
+        "bo": [0, 1, 0, 2],
+        "cy": [1, 0, 0, 0],
+        "di": [0, 0, 0, 1],
+    }
+    store = Store(spark, store_root)
+    assert (len(stored_sessions(store)), store.packages().count()) == (5, 5)
+    assert sorted(rows(store.runs(), "id", "rows_parsed")) == [(1, 0), (2, 2), (3, 4)]
+
+
+def test_a_plain_file_stream_of_logs_is_refused(spark, log_root):
+    with pytest.raises(ValueError, match="follow_logs"):
+        stream_log_lines(spark, log_root)
+
+
 @pytest.mark.parametrize(
     ("measure", "expected"),
     [
