@@ -5,13 +5,14 @@ A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of ``documen
 values even if an operator has a result of that name. An empty table stays empty.
 """
 
-from collections.abc import Callable
+from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envtally.files.scratch import Scratch, materialize
+from envtally.files.scratch import Scratch, materialize, short_lived_results
 from envtally.llm.boilerplate import strip_boilerplate
 from envtally.llm.decontamination import flag_contamination
 from envtally.llm.fertility import judge_quality
@@ -57,7 +58,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_keeping_columns
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies. Texts without words are no copies."""
+    """Keep one row, with the least id, of each group of copies. Texts without words all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -87,7 +88,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix. Each stage is written to the shared folder and read again by the next."""
     *filters, (_, last) = STAGES
     docs = read(spark, sf_dir, "documents")
-    with Scratch(spark, "pipeline") as scratch:
+    with short_lived_results(spark):
         for _, stage in filters:
-            docs = scratch.hold(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+            docs = materialize(stage(spark, docs, sf_dir))
+        return Scratch(spark, "mix").hold(last(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

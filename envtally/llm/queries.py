@@ -123,7 +123,7 @@ def perplexity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of close copies that each document belongs to, and whether it is the one to keep."""
+    """The group of close copies that each document belongs to, and whether it is the one kept."""
     grouped = group_near_duplicates(read(spark, folder, "documents"), CLOSE_COPIES)
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 

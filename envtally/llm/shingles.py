@@ -8,7 +8,16 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 
-from envtally.llm.arrays import bounds_of, changes, hash_columns, mix, owners, ranges, row_sums, runs
+from envtally.llm.arrays import (
+    bounds_of,
+    changes,
+    hash_columns,
+    mix,
+    owners,
+    ranges,
+    row_sums,
+    runs,
+)
 from envtally.llm.words import Words
 
 _ROUND_BITS = 16

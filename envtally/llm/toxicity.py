@@ -26,7 +26,7 @@ _PORTION_BYTES = 1 << 18
 
 @dataclass(frozen=True)
 class CharGrams:
-    """Runs of characters in lower-cased words with a space at each end, in ``2 ** bits`` columns."""
+    """Runs of characters in lower-cased words framed by spaces, in ``2 ** bits`` columns."""
 
     shortest: int = 3
     longest: int = 6
