@@ -65,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_results(spark: SparkSession) -> Iterator[None]:
-    """For a block that writes out the lazy results it makes: remove what they depend on after it."""
+    """For a block that writes out the lazy results it makes: then remove what they depend on."""
     with Scratch(spark, "results") as scratch:
         outer = _SHORT_LIVED.set(scratch)
         try:

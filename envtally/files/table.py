@@ -43,7 +43,7 @@ class Table:
             return
         if earlier := VersionedFolder(self.spark, self.folder.root.uri).current():
             raise ValueError(f"rename {earlier.display_path} to {_VERSION}={earlier.name[1:]}")
-        self.folder.publish(self.folder.unused_version())
+        self.folder.start_empty()
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame.
@@ -99,7 +99,9 @@ class Table:
         with self.folder.next_version() as version:
             self._write(rows, version)
 
-    def rewrite(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace the rows of some partitions, all in one step. The others keep their files.
 
         ``change`` gets those rows and must leave each that it keeps in its partition.

@@ -8,7 +8,7 @@ midway leaves the previous version in force, and queries that are still reading
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +50,16 @@ class VersionedFolder:
         """What a version was published with."""
         return json.loads((version / _MARKER).read_text() or "{}")
 
+    def start_empty(self) -> None:
+        """Publish an empty version 0, which replaces no other. Two jobs may both do so."""
+        with suppress(FileExistsError):
+            self.publish(self._numbered(0))
+
     def unused_version(self) -> Location:
-        latest = int(next(self.newest_first(), "0").removeprefix(self._prefix))
-        return self.root / f"{self._prefix}{latest + 1:0{_DIGITS}d}"
+        return self._numbered(int(next(self.newest_first(), "0").removeprefix(self._prefix)) + 1)
+
+    def _numbered(self, number: int) -> Location:
+        return self.root / f"{self._prefix}{number:0{_DIGITS}d}"
 
     @staticmethod
     def publish(version: Location, note: dict | None = None) -> None:

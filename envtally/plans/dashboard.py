@@ -33,7 +33,7 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def logs_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all logs into the store, then publish all panels for the whole site: their headlines."""
+    """Merge all logs into the store, then publish the whole site's panels: their headlines."""
     snapshot, output = Snapshot(spark, folder), new_folder(spark, "dashboard")
     root, allowlist = copied_store(snapshot).root.uri, snapshot.path("allowlist_lines")
     published = load_and_publish(

@@ -37,7 +37,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
-    """Unlike Spark's default Parquet encoding, this one has statistics that time filters can use."""
+    """Unlike Spark's default encoding, this one has statistics that time filters can use."""
     return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 

@@ -209,8 +209,8 @@ class Store:
         """
         goes = condition.eqNullSafe(True)
         with self._changing(self._packages) as table:
-            going = judge(table.read()).where(goes)
-            deleted, affected = going.agg(F.count("*"), F.collect_set(table.partition_name())).first()
+            going, partition = judge(table.read()).where(goes), table.partition_name()
+            deleted, affected = going.agg(F.count("*"), F.collect_set(partition)).first()
             if deleted:
                 table.rewrite(affected, lambda rows: judge(rows).where(~goes))
         return deleted

@@ -126,7 +126,7 @@ def test_trend_and_adoption_across_a_skipped_month(spark):
 
 def test_watched_packages_gain_and_lose_users_between_two_periods(spark):
     visits = [("01-01", "a", "lost", "x"), ("01-10T23:59", "a", "loyal", "x", "other")]
-    visits += [("01-11", "b", "loyal", "x"), ("01-21", "a", "won", "x"), ("02-01", "a", "late", "x")]
+    visits += [("01-11", "b", "loyal", "x"), ("01-21", "a", "won", "x"), ("02-01", "a", "cy", "x")]
     tables, period = usage(spark, *visits), Period(utc("2024-01-11"), utc("2024-01-21"))
     rules = PackageRules(STDLIB, NameSet.of(["never"]))
     assert sorted(rows(packages.watch_report(tables, ["x", "never", "x"], rules, period))) == [
@@ -179,8 +179,8 @@ def test_only_environments_with_a_list_are_compared_with_their_imports(spark):
     specs = [("f", 1, "a", "- grid-kit=1"), ("f", 2, "a", "- spare"), ("g", 1, "b", "# nothing")]
     logged = [("a", "ada", ["grid_kit", "grid-kit", "os"]), ("a", "bo", ["grid_kit.io"])]
     events = frame(spark, EVENTS, [*logged, ("b", "ada", ["extra"]), ("c", "ada", ["extra"])])
-    compared = imports.declared_versus_imported(frame(spark, "env_spec_lines", specs), events, STDLIB)
-    assert sorted(rows(compared)) == [
+    lists = frame(spark, "env_spec_lines", specs)
+    assert sorted(rows(imports.declared_versus_imported(lists, events, STDLIB))) == [
         ("a", "grid_kit", "used", 2),
         ("a", "spare", "unused", 0),
         ("b", "extra", "undeclared", 1),

@@ -99,7 +99,8 @@ def test_package_days_count_sessions_and_distinct_users(spark):
 def test_a_watched_package_counts_a_user_of_two_environments_once(spark):
     both = session("2025-01-01")
     tables = Tables.of(spark, [*SESSIONS, both], PACKAGES + package_rows(both, "tidal", "Tidal"))
-    selection = Selection(Period(utc("2024-12-30"), utc("2025-01-01")), key_packages=["tidal", "os"])
+    period = Period(utc("2024-12-30"), utc("2025-01-01"))
+    selection = Selection(period, key_packages=["tidal", "os"])
     assert rows(panels.key_package_series(tables, selection)) == [
         (utc("2024-12-30"), "os", 2),
         (utc("2025-01-01"), "tidal", 1),
