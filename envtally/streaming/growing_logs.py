@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from envtally.files.location import Location, glob_escape
 from envtally.files.scratch import Scratch
 from envtally.files.versions import VERSION_NUMBER, VersionedFolder
-from envtally.operators.columns import no_rows
+from envtally.operators.columns import computed_once, no_rows
 from envtally.period import EPOCH, TICK
 from envtally.schemas import column_names
 from envtally.sources.logs import LogTree, is_collected, open_logs, proper_logs, stream_log_lines
@@ -99,7 +99,8 @@ class LogSpool:
 
 def _changed(files: DataFrame, progress: DataFrame) -> DataFrame:
     as_seen = {"size_seen": F.col("size"), "time_seen": F.unix_micros("modified_at")}
-    return files.withColumns(as_seen).join(progress, ["source_file", *as_seen], "left_anti")
+    filled = files.where(F.col("size") > 0).withColumns(as_seen)
+    return filled.join(progress, ["source_file", *as_seen], "left_anti")
 
 
 def _reached(lines: DataFrame, progress: DataFrame) -> DataFrame:
@@ -109,8 +110,10 @@ def _reached(lines: DataFrame, progress: DataFrame) -> DataFrame:
     is_whole = (F.max("size") - F.sum(F.octet_length("line_text") + 1)).isin(0, 3)
     unfinished = F.when(is_whole, 0).otherwise(F.max_by(line_hash, number))
     goes_on = F.bit_xor(F.when(number <= F.col("taken"), line_hash)) == F.max("checksum")
+    joined = lines.join(progress, "source_file", "left")
     return (
-        lines.join(progress, "source_file", "left")
+        # With the key renewed, the join is free to split a huge log among tasks.
+        computed_once(joined, "source_file", F.col("source_file"))
         .groupBy("source_file")
         .agg(
             F.when(goes_on, F.max("taken")).otherwise(0).alias("skipped"),

@@ -17,6 +17,7 @@ from envtally.sources.logs import stream_log_lines
 from envtally.sources.store import Store
 from envtally.sources.tables import stream_table
 from envtally.streaming import measures
+from envtally.streaming.growing_logs import LogSpool
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
@@ -118,6 +119,12 @@ def test_each_line_of_growing_logs_is_taken_once(spark, tmp_path, store_root, mo
     assert sorted(rows(store.runs(), "id", "rows_parsed")) == [(1, 0), (2, 2), (3, 4)]
 
 
+def test_logs_that_have_not_changed_add_no_round_to_the_spool(spark, log_root, tmp_path):
+    for _ in range(2):
+        LogSpool(spark, log_root, str(tmp_path / "spool")).take_new_lines()
+    assert [entry.name for entry in (tmp_path / "spool").iterdir()] == ["v00000001"]
+
+
 def test_a_plain_file_stream_of_logs_is_refused(spark, log_root):
     with pytest.raises(ValueError, match="follow_logs"):
         stream_log_lines(spark, log_root)
