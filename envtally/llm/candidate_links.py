@@ -9,6 +9,7 @@ Sets that share too little with other components are ruled out, as are documents
 the same passage; the remaining strays meet all of their star, tile by tile.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.files.scratch import Scratch
-from envtally.llm.arrays import bounds_of
+from envtally.llm.arrays import bounds_of, owners, portions
 from envtally.llm.joins import prefilter
 from envtally.llm.shingles import ShingleSets
 from envtally.operators.columns import join_aggregate
@@ -25,6 +26,7 @@ from envtally.operators.components import component_stars
 
 # A set counts as one more towards the size of a block for so many of its shingles.
 _SHINGLES_PER_PLACE = 8192
+_SHINGLES_AT_ONCE = 1 << 20
 
 
 def similar_components(
@@ -66,7 +68,7 @@ def _with_components(members: DataFrame, forest: DataFrame) -> DataFrame:
 
 
 def _in_doubt(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of stars that span several components. Those outside the largest are ``stray``."""
+    """The members of stars that span components. Those outside the largest are ``stray``."""
     members = scratch.hold(members)
     spanning = (
         members.groupBy("pivot", "component")
@@ -83,27 +85,50 @@ def _in_doubt(members: DataFrame, scratch: Scratch) -> DataFrame:
 def _sharing_enough(
     members: DataFrame, sets: DataFrame, threshold: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """Only a set with that share of its shingles in other components can link to one of them."""
-    nodes = members.select("node", "component").distinct()
-    involved = scratch.hold(prefilter(sets, members, "node").join(nodes, "node"))
-    elements = involved.select(
-        "node", "component", "n_shingles", F.explode("shingles").alias("shingle")
-    )
-    shared = scratch.hold(
-        elements.groupBy("shingle")
-        .agg((F.min("component") != F.max("component")).alias("is_shared"))
-        .where("is_shared")
-        .select("shingle")
-    )
-    enough = F.col("count") * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    hopeful = (
-        prefilter(elements, shared, "shingle")
-        .join(shared, "shingle", "left_semi")
-        .groupBy("node", "n_shingles")
+    """Without the sets that have too many shingles which no other component holds.
+
+    Counted are those that a set holds alone and those that all of its component holds. Both fall
+    out of one aggregation, so a shingle is never joined back to its many holders.
+    """
+    nodes = scratch.hold(members.select("node", "component").distinct())
+    holders = F.col("holders")
+    exclusive = scratch.hold(
+        prefilter(sets, nodes, "node")
+        .join(nodes, "node")
+        .mapInArrow(_holders, "shingle long, holders long, node long, component long, last long")
+        .groupBy("shingle")
+        .agg(
+            F.sum(holders).alias("holders"),
+            F.min("node").alias("node"),
+            F.when(F.min("component") == F.max("last"), F.min("component")).alias("component"),
+        )
+        .dropna()
+        .groupBy("component", holders, F.when(holders == 1, F.col("node")).alias("node"))
         .count()
-        .where(enough)
     )
-    return members.join(hopeful, "node", "left_semi")
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("holders")).where(holders > 1)
+    alone = exclusive.where(holders == 1).select("node", "count")
+    together = exclusive.join(sizes, ["component", "holders"]).select("component", "count")
+    at_most = F.col("n_shingles") - F.zeroifnull("alone") - F.zeroifnull("together")
+    return (
+        members.join(alone.toDF("node", "alone"), "node", "left")
+        .join(together.toDF("component", "together"), "component", "left")
+        .where(at_most * threshold.denominator >= F.col("n_shingles") * threshold.numerator)
+        .select(members.columns)
+    )
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per portion and shingle: how many sets hold it, one of them, and the range of components."""
+    summary = [("node", "count"), ("node", "min"), ("component", "min"), ("component", "max")]
+    for batch in batches:
+        sizes = batch["shingles"].value_lengths().to_numpy()
+        for part in portions(sizes, _SHINGLES_AT_ONCE):
+            held = batch[part].select(["node", "component"]).take(owners(sizes[part]))
+            held = pa.table(held).append_column("shingle", batch["shingles"][part].flatten())
+            summed = held.group_by("shingle", use_threads=False).aggregate(summary)
+            names = ["shingle", "holders", "node", "component", "last"]
+            yield from summed.rename_columns(names).to_batches()
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
