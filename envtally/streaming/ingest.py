@@ -5,15 +5,16 @@ is ever too late, and a batch that is replayed after a failure adds nothing.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict
 from hashlib import sha256
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from envtally.files.location import Location
-from envtally.files.versions import Bookmark
 from envtally.jobs.load import LoadCounts, RunSummary, audit, merge_events
 from envtally.jobs.store_setup import set_up_store
 from envtally.operators.events import decode_dump_lines, decode_log_lines
@@ -37,8 +38,8 @@ class StreamLoad:
     """A load from a stream of lines, which ``decode`` turns into events batch by batch.
 
     Everything needed to resume is kept under ``checkpoint``. That includes each batch's counters,
-    in a file named after the batch, and the first batch that no audit row covers yet. Other jobs
-    may write to the store between batches.
+    and a mark on the last batch of each audit row. These files are named after their batch and are
+    never listed, so an old stream is as quick as a new one. Other jobs may write between batches.
     """
 
     def __init__(
@@ -52,7 +53,6 @@ class StreamLoad:
         self._rules = rules
         self._checkpoint = checkpoint
         self._decode = decode
-        self._audited = Bookmark(store.spark, f"{checkpoint}/audited")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Load what is there and stop, or look for more at an interval such as ``5 minutes``."""
@@ -62,20 +62,26 @@ class StreamLoad:
         """Load until the stream ends or is stopped, then append one audit row."""
         started = now()
         self.start(lines, every).awaitTermination()
-        batch_id, counts = self._audited.load().get("next_batch", 0), LoadCounts()
-        while (file := self._counts_file(batch_id)).exists():
-            batch_id, counts = batch_id + 1, counts + LoadCounts(**json.loads(file.read_text()))
+        batches, counts = self._unaudited_batches(), LoadCounts()
+        for batch_id in batches:
+            counts += LoadCounts(**json.loads(self._file(batch_id, "json").read_text()))
         run, tracked = Period(started, now()), self._rules.allowlist.count()
         with self._store.writing(_WAIT_SECONDS):
             summary = audit(self._store, RunSummary(input_file, run, counts, tracked))
-        self._audited.save({"next_batch": batch_id})
+        if batches:
+            self._file(batches[0], "audited").create()
         return summary
 
-    def _counts_file(self, batch_id: int) -> Location:
-        return Location(self._store.spark, f"{self._checkpoint}/counts/{batch_id}.json")
+    def _file(self, batch_id: int, suffix: str) -> Location:
+        return Location(self._store.spark, f"{self._checkpoint}/counts/{batch_id}.{suffix}")
+
+    def _unaudited_batches(self) -> list[int]:
+        """The latest first. Batches are numbered without gaps, so bisection finds their end."""
+        end = bisect_left(range(2**32), True, key=lambda n: not self._file(n, "json").exists())
+        return list(takewhile(lambda n: not self._file(n, "audited").exists(), range(end)[::-1]))
 
     def _load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        if (file := self._counts_file(batch_id)).exists():
+        if (file := self._file(batch_id, "json")).exists():
             return
         with self._store.writing(_WAIT_SECONDS):
             counts = merge_events(self._decode(lines), self._store, self._rules)
