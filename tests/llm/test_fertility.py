@@ -16,7 +16,7 @@ from tests.llm.corpus import ODD_ROWS, documents, numbered, prose
 from tests.support import physical_plan, rows
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-CYRILLIC = "ра но ко ст ени ов при ла ве то ми де ски ть на по".split()
+CYRILLIC = [consonant + vowel for consonant in "бвгдзклмнпрстч" for vowel in "аеиоу"]
 
 
 def verdicts(spark, texts, **options):
