@@ -21,7 +21,7 @@ from envtally.operators.numbering import number_rows
 from envtally.period import Period
 
 _USE = ["user_id", "package_name"]
-_FACTORISATION = {"implicitPrefs": True, "rank": 10, "regParam": 0.3, "alpha": 3.0, "maxIter": 6}
+_FACTORISATION = {"implicitPrefs": True, "rank": 16, "regParam": 0.5, "alpha": 3.0, "maxIter": 6}
 _USES_PER_BLOCK = 2_000_000
 
 
