@@ -38,11 +38,16 @@ def attach(
     key: Mapping[str, Column],
     findings: DataFrame,
     results: Callable[[Column], dict[str, Column]],
+    *,
+    may_broadcast: bool = False,
 ) -> DataFrame:
     """Add ``results(finding)`` to every row; ``finding`` is a struct, or null if there is none.
 
-    ``findings`` has at most one row for each value of its columns named in ``key``.
+    ``findings`` has at most one row for each value of its columns named in ``key``. Findings per
+    document grow with the corpus, and the size of their files says little about the lists in them,
+    so Spark is not left to broadcast them.
     """
+    findings = broadcast_if_small(findings) if may_broadcast else findings.hint("merge")
     finding, own = fresh_name(), {name: fresh_name() for name in key}
     keyed = docs.withColumns({own[name]: column for name, column in key.items()})
     packed = findings.select(F.struct("*").alias(finding))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envtally.files.scratch import Scratch, materialize
-from envtally.llm.joins import attach, broadcast_if_small
+from envtally.llm.joins import attach
 from envtally.operators.numbering import number_rows
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -63,7 +63,7 @@ def plan_mix(
             "copies": F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"),
         }
 
-    return attach(docs, {"source": source}, broadcast_if_small(targets), results)
+    return attach(docs, {"source": source}, targets, results, may_broadcast=True)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
