@@ -1,8 +1,9 @@
 """Sums by 64-bit key, added up by Spark and kept as sorted arrays that workers memory-map.
 
-The key space is cut into equal ranges, one file each. A file holds its keys in ascending order and
-for each a short code of its sums, since nearly all keys share a few small values. Workers on one
-machine share the mapped pages, and the operating system keeps only those in use.
+The key space is cut into equal ranges, one file each. Nearly all keys share a few small sums, so an
+entry is a single 64-bit number: the key's place in its range, whose last dozen bits or so give way
+to a code of its sums. An absent key is thus taken for a stored one about once in a billion times.
+Workers on one machine share the mapped pages, and the operating system keeps only those in use.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from envtally.llm.arrays import changes, hash_columns, runs
 Entries = tuple[np.ndarray, np.ndarray]
 Lookup = Callable[[np.ndarray], np.ndarray]
 _MAPPED_AT_ONCE = 4096
+_ABSENT = 0
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class HashTable:
         shards: int,
         width: int,
     ) -> tuple[HashTable, dict[str, int]]:
-        """Sum by key the ``entries`` that tasks make of ``rows``, into a new, uniquely named folder.
+        """Sum by key the ``entries`` that tasks make of ``rows``, into a uniquely named folder.
 
         ``finish`` turns a shard's sums into the values to store and some statistics, which are
         returned as summed over all shards. Entries are summed before the shuffle too, so a
@@ -56,18 +58,20 @@ class HashTable:
         folder.make_folder()
         table = cls(folder.display_path, shards, width)
 
-        def write(
-            key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-        ) -> Iterator[pa.RecordBatch]:
-            keys, sums = _sum_packed(batches, width)
-            values, statistics = finish(sums)
-            table._write(key[0].as_py(), keys, values)
-            yield pa.record_batch({"name": list(statistics), "value": list(statistics.values())})
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, sums = np.empty(0, np.uint64), np.empty((width, 0))
+            for batch in batches:
+                arrived = [_unpack(packed.as_buffer(), width) for packed in batch["entries"]]
+                keys, sums = _sum_by_key([(keys, sums), *arrived])
+            for shard, part in table._by_shard(keys):
+                values, census = finish(sums[:, part])
+                table._write(shard, keys[part], values)
+                yield pa.record_batch({"name": list(census), "value": list(census.values())})
 
         totals = (
             rows.mapInArrow(partial(table._deal, entries), "shard long, entries binary")
-            .groupBy("shard")
-            .applyInArrow(write, "name string, value long")
+            .repartitionById(shards, F.col("shard").cast("int"))
+            .mapInArrow(write, "name string, value long")
             .groupBy("name")
             .agg(F.sum("value"))
             .collect()
@@ -85,10 +89,11 @@ class HashTable:
             found = np.zeros((len(wanted), self.width))
             for shard, part in self._by_shard(wanted):
                 if stored := mapped(shard):
-                    stored_keys, codes, values = stored
-                    places = np.searchsorted(stored_keys[:-1], wanted[part])
-                    present = stored_keys[places] == wanted[part]
-                    found[part] = values.take(codes[places], axis=0) * present[:, None]
+                    entries, values = stored
+                    stems = self._stems(wanted[part], len(values))
+                    codes = entries[np.searchsorted(entries[:-1], stems)] ^ stems
+                    codes[codes >= len(values)] = _ABSENT
+                    found[part] = values.take(codes.view(np.int64), axis=0)
             return found.take(inverse, axis=0).T
 
         return look_up
@@ -98,10 +103,16 @@ class HashTable:
         return self.folder.startswith("/")
 
     def _by_shard(self, sorted_keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        shards = (sorted_keys >> 32) * self.shards >> 32
+        """A key's shard is the upper half of its 128-bit product with their number."""
+        carry = (sorted_keys & 0xFFFFFFFF) * self.shards >> 32
+        shards = (sorted_keys >> 32) * self.shards + carry >> 32
         for first, size in zip(*runs(changes(shards))):
             yield int(shards[first]), slice(first, first + size)
 
+    def _stems(self, keys: np.ndarray, codes: int) -> np.ndarray:
+        """The lower half of that product, with room at the end for a code."""
+        return keys * np.uint64(self.shards) >> codes.bit_length() << codes.bit_length()
+
     def _deal(
         self, entries: Callable, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -112,30 +123,27 @@ class HashTable:
 
     def _write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """The file appears whole or not at all, so a task may be lost or run twice."""
-        spelled = hash_columns(values.view(np.uint64))
-        _, examples, codes = np.unique(spelled, return_index=True, return_inverse=True)
-        distinct = pa.FixedSizeListArray.from_arrays(values[:, examples].T.ravel(), self.width)
-        codes = codes.astype(np.min_scalar_type(len(examples)))
-        coded = pa.DictionaryArray.from_arrays(codes, distinct)
-        contents = pa.record_batch({"key": keys, "values": coded})
+        codes, distinct = _coded(values)
+        arrays = {"entries": self._stems(keys, len(distinct)) | codes, "values": distinct.ravel()}
+        one_row = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+        contents = pa.record_batch(one_row, list(arrays))
 
         store, folder = fs.FileSystem.from_uri(self.folder)
         draft = f"{folder}/_{uuid.uuid4().hex}"
-        with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, contents.schema) as file:
+        with store.open_output_stream(draft) as out, pa.ipc.new_file(out, contents.schema) as file:
             file.write(contents)
         store.move(draft, f"{folder}/{shard}.arrow")
 
-    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        """Views of a shard's keys, codes and distinct values, or None if it got no key."""
+    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
+        """Views of a shard's entries and of the values of each code, or None if it got no key."""
         folder = self.folder if self._is_mounted else SparkFiles.get(self.folder.rsplit("/")[-1])
         store, path = fs.LocalFileSystem(), f"{folder}/{shard}.arrow"
         kinds = [info.type for info in store.get_file_info([folder, path])]
         if kinds == [fs.FileType.Directory, fs.FileType.NotFound]:
             return None
         with pa.memory_map(path) as file:
-            keys, coded = pa.ipc.open_file(file).get_batch(0).columns
-        values = coded.dictionary.values.to_numpy().reshape(-1, self.width)
-        return keys.to_numpy(), coded.indices.to_numpy(), values
+            entries, values = pa.ipc.open_file(file).get_batch(0).columns
+        return entries.values.to_numpy(), values.values.to_numpy().reshape(-1, self.width)
 
 
 def _sum_by_key(parts: list[Entries]) -> Entries:
@@ -145,12 +153,12 @@ def _sum_by_key(parts: list[Entries]) -> Entries:
     return keys, np.stack([np.bincount(inverse, np.concatenate(column)) for column in columns])
 
 
-def _sum_packed(batches: Iterator[pa.RecordBatch], width: int) -> Entries:
-    so_far = []
-    for batch in batches:
-        arrived = [_unpack(packed.as_buffer(), width) for packed in batch["entries"]]
-        so_far = [_sum_by_key(so_far + arrived)]
-    return so_far[0]
+def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for each key, and a (code, column) array of the values. ``_ABSENT`` has zeros."""
+    distinct, codes = np.unique(hash_columns(values.view(np.uint64)), return_inverse=True)
+    examples = np.empty(len(distinct), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return (codes + 1).astype(np.uint64), np.insert(values[:, examples].T, _ABSENT, 0, axis=0)
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:

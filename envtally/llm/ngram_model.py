@@ -39,7 +39,7 @@ _SEEN, _COUNT, _TOTAL, _FREED = range(4)
 _PLAIN_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 _START = 0
 _PORTION_BYTES = 4 << 20
-_SHARD_BYTES = 12 << 20
+_SHARD_BYTES = 10 << 20
 
 
 @dataclass(frozen=True)
