@@ -7,6 +7,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import SparkSession
 
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+# Executors that are started on demand do not count as cores yet.
+_LEAST_LISTING_TASKS = 32
 
 _LOCK = threading.Lock()
 # Per session and key, the value from before each open block. The first is the caller's own.
@@ -41,6 +43,12 @@ def microsecond_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have a reader list its folders in one task per core, rather than one per folder."""
+    tasks = str(max(spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS))
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a JSON object's repeated keys win. Opening logs or dumps calls this.
 

@@ -21,7 +21,7 @@ from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
 from envtally.schemas import SNAPSHOT_TABLES
-from envtally.settings import accept_repeated_keys
+from envtally.settings import accept_repeated_keys, listing_in_batches
 from envtally.sources.listing import list_files
 from envtally.sources.tables import read_table, stream_table, table_path
 from envtally.sources.text_files import BATCH_BYTES, line_columns, number_lines
@@ -142,7 +142,8 @@ def stream_log_lines(spark: SparkSession, folder: str, batch_bytes: int = BATCH_
 def _read_folder(folder: Location, line_end: str | None) -> tuple[DataFrame, DataFrame]:
     reader = folder.spark.read.schema("value string").options(**_SCAN_OPTIONS)
     try:
-        scan = reader.text(f"{glob_escape(folder.uri)}/*/*", lineSep=line_end)
+        with listing_in_batches(folder.spark):
+            scan = reader.text(f"{glob_escape(folder.uri)}/*/*", lineSep=line_end)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
