@@ -20,7 +20,6 @@ from envtally.operators.columns import computed_once, no_rows
 from envtally.operators.name_set import NameSet
 from envtally.operators.numbering import number_rows
 from envtally.period import now
-from envtally.schemas import SNAPSHOT_TABLES
 from envtally.settings import accept_repeated_keys, listing_in_batches
 from envtally.sources.listing import list_files
 from envtally.sources.tables import read_table, stream_table, table_path
