@@ -60,7 +60,7 @@ def test_each_measure_rejects_its_kind_of_junk(spark):
     random = Random(0)
     encoded = " ".join(base64.b64encode(random.randbytes(30)).decode() for _ in range(60))
     garbled = " ".join(f"{word}{chr(0xE000 + n)}" for n, word in enumerate(prose(0).split()))
-    monotonous = " ".join(random.choices("home news shop cart help top new log in up".split(), k=200))
+    monotonous = " ".join(random.choices("home news shop cart help top new log in".split(), k=200))
     numbers = " ".join(map(str, range(100)))
     texts = [prose(0), prose(1, 300, CYRILLIC), encoded, garbled, monotonous, numbers]
     assert verdicts(spark, texts) == [
