@@ -217,7 +217,9 @@ def _anchored_ranges(
 def _anchored_pieces(
     length: int, anchor: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for passages in row_portions(batches, "bytes"):
+    """The passages cut into segments. Of equal ones in a portion only the earliest comes out."""
+    for portion in row_portions(batches, "bytes"):
+        passages = portion.sort_by([(name, "ascending") for name in _PLACE])
         data, bounds = utf8_bytes(passages["bytes"])
         found = segments(data, bounds, length, anchor)
         all_sizes = found.stop - found.start + length - 1
@@ -225,7 +227,8 @@ def _anchored_pieces(
             text, start, sizes = found.text[part], found.start[part], all_sizes[part]
             pieces = binary_array(data[ranges(bounds[text] + start, sizes)], bounds_of(sizes))
             start = start + passages["start"].to_numpy()[text]
-            yield _rows(passages, text, start=start, shard=found.key[part], bytes=pieces)
+            cut = _rows(passages, text, start=start, shard=found.key[part], bytes=pieces)
+            yield cut.take(np.unique(pieces.dictionary_encode().indices, return_index=True)[1])
 
 
 def _first_occurrences(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
