@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from envtally.files.location import Location, glob_escape, write_and_read
 from envtally.files.scratch import Scratch, materialize
 from envtally.llm.joins import DOC_KEY, broadcast_if_small, document_key, named, prefilter
+from envtally.operators.columns import join_aggregate
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[a-zA-Z0-9\x80-\x{10FFFF}]+"
@@ -94,7 +95,8 @@ class PhraseIndex:
         terms = scratch.hold(phrases.select("phrase", length, each.alias("offset", "term")))
         counts = self._lists(terms).groupBy("term").count()
         rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-        return terms.join(counts, "term", "left").withColumn("rank", F.row_number().over(rarity))
+        counted = join_aggregate(terms, counts, "term", "left")
+        return counted.withColumn("rank", F.row_number().over(rarity))
 
     def _narrow(
         self, matches: DataFrame, terms: DataFrame, first: int, last: int, slop: int
