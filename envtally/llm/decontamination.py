@@ -39,8 +39,10 @@ def flag_contamination(
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         index = index or PhraseIndex.build(docs, (scratch / "index").uri, id_column, text_column)
         windows = scratch.hold(_windows(items, window))
-        matches = index.search(windows.select("phrase", "terms").distinct(), slop)
-        sources = broadcast_if_small(windows.select("phrase", "item").distinct())
+        number = F.monotonically_increasing_id()
+        phrases = scratch.hold(windows.select("terms").distinct().withColumn("phrase", number))
+        matches = index.search(phrases, slop)
+        sources = scratch.hold(windows.join(phrases, "terms").select("phrase", "item").distinct())
         findings = materialize(
             index.lengths()
             .join(_hit_words(matches), DOC_KEY, "left")
@@ -59,15 +61,12 @@ def flag_contamination(
 
 
 def _windows(items: DataFrame, size: int) -> DataFrame:
-    """The ``terms`` of each window of each ``item``. Equal windows get the same ``phrase``."""
+    """The ``terms`` of each window of each ``item``."""
     words = computed_once(items, "words", F.transform(words_of(F.col("text")), term_of))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
     windows = F.transform(starts, lambda start: F.slice("words", start, size))
-    return (
-        words.where(F.size("words") > 0)
-        .select(F.col("item").cast("string"), F.explode(windows).alias("terms"))
-        .withColumn("phrase", F.unhex(F.md5(F.concat_ws(" ", "terms"))))
-    )
+    worded = words.where(F.size("words") > 0)
+    return worded.select(F.col("item").cast("string"), F.explode(windows).alias("terms"))
 
 
 def _hit_words(matches: DataFrame) -> DataFrame:
@@ -85,7 +84,7 @@ def _matched_items(matches: DataFrame, sources: DataFrame) -> DataFrame:
     exact = F.collect_set(F.when(F.col("distance") == 0, F.col("item")))
     near = F.array_except(F.collect_set("item"), exact)
     return (
-        closest.join(sources, "phrase")
+        closest.join(broadcast_if_small(sources), "phrase")
         .groupBy(*DOC_KEY)
         .agg(F.sort_array(exact).alias("item_ids"), F.sort_array(near).alias("near_item_ids"))
     )

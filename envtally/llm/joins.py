@@ -11,6 +11,7 @@ NO_ID = 2**63 - 1
 BROADCAST_BYTES = 16 << 20
 _LEAST_ROW_BYTES = 32
 _BITMAP_WORDS = 1 << 18
+_BITS_PER_KEY = 3
 
 
 def document_key(docs: DataFrame, id_column: str, *content: str) -> dict[str, Column]:
@@ -79,8 +80,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """
     word, bits = fresh_name(), fresh_name()
     hashed = F.xxhash64(*key)
-    place = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
-    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)
+    place = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(_BITMAP_WORDS))
+    mask = F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        bit = F.pmod(F.shiftright(hashed, 6 * number), F.lit(64)).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits))
+    is_set = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
