@@ -2,6 +2,9 @@
 
 A menu or a footer is on a large share of its site's pages, however small the site. A line that is
 merely common across the web, such as a quotation, is on few pages of any one site and stays.
+
+The body of a much-copied page is on many pages too, but is no boilerplate. So shares are taken only
+among the pages with text of their own, and copies keep their body for deduplication to choose one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,10 @@ from envtally.llm.joins import DOC_KEY, attach, broadcast_if_small, document_key
 from envtally.operators.columns import join_aggregate
 
 _WHITE_SPACE = " \t\x0b\x0c\r"
+# A line with an edit still starts or ends with this many characters of its original.
+_END_CHARS = 32
+# Texts with a Jaccard similarity of 0.8 share four fifths or more; this leaves a margin.
+_COPY_SHARE = 0.75
 
 
 def strip_boilerplate(
@@ -30,9 +37,13 @@ def strip_boilerplate(
     compared, by a 64-bit hash, without the white space around them. Blank lines stay. So does a
     line on fewer than ``min_pages`` pages, which spares tiny sites.
 
-    Every row is a page, repeated rows too, and a line counts once per page. A page with a null
-    or empty text counts towards its site's total; a null text stays null and has 0 lines. A page
-    with a null site is left alone. No row is dropped, even if all of its lines go.
+    Each distinct text of a site is one page, and a line counts once per page. Near copies are not
+    counted: pages with over three quarters of their characters in lines whose first or last 32
+    characters are on ``min_pages`` pages of the site. They lose only what the other pages show to
+    be boilerplate, so a site of nothing but such pages is left alone.
+
+    A null or empty text counts towards its site's total; a null text stays null and has 0 lines.
+    A page with a null site is left alone. No row is dropped, even if all of its lines go.
 
     Only hashes are counted, and partly summed before the shuffle, so a site may be of any size.
     """
@@ -45,9 +56,10 @@ def strip_boilerplate(
     )
     with Scratch(docs.sparkSession, "boilerplate") as scratch:
         pages = scratch.hold(pages)
-        boilerplate = scratch.hold(_frequent_lines(pages, max_ratio, min_pages))
+        counted = scratch.hold(_without_copies(pages, min_pages, scratch))
+        boilerplate = scratch.hold(_frequent_lines(counted, max_ratio, min_pages))
         removals = materialize(
-            pages.select(*DOC_KEY, "site", F.posexplode("lines").alias("number", "line"))
+            pages.select(*DOC_KEY, "site", F.posexplode("lines.whole").alias("number", "line"))
             .join(broadcast_if_small(boilerplate), ["site", "line"], "left_semi")
             .groupBy(*DOC_KEY)
             .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
@@ -66,19 +78,49 @@ def strip_boilerplate(
 
 
 def _fingerprint(line: Column) -> Column:
+    """The hashes of the ``whole`` line and of its two ``ends``, and its ``size``; null if blank."""
     bare = F.btrim(line, F.lit(_WHITE_SPACE))
-    return F.when(bare != "", F.xxhash64(bare))
+    ends = F.array(*(F.xxhash64(end(bare, F.lit(_END_CHARS))) for end in (F.left, F.right)))
+    fields = {"whole": F.xxhash64(bare), "ends": ends, "size": F.length(bare)}
+    return F.when(bare != "", F.struct(*named(fields)))
 
 
-def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
-    counts = (
-        pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
-        .where(F.col("line").isNotNull())
+def _without_copies(pages: DataFrame, min_pages: int, scratch: Scratch) -> DataFrame:
+    """The ``site`` and hashed ``lines`` of each distinct text that is not a near copy."""
+
+    def size(lines: Column) -> Column:
+        return F.aggregate(lines["size"], F.lit(0), lambda total, chars: total + chars)
+
+    texts = scratch.hold(
+        pages.withColumn("lines", F.array_distinct(F.array_compact("lines")))
+        .drop("doc")
+        .dropDuplicates(["site", "text_hash"])
+    )
+    common_ends = scratch.hold(_page_counts(texts, F.flatten("lines.ends"), min_pages))
+    copies = (
+        texts.select("site", "text_hash", size(F.col("lines")).alias("total"), F.inline("lines"))
+        .withColumn("line", F.explode("ends"))
+        .join(broadcast_if_small(common_ends.drop("pages")), ["site", "line"], "left_semi")
+        .groupBy("site", "text_hash", "total")
+        .agg(F.collect_set(F.struct("whole", "size")).alias("shared"))
+        .where(size(F.col("shared")) > _COPY_SHARE * F.col("total"))
+    )
+    own = texts.join(copies.hint("merge"), ["site", "text_hash"], "left_anti")
+    return own.select("site", F.col("lines.whole").alias("lines"))
+
+
+def _page_counts(pages: DataFrame, hashes: Column, min_pages: int) -> DataFrame:
+    return (
+        pages.select("site", F.explode(F.array_distinct(hashes)).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)
     )
+
+
+def _frequent_lines(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    totals = pages.groupBy("site").agg(F.count("*").alias("total"))
+    counts = _page_counts(pages, F.col("lines"), min_pages)
     frequent = F.col("pages") / F.col("total") > max_ratio
     return join_aggregate(counts, totals, "site", "inner").where(frequent).select("site", "line")
 

@@ -56,10 +56,19 @@ def without_boilerplate(records, max_ratio, min_pages):
     def lines(text):
         return [] if text is None else [(x, x.strip(" \t\x0b\x0c\r")) for x in text.split("\n")]
 
-    totals = Counter(site for _, _, _, site, _ in records)
-    pages = Counter(
-        key for _, text, _, site, _ in records for key in {(site, bare) for _, bare in lines(text)}
-    )
+    def ends(bare):
+        return {bare[:32], bare[-32:]}
+
+    def is_copy(site, own):
+        shared = [bare for bare in own if any(seen[site, end] >= min_pages for end in ends(bare))]
+        return 4 * len("".join(shared)) > 3 * len("".join(own))
+
+    texts = {(site, text) for _, text, _, site, _ in records}
+    distinct = [(site, {bare for _, bare in lines(text)}) for site, text in texts]
+    seen = Counter((site, end) for site, own in distinct for end in set().union(*map(ends, own)))
+    counted = [(site, own) for site, own in distinct if not is_copy(site, own)]
+    totals = Counter(site for site, _ in counted)
+    pages = Counter((site, bare) for site, own in counted for bare in own)
     frequent = {
         (site, bare)
         for (site, bare), count in pages.items()

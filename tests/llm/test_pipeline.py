@@ -58,6 +58,24 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, folder, name, dropp
     assert bag(docs, "doc_id") - bag(result, "doc_id") == Counter(zip(dropped))
 
 
+@pytest.mark.parametrize(
+    ("edits", "line_words"), [(0, [40] * 5), (1, [40] * 5), (1, [140, 30, 30])]
+)
+def test_one_whole_document_survives_from_each_group_of_copies(spark, folder, edits, line_words):
+    large, small = (
+        " \n".join(prose(f"{name} {line}", count) for line, count in enumerate(line_words))
+        for name in ("large", "small")
+    )
+    # The small group is under 2% of the source only as long as the large one is counted.
+    copies = [edited(large, seed, edits) for seed in range(400)]
+    copies += [edited(small, seed, edits) for seed in range(7)]
+    originals = [*CLEAN, large, small]
+    docs = documents(spark, numbered([f"{text}\n{FOOTER}" for text in originals + copies]))
+    for name in ("line_dedup", "near_dedup"):
+        docs = materialize(dict(STAGES)[name](spark, docs, folder))
+    assert bag(docs) == Counter(numbered(originals))
+
+
 def test_an_empty_corpus_passes_every_stage(spark, folder):
     docs = documents(spark, [])
     assert all(rows(stage(spark, docs, folder)) == [] for _, stage in STAGES)
