@@ -1,9 +1,8 @@
 """Sums by 64-bit key, added up by Spark and kept as sorted arrays that workers memory-map.
 
-The key space is cut into equal ranges, one file each. Nearly all keys share a few small sums, so an
-entry is a single 64-bit number: the key's place in its range, whose last dozen bits or so give way
-to a code of its sums. An absent key is thus taken for a stored one about once in a billion times.
-Workers on one machine share the mapped pages, and the operating system keeps only those in use.
+The key space is cut into equal ranges, one file each. A file holds its whole keys, ascending, and
+for each a short code of its sums, since nearly all keys share a few small values. Workers on one
+machine share the mapped pages, and the operating system keeps only those in use.
 """
 
 from __future__ import annotations
@@ -89,11 +88,10 @@ class HashTable:
             found = np.zeros((len(wanted), self.width))
             for shard, part in self._by_shard(wanted):
                 if stored := mapped(shard):
-                    entries, values = stored
-                    stems = self._stems(wanted[part], len(values))
-                    codes = entries[np.searchsorted(entries[:-1], stems)] ^ stems
-                    codes[codes >= len(values)] = _ABSENT
-                    found[part] = values.take(codes.view(np.int64), axis=0)
+                    entries, codes, values = stored
+                    places = np.searchsorted(entries[:-1], wanted[part])
+                    present = entries[places] == wanted[part]
+                    found[part] = values.take(np.where(present, codes[places], _ABSENT), axis=0)
             return found.take(inverse, axis=0).T
 
         return look_up
@@ -109,10 +107,6 @@ class HashTable:
         for first, size in zip(*runs(changes(shards))):
             yield int(shards[first]), slice(first, first + size)
 
-    def _stems(self, keys: np.ndarray, codes: int) -> np.ndarray:
-        """The lower half of that product, with room at the end for a code."""
-        return keys * np.uint64(self.shards) >> codes.bit_length() << codes.bit_length()
-
     def _deal(
         self, entries: Callable, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -124,7 +118,7 @@ class HashTable:
     def _write(self, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
         """The file appears whole or not at all, so a task may be lost or run twice."""
         codes, distinct = _coded(values)
-        arrays = {"entries": self._stems(keys, len(distinct)) | codes, "values": distinct.ravel()}
+        arrays = {"entries": keys, "codes": codes, "values": distinct.ravel()}
         one_row = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
         contents = pa.record_batch(one_row, list(arrays))
 
@@ -134,16 +128,17 @@ class HashTable:
             file.write(contents)
         store.move(draft, f"{folder}/{shard}.arrow")
 
-    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Views of a shard's entries and of the values of each code, or None if it got no key."""
+    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """Views of a shard's keys, their codes and each code's values, or None if it got no key."""
         folder = self.folder if self._is_mounted else SparkFiles.get(self.folder.rsplit("/")[-1])
         store, path = fs.LocalFileSystem(), f"{folder}/{shard}.arrow"
         kinds = [info.type for info in store.get_file_info([folder, path])]
         if kinds == [fs.FileType.Directory, fs.FileType.NotFound]:
             return None
         with pa.memory_map(path) as file:
-            entries, values = pa.ipc.open_file(file).get_batch(0).columns
-        return entries.values.to_numpy(), values.values.to_numpy().reshape(-1, self.width)
+            columns = pa.ipc.open_file(file).get_batch(0).columns
+        entries, codes, values = (column.values.to_numpy() for column in columns)
+        return entries, codes, values.reshape(-1, self.width)
 
 
 def _sum_by_key(parts: list[Entries]) -> Entries:
@@ -158,7 +153,8 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, codes = np.unique(hash_columns(values.view(np.uint64)), return_inverse=True)
     examples = np.empty(len(distinct), np.intp)
     examples[codes] = np.arange(len(codes))
-    return (codes + 1).astype(np.uint64), np.insert(values[:, examples].T, _ABSENT, 0, axis=0)
+    codes = (codes + 1).astype(np.min_scalar_type(len(distinct)))
+    return codes, np.insert(values[:, examples].T, _ABSENT, 0, axis=0)
 
 
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:

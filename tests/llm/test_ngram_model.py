@@ -70,3 +70,14 @@ def test_a_table_that_a_worker_cannot_reach_is_an_error(tmp_path):
     look_up = HashTable(str(tmp_path / "not mounted"), 1, 2).open()
     with pytest.raises(FileNotFoundError):
         look_up(np.array([1], np.uint64))
+
+
+@pytest.mark.parametrize("shards", [1, 3])
+def test_keys_that_differ_in_any_one_bit_are_told_apart(tmp_path, shards):
+    table, key = HashTable(str(tmp_path), shards, 1), 0x0123456789ABCDE0
+    stored = {key + 2 * step: step + 1.0 for step in range(300)}
+    table._write(0, np.array(list(stored), np.uint64), np.array([list(stored.values())]))
+
+    wanted = [*stored, *(key ^ 1 << bit for bit in range(64))]
+    (found,) = table.open()(np.array(wanted, np.uint64))
+    assert found.tolist() == [stored.get(each, 0) for each in wanted]
