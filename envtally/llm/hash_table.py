@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from envtally.files.location import Location
-from envtally.llm.arrays import changes, hash_columns, runs
+from envtally.llm.arrays import bounds_of, changes, hash_columns, runs
 
 # Keys, and a (column, key) array of their values.
 Entries = tuple[np.ndarray, np.ndarray]
 Lookup = Callable[[np.ndarray], np.ndarray]
 _MAPPED_AT_ONCE = 4096
 _ABSENT = 0
+# Keys from one fence to the next, a power of two. A search goes through the fences first.
+_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,8 @@ class HashTable:
             found = np.zeros((len(wanted), self.width))
             for shard, part in self._by_shard(wanted):
                 if stored := mapped(shard):
-                    entries, codes, values = stored
-                    places = np.searchsorted(entries[:-1], wanted[part])
+                    entries, codes, values, fences = stored
+                    places = _places(entries, fences, wanted[part])
                     present = entries[places] == wanted[part]
                     found[part] = values.take(np.where(present, codes[places], _ABSENT), axis=0)
             return found.take(inverse, axis=0).T
@@ -119,6 +122,7 @@ class HashTable:
         """The file appears whole or not at all, so a task may be lost or run twice."""
         codes, distinct = _coded(values)
         arrays = {"entries": keys, "codes": codes, "values": distinct.ravel()}
+        arrays["fences"] = keys[_BLOCK::_BLOCK].copy()
         one_row = [pa.ListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
         contents = pa.record_batch(one_row, list(arrays))
 
@@ -128,8 +132,8 @@ class HashTable:
             file.write(contents)
         store.move(draft, f"{folder}/{shard}.arrow")
 
-    def _map(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-        """Views of a shard's keys, their codes and each code's values, or None if it got no key."""
+    def _map(self, shard: int) -> tuple[np.ndarray, ...] | None:
+        """Views of a shard's keys, codes, coded values and fences, or None if it got no key."""
         folder = self.folder if self._is_mounted else SparkFiles.get(self.folder.rsplit("/")[-1])
         store, path = fs.LocalFileSystem(), f"{folder}/{shard}.arrow"
         kinds = [info.type for info in store.get_file_info([folder, path])]
@@ -137,8 +141,8 @@ class HashTable:
             return None
         with pa.memory_map(path) as file:
             columns = pa.ipc.open_file(file).get_batch(0).columns
-        entries, codes, values = (column.values.to_numpy() for column in columns)
-        return entries, codes, values.reshape(-1, self.width)
+        entries, codes, values, fences = (column.values.to_numpy() for column in columns)
+        return entries, codes, values.reshape(-1, self.width), fences
 
 
 def _sum_by_key(parts: list[Entries]) -> Entries:
@@ -157,14 +161,31 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.insert(values[:, examples].T, _ABSENT, 0, axis=0)
 
 
+def _places(entries: np.ndarray, fences: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key is in ``entries``, if anywhere. Only its own block of them is touched."""
+    places, step = np.searchsorted(fences, keys, "right") * _BLOCK, _BLOCK
+    while step := step // 2:
+        places += step * (entries.take(places + step, mode="clip") <= keys)
+    return np.minimum(places, len(entries) - 1)
+
+
 def _pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Gaps between sorted keys, laid out byte plane by byte plane, lose their leading zeros."""
-    planes = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes() + values.T.tobytes(), 1)
+    """Gaps between sorted keys and codes of their values, compressed byte plane by byte plane.
+
+    The gaps lose their leading zeros, and each distinct value is spelled out once.
+    """
+    codes, distinct = _coded(values)
+    numbers = np.diff(keys, prepend=np.uint64(0)), codes
+    planes = [plane for each in numbers for plane in each.view(np.uint8).reshape(len(keys), -1).T]
+    compressor = zstandard.ZstdCompressor(1)
+    frames = [compressor.compress(part.tobytes()) for part in (distinct, *planes)]
+    return b"".join([np.array([len(frames), *map(len, frames)], np.uint32).tobytes(), *frames])
 
 
 def _unpack(packed: pa.Buffer, width: int) -> Entries:
-    raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    planes, values = np.split(raw, [len(raw) // (width + 1)])
-    gaps = planes.reshape(8, -1).T.copy().view(np.uint64)
-    return gaps.cumsum(), values.view(float).reshape(-1, width).T
+    count = int(np.frombuffer(packed, np.uint32, 1)[0])
+    bounds = 4 * (count + 1) + bounds_of(np.frombuffer(packed, np.uint32, count, 4))
+    expand, data = zstandard.ZstdDecompressor().decompress, memoryview(packed)
+    distinct, *planes = (np.frombuffer(expand(data[a:b]), np.uint8) for a, b in pairwise(bounds))
+    gaps, codes = (np.stack(p, 1).view(f"u{len(p)}").ravel() for p in (planes[:8], planes[8:]))
+    return gaps.cumsum(), distinct.view(float).reshape(-1, width).T.take(codes, axis=1)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from envtally.llm.hash_table import HashTable
+from envtally.llm.hash_table import HashTable, _pack, _unpack
 from envtally.llm.ngram_model import fit_ngram_model, score_perplexity
 from tests.llm.brute_force import KneserNey
 from tests.llm.corpus import ODD_ROWS, documents, numbered
@@ -81,3 +81,14 @@ def test_keys_that_differ_in_any_one_bit_are_told_apart(tmp_path, shards):
     wanted = [*stored, *(key ^ 1 << bit for bit in range(64))]
     (found,) = table.open()(np.array(wanted, np.uint64))
     assert found.tolist() == [stored.get(each, 0) for each in wanted]
+
+
+def test_entries_travel_without_loss_in_little_more_than_their_keys():
+    random = np.random.default_rng(0)
+    keys = np.unique(random.integers(0, 2**57, 10_000, np.uint64))
+    values = random.random((4, 300))[:, random.integers(0, 300, len(keys))]
+    packed = _pack(keys, values)
+
+    arrived_keys, arrived_values = _unpack(pa.py_buffer(packed), 4)
+    assert np.array_equal(arrived_keys, keys) and np.array_equal(arrived_values, values)
+    assert len(packed) < 8.2 * len(keys)
