@@ -18,11 +18,23 @@ from envtally.files.versions import VERSION_NUMBER, VersionedFolder
 from envtally.operators.columns import computed_once, no_rows
 from envtally.period import EPOCH, TICK
 from envtally.schemas import column_names
-from envtally.sources.logs import LogTree, is_collected, open_logs, proper_logs, stream_log_lines
+from envtally.settings import accept_repeated_keys
+from envtally.sources.listing import list_files
+from envtally.sources.logs import (
+    LOAD_ORDER,
+    LOG_NAME,
+    is_collected,
+    open_logs,
+    proper_logs,
+    stream_log_lines,
+)
+from envtally.sources.mounted_files import read_numbered_lines
 from envtally.sources.text_files import BATCH_BYTES, file_stream
 
 _LINES = "source_file string, line_text string"
 _PROGRESS = "source_file string, size_seen bigint, time_seen bigint, taken bigint, checksum bigint"
+# Lines compress well but are costly to parse, so only small files share that work out evenly.
+_FILE_LINES = 25_000
 
 
 def follow_logs(
@@ -59,6 +71,7 @@ class LogSpool:
         self._rounds = VersionedFolder(spark, folder)
 
     def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        accept_repeated_keys(self._spark)
         rounds = f"{glob_escape(self._rounds.root.uri)}/v{VERSION_NUMBER}/lines"
         lines = file_stream(self._spark, _LINES, batch_bytes).parquet(rounds)
         return proper_logs(lines, self._logs.display_path)
@@ -68,29 +81,54 @@ class LogSpool:
 
         A log that no longer begins with the lines taken from it has been rotated and starts anew.
         """
-        logs = open_logs(self._spark, self._logs.uri, allow_missing=True, line_end="\n")
+        if not self._logs.is_folder():
+            return
         progress = self._progress()
-        changed = _changed(logs.files, progress)
-        oldest = changed.agg(F.unix_micros(F.min("modified_at"))).first()[0]
-        if oldest is not None:
-            self._add_round(logs.changed_since(EPOCH + oldest * TICK), progress)
+        with Scratch(self._spark, "spool") as scratch:
+            read = self._read_mounted if self._logs.is_mounted else self._read_remote
+            if (lines := read(progress, scratch)) is not None:
+                self._add_round(lines, progress, scratch)
 
     def _progress(self) -> DataFrame:
         if latest := self._rounds.current():
             return self._spark.read.schema(_PROGRESS).parquet(glob_escape(f"{latest.uri}/progress"))
         return no_rows(self._spark, _PROGRESS)
 
-    def _add_round(self, logs: LogTree, progress: DataFrame) -> None:
+    def _read_mounted(self, progress: DataFrame, scratch: Scratch) -> DataFrame | None:
+        """The numbered lines of the changed logs, if any, each with the progress of its log."""
+        listing = list_files(self._logs, len(LOAD_ORDER), LOG_NAME)
+        files = proper_logs(listing, self._logs.display_path)
+        changed = _changed(files, progress).select(*listing.columns)
+        changed = scratch.hold(_with_progress(changed, progress))
+        return None if changed.isEmpty() else scratch.hold(read_numbered_lines(changed))
+
+    def _read_remote(self, progress: DataFrame, scratch: Scratch) -> DataFrame | None:
+        """``_read_mounted`` for a tree that only Spark's readers can open."""
+        logs = open_logs(self._spark, self._logs.uri, allow_missing=True, line_end="\n")
+        oldest = _changed(logs.files, progress).agg(F.unix_micros(F.min("modified_at"))).first()[0]
+        if oldest is None:
+            return None
+        lines = logs.changed_since(EPOCH + oldest * TICK).numbered_lines(scratch)
+        # With the key renewed, the join is free to split a huge log among tasks.
+        return computed_once(_with_progress(lines, progress), "source_file", F.col("source_file"))
+
+    def _add_round(self, lines: DataFrame, progress: DataFrame, scratch: Scratch) -> None:
         # So that bytes could be counted, carriage returns have not been taken as line ends yet.
-        texts = F.split(F.regexp_replace("line_text", r"\r\z", ""), "\r")
-        with Scratch(self._spark, "spool") as scratch, self._rounds.next_version_hidden() as draft:
-            lines = logs.numbered_lines(scratch)
-            reached = scratch.hold(_reached(lines, progress))
+        text = F.col("line_text")
+        pieces = F.split(F.regexp_replace(text, r"\r\z", ""), "\r")
+        texts = F.when(text.contains("\r"), pieces).otherwise(F.array(F.make_valid_utf8(text)))
+        reached = scratch.hold(_reached(lines))
+        # Most logs just go on. Joining only the few others spares the lines a shuffle.
+        unusual = reached.where("is_unusual").withColumnRenamed("taken", "last")
+        bounds = scratch.hold(unusual.select("source_file", "skipped", "last"))
+        first, last = F.coalesce("skipped", "taken") + 1, F.coalesce("last", "source_line")
+        with self._rounds.next_version_hidden() as draft:
             (
-                lines.join(reached, "source_file")
-                .where(F.col("source_line").between(F.col("skipped") + 1, F.col("taken")))
+                lines.join(bounds, "source_file", "left")
+                .where(F.col("source_line").between(first, last))
                 .select("source_file", F.explode(texts).alias("line_text"))
-                .write.parquet((draft / "lines").uri)
+                .write.option("maxRecordsPerFile", _FILE_LINES)
+                .parquet((draft / "lines").uri)
             )
             others = progress.join(reached, "source_file", "left_anti")
             advanced = others.unionByName(reached.select(*column_names(_PROGRESS)))
@@ -103,20 +141,28 @@ def _changed(files: DataFrame, progress: DataFrame) -> DataFrame:
     return filled.join(progress, ["source_file", *as_seen], "left_anti")
 
 
-def _reached(lines: DataFrame, progress: DataFrame) -> DataFrame:
-    """The new progress of each log, and how many of its lines are ``skipped`` as taken before."""
-    number, line_hash = F.col("source_line"), F.xxhash64("source_line", "line_text")
+def _with_progress(rows: DataFrame, progress: DataFrame) -> DataFrame:
+    known = progress.select("source_file", "taken", "checksum")
+    return rows.join(known, "source_file", "left").fillna({"taken": 0})
+
+
+def _reached(lines: DataFrame) -> DataFrame:
+    """The new progress of each log, and how many of its lines are ``skipped`` as taken before.
+
+    A log ``is_unusual`` if it has been rotated or its last line is unfinished.
+    """
+    number, line_hash = F.col("source_line"), F.col("line_hash")
     # The reader drops a byte order mark, which takes three bytes.
     is_whole = (F.max("size") - F.sum(F.octet_length("line_text") + 1)).isin(0, 3)
     unfinished = F.when(is_whole, 0).otherwise(F.max_by(line_hash, number))
     goes_on = F.bit_xor(F.when(number <= F.col("taken"), line_hash)) == F.max("checksum")
-    joined = lines.join(progress, "source_file", "left")
+    skipped = F.when(goes_on, F.max("taken")).otherwise(0)
     return (
-        # With the key renewed, the join is free to split a huge log among tasks.
-        computed_once(joined, "source_file", F.col("source_file"))
+        lines.withColumn("line_hash", F.xxhash64("source_line", "line_text"))
         .groupBy("source_file")
         .agg(
-            F.when(goes_on, F.max("taken")).otherwise(0).alias("skipped"),
+            skipped.alias("skipped"),
+            (~is_whole | (skipped != F.max("taken"))).alias("is_unusual"),
             F.max("size").alias("size_seen"),
             F.unix_micros(F.max("modified_at")).alias("time_seen"),
             (F.count("*") - (~is_whole).cast("int")).alias("taken"),

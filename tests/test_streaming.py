@@ -11,9 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from envtally.files.location import Location
 from envtally.jobs.dump import dump_log_folder
 from envtally.jobs.upload import upload_dump_files
 from envtally.sources.logs import stream_log_lines
+from envtally.sources.mounted_files import read_numbered_lines
 from envtally.sources.store import Store
 from envtally.sources.tables import stream_table
 from envtally.streaming import measures
@@ -21,7 +23,7 @@ from envtally.streaming.growing_logs import LogSpool
 from envtally.streaming.ingest import stream_dump_folder, stream_log_folder
 from envtally.streaming.live_table import LiveTable
 from tests.sample_tree import SESSIONS, stored_sessions, write_tree
-from tests.support import arrow_table, rows, stop_after_append, utc
+from tests.support import arrow_table, frame, rows, stop_after_append, utc
 
 EVENTS = "raw_timestamp string, env_name string, user_id string, packages array<string>"
 EVENT_FILES = [
@@ -125,6 +127,48 @@ def test_logs_that_have_not_changed_add_no_round_to_the_spool(spark, log_root, t
     assert [entry.name for entry in (tmp_path / "spool").iterdir()] == ["v00000001"]
 
 
+def test_a_large_log_is_spooled_in_small_files(spark, tmp_path):
+    root = write_tree(tmp_path / "logs", {"lab/ada/imports.jsonl": ["{}"] * 60_000})
+    LogSpool(spark, root, str(tmp_path / "spool")).take_new_lines()
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("spool/*/lines/*.parquet")]
+    assert sum(sizes) == 60_000 and max(sizes) <= 25_000
+
+
+@pytest.mark.parametrize("mounted_at_first", [True, False])
+def test_mounted_and_remote_readers_continue_each_other(
+    spark, tmp_path, monkeypatch, mounted_at_first
+):
+    def take(mounted, **contents):
+        for user, data in contents.items():
+            (tmp_path / "logs/lab" / user).mkdir(parents=True, exist_ok=True)
+            (tmp_path / "logs/lab" / user / "imports.jsonl").write_bytes(data)
+        monkeypatch.setattr(Location, "is_mounted", mounted)
+        LogSpool(spark, str(tmp_path / "logs"), str(tmp_path / "spool")).take_new_lines()
+        lines = spark.read.parquet(str(max(tmp_path.glob("spool/*/lines"))))
+        return sorted(text for (text,) in rows(lines.selectExpr("binary(line_text)")))
+
+    start = b"\xef\xbb\xbfa\r\n\xff\nb\rb\nc"
+    first = take(mounted_at_first, ada=start, bo=b"x\n")
+    assert first == [b"a", b"b", b"b", b"x", "\ufffd".encode()]
+    assert take(not mounted_at_first, ada=start + b"d\n", bo=b"y\nz\nw") == [b"cd", b"y", b"z"]
+
+
+@pytest.mark.parametrize("split_bytes", [1, 7, 1000])
+def test_mounted_files_are_numbered_across_splits_up_to_their_listed_size(
+    spark, tmp_path, split_bytes
+):
+    text, file = "one\n\n\n" + "x" * 30 + "\ntwo\r\nthree\n", tmp_path / "log"
+    file.write_bytes(text.encode())
+    sizes = range(1, len(text) + 1)
+    files = frame(spark, "source_file string, size bigint", [(str(file), size) for size in sizes])
+    lines = read_numbered_lines(files, split_bytes)
+    assert sorted(rows(lines, "size", "source_line", "line_text")) == [
+        (size, *line)
+        for size in sizes
+        for line in enumerate(text[:size].removesuffix("\n").split("\n"), 1)
+    ]
+
+
 def test_a_plain_file_stream_of_logs_is_refused(spark, log_root):
     with pytest.raises(ValueError, match="follow_logs"):
         stream_log_lines(spark, log_root)
