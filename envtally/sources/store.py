@@ -148,12 +148,15 @@ class Store:
     def add_packages(self, packages: DataFrame, months: Collection[date] | None = None) -> None:
         """Insert the distinct package rows that are absent and whose session is stored.
 
-        ``months`` promises that every key is the day key of a day in those months.
+        ``months`` promises that every key is the day key of a day in those months. Package rows
+        lie in the month of their session, so stored ones are read only for the months that are met.
         """
-        with self.writing():
+        with self.writing(), Scratch(self.spark, "packages") as scratch:
             scope = F.lit(True) if months is None else self._able_to_hold(packages, months)
             owners = self._sessions.read().where(scope).select("event_hash", *PARTITIONING)
-            placed = packages.join(owners, "event_hash")
+            placed = scratch.hold(packages.join(owners, "event_hash"))
+            met = _in_months(placed.agg(F.collect_set("event_month")).first()[0])
+            scope &= met | F.col("event_month").isNull()
             self._insert(self._packages, placed, schemas.PACKAGE_KEY, scope)
 
     def add_days(self, sessions: DataFrame, packages: DataFrame, months: Collection[date]) -> None:

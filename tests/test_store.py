@@ -219,6 +219,15 @@ def test_restoring_a_month_merges_it_with_what_is_live(spark, store, tmp_path):
     assert (archive.sessions().count(), archive.packages().count()) == (3, 6)
 
 
+def test_restoring_a_month_reads_no_live_packages_of_other_months(spark, store, tmp_path):
+    archive = fill(Store(spark, str(tmp_path / "archive")), SESSIONS, PACKAGES)
+    fill(store, [FEBRUARY], package_rows(FEBRUARY, "tidal") + package_rows(JANUARY, "os"))
+    ruin(store, "event_month=2024-02-01/*", "env_packages")
+    maintenance.restore_months(archive, store, [date(2024, 1, 1)])
+    restored = store.packages(Period.month_of(date(2024, 1, 1)))
+    assert bag(restored, "package_name") == {("tidal",): 2, ("os",): 2}
+
+
 def test_a_second_writer_is_refused_and_changes_nothing(spark, store, log_root):
     with pytest.raises(Stop), store.writing():
         with pytest.raises(BusyError, match="another job is writing"):
