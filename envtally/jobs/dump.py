@@ -13,6 +13,11 @@ from envtally.sources.dumps import write_dump
 from envtally.sources.logs import LOAD_ORDER, LogTree, open_logs
 
 QUARANTINE = "source_file string, source_line bigint, reason string, line_text string"
+PART_BYTES = 48 << 20
+# What a line takes in a sort besides its text: its path, its number and the row's layout.
+_ROW_BYTES = 160
+# Parts are numbered with five digits, and further ones would not sort by name.
+_MOST_PARTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -39,16 +44,17 @@ def dump_log_folder(
     return dump_logs(open_logs(spark, log_root, allow_missing).first(max_files), output)
 
 
-def dump_logs(logs: LogTree, output: str) -> DumpSummary:
+def dump_logs(logs: LogTree, output: str, part_bytes: int = PART_BYTES) -> DumpSummary:
     """Write one event per JSON object in ``logs``, with its file and line.
 
     The parts follow each other in load order, so an upload picks the same first event of each
-    session as a direct load would, wherever the files are copied.
+    session as a direct load would, wherever the files are copied. Each is made by one task from
+    about ``part_bytes`` of lines at most.
     """
     # The counts are taken in the tasks that write, where Spark applies them exactly once.
     counted = Observation()
     with Scratch(logs.lines.sparkSession, "dump") as scratch:
-        in_order = logs.numbered_lines(scratch).orderBy(*LOAD_ORDER, "source_line")
+        in_order = _in_load_order(logs.numbered_lines(scratch), part_bytes)
         decoded = decode_log_lines(in_order).observe(
             counted,
             F.count_if("is_record").alias("events"),
@@ -65,6 +71,18 @@ def dump_logs(logs: LogTree, output: str) -> DumpSummary:
     return summary
 
 
+def _in_load_order(lines: DataFrame, part_bytes: int) -> DataFrame:
+    """Sort in slices of a bounded size.
+
+    ``orderBy`` makes no more slices than the session has shuffle partitions, and merges them by
+    their compressed size, which for logs is about a tenth of what a task then has to hold.
+    """
+    size = lines.agg(F.sum(F.octet_length("line_text") + _ROW_BYTES)).first()[0] or 0
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // part_bytes))
+    order = [*LOAD_ORDER, "source_line"]
+    return lines.repartitionByRange(min(parts, _MOST_PARTS), *order).sortWithinPartitions(*order)
+
+
 def quarantine_lines(logs: LogTree, folder: str) -> DataFrame:
     """Add the lines that a load would lose to the quarantine in ``folder``, and return all of it.
 

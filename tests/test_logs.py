@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from envtally.files.scratch import Scratch
-from envtally.jobs.dump import dump_log_folder, quarantine_lines
+from envtally.jobs.dump import dump_log_folder, dump_logs, quarantine_lines
 from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import open_logs
@@ -124,3 +124,18 @@ def test_quarantine_grows_without_repeats(spark, log_root, tmp_path):
     assert quarantine() == first
     write_tree(Path(log_root), {"lab/bo/imports.jsonl": ["rotated and torn"]})
     assert quarantine() == [(1, "bad_line"), *first]
+
+
+def test_a_dump_is_sorted_in_parts_of_bounded_size(spark, tmp_path, settings):
+    settings("spark.sql.shuffle.partitions", "1")
+    sizes, line = {"a/x": 1500, "a-dev/x": 300}, json.dumps({"sys_prefix": "p" * 1000})
+    files = {f"{folder}/imports.jsonl": [line] * size for folder, size in sizes.items()}
+    logs = open_logs(spark, write_tree(tmp_path / "logs", files))
+    summary = dump_logs(logs, str(tmp_path / "dump"), part_bytes=100_000)
+    parts = [part.read_text().splitlines() for part in sorted(Path(summary.output).glob("part-*"))]
+
+    assert max(map(len, parts)) <= 100
+    events = (json.loads(text) for part in parts for text in part)
+    assert [(f"{event['env_name']}/x", event["source_line"]) for event in events] == [
+        (folder, number + 1) for folder, size in sizes.items() for number in range(size)
+    ]
