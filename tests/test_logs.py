@@ -11,6 +11,7 @@ from envtally.jobs.dump import dump_log_folder, dump_logs, quarantine_lines
 from envtally.reports.monitoring import scan_stats
 from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import open_logs
+from tests.awkward import write_snapshot
 from tests.sample_tree import write_tree
 from tests.support import physical_plan, rows, utc
 
@@ -139,3 +140,15 @@ def test_a_dump_is_sorted_in_parts_of_bounded_size(spark, tmp_path, settings):
     assert [(f"{event['env_name']}/x", event["source_line"]) for event in events] == [
         (folder, number + 1) for folder, size in sizes.items() for number in range(size)
     ]
+
+
+def test_collected_logs_are_dumped_whole_in_parts_of_bounded_size(spark, tmp_path):
+    file, line = "/logs/lab/ada/imports.jsonl", json.dumps({"sys_prefix": "p" * 1000})
+    lines = [{"source_file": file, "source_line": n, "line_text": line} for n in range(1, 2001)]
+    logs = open_logs(spark, write_snapshot(tmp_path, {"log_lines": lines}))
+    output = str(tmp_path / "dump")
+    summary = dump_logs(logs, output, part_bytes=100_000)
+
+    assert max(part.read_text().count("\n") for part in Path(summary.output).glob("part-*")) <= 100
+    numbers = rows(read_written_dump(spark, output), "source_line")
+    assert (summary.events, sorted(numbers)) == (2000, [(n,) for n in range(1, 2001)])
