@@ -9,6 +9,7 @@ from envtally.counters import report
 from envtally.files.scratch import Scratch
 from envtally.files.table import Table
 from envtally.operators.events import decode_log_lines, records, with_line_status
+from envtally.settings import reading_in_splits
 from envtally.sources.dumps import write_dump
 from envtally.sources.logs import LOAD_ORDER, LogTree, open_logs
 
@@ -18,6 +19,8 @@ PART_BYTES = 48 << 20
 _ROW_BYTES = 160
 # Parts are numbered with five digits, and further ones would not sort by name.
 _MOST_PARTS = 100_000
+# Each split sends a block to each part, so smaller splits would make many tiny blocks.
+_PARTS_PER_SPLIT = 4
 
 
 @dataclass(frozen=True)
@@ -51,16 +54,21 @@ def dump_logs(logs: LogTree, output: str, part_bytes: int = PART_BYTES) -> DumpS
     session as a direct load would, wherever the files are copied. Each is made by one task from
     about ``part_bytes`` of lines at most.
     """
+    spark = logs.lines.sparkSession
     # The counts are taken in the tasks that write, where Spark applies them exactly once.
     counted = Observation()
-    with Scratch(logs.lines.sparkSession, "dump") as scratch:
-        in_order = _in_load_order(logs.numbered_lines(scratch), part_bytes)
-        decoded = decode_log_lines(in_order).observe(
+    with Scratch(spark, "dump") as scratch:
+        lines = logs.numbered_lines(scratch)
+        parts = _parts_needed(lines, part_bytes)
+        decoded = decode_log_lines(_in_load_order(lines, parts)).observe(
             counted,
             F.count_if("is_record").alias("events"),
             F.count_if(~F.col("is_record")).alias("bad_lines"),
         )
-        written = write_dump(records(decoded), output)
+        # A task that feeds many parts holds all that it has read, and Spark sizes splits by their
+        # compressed bytes. So their number follows the size of the lines, too.
+        with reading_in_splits(spark, parts // _PARTS_PER_SPLIT):
+            written = write_dump(records(decoded), output)
     summary = DumpSummary(
         output=written.display_path,
         files=logs.files.count(),
@@ -71,14 +79,17 @@ def dump_logs(logs: LogTree, output: str, part_bytes: int = PART_BYTES) -> DumpS
     return summary
 
 
-def _in_load_order(lines: DataFrame, part_bytes: int) -> DataFrame:
-    """Sort in slices of a bounded size.
+def _parts_needed(lines: DataFrame, part_bytes: int) -> int:
+    size = lines.agg(F.sum(F.octet_length("line_text") + _ROW_BYTES)).first()[0] or 0
+    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // part_bytes))
+
+
+def _in_load_order(lines: DataFrame, parts: int) -> DataFrame:
+    """Sort in so many slices.
 
     ``orderBy`` makes no more slices than the session has shuffle partitions, and merges them by
     their compressed size, which for logs is about a tenth of what a task then has to hold.
     """
-    size = lines.agg(F.sum(F.octet_length("line_text") + _ROW_BYTES)).first()[0] or 0
-    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // part_bytes))
     order = [*LOAD_ORDER, "source_line"]
     return lines.repartitionByRange(min(parts, _MOST_PARTS), *order).sortWithinPartitions(*order)
 

@@ -9,10 +9,11 @@ from pyspark.sql import SparkSession
 REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 # Executors that are started on demand do not count as cores yet.
 _LEAST_LISTING_TASKS = 32
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 _LOCK = threading.Lock()
 # Per session and key, the value from before each open block. The first is the caller's own.
-_EARLIER: dict[tuple[SparkSession, str], list[str]] = {}
+_EARLIER: dict[tuple[SparkSession, str], list[str | None]] = {}
 
 
 @contextmanager
@@ -28,7 +29,11 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         with _LOCK:
-            spark.conf.set(key, _EARLIER[spark, key].pop())
+            earlier = _EARLIER[spark, key].pop()
+            if earlier is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier)
             if not _EARLIER[spark, key]:
                 del _EARLIER[spark, key]
 
@@ -49,6 +54,12 @@ def listing_in_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
 
+def reading_in_splits(spark: SparkSession, splits: int) -> AbstractContextManager[None]:
+    """Have file scans use about so many tasks, unless the session asks for more."""
+    usual = int(spark.conf.get(_LEAST_SPLITS) or spark.sparkContext.defaultParallelism)
+    return session_setting(spark, _LEAST_SPLITS, str(max(splits, usual)))
+
+
 def accept_repeated_keys(spark: SparkSession) -> None:
     """Let the last of a JSON object's repeated keys win. Opening logs or dumps calls this.
 

@@ -2,9 +2,11 @@
 
 import json
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from envtally.files.scratch import Scratch
 from envtally.jobs.dump import dump_log_folder, dump_logs, quarantine_lines
@@ -13,7 +15,7 @@ from envtally.sources.dumps import read_dump_records, read_written_dump
 from envtally.sources.logs import open_logs
 from tests.awkward import write_snapshot
 from tests.sample_tree import write_tree
-from tests.support import physical_plan, rows, utc
+from tests.support import bag, frame, physical_plan, rows, utc
 
 
 def test_proper_logs_are_listed_by_environment_then_user(spark, log_root):
@@ -152,3 +154,25 @@ def test_collected_logs_are_dumped_whole_in_parts_of_bounded_size(spark, tmp_pat
     assert max(part.read_text().count("\n") for part in Path(summary.output).glob("part-*")) <= 100
     numbers = rows(read_written_dump(spark, output), "source_line")
     assert (summary.events, sorted(numbers)) == (2000, [(n,) for n in range(1, 2001)])
+
+
+@pytest.mark.parametrize("own_splits", [None, "2"])
+def test_compressed_logs_are_read_for_a_dump_in_splits_of_bounded_size(spark, tmp_path, own_splits):
+    session, least_splits = spark.newSession(), "spark.sql.files.minPartitionNum"
+    if own_splits:
+        session.conf.set(least_splits, own_splits)
+    file, line = "/logs/lab/ada/imports.jsonl", json.dumps({"user": "?", "sys_prefix": "p" * 1000})
+    lines = frame(session, "log_lines", [(file, n, line) for n in range(1, 4001)])
+    writer = lines.coalesce(1).write.option("maxRecordsPerFile", 40)
+    writer.parquet(f"{tmp_path}/log_lines.parquet")
+    frame(session, "log_files", []).write.parquet(f"{tmp_path}/log_files.parquet")
+    logs, output = open_logs(session, str(tmp_path)), str(tmp_path / "dump")
+    # Each line names the task that read it as its user.
+    signed = F.replace("line_text", F.lit("?"), F.spark_partition_id().cast("string"))
+    logs = replace(logs, scan=logs.scan.withColumn("line_text", signed))
+    dump_logs(logs, output, part_bytes=50_000)
+
+    events = read_written_dump(session, output)
+    assert max(bag(events, "user_id").values()) <= 200
+    assert sorted(rows(events, "source_line")) == [(n,) for n in range(1, 4001)]
+    assert session.conf.get(least_splits) == own_splits
